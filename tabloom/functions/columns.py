@@ -20,6 +20,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """Text as a SQL literal. All but letters and digits is escaped, so data can't act as SQL."""
+    return "'" + "".join(c if c.isalnum() else f"\\U{ord(c):08X}" for c in text) + "'"
+
+
 def constant(value: Any, data_type: str) -> Column:
     """A list or dict as one literal, built in a single call however long it is."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -2,7 +2,9 @@
 
 from tabloom.jobs.cars.exploration import (
     registration_date_ages,
+    used_cars_boxplots,
     used_cars_exploration,
+    used_cars_price_mileage_grid,
     used_cars_quantiles_approx,
 )
 from tabloom.jobs.cars.tabulation import (
@@ -14,10 +16,12 @@ from tabloom.jobs.cars.tabulation import (
 
 __all__ = [
     "registration_date_ages",
+    "used_cars_boxplots",
     "used_cars_chi_square",
     "used_cars_color_crosstab",
     "used_cars_exploration",
     "used_cars_frequency_tables",
+    "used_cars_price_mileage_grid",
     "used_cars_quantiles_approx",
     "used_cars_three_way_table",
 ]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions import dates
-from tabloom.operators.plot_data import histogram
+from tabloom.operators.plot_data import boxplot, histogram, pairs_grid
 from tabloom.operators.quantiles import approximate_quantiles
 from tabloom.operators.reshape import to_long
 from tabloom.operators.summaries import describe_columns
@@ -59,6 +59,19 @@ def used_cars_quantiles_approx(
     return approximate_quantiles(values, "value", percents, rank_error, ["model", "variable"])
 
 
+def used_cars_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of price and mileage, which show how many listings are outliers."""
+    cars = read_table(spark, data_dir, "used_cars")
+    values = to_long(cars, {name: F.col(name) for name in ("price", "mileage")})
+    return boxplot(values, "value", ["variable"])
+
+
+def used_cars_price_mileage_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scatter plot of price against mileage, as listings per 5,000 miles and 500 dollars."""
+    cells = pairs_grid(read_table(spark, data_dir, "used_cars"), {"mileage": 5000, "price": 500})
+    return cells.select("x_start", "y_start", "n").toDF("mileage_from", "price_from", "n")
+
+
 def registration_date_ages(
     spark: SparkSession, data_dir: str, *, as_of: str = "2023-07-03"
 ) -> DataFrame:

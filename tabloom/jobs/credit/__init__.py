@@ -13,6 +13,7 @@ from tabloom.jobs.credit.boosting_search import (
     credit_regularized_boosting_search,
 )
 from tabloom.jobs.credit.database import credit_database_summary
+from tabloom.jobs.credit.exploration import credit_outcome_shares
 from tabloom.jobs.credit.forests import (
     credit_bagged_trees,
     credit_forest_from_csv,
@@ -53,6 +54,7 @@ __all__ = [
     "credit_gradient_boosting",
     "credit_holdout_split",
     "credit_one_se_tuning",
+    "credit_outcome_shares",
     "credit_random_forest",
     "credit_regularized_boosting_search",
     "credit_stratified_folds",

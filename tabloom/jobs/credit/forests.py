@@ -87,7 +87,7 @@ def credit_bagged_trees(
     """The vote of bagged trees on the loans they were fitted on, beside a cross-validated vote."""
     loans = credit.in_folds(credit.labelled_loans(spark, data_dir), seed)
     left_out_folds = [fold for fold in range(FOLDS + 1) for _ in range(trees)]
-    with credit.training_set(loans, seed, len(left_out_folds)) as train:
+    with credit.training_set(loans, seed, len(left_out_folds), folds=FOLDS) as train:
         forest = grow(train, BAGGED_TREE, left_out_folds, bootstrap=True)
     verdict = DEFAULT.label(2 * F.col("votes_yes") > trees)
     validated = forest.with_votes(spread(loans, "loan_id"), loans.columns, unseen=True)

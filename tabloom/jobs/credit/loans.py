@@ -45,9 +45,8 @@ def in_folds(loans: DataFrame, seed: int, strata: Sequence[str] = ()) -> DataFra
     return assign_folds(loans, "loan_id", FOLDS, seed, strata)
 
 
-def training_set(loans: DataFrame, seed: int, trees_per_pass: int = 1) -> TrainingSet:
-    """The loans prepared for learning who defaults, with their folds if they have any."""
-    folds = FOLDS if "fold" in loans.columns else 0
+def training_set(loans: DataFrame, seed: int, trees_per_pass: int, folds: int = 0) -> TrainingSet:
+    """The loans prepared for learning who defaults."""
     options = {"seed": seed, "folds": folds, "trees_per_pass": trees_per_pass}
     return TrainingSet(loans, "loan_id", PREDICTORS, DEFAULT.truth(), **options)
 

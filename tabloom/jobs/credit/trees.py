@@ -32,7 +32,7 @@ def credit_decision_tree(
 ) -> DataFrame:
     """Fit a tree on nine tenths of the loans, and give every loan its leaf and chance of default."""
     loans = credit.split_loans(spark, data_dir, seed)
-    with credit.training_set(training(loans), seed) as train:
+    with credit.training_set(training(loans), seed, trees_per_pass=1) as train:
         tree = grow(train, TREE)
     with Run(spark, "credit_decision_tree", output_dir) as run:
         run.save_model("tree", tree)
@@ -99,7 +99,7 @@ def _scored(tree: Forest, loans: DataFrame) -> DataFrame:
 
 
 def _out_of_fold(loans: DataFrame, seed: int) -> DataFrame:
-    with credit.training_set(loans, seed, FOLDS) as train:
+    with credit.training_set(loans, seed, FOLDS, folds=FOLDS) as train:
         trees = grow(train, TREE, left_out_folds=range(1, FOLDS + 1))
     kept = ["loan_id", "actual", "fold"]
     votes = trees.with_votes(loans, kept, unseen=True)
@@ -111,7 +111,8 @@ def _search(run: Run, data_dir: str, grid: Sequence[Mapping], seed: int) -> Data
     labelled = credit.labelled_loans(run.spark, data_dir)
     loans = stratified_split(labelled, "loan_id", ["actual"], credit.TRAIN_SHARE, seed, F.floor)
     sizes = [TreeSize(**candidate) for candidate in grid]
-    with credit.training_set(credit.in_folds(training(loans), seed), seed, FOLDS + 1) as train:
+    folded = credit.in_folds(training(loans), seed)
+    with credit.training_set(folded, seed, FOLDS + 1, folds=FOLDS) as train:
         search = PruningSearch.fit(train, [*sizes, UNTUNED])
     scores = Scores(np.array([search.fold_accuracies(size) for size in sizes]))
 

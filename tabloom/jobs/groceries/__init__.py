@@ -2,6 +2,7 @@
 
 from tabloom.jobs.groceries.baskets import (
     grocery_basket_items,
+    grocery_basket_sample,
     grocery_basket_summary,
     grocery_daily_support_stream,
     grocery_item_frequency,
@@ -11,6 +12,7 @@ from tabloom.jobs.groceries.rules import grocery_association_rules, grocery_stor
 __all__ = [
     "grocery_association_rules",
     "grocery_basket_items",
+    "grocery_basket_sample",
     "grocery_basket_summary",
     "grocery_daily_support_stream",
     "grocery_item_frequency",

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.functions.randomness import DEFAULT_SEED
 from tabloom.functions.text import list_items
 from tabloom.operators.itemsets import basket_sizes, item_counts
 from tabloom.operators.rows import with_top_rank
+from tabloom.operators.sampling import sample_rows
 from tabloom.plans.materialize import checkpoint, lookup_table
 from tabloom.plans.ordering import number_rows
 from tabloom.sources.runs import Run
@@ -48,6 +50,14 @@ def grocery_basket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket_sizes(read_baskets(spark, data_dir))
 
 
+def grocery_basket_sample(
+    spark: SparkSession, data_dir: str, *, size: int = 100, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Random baskets with their sorted items, to inspect or to draw the sparse matrix from."""
+    baskets = sample_rows(read_baskets(spark, data_dir, "basket_id"), "basket_id", size, seed)
+    return baskets.select("sample_no", "basket_id", F.sort_array("items").alias("items"))
+
+
 def grocery_item_frequency(
     spark: SparkSession, data_dir: str, *, min_support: float = 0.1, top: int = 20
 ) -> DataFrame:

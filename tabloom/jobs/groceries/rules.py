@@ -56,7 +56,9 @@ def grocery_store_rules(
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Item-to-item rules of each store, with the same pair's lift in the whole chain."""
-    baskets = read_baskets(spark, data_dir, "store_id")
-    rules = checkpoint(pair_rules_by_group(baskets, "store_id", min_support, min_confidence))
+    baskets = read_baskets(spark, data_dir, "basket_id", "store_id")
+    rules = checkpoint(
+        pair_rules_by_group(baskets, "basket_id", "store_id", min_support, min_confidence)
+    )
     chain = pair_lifts(baskets, rules).withColumnRenamed("lift", "chain_lift")
     return rules.join(chain, ["lhs", "rhs"]).select(*rules.columns, "chain_lift")

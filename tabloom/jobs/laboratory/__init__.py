@@ -5,6 +5,7 @@ from tabloom.jobs.laboratory.mushrooms import mushroom_rule_learner
 from tabloom.jobs.laboratory.wine import (
     wine_model_comparison,
     wine_model_tree,
+    wine_quality_correlations,
     wine_regression_tree,
 )
 
@@ -13,5 +14,6 @@ __all__ = [
     "mushroom_rule_learner",
     "wine_model_comparison",
     "wine_model_tree",
+    "wine_quality_correlations",
     "wine_regression_tree",
 ]

@@ -12,6 +12,7 @@ from tabloom.models.trees.model_tree import ModelTree
 from tabloom.models.trees.training import TrainingSet
 from tabloom.operators.evaluation import regression_errors
 from tabloom.operators.splits import Share, held_out, ordered_split, train_test, training
+from tabloom.operators.summaries import correlations_with
 from tabloom.plans.concurrency import run_together
 from tabloom.sources.runs import Run
 
@@ -23,6 +24,17 @@ TREE_GROWTH = Growth(max_depth=8, min_leaf=30, min_leaf_share=0.004)
 _KEPT = ["line_id", "subset", "quality"]
 
 
+def wine_quality_correlations(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """How strongly each laboratory measure goes with quality, for red and for white wines."""
+    with Run(spark, "wine_quality_correlations", output_dir) as run:
+        loads = [partial(load_valid_lines, run, data_dir, folder) for folder in FOLDERS.values()]
+        tables = run_together(spark, loads)
+    red, white = (wines.withColumn("color", F.lit(color)) for color, wines in zip(FOLDERS, tables))
+    return correlations_with(red.union(white), "quality", MEASURES, by=["color"])
+
+
 def wine_regression_tree(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

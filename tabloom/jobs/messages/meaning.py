@@ -8,7 +8,7 @@ from tabloom.functions.numbers import finite
 from tabloom.functions.randomness import DEFAULT_SEED
 from tabloom.jobs.messages.corpus import read_messages, read_stop_words
 from tabloom.models.word_vectors import train_word_vectors
-from tabloom.operators.embeddings import document_vectors, look_up, unit_vectors, with_cosines
+from tabloom.operators.embeddings import document_vectors, look_up, word_cosines
 from tabloom.operators.terms import without_stop_words
 from tabloom.plans.materialize import checkpoint
 from tabloom.sources.runs import Run
@@ -22,7 +22,7 @@ def word_meal_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine of every word with each meal, marking its nearest meal."""
     lexicon = read_table(spark, data_dir, "lexicon")
     meals = look_up(lexicon, MEALS, DIMENSIONS)
-    cosines = with_cosines(unit_vectors(lexicon, DIMENSIONS), list(meals.values()), ["word"])
+    cosines = word_cosines(lexicon, list(meals.values()), DIMENSIONS)
     nearest = F.array_position("cosines", F.array_max("cosines")) - 1
     return cosines.select("*", F.posexplode("cosines").alias("place", "cosine")).select(
         "word",
@@ -38,9 +38,8 @@ def sms_meal_similarity(
     """Average each message's word vectors, and give the average's cosine with each meal."""
     lexicon = read_table(spark, data_dir, "lexicon")
     meals = look_up(lexicon, MEALS, DIMENSIONS)
-    meaningful = lexicon.where(~F.col("is_stop"))
-    vectors = document_vectors(read_messages(spark, data_dir), "message_id", meaningful, DIMENSIONS)
-    scored = with_cosines(vectors, list(meals.values()), vectors.columns)
+    messages, meaningful = read_messages(spark, data_dir), lexicon.where(~F.col("is_stop"))
+    scored = document_vectors(messages, "message_id", meaningful, DIMENSIONS, list(meals.values()))
     cosines = {meal: F.col("cosines")[place] for place, meal in enumerate(meals)}
     table = scored.select(
         "message_id",

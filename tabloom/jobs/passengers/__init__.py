@@ -12,6 +12,7 @@ from tabloom.jobs.passengers.features import (
     passenger_fare_binning,
     passenger_feature_engineering,
     passenger_imputation,
+    passenger_prepared_holdout,
     passenger_title_lumping,
 )
 from tabloom.jobs.passengers.survival import (
@@ -27,6 +28,7 @@ __all__ = [
     "passenger_fare_binning",
     "passenger_feature_engineering",
     "passenger_imputation",
+    "passenger_prepared_holdout",
     "passenger_relevant_features",
     "passenger_sorted_roster",
     "passenger_stepwise_selection",

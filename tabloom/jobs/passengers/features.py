@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.categories import blank_as, collapse
 from tabloom.functions.numbers import cut, finite, indicator, tile
+from tabloom.functions.randomness import DEFAULT_SEED
 from tabloom.functions.text import first_match
+from tabloom.operators import recipes
 from tabloom.operators.frequencies import count_shares
 from tabloom.operators.imputation import fill_with_mean, flag_missing
 from tabloom.operators.lumping import Keep, lump_levels
 from tabloom.operators.quantiles import quantile, value_distribution
 from tabloom.operators.reshape import to_long
+from tabloom.operators.scaling import ZSCORE
+from tabloom.operators.splits import random_split, train_test, training
 from tabloom.plans.concurrency import run_together
 from tabloom.plans.ordering import number_rows
 from tabloom.sources.runs import Run
@@ -126,3 +130,33 @@ def passenger_fare_binning(
     with Run(spark, "passenger_fare_binning", output_dir) as run:
         run.report(bin_counts=bins.groupBy("binning", "bin").agg(F.count("*").alias("n")))
     return binned
+
+
+def passenger_prepared_holdout(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train_share: float = 0.75,
+    seed: int = DEFAULT_SEED,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Split the passengers and make both parts model-ready, learning from the training part only.
+
+    Gaps are filled, numbers become z-scores and categories dummies. The saved `recipe` prepares
+    new passengers in the same way.
+    """
+    numbers, categories = ["pclass", "age", "sibsp", "parch", "fare"], ["sex", "embarked"]
+    known = with_known_fate(read_table(spark, data_dir, "passengers"))
+    split = random_split(known, "passenger_id", train_test(train_share), seed)
+    passengers = split.select("passenger_id", "subset", "survived", *numbers, *categories)
+    steps = [
+        recipes.derive(age_mvi="if(abs(age) < double('inf'), 0, 1)"),
+        recipes.impute_mean(numbers),
+        recipes.impute_level(categories, "unknown"),
+        recipes.rescale(numbers, ZSCORE),
+        recipes.dummy_code(categories),
+    ]
+    recipe = recipes.PreparedRecipe.learn(training(passengers), steps)
+    with Run(spark, "passenger_prepared_holdout", output_dir) as run:
+        run.save_model("recipe", recipe)
+        return run.write("passengers", recipe.apply(passengers))

@@ -8,11 +8,11 @@ from tabloom.functions.columns import constant
 from tabloom.functions.numbers import all_finite
 from tabloom.functions.randomness import DEFAULT_SEED, random_uniform
 from tabloom.jobs.passengers.features import is_child, with_known_fate
-from tabloom.models.design import observed_levels
 from tabloom.models.logistic import coefficient_table, stepwise_selection
 from tabloom.models.trees.growing import Growth, grow
 from tabloom.models.trees.relevance import find_relevant_features
 from tabloom.models.trees.training import TrainingSet
+from tabloom.operators.encoding import observed_levels
 from tabloom.operators.imputation import fill_with_mean, flag_missing
 from tabloom.plans.materialize import checkpoint, small_table
 from tabloom.sources.runs import Run

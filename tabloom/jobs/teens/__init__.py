@@ -1,7 +1,12 @@
 """Social-network profiles: cleaning, balancing, components and segments."""
 
 from tabloom.jobs.teens.balance import teen_oversample, teen_smote, teen_undersample
-from tabloom.jobs.teens.components import teen_pca_loadings, teen_pca_regression, teen_pca_scores
+from tabloom.jobs.teens.components import (
+    teen_interest_map,
+    teen_pca_loadings,
+    teen_pca_regression,
+    teen_pca_scores,
+)
 from tabloom.jobs.teens.profiles import teen_profile_cleaning, teen_random_sample
 from tabloom.jobs.teens.segments import (
     teen_elbow_curve,
@@ -11,6 +16,7 @@ from tabloom.jobs.teens.segments import (
 
 __all__ = [
     "teen_elbow_curve",
+    "teen_interest_map",
     "teen_market_segments",
     "teen_oversample",
     "teen_pca_loadings",

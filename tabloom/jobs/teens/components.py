@@ -6,6 +6,7 @@ from tabloom.jobs.teens.profiles import read_profiles
 from tabloom.models.design import Design
 from tabloom.models.linear import coefficient_table, fit_linear_models
 from tabloom.models.pca import PrincipalComponents
+from tabloom.operators.plot_data import pairs_grid
 from tabloom.sources.runs import Run
 from tabloom.sources.tables import INTEREST_TERMS
 
@@ -36,6 +37,14 @@ def teen_pca_scores(
         return run.write("scores", scored).select("profile_id", *pca.score_names)
 
 
+def teen_interest_map(spark: SparkSession, data_dir: str, *, cell_width: float = 0.25) -> DataFrame:
+    """Where the profiles lie on the first two components, as counts on a grid."""
+    profiles = read_profiles(spark, data_dir)
+    pca = PrincipalComponents.fit(profiles, INTEREST_TERMS, components=2)
+    cells = pairs_grid(pca.with_scores(profiles, []), dict.fromkeys(pca.score_names, cell_width))
+    return cells.select("x_start", "y_start", "n").toDF("pc1_from", "pc2_from", "n")
+
+
 def teen_pca_regression(spark: SparkSession, data_dir: str, *, components: int = 5) -> DataFrame:
     """Explain a profile's number of friends by its scores on the first components."""
     profiles = read_profiles(spark, data_dir)

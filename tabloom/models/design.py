@@ -7,24 +7,14 @@ from operator import and_
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabloom.functions.categories import is_one_of
-from tabloom.functions.columns import quoted
+from tabloom.functions.columns import quoted, text_literal
 from tabloom.functions.numbers import all_finite
-from tabloom.operators.reshape import to_long
-from tabloom.plans.materialize import collect_bounded
 
 INTERCEPT = "intercept"
-MAX_LEVELS = 1000
-
-
-def observed_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The sorted non-null values of each category. Each costs a model a coefficient."""
-    values = to_long(df, {name: F.col(quoted(name)) for name in columns}).dropna().distinct()
-    found = collect_bounded(values, MAX_LEVELS, "levels; lump the rare ones first")
-    return {name: sorted(row.value for row in found if row.variable == name) for name in columns}
 
 
 @dataclass(frozen=True)
@@ -47,8 +37,7 @@ class Design:
             if name not in declared:
                 terms[name] = f"double({quoted(name)})"
             for level in declared.get(name, [])[1:]:
-                text = level.replace("\\", "\\\\").replace("'", "\\'")
-                terms[f"{name}_{level}"] = f"double({quoted(name)} = '{text}')"
+                terms[f"{name}_{level}"] = f"double({quoted(name)} = {text_literal(level)})"
         return cls(terms, [name for name in predictors if name not in declared], declared)
 
     def extended(self, **derived: str) -> Self:

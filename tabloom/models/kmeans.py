@@ -20,7 +20,7 @@ PILOT_STEPS = 6
 FULL_STARTS = 2
 MAX_ITERATIONS = 100
 # A clustering is settled when at most this share of rows is nearer to another cluster's mean.
-SETTLED_SHARE = 0.002
+SETTLED_SHARE = 0.005
 ROWS_PER_TASK = 10_000
 
 

@@ -15,7 +15,9 @@ from tabloom.plans.blocks import Block, CachedBlocks
 
 PILOT_ROWS_PER_BIN = 64
 # Rows times trees that make a task worth starting.
-WORK_PER_TASK = 100_000
+WORK_PER_TASK = 25_000
+# With fewer rows, sending a task's histograms takes longer than computing them.
+MIN_ROWS_PER_TASK = 900
 
 
 @dataclass(frozen=True)
@@ -58,8 +60,9 @@ class TrainingSet:
     ):
         """Code the table. String predictors are categories, and a boolean target counts as 0/1.
 
-        With `folds`, the table has a column `fold` from 1. With `weight`, a row stands for that
-        many rows and `target` is their sum. `trees_per_pass` sizes the tasks.
+        A column `fold`, from 1, allows cross-validation; with `folds`, thresholds are also
+        learned without each fold in turn. With `weight`, a row stands for that many rows and
+        `target` is their sum. `trees_per_pass` sizes the tasks.
         """
         self.rows = df.count()
         self.folds = folds
@@ -78,8 +81,8 @@ class TrainingSet:
         if weight is not None:
             columns["weight"] = weight.cast("double")
         coded = df.select(*[column.alias(name) for name, column in columns.items()])
-        rows_per_task = max(WORK_PER_TASK // trees_per_pass, 500)
-        self.blocks = CachedBlocks(coded, "draw", self.rows, min(rows_per_task, 20_000), encode)
+        rows_per_task = MIN_ROWS_PER_TASK + WORK_PER_TASK // trees_per_pass
+        self.blocks = CachedBlocks(coded, "draw", self.rows, rows_per_task, encode)
 
     def __enter__(self) -> Self:
         return self

@@ -1,18 +1,20 @@
 """Ready-made word vectors: unit lengths, document vectors and cosines to chosen words."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabloom.plans.blocks import Block, map_batches, map_blocks, to_block, with_computed
-from tabloom.plans.materialize import MAX_BROADCAST_BYTES
+from tabloom.plans.blocks import Block, map_batches, map_blocks, to_block
+from tabloom.plans.materialize import MAX_BROADCAST_BYTES, checkpoint
 
 # A mean of unit vectors that is shorter than this is zero but for rounding.
 ZERO_LENGTH = 1e-14
@@ -20,15 +22,7 @@ ZERO_LENGTH = 1e-14
 
 def unit_vectors(embeddings: DataFrame, dimensions: int) -> DataFrame:
     """`word` and its unit `vector`, for embeddings of `dimensions` finite values, not all zero."""
-
-    def normalize(block: Block) -> Iterator[list[np.ndarray]]:
-        vectors = block["embedding"].astype(np.float64)
-        lengths = np.linalg.norm(vectors, axis=1)
-        usable = np.isfinite(lengths) & (lengths > 0)
-        yield [block["word"][usable], vectors[usable] / lengths[usable, None]]
-
-    sized = embeddings.where(F.size("embedding") == dimensions).select("word", "embedding")
-    return map_blocks(sized, normalize, "word string, vector array<double>")
+    return map_blocks(_sized(embeddings, dimensions), _normalize, "word string, vector array<double>")
 
 
 def look_up(embeddings: DataFrame, words: Sequence[str], dimensions: int) -> dict[str, np.ndarray]:
@@ -37,16 +31,14 @@ def look_up(embeddings: DataFrame, words: Sequence[str], dimensions: int) -> dic
     return {word: np.array(found[word]) for word in words if word in found}
 
 
-def with_cosines(df: DataFrame, targets: Sequence[np.ndarray], keep: Sequence[str]) -> DataFrame:
-    """The columns `keep` and an array of `cosines` with unit targets; NaN for a zero `vector`."""
+def word_cosines(embeddings: DataFrame, targets: Sequence[np.ndarray], dimensions: int) -> DataFrame:
+    """Each usable `word` and the array of its `cosines` with the unit targets."""
 
-    def measure(block: Block) -> list[np.ndarray]:
-        vectors = block["vector"]
-        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-        dots = np.einsum("ij,tj->it", vectors, np.reshape(targets, (-1, vectors.shape[1])))
-        return [np.clip(dots / np.where(lengths > ZERO_LENGTH, lengths, np.nan), -1, 1)]
+    def measure(block: Block) -> Iterator[list[np.ndarray]]:
+        for words, vectors in _normalize(block):
+            yield [words, _cosines(vectors, targets)]
 
-    return with_computed(df, {"vector": F.col("vector")}, measure, "cosines array<double>", keep)
+    return map_blocks(_sized(embeddings, dimensions), measure, "word string, cosines array<double>")
 
 
 def document_vectors(
@@ -54,47 +46,74 @@ def document_vectors(
     key: str,
     embeddings: DataFrame,
     dimensions: int,
+    targets: Sequence[np.ndarray] = (),
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Per document, the mean unit `vector` of its `n_known` occurrences of words that have one.
+    """Per document: the mean `vector` of its `n_known` known words, and its `cosines` to targets.
 
-    A document without such words gets a zero vector. Word vectors that measure small are
-    broadcast and averaged where the documents lie; larger ones are joined to the words.
+    Word vectors are scaled to unit length first. A document without known words has a zero vector
+    and NaN cosines. Embeddings that measure small are broadcast and averaged where the documents
+    lie; larger ones are joined to the words.
     """
     vectors = unit_vectors(embeddings, dimensions)
     size = embeddings.agg(F.sum(8 * dimensions + F.octet_length("word"))).first()[0] or 0
     if size <= max_broadcast_bytes and len(table := vectors.toArrow()):
-        return _average_broadcast(documents.select(key, "words"), table)
+        context = documents.sparkSession.sparkContext
+        shared = context.broadcast((table["word"].combine_chunks(), to_block(table)["vector"]))
+        rows, average = documents.select(key, "words"), partial(_average_known, shared)
+    else:
+        rows, average = _joined_means(documents, key, vectors, dimensions), _read_means
+
+    def finish(batch: pa.RecordBatch) -> Iterator[list]:
+        counts, means = average(batch)
+        yield [batch[key], counts, means.astype(np.float32), _cosines(means, targets)]
+
+    added = StructType.fromDDL("n_known bigint, vector array<float>, cosines array<double>")
+    return map_batches(rows, finish, StructType([rows.schema[key], *added]))
+
+
+def _sized(embeddings: DataFrame, dimensions: int) -> DataFrame:
+    return embeddings.where(F.size("embedding") == dimensions).select("word", "embedding")
+
+
+def _normalize(block: Block) -> Iterator[list[np.ndarray]]:
+    vectors = block["embedding"].astype(np.float64)
+    lengths = np.linalg.norm(vectors, axis=1)
+    usable = np.isfinite(lengths) & (lengths > 0)
+    yield [block["word"][usable], vectors[usable] / lengths[usable, None]]
+
+
+def _cosines(vectors: np.ndarray, targets: Sequence[np.ndarray]) -> np.ndarray:
+    lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
+    dots = np.einsum("ij,tj->it", vectors, np.reshape(targets, (-1, vectors.shape[1])))
+    return np.clip(dots / np.where(lengths > ZERO_LENGTH, lengths, np.nan), -1, 1)
+
+
+def _average_known(shared: Broadcast, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    known_words, matrix = shared.value
+    word = pc.index_in(batch["words"].flatten(), known_words).fill_null(-1).to_numpy()
+    document = pc.list_parent_indices(batch["words"]).to_numpy()[word >= 0]
+    counts, sums = np.bincount(document, minlength=len(batch)), np.zeros((len(batch), matrix.shape[1]))
+    for total, group in zip(sums, np.split(word[word >= 0], np.cumsum(counts))):
+        matrix.take(group, axis=0).sum(axis=0, out=total)
+    return counts, np.divide(sums, np.maximum(counts, 1)[:, None], out=sums)
+
+
+def _joined_means(documents: DataFrame, key: str, vectors: DataFrame, dimensions: int) -> DataFrame:
     means = (
         documents.select(key, F.explode("words").alias("word"))
-        .groupBy(key, "word")
-        .count()
-        .join(vectors.withColumn("vector", array_to_vector("vector")), "word")
+        .join(checkpoint(vectors.withColumn("vector", array_to_vector(F.col("vector")))), "word")
         .groupBy(key)
-        .agg(
-            F.sum("count").alias("n_known"),
-            vector_to_array(Summarizer.mean(F.col("vector"), F.col("count"))).alias("vector"),
-        )
+        .agg(F.count("*").alias("n_known"), Summarizer.mean(F.col("vector")).alias("mean"))
+        .withColumn("mean", vector_to_array(F.col("mean")))
     )
     return documents.join(means, key, "left").select(
         key,
         F.coalesce("n_known", F.lit(0)).alias("n_known"),
-        F.coalesce("vector", F.array_repeat(F.lit(0.0), dimensions)).alias("vector"),
+        F.coalesce("mean", F.array_repeat(F.lit(0.0), dimensions)).alias("mean"),
     )
 
 
-def _average_broadcast(documents: DataFrame, table: pa.Table) -> DataFrame:
-    context = documents.sparkSession.sparkContext
-    shared = context.broadcast((table["word"].combine_chunks(), to_block(table)["vector"]))
-
-    def average(batch: pa.RecordBatch) -> Iterator[list]:
-        known_words, matrix = shared.value
-        word = pc.index_in(batch["words"].flatten(), known_words).fill_null(-1).to_numpy()
-        document = pc.list_parent_indices(batch["words"]).to_numpy()[word >= 0]
-        counts = np.bincount(document, minlength=len(batch))
-        groups = np.split(word[word >= 0], np.cumsum(counts))[:-1]
-        sums = np.array([matrix[group].sum(axis=0) for group in groups])
-        yield [batch[0], counts, sums / np.maximum(counts, 1)[:, None]]
-
-    added = StructType.fromDDL("n_known bigint, vector array<double>")
-    return map_batches(documents, average, StructType([documents.schema[0], *added]))
+def _read_means(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    block = to_block(batch)
+    return block["n_known"], block["mean"]

@@ -7,9 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import as_column
-from tabloom.plans.materialize import lookup_table, small_table
+from tabloom.operators.reshape import to_long
+from tabloom.plans.materialize import collect_bounded, lookup_table, small_table
 from tabloom.plans.ordering import number_rows
 
+MAX_LEVELS = 1000
+
+
+def observed_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """The sorted non-null values of each category, where each level is to get a named column."""
+    values = to_long(df, {name: as_column(name) for name in columns}).dropna().distinct()
+    found = collect_bounded(values, MAX_LEVELS, "levels; lump the rare ones first")
+    return {name: sorted(row.value for row in found if row.variable == name) for name in columns}
+
 
 class DesignMatrix(NamedTuple):
     """The encoded rows, and the predictor and level behind each matrix column."""

@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 from decimal import Decimal
 from fractions import Fraction
 from functools import partial
-from itertools import combinations, islice
+from itertools import combinations, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.numbers import fraction_sort_key
-from tabloom.plans.blocks import summarize_batches
+from tabloom.plans.blocks import map_batches, summarize_batches
 from tabloom.plans.materialize import checkpoint, lookup_table, small_table
-from tabloom.plans.ordering import with_rank, with_running_totals
+from tabloom.plans.ordering import number_rows, with_rank, with_running_totals
 
 # The most item sets that are counted in one pass, and so held by the application.
 MAX_CANDIDATES = 500_000
@@ -143,40 +143,60 @@ def association_rules(
 
 
 def pair_rules_by_group(
-    baskets: DataFrame, group: str, min_support: float, min_confidence: float
+    baskets: DataFrame, key: str, group: str, min_support: float, min_confidence: float
 ) -> DataFrame:
     """Rules from one item to another within each non-null group, such as a store.
 
     A basket is first cut down to the items that are frequent in its group, of which there are at
-    most the mean basket size over `min_support`. Pairs are counted in the task that reads the
-    basket, so a large group is spread over as many tasks as its baskets are.
+    most the mean basket size over `min_support`. Baskets are dealt to tasks by their own key, so
+    a large group is spread like any other, and only counts per pair of items leave a task.
     """
     grouped = baskets.where(F.col(group).isNotNull())
     sizes = grouped.groupBy(group).agg(F.count("*").alias("n_group"))
-    frequent = checkpoint(
-        item_counts(grouped, [group])
-        .join(sizes, group)
-        .where(_reaches(F.col("n_baskets"), F.col("n_group"), min_support))
+    is_frequent = _reaches(F.col("n_baskets"), F.col("n_group"), min_support)
+    frequent = item_counts(grouped, [group]).join(sizes, group).where(is_frequent)
+    frequent, _ = number_rows(checkpoint(frequent), [group, "item"], "item_no")
+    numbered_baskets = (
+        grouped.select(key, group, F.explode("items").alias("item"))
+        .join(lookup_table(frequent.select(group, "item", "item_no")), [group, "item"])
+        .repartition(key)
+        .groupBy(group, key)
+        .agg(F.collect_list("item_no").alias("items"))
+        .sortWithinPartitions(group)
+        .select(F.xxhash64(group).alias("group"), "items")
     )
-    shelves = lookup_table(frequent.groupBy(group).agg(F.collect_list("item").alias("frequent")))
-    later_items = F.slice("kept", F.col("position") + 2, F.size("kept"))
-    both_ways = F.array(F.struct("lhs", "rhs"), F.struct(F.col("rhs").alias("lhs"), F.col("lhs").alias("rhs")))
+
+    def side(name: str, *more: str) -> DataFrame:
+        columns = frequent.select("item_no", "item", "n_baskets", *more)
+        return columns.toDF(f"{name}_no", name, f"n_{name}", *more)
+
     return (
-        grouped.join(shelves, group)
-        .select(group, F.sort_array(F.array_intersect("frequent", "items")).alias("kept"))
-        .select(group, "kept", F.posexplode("kept").alias("position", "lhs"))
-        .select(group, "lhs", F.explode(later_items).alias("rhs"))
-        .groupBy(group, "lhs", "rhs")
-        .agg(F.count("*").alias("n_baskets"))
-        .select(group, "n_baskets", F.inline(both_ways))
-        .join(frequent.toDF(group, "lhs", "n_lhs", "n_group"), [group, "lhs"])
-        .where(_reaches(F.col("n_baskets"), F.col("n_group"), min_support))
-        .where(_reaches(F.col("n_baskets"), F.col("n_lhs"), min_confidence))
-        .join(frequent.drop("n_group").toDF(group, "rhs", "n_rhs"), [group, "rhs"])
+        map_batches(numbered_baskets, _count_pairs, "lhs_no bigint, rhs_no bigint, n bigint")
+        .groupBy("lhs_no", "rhs_no")
+        .agg(F.sum("n").alias("n_baskets"))
+        .selectExpr("n_baskets", "stack(2, lhs_no, rhs_no, rhs_no, lhs_no) AS (lhs_no, rhs_no)")
+        .join(side("lhs", group, "n_group"), "lhs_no")
+        .where(is_frequent & _reaches(F.col("n_baskets"), F.col("n_lhs"), min_confidence))
+        .join(side("rhs"), "rhs_no")
         .select(group, "lhs", "rhs", "n_baskets", *_rule_measures(F.col("n_group")))
     )
 
 
+def _count_pairs(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+    """For each group's run of baskets: how often two items meet, as a matrix product."""
+    groups = batch["group"].to_numpy()
+    borders = [0, *np.flatnonzero(groups[1:] != groups[:-1]) + 1, len(groups)]
+    for start, end in pairwise(borders):
+        run = batch["items"][start:end]
+        items, column = np.unique(run.flatten().to_numpy(), return_inverse=True)
+        holds = np.zeros((len(items), len(run)), np.float32)
+        holds[column, pc.list_parent_indices(run).to_numpy()] = 1
+        for first in range(0, len(items), 1024):
+            together = np.triu(holds[first : first + 1024] @ holds.T, first + 1)
+            left, right = np.nonzero(together)
+            yield [items[first + left], items[right], together[left, right]]
+
+
 def pair_lifts(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The `lift` over all baskets of the given pairs `lhs` and `rhs` that occur together."""
     wanted = lookup_table(pairs.select("lhs", "rhs").distinct())

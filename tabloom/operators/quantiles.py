@@ -1,7 +1,7 @@
 """Quantiles, exact and estimated."""
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,12 +29,13 @@ def value_distribution(df: DataFrame, value: ColumnOrName, by: Sequence[str] = (
 
 def quantile(probability: float) -> Column:
     """Aggregate of a `value_distribution`: the value at position (n - 1) x p, interpolated."""
-    # Decimal arithmetic keeps a whole position whole, so the quantile is then a value that occurs.
-    position = (F.col("total_n") - 1) * F.lit(Decimal(str(probability)))
-    values_before = F.col("running_n") - F.col("count")
-    lower = F.max(F.when(values_before <= F.floor(position), F.col("value")))
-    upper = F.max(F.when(values_before <= F.ceil(position), F.col("value")))
-    return lower + F.max(position % 1).cast("double") * (upper - lower)
+    # Positions are kept as whole multiples of a fraction, so that rounding can't move them.
+    steps, unit = Fraction(str(probability)).limit_denominator(10**6).as_integer_ratio()
+    position = (F.col("total_n") - 1) * steps
+    first_position = (F.col("running_n") - F.col("count")) * unit
+    lower = F.max(F.when(first_position <= position, F.col("value")))
+    upper = F.max(F.when(first_position < position + unit, F.col("value")))
+    return lower + (F.max("total_n") - 1) * steps % unit / unit * (upper - lower)
 
 
 def exact_quantiles(

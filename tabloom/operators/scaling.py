@@ -55,13 +55,17 @@ class Scaler:
         varies = extent > 0
         return np.where(varies, origin, np.nan_to_num(self.minimum)), np.where(varies, unit, 0.0)
 
-    def vector(self, method: str) -> Column:
-        """The scaled columns as one array. A constant column becomes 0."""
-        values = [
-            f"(double({quoted(name)}) - double('{origin}')) / double('{unit}')" if unit else "0D"
+    def expressions(self, method: str) -> dict[str, str]:
+        """Each column's scaled value as SQL. A constant column becomes 0."""
+        scaled = "(double({}) - double('{}')) / double('{}')"
+        return {
+            name: scaled.format(quoted(name), origin, unit) if unit else "0D"
             for name, origin, unit in zip(self.columns, *self.origin_and_unit(method))
-        ]
-        return F.expr(f"array({', '.join(values)})")
+        }
+
+    def vector(self, method: str) -> Column:
+        """The scaled columns as one array."""
+        return F.expr(f"array({', '.join(self.expressions(method).values())})")
 
     def scale(self, value: Column, position: Column, method: str) -> Column:
         """Scale a value of the column at `position`, from 0; null if that column is constant."""

@@ -86,6 +86,17 @@ def _as_text(field: StructField) -> Column:
     return value.cast("string")
 
 
+def correlations_with(
+    df: DataFrame, target: str, columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group and `variable`: its correlation with the target over their `n` finite pairs."""
+    values = {name: finite(name) for name in columns}
+    pairs = to_long(df.where(finite(target).isNotNull()), values, [*by, target])
+    return pairs.groupBy(*by, "variable").agg(
+        F.count("value").alias("n"), pearson("value", target).alias("correlation")
+    )
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's correlation for each ordered pair, over the `n` rows where both are finite.
 
