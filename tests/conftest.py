@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tabloom.session import build_session
+from tests.odd_rows import write_with_odd_rows
 from tests.support import Tables
 
 
@@ -40,6 +41,14 @@ def sample() -> Tables:
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd(tiny: Tables, tmp_path_factory: pytest.TempPathFactory) -> Tables:
+    """The tiny tables with awkward rows added; a third of each table is one repeated row."""
+    tables = Tables(tmp_path_factory.mktemp("odd"))
+    write_with_odd_rows(tiny, tables)
+    return tables
+
+
 @pytest.fixture
 def built(tmp_path: Path) -> Tables:
     """An empty folder for tables that a test writes itself."""

@@ -49,6 +49,12 @@ class Tables:
         target.parent.mkdir(parents=True, exist_ok=True)
         pq.write_table(pa.Table.from_pylist(list(rows), schema), target)
 
+    def write_lines(self, folder: str, lines: Iterable[str]) -> None:
+        """Store one CSV file, header first, as the table `csv_lines`."""
+        place = {"folder": folder, "file_name": "built.csv"}
+        numbered = enumerate(lines, start=1)
+        self.write("csv_lines", [place | {"line_id": n, "line_no": n, "raw_line": t} for n, t in numbered])
+
     def query(self, sql: str) -> pa.Table:
         with duckdb.connect() as connection:
             for name in SCHEMAS:
@@ -92,6 +98,27 @@ def kappa(actual: pd.Series, predicted: pd.Series) -> float:
     return ((actual == predicted).mean() - chance) / (1 - chance)
 
 
+def least_squares(terms: pd.DataFrame, target: pd.Series) -> pd.DataFrame:
+    """Each term's `estimate` and `std_error`, sorted by term."""
+    inverse = np.linalg.pinv(terms.to_numpy())
+    estimates = inverse @ target.to_numpy()
+    variance = np.square(target - terms @ estimates).sum() / (len(terms) - terms.shape[1])
+    errors = np.sqrt(variance * np.square(inverse).sum(axis=1))
+    return pd.DataFrame({"estimate": estimates, "std_error": errors}, terms.columns).sort_index()
+
+
+def logistic_fit(terms: pd.DataFrame, target: pd.Series) -> tuple[pd.DataFrame, float]:
+    """As `least_squares` for a logistic model, and its deviance."""
+    x, y, estimates = terms.to_numpy(), target.to_numpy(), np.zeros(terms.shape[1])
+    for _ in range(25):
+        chance = 1 / (1 + np.exp(-x @ estimates))
+        covariance = np.linalg.pinv(x.T * (chance * (1 - chance)) @ x)
+        estimates += covariance @ x.T @ (y - chance)
+    table = {"estimate": estimates, "std_error": np.sqrt(covariance.diagonal())}
+    deviance = -2 * np.log(np.where(y == 1, chance, 1 - chance)).sum()
+    return pd.DataFrame(table, terms.columns).sort_index(), deviance
+
+
 def _sort_key(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 
