@@ -1,6 +1,7 @@
 """Dates typed by hand, and ages counted from them."""
 
 from datetime import date
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ def parse_date(text: ColumnOrName) -> Column:
 
 def _date_from_parts(parts: Column) -> Column:
     numbers = {name[:size]: no for no, name in enumerate(MONTHS, 1) for size in (3, None)}
-    named_month = F.try_element_at(constant(numbers, "map<string,int>"), F.lower(parts[1]))
+    lowered = F.translate(parts[1], ascii_uppercase, ascii_lowercase)
+    named_month = F.try_element_at(constant(numbers, "map<string,int>"), lowered)
     month = F.coalesce(named_month.cast("string"), parts[1])
     year = (
         F.when(F.length(parts[0]) == 4, F.nullif(parts[0], F.lit("0000")))

@@ -27,6 +27,11 @@ def indicator(condition: Column, missing: int | None = None) -> Column:
     return flag if missing is None else F.coalesce(flag, F.lit(missing))
 
 
+def logistic(log_odds: Column) -> Column:
+    """The probability for given log odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def within(value: ColumnOrName, low: float, high: float) -> Column:
     """The value if it lies from `low` to `high`, both included, else null."""
     return F.when(as_column(value).between(low, high), as_column(value))

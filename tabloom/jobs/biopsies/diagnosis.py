@@ -40,7 +40,10 @@ def biopsy_knn_diagnosis(
     the 30 measures.
     """
     check_scaling(scaling)
-    biopsies = _read_headerless(spark, csv_path) if csv_path else read_table(spark, data_dir, "biopsies")
+    if csv_path:
+        biopsies = _read_headerless(spark, csv_path)
+    else:
+        biopsies = read_table(spark, data_dir, "biopsies")
     samples, scaler = _split_and_measure(biopsies, seed)
     classes = Classes(*DIAGNOSES.values(), score="prob_malignant")
     scored = samples.join(_votes(samples, scaler, scaling, [k]), "biopsy_id", "left").select(
@@ -64,7 +67,7 @@ def biopsy_knn_sweep(
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Count each test sample's malignant neighbours for every scaling and k, on one shared split."""
+    """Count each test sample's malignant neighbours for every scaling and k, on one split."""
     for scaling in scalings:
         check_scaling(scaling)
     samples, scaler = _split_and_measure(read_table(spark, data_dir, "biopsies"), seed)
@@ -100,4 +103,6 @@ def _split_and_measure(biopsies: DataFrame, seed: int) -> tuple[DataFrame, Scale
 
 def _votes(samples: DataFrame, scaler: Scaler, scaling: str, ks: Sequence[int]) -> DataFrame:
     vector, is_malignant = scaler.vector(scaling), F.col("diagnosis") == "M"
-    return neighbor_votes(held_out(samples), training(samples), "biopsy_id", vector, is_malignant, ks)
+    return neighbor_votes(
+        held_out(samples), training(samples), "biopsy_id", vector, is_malignant, ks
+    )

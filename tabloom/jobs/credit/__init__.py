@@ -16,11 +16,11 @@ from tabloom.jobs.credit.database import credit_database_summary
 from tabloom.jobs.credit.exploration import credit_outcome_shares
 from tabloom.jobs.credit.forests import (
     credit_bagged_trees,
-    credit_forest_from_csv,
     credit_forest_importance,
     credit_forest_out_of_bag,
     credit_random_forest,
 )
+from tabloom.jobs.credit.from_files import credit_forest_from_csv
 from tabloom.jobs.credit.preparation import (
     credit_bootstrap_sample,
     credit_design_matrix,

@@ -1,7 +1,6 @@
 """Predict loan default with trees that each correct the errors of those before."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +9,12 @@ from pyspark.sql import functions as F
 from tabloom.functions.columns import constant
 from tabloom.functions.randomness import DEFAULT_SEED
 from tabloom.jobs.credit import loans as credit
-from tabloom.jobs.credit.loans import DEFAULT, FOLDS, SPLIT_COLUMNS
-from tabloom.models.trees.boosting import AdaBoostLoss, Boosting, boost
-from tabloom.models.trees.ensembles import BoostedTrees, Resamples
-from tabloom.operators.evaluation import COUNTS, confusion_counts
+from tabloom.jobs.credit.loans import DEFAULT, FOLDS, SPLIT_COLUMNS, VERDICTS
+from tabloom.models.trees.boosting import Boosting, boost
+from tabloom.models.trees.ensembles import BoostedTrees
+from tabloom.models.trees.losses import AdaBoostLoss
+from tabloom.models.trees.training import Resamples
+from tabloom.operators.evaluation import COUNTS, cases, confusion_counts
 from tabloom.operators.reports import Classes, report_classifier
 from tabloom.operators.splits import training
 from tabloom.plans.materialize import small_table, spread
@@ -34,7 +35,8 @@ def credit_boosted_trees(
     setting = Boosting(trees, max_depth=4, learning_rate=0.5, min_leaf=min_node_size)
     with Run(spark, "credit_boosted_trees", output_dir) as run:
         model = _fit(run, training(loans), setting, seed)
-        return credit.publish_holdout(run, model.with_probability(loans, DEFAULT.score, SPLIT_COLUMNS))
+        scored = model.with_probability(loans, DEFAULT.score, SPLIT_COLUMNS)
+        return credit.publish_holdout(run, scored)
 
 
 def credit_gradient_boosting(
@@ -76,26 +78,29 @@ def credit_adaboost(
     with credit.training_set(loans, seed, FOLDS + 1) as train:
         setting = Boosting(trees, max_depth, min_leaf=0)
         experiment = boost(train, [setting], Resamples(FOLDS), AdaBoostLoss())
-    errors = experiment.errors[0][np.isfinite(experiment.errors[0])]
-    numbers, says_yes = range(1, len(errors) + 1), F.col("margin") > 0
-    model, verdicts = experiment.model(), replace(DEFAULT, score=None)
+    model = experiment.model()
+    final = model.with_probability(loans, DEFAULT.score, ["loan_id", "actual"])
+    validated = experiment.held_out_margins(loans, DEFAULT.truth(), [(0, trees)]).select(
+        DEFAULT.label(F.col("positive")).alias("actual"),
+        DEFAULT.label(F.col("margin") > 0).alias("predicted"),
+    )
     with Run(spark, "credit_adaboost", output_dir) as run:
         run.save_model("model", model)
-        final = model.with_probability(loans, DEFAULT.score, ["loan_id", "actual"])
         run.report(predictions=DEFAULT.with_verdict(final))
-        validated = experiment.held_out_margins(loans, DEFAULT.truth(), [(0, trees)]).select(
-            DEFAULT.label(F.col("positive")).alias("actual"),
-            DEFAULT.label(says_yes).alias("predicted"),
-        )
-        report_classifier(run, validated, verdicts, "cross_validated")
-        votes = confusion_counts(_staged(model, loans, numbers), DEFAULT.truth(), says_yes, ["trees"])
-        weights = small_table(
-            spark,
-            zip(numbers, [train.rows] * len(errors), errors, 0.5 * np.log((1 - errors) / errors)),
-            "round_no int, n bigint, weighted_error double, alpha double",
-        )
-        trace = weights.join(votes.toDF("round_no", *COUNTS), "round_no")
-        return run.write("trace", trace)
+        report_classifier(run, validated, VERDICTS, "cross_validated")
+        return run.write("trace", _trace(model, loans, experiment.errors[0]))
+
+
+def _trace(model: BoostedTrees, loans: DataFrame, errors: np.ndarray) -> DataFrame:
+    errors = errors[np.isfinite(errors)]
+    numbers, alphas = range(1, len(errors) + 1), 0.5 * np.log((1 - errors) / errors)
+    schema = "trees int, weighted_error double, alpha double"
+    weights = small_table(loans.sparkSession, zip(numbers, errors, alphas), schema)
+    staged = _staged(model, spread(loans, "loan_id"), numbers)
+    votes = confusion_counts(staged, DEFAULT.truth(), F.col("margin") > 0, ["trees"])
+    return votes.join(weights, "trees").select(
+        F.col("trees").alias("round_no"), cases().alias("n"), "weighted_error", "alpha", *COUNTS
+    )
 
 
 def _fit(run: Run, loans: DataFrame, setting: Boosting, seed: int) -> BoostedTrees:

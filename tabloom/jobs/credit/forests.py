@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.randomness import DEFAULT_SEED
 from tabloom.jobs.credit import loans as credit
-from tabloom.jobs.credit.loans import DEFAULT, FOLDS, PREDICTORS, SPLIT_COLUMNS
+from tabloom.jobs.credit.loans import DEFAULT, FOLDS, PREDICTORS, SPLIT_COLUMNS, VERDICTS
 from tabloom.models.trees.forest import Forest
 from tabloom.models.trees.growing import Growth, grow
-from tabloom.operators.evaluation import Ranking
 from tabloom.operators.reports import report_classifier
-from tabloom.operators.splits import TEST, TRAIN, held_out, training, weighted_split
-from tabloom.plans.materialize import checkpoint, small_table, spread
-from tabloom.sources.csv_files import export_csv, import_csv
+from tabloom.operators.splits import training
+from tabloom.plans.materialize import small_table, spread
 from tabloom.sources.runs import Run
-from tabloom.sources.tables import SCHEMAS, read_table
 
 BAGGED_TREE = Growth(max_depth=10, min_leaf=10, min_leaf_share=0.002)
 FOREST_TREE = replace(BAGGED_TREE, predictors_per_split=math.isqrt(len(PREDICTORS)))
@@ -34,9 +31,11 @@ def credit_random_forest(
     """Fit a random forest on nine tenths of the loans, and give each loan its chance of default."""
     loans = credit.split_loans(spark, data_dir, seed)
     forest = _random_forest(training(loans), trees, seed)
+    votes = forest.with_votes(spread(loans, "loan_id"), SPLIT_COLUMNS)
+    scored = votes.select(*SPLIT_COLUMNS, F.col("mean").alias(DEFAULT.score))
     with Run(spark, "credit_random_forest", output_dir) as run:
         run.save_model("forest", forest)
-        return credit.publish_holdout(run, _scored(forest, loans))
+        return credit.publish_holdout(run, scored)
 
 
 def credit_forest_importance(
@@ -72,7 +71,7 @@ def credit_forest_out_of_bag(
     )
     with Run(spark, "credit_forest_out_of_bag", output_dir) as run:
         predictions = run.write("predictions", votes)
-        report_classifier(run, predictions, replace(DEFAULT, score=None), "out_of_bag")
+        report_classifier(run, predictions, VERDICTS, "out_of_bag")
     return predictions
 
 
@@ -95,50 +94,13 @@ def credit_bagged_trees(
         validated.withColumn("cv_predicted", verdict), ["loan_id", "actual", "fold", "cv_predicted"]
     ).select("loan_id", "actual", "votes_yes", verdict.alias("predicted"), "fold", "cv_predicted")
     with Run(spark, "credit_bagged_trees", output_dir) as run:
-        predictions, verdicts = run.write("predictions", votes), replace(DEFAULT, score=None)
-        report_classifier(run, predictions, verdicts, "training")
-        report_classifier(run, predictions, replace(verdicts, predicted="cv_predicted"), "cross_validated")
+        predictions = run.write("predictions", votes)
+        unseen_verdicts = replace(VERDICTS, predicted="cv_predicted")
+        report_classifier(run, predictions, VERDICTS, "training")
+        report_classifier(run, predictions, unseen_verdicts, "cross_validated")
     return predictions
 
 
-def credit_forest_from_csv(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    csv_path: str | None = None,
-    weights: tuple[float, float] = (0.75, 0.25),
-    trees: int = 20,
-    seed: int = DEFAULT_SEED,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """From file to score: read loans from CSV, split them by weights, fit a forest, give its AUC.
-
-    Without `csv_path`, the stored loans are exported to CSV first and read back from there.
-    """
-    with Run(spark, "credit_forest_from_csv", output_dir) as run:
-        if csv_path is None:
-            csv_path = run.path("loans_csv")
-            export_csv(read_table(spark, data_dir, "loans"), csv_path)
-        read_back = checkpoint(import_csv(spark, csv_path, SCHEMAS["loans"]))
-        subsets = dict(zip((TRAIN, TEST), weights, strict=True))
-        loans = weighted_split(credit.with_known_outcome(read_back), "loan_id", subsets, seed)
-        forest = _random_forest(training(loans), trees, seed)
-        predictions = run.write("test_predictions", _scored(forest, held_out(loans)))
-    area = Ranking(predictions, DEFAULT.truth(), DEFAULT.score).auc().select("auc")
-    counts = loans.agg(
-        F.lit(read_back.count()).cast("bigint").alias("n_read"),
-        F.count("*").alias("n_used"),
-        F.sum("amount").alias("amount_total"),
-        *[F.count_if(F.col("subset") == subset).alias(f"n_{subset}") for subset in subsets],
-    )
-    return counts.withColumn("auc", area.scalar())
-
-
 def _random_forest(loans: DataFrame, trees: int, seed: int) -> Forest:
     with credit.training_set(loans, seed, trees) as train:
         return grow(train, FOREST_TREE, [0] * trees, bootstrap=True)
-
-
-def _scored(forest: Forest, loans: DataFrame) -> DataFrame:
-    votes = forest.with_votes(spread(loans, "loan_id"), SPLIT_COLUMNS)
-    return votes.select(*SPLIT_COLUMNS, F.col("mean").alias(DEFAULT.score))

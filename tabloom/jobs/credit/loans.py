@@ -18,6 +18,8 @@ PREDICTORS = (
     "existing_loans_count job dependents phone"
 ).split()
 DEFAULT = Classes("no", "yes", score="prob_yes")
+# For models that vote and give no score.
+VERDICTS = Classes("no", "yes")
 TRAIN_SHARE = 0.9
 FOLDS = 10
 # The columns that identify a loan of a split beside its prediction.

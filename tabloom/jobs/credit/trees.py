@@ -10,9 +10,10 @@ from tabloom.functions.randomness import DEFAULT_SEED
 from tabloom.jobs.credit import loans as credit
 from tabloom.jobs.credit.loans import DEFAULT, FOLDS
 from tabloom.models.trees.forest import Forest
-from tabloom.models.trees.growing import Growth, grow, information_gain
+from tabloom.models.trees.gains import information_gain
+from tabloom.models.trees.growing import Growth, grow
 from tabloom.models.trees.pruning_search import PruningSearch, TreeSize
-from tabloom.operators.evaluation import COUNTS, Ranking, with_class_metrics
+from tabloom.operators.evaluation import COUNTS, Ranking, cases, with_class_metrics
 from tabloom.operators.reports import report_classifier
 from tabloom.operators.splits import held_out, stratified_split, training
 from tabloom.operators.tuning import Scores, random_grid, regular_grid, summarize_folds
@@ -30,7 +31,7 @@ UNTUNED = TreeSize(cost_complexity=0.01, tree_depth=15, min_n=20)
 def credit_decision_tree(
     spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit a tree on nine tenths of the loans, and give every loan its leaf and chance of default."""
+    """Fit a tree on nine tenths of the loans, and give each its leaf and chance of default."""
     loans = credit.split_loans(spark, data_dir, seed)
     with credit.training_set(training(loans), seed, trees_per_pass=1) as train:
         tree = grow(train, TREE)
@@ -47,8 +48,9 @@ def credit_tree_cross_validation(
     loans = credit.split_loans(spark, data_dir, seed)
     validated = _out_of_fold(credit.in_folds(training(loans), seed), seed)
     held_back = held_out(loans).select("loan_id", "actual")
+    all_loans = validated.unionByName(held_back, allowMissingColumns=True)
     with Run(spark, "credit_tree_cross_validation", output_dir) as run:
-        predictions = run.write("predictions", validated.unionByName(held_back, allowMissingColumns=True))
+        predictions = run.write("predictions", all_loans)
         judged = predictions.dropna(subset="fold")
         accuracy = with_class_metrics(DEFAULT.counts(judged, ["fold"]), ["accuracy"])
         areas = Ranking(judged, DEFAULT.truth(), DEFAULT.score, ["fold"]).auc()
@@ -62,7 +64,7 @@ def credit_fold_kappa(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT
     loans = credit.in_folds(credit.labelled_loans(spark, data_dir), seed, strata=["actual"])
     counts = DEFAULT.counts(_out_of_fold(loans, seed), ["fold"])
     folds = checkpoint(with_class_metrics(counts, ["kappa"]))
-    n, mean, sd = folds.agg(F.sum(sum(map(F.col, COUNTS))), F.avg("kappa"), F.stddev("kappa")).first()
+    n, mean, sd = folds.agg(F.sum(cases()), F.avg("kappa"), F.stddev("kappa")).first()
     return folds.select(
         "fold",
         F.lit(n).cast("bigint").alias("n"),
@@ -89,7 +91,7 @@ def credit_tree_random_search(
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Tune the tree's size over random candidates by cross-validated accuracy, and test the best."""
+    """Tune the tree over random candidates by cross-validated accuracy, and test the best."""
     with Run(spark, "credit_tree_random_search", output_dir) as run:
         return _search(run, data_dir, random_grid(candidates, seed, **TREE_RANGES), seed)
 
@@ -117,7 +119,9 @@ def _search(run: Run, data_dir: str, grid: Sequence[Mapping], seed: int) -> Data
     scores = Scores(np.array([search.fold_accuracies(size) for size in sizes]))
 
     trees = {"tuned": search.refit(sizes[scores.best()]), "untuned": search.refit(UNTUNED)}
-    tuned, untuned = (_scored(trees[name], held_out(loans)).withColumn("tree", F.lit(name)) for name in trees)
+    tuned, untuned = (
+        _scored(trees[name], held_out(loans)).withColumn("tree", F.lit(name)) for name in trees
+    )
     run.save_model("tree", trees["tuned"])
     predictions = run.write("test_predictions", DEFAULT.with_verdict(tuned.union(untuned)))
     report_classifier(run, predictions, DEFAULT, by=["tree"])

@@ -18,7 +18,7 @@ def filter_evaluation_report(
     """Each filter's confusion counts and the full set of class metrics, spam being positive."""
     log = read_table(spark, data_dir, "filter_scores")
     counts = checkpoint(SPAM.counts(once_each(log.where(has_verdict()), SPAM.predicted), ["model"]))
-    n = sum(map(F.col, evaluation.COUNTS)).alias("n")
+    n = evaluation.cases().alias("n")
     metrics = evaluation.with_class_metrics(counts.select("model", n, *evaluation.COUNTS))
     with Run(spark, "filter_evaluation_report", output_dir) as run:
         run.report(confusion_matrix=evaluation.two_class_matrix(counts, *LABELS, by=["model"]))

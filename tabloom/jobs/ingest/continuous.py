@@ -39,7 +39,10 @@ def csv_stream_load(
 
     def tables(lines: DataFrame) -> dict[str, DataFrame]:
         valid, place = lines.where(F.col("status") == OK), ["line_id", "file_name", "line_no"]
-        typed = {name: valid.where(F.col("folder") == name).select(*place, *fields[name]) for name in fields}
+        typed = {
+            name: valid.where(F.col("folder") == name).select(*place, *fields[name])
+            for name in fields
+        }
         return typed | {QUARANTINE: rejected_lines(lines)}
 
     with Run(spark, "csv_stream_load", output_dir, run_id) as run:
@@ -47,7 +50,9 @@ def csv_stream_load(
         def load(batch: DataFrame, batch_id: int) -> None:
             lines = checked(spread(batch, "line_id")).persist()
             try:
-                writes = [partial(write_batch, run, *table, batch_id) for table in tables(lines).items()]
+                writes = [
+                    partial(write_batch, run, *table, batch_id) for table in tables(lines).items()
+                ]
                 run_together(spark, writes)
             finally:
                 lines.unpersist()
@@ -59,7 +64,9 @@ def csv_stream_load(
 
 
 def _tally(written: dict[str, DataFrame]) -> DataFrame:
-    outcomes = [written[QUARANTINE].select("folder", "file_name", F.lit("rejected").alias("outcome"))]
+    outcomes = [
+        written[QUARANTINE].select("folder", "file_name", F.lit("rejected").alias("outcome"))
+    ]
     for folder, layout in LAYOUTS.items():
         has_gap = reduce(or_, map(F.isnull, layout))
         outcome = F.when(has_gap, "incomplete").otherwise("complete")

@@ -72,7 +72,7 @@ def auto_expenses_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def auto_expenses_scoring(
     spark: SparkSession, data_dir: str, *, extra_miles: int = 10_000, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict the unknown expenses: as things are, without a clean record, and with more miles too."""
+    """Predict unknown expenses as things are, without a clean record, and with more miles too."""
     policies = read_table(spark, data_dir, "policies")
     prediction = fit_linear_model(policies, "expenses", AUTO_DESIGNS["augmented"]).prediction()
     scored = (

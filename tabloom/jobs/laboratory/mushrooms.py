@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tabloom.jobs.ingest.layouts import MUSHROOM_FIELDS, load_valid_lines
 from tabloom.models.trees.rules import RuleList
 from tabloom.operators.reports import Classes, report_classifier
-from tabloom.operators.reshape import to_long
 from tabloom.plans.materialize import small_table
 from tabloom.sources.runs import Run
 
@@ -28,7 +27,7 @@ def mushroom_rule_learner(
     with Run(spark, "mushroom_rule_learner", output_dir) as run:
         valid = load_valid_lines(run, data_dir, "mushrooms")
         mushrooms = valid.where(F.col("type").isin(TYPES.negative, TYPES.positive)).fillna(MISSING)
-        values = to_long(mushrooms, {name: F.col(name) for name in MUSHROOM_FIELDS}, names_to="field")
+        values = mushrooms.unpivot([], MUSHROOM_FIELDS, "field", "value")
         run.report(field_values=values.groupBy("field", "value").agg(F.count("*").alias("n")))
 
         learned = RuleList.fit(mushrooms, "line_id", TRAITS, TYPES.truth(), max_rules, min_rows)
@@ -40,7 +39,8 @@ def mushroom_rule_learner(
             F.count("*").alias("n_covered"),
             F.count_if(F.col("is_positive") == TYPES.truth()).alias("n_correct"),
         )
-        return run.write("rules", _in_words(spark, learned).join(coverage, "rule_no", "left").fillna(0))
+        rules = _in_words(spark, learned).join(coverage, "rule_no", "left").fillna(0)
+        return run.write("rules", rules)
 
 
 def _in_words(spark: SparkSession, learned: RuleList) -> DataFrame:

@@ -44,7 +44,9 @@ def wine_regression_tree(
         return _fit_and_judge(run, wines, "white", "regression_tree")[0]
 
 
-def wine_model_tree(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def wine_model_tree(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Predict each white wine's quality by the linear model of the rule that it meets."""
     with Run(spark, "wine_model_tree", output_dir) as run:
         wines = _split_wines(run, data_dir, "white", WHITE_TRAIN_SHARE)
@@ -104,7 +106,9 @@ def _model_tree(run: Run, wines: DataFrame, name: str) -> DataFrame:
 _LEARNERS = {"regression_tree": _regression_tree, "model_tree": _model_tree}
 
 
-def _fit_and_judge(run: Run, wines: DataFrame, color: str, kind: str) -> tuple[DataFrame, DataFrame]:
+def _fit_and_judge(
+    run: Run, wines: DataFrame, color: str, kind: str
+) -> tuple[DataFrame, DataFrame]:
     """Every wine's prediction, and one row of test errors; both are written."""
     name = f"{color}_{kind}"
     predictions = run.write(f"{name}_predictions", _LEARNERS[kind](run, wines, name))

@@ -53,7 +53,8 @@ def letter_svm_cost_sweep(
     test, classifiers = _fit(spark, data_dir, svm.GAUSSIAN, costs, sigma)
     named = {f"cost_{place}": classifier for place, classifier in enumerate(classifiers)}
     hits = [F.count_if(F.col(name) == F.col("letter")) for name in named]
-    n_test, *correct = svm.with_predictions(test, named, ["letter"]).agg(F.count("*"), *hits).first()
+    predictions = svm.with_predictions(test, named, ["letter"])
+    n_test, *correct = predictions.agg(F.count("*"), *hits).first()
     rows = [
         (cost, n_test, n, n / n_test if n_test else None, n == max(correct))
         for cost, n in zip(costs, correct)

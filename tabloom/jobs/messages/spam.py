@@ -79,7 +79,8 @@ def sms_spam_stream_scoring(
         if not run.has("model/_SUCCESS"):
             labelled = read_messages(spark, data_dir, labelled_only=True)
             vocabulary = Vocabulary.fit(labelled, read_stop_words(spark, data_dir), VOCABULARY_SIZE)
-            run.save_model("model", NaiveBayes.fit(labelled, F.col("sms_type") == "spam", vocabulary))
+            is_spam = F.col("sms_type") == SPAM.positive
+            run.save_model("model", NaiveBayes.fit(labelled, is_spam, vocabulary))
         messages = stream_table(run, data_dir, "sms_messages", batches)
         unlabelled = messages.where(~is_one_of("sms_type", LABELS)).select("message_id", "body")
         fresh = drop_resends(unlabelled, ["message_id"]).withColumn("words", words("body"))
@@ -87,7 +88,9 @@ def sms_spam_stream_scoring(
         return append_all(run, "scores", SPAM.with_verdict(scored.select("message_id", SPAM.score)))
 
 
-def _train(spark: SparkSession, data_dir: str, vocabulary_size: int) -> tuple[NaiveBayes, DataFrame]:
+def _train(
+    spark: SparkSession, data_dir: str, vocabulary_size: int
+) -> tuple[NaiveBayes, DataFrame]:
     """The model and the test messages. The vocabulary comes from all labelled messages."""
     labelled = read_messages(spark, data_dir, labelled_only=True)
     labelled = labelled.withColumnRenamed("sms_type", SPAM.actual)

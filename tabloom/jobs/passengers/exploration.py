@@ -26,7 +26,11 @@ def passenger_survival_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (
         passengers.withColumn("child", is_child().cast("int"))
         .groupingSets(groupings, *columns)
-        .agg(breakdown.alias("breakdown"), F.count("*").alias("n"), F.sum("survived").alias("n_survived"))
+        .agg(
+            breakdown.alias("breakdown"),
+            F.count("*").alias("n"),
+            F.sum("survived").alias("n_survived"),
+        )
         .where((F.col("breakdown") != "child") | F.col("child").isNotNull())
     )
     return with_group_total(counts, "n", "total", ["breakdown"]).select(
@@ -58,7 +62,9 @@ def passenger_age_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return density(with_known_fate(read_table(spark, data_dir, "passengers")), "age", ["survived"])
 
 
-def passenger_sorted_roster(spark: SparkSession, data_dir: str, *, sex: str = "female") -> DataFrame:
+def passenger_sorted_roster(
+    spark: SparkSession, data_dir: str, *, sex: str = "female"
+) -> DataFrame:
     """The passengers of one sex by name, with gapless line numbers to pick rows by."""
     listed = read_table(spark, data_dir, "passengers").where(F.col("sex") == sex)
     listed = listed.select("passenger_id", "full_name", finite("age").alias("age"))

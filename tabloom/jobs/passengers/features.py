@@ -59,7 +59,7 @@ def title() -> Column:
 def passenger_feature_engineering(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Derive the title, title group, cabin deck and age flags, and report how they bear on survival."""
+    """Derive title, title group, cabin deck and age flags, and report survival by them."""
     derived = {
         "title_group": collapse("title", COMMON_TITLES, other="Other", missing="Other"),
         "cabin_code": blank_as(F.substring("cabin", 1, 1), None),
@@ -70,10 +70,11 @@ def passenger_feature_engineering(
     survival = [F.count("*").alias("n"), F.avg("survived").alias("survival_rate")]
     with Run(spark, "passenger_feature_engineering", output_dir) as run:
         passengers = run.write("passengers", engineered)
+        known = with_known_fate(passengers)
         run.report(
             class_by_cabin_code=passengers.groupBy("pclass", "cabin_code").agg(survival[0]),
-            survival_by_cabin_code=with_known_fate(passengers).groupBy("cabin_code").agg(*survival),
-            survival_by_title_group=with_known_fate(passengers).groupBy("title_group").agg(*survival),
+            survival_by_cabin_code=known.groupBy("cabin_code").agg(*survival),
+            survival_by_title_group=known.groupBy("title_group").agg(*survival),
         )
     return passengers.select("passenger_id", "title", *derived)
 
@@ -95,7 +96,11 @@ def passenger_title_lumping(
 ) -> DataFrame:
     """Tame the sparse titles four ways: merged by meaning, and lumped by rank, share or count."""
     titles = read_table(spark, data_dir, "passengers").select("passenger_id", title())
-    rules = {"lump_top3": Keep(top=3), "lump_share": Keep(min_share=0.01), "lump_min": Keep(min_rows=5)}
+    rules = {
+        "lump_top3": Keep(top=3),
+        "lump_share": Keep(min_share=0.01),
+        "lump_min": Keep(min_rows=5),
+    }
     collapsed = collapse("title", COMMON_TITLES | RANK_TITLES, other="Other", missing="Unknown")
     with Run(spark, "passenger_title_lumping", output_dir) as run:
         run.report(title_counts=count_shares(titles, ["title"]).orderBy(F.desc("n"), "title"))
@@ -108,7 +113,8 @@ def passenger_fare_binning(
 ) -> DataFrame:
     """Bin the skewed fares by thresholds, by even widths, at quintiles and into equal counts."""
     fare = F.col("fare")
-    fares = read_table(spark, data_dir, "passengers").select("passenger_id", finite(fare).alias("fare"))
+    passengers = read_table(spark, data_dir, "passengers")
+    fares = passengers.select("passenger_id", finite(fare).alias("fare"))
     figures = [F.max("total_n"), *(quantile(fifth / 5) for fifth in range(6))]
     steps = [
         lambda: number_rows(fares, [fare.asc_nulls_last(), "passenger_id"])[0],
@@ -126,7 +132,9 @@ def passenger_fare_binning(
         "tile11": tile("row_no", known or 0, 11),
     }
     binned = ranked.withColumns(binnings).select("passenger_id", *binnings)
-    bins = to_long(binned, {name: F.col(name).cast("string") for name in binnings}, [], "binning", "bin")
+    bins = to_long(
+        binned, {name: F.col(name).cast("string") for name in binnings}, [], "binning", "bin"
+    )
     with Run(spark, "passenger_fare_binning", output_dir) as run:
         run.report(bin_counts=bins.groupBy("binning", "bin").agg(F.count("*").alias("n")))
     return binned

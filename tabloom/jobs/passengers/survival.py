@@ -40,11 +40,11 @@ def passenger_survival_tree(
         .withColumn("age_group", F.when(is_child(), "Child").otherwise("Adult"))
         .groupBy(*predictors)
         .agg(F.count("*").alias("n"), F.sum("survived").alias("survivors"))
-        .withColumn("combination", F.xxhash64(*predictors))
+        .withColumn("key", F.xxhash64(*predictors))
     )
     # With a bin for every combination, no threshold between two classes is passed over.
     exact = {"weight": F.col("n"), "max_bins": combinations.count() + 1}
-    with TrainingSet(combinations, "combination", predictors, F.col("survivors"), **exact) as counts:
+    with TrainingSet(combinations, "key", predictors, F.col("survivors"), **exact) as counts:
         grown = grow(counts, Growth(max_depth=30, min_split=20, min_leaf=7))
     tree = grown.pruned(grown.squared_errors(), cost_complexity)
     with Run(spark, "passenger_survival_tree", output_dir) as run:
@@ -58,7 +58,7 @@ def passenger_survival_tree(
 def passenger_stepwise_selection(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Choose the terms of a logistic survival model by AIC, forwards and backwards, step by step."""
+    """Choose the terms of a logistic survival model by AIC, forwards and backwards."""
     used = with_known_fate(read_table(spark, data_dir, "passengers")).where(
         all_finite(["fare", "pclass", "sibsp"]) & F.col("sex").isNotNull()
     )

@@ -51,4 +51,5 @@ def teen_pca_regression(spark: SparkSession, data_dir: str, *, components: int =
     pca = PrincipalComponents.fit(profiles, INTEREST_TERMS, components)
     scores = pca.with_scores(profiles, ["friends"])
     models = fit_linear_models(scores, "friends", {"components": Design.of(pca.score_names)})
-    return coefficient_table(spark, models).select("term", "estimate", "std_error", "n", "r_squared")
+    coefficients = coefficient_table(spark, models)
+    return coefficients.select("term", "estimate", "std_error", "n", "r_squared")

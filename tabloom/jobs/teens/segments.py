@@ -72,7 +72,9 @@ def teen_elbow_curve(
     return kmeans.sums_of_squares(spark, clusterings)
 
 
-def _segment(run: Run, profiles: DataFrame, k: int, seed: int) -> tuple[kmeans.Clustering, DataFrame]:
+def _segment(
+    run: Run, profiles: DataFrame, k: int, seed: int
+) -> tuple[kmeans.Clustering, DataFrame]:
     (clustering,), members = _cluster(run, profiles, [k], seed, profiles.columns)
     segmented = members.withColumnRenamed("cluster", "segment").drop("k")
     return clustering, run.write("segmented_profiles", segmented)

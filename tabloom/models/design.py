@@ -29,7 +29,9 @@ class Design:
     levels: dict[str, list[str]]
 
     @classmethod
-    def of(cls, predictors: Sequence[str], levels: Mapping[str, Sequence[str]] | None = None) -> Self:
+    def of(
+        cls, predictors: Sequence[str], levels: Mapping[str, Sequence[str]] | None = None
+    ) -> Self:
         """A term per number, and a 0/1 term `<column>_<level>` per level but the first."""
         declared = {name: list(levels[name]) for name in predictors if name in (levels or {})}
         terms = {}
@@ -65,7 +67,7 @@ class Design:
         return F.expr(f"CAST(array({', '.join(values)}) AS array<double>)")
 
     def weighted_sum(self, estimates: np.ndarray) -> Column:
-        """The first estimate plus the others times their terms; null for a row that isn't usable."""
+        """The first estimate plus the others times their terms; null for an unusable row."""
         if np.isnan(estimates[0]):
             return F.lit(None).cast("double")
         parts = [

@@ -65,7 +65,8 @@ def fit_clusterings(
             unsettled = []
             for (k, last, centres), sums in zip(runs, measured):
                 same_count = last is not None and len(last.sizes) == len(centres)
-                if iteration == MAX_ITERATIONS or (same_count and sums.moved <= SETTLED_SHARE * rows):
+                is_settled = same_count and sums.moved <= SETTLED_SHARE * rows
+                if is_settled or iteration == MAX_ITERATIONS:
                     best[k] = min(best.get(k, last), last, key=lambda found: found.within_ss)
                 else:
                     unsettled.append((k, *sums.next_step(k, centres)))
@@ -159,7 +160,7 @@ def _lloyd_sums(block: Block, steps: list[tuple[np.ndarray | None, np.ndarray]])
         both = centres if earlier is None else np.vstack([centres, earlier])
         to_centres, to_earlier = np.hsplit(squared_distances(points, both), [len(centres)])
         nearest = to_centres.argmin(axis=1)
-        moved = len(points) if earlier is None else int((to_earlier.argmin(axis=1) != nearest).sum())
+        moved = np.count_nonzero(nearest != (-1 if earlier is None else to_earlier.argmin(axis=1)))
         offsets = points - centres[nearest]
         squares = np.einsum("ij,ij->i", offsets, offsets)
         members = (nearest == np.arange(len(centres))[:, None]).astype(float)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.distributions import normal_p_value
+from tabloom.functions.numbers import logistic
 from tabloom.models.design import INTERCEPT, Design
 from tabloom.models.moments import Moments
 from tabloom.plans.blocks import Block, CachedBlocks
@@ -45,7 +46,7 @@ class LogisticModel:
 
     def probability(self) -> Column:
         """The chance of a positive from raw columns; null for a row the design can't use."""
-        return 1 / (1 + F.exp(-self.design.weighted_sum(self.estimates)))
+        return logistic(self.design.weighted_sum(self.estimates))
 
 
 def coefficient_table(spark: SparkSession, models: Mapping[str, LogisticModel]) -> DataFrame:
@@ -99,7 +100,8 @@ class LogisticFitter:
             .groupBy(design.vector().alias("terms"))
             .agg(F.count("*").alias("rows"), F.count_if(is_positive).alias("positives"))
         )
-        size, rows, positives = patterns.agg(F.count("*"), F.sum("rows"), F.sum("positives")).first()
+        totals = patterns.agg(F.count("*"), F.sum("rows"), F.sum("positives"))
+        size, rows, positives = totals.first()
         self.design, self.rows, self.positives = design, rows or 0, positives or 0
         self._blocks = CachedBlocks(patterns, "terms", size, ROWS_PER_TASK)
         self._moments = self._blocks.total(lambda b: Moments.of_matrix(b["terms"]), Moments.merge)
@@ -149,11 +151,14 @@ class LogisticFitter:
         places = [0, *(wanted.index(column) + 1 for column in fit.columns)]
         estimates, std_errors = np.full((2, len(wanted) + 1), np.nan)
         estimates[places] = conversion @ (fit.weights if fit.done else fit.accepted)
-        std_errors[places] = np.sqrt(np.abs((conversion @ fit.covariance @ conversion.T).diagonal()))
+        covariance = conversion @ fit.covariance @ conversion.T
+        std_errors[places] = np.sqrt(np.abs(covariance.diagonal()))
         return LogisticModel(design, estimates, std_errors, self.rows, self.positives, fit.deviance)
 
 
-def _newton_sums(block: Block, moments: Moments, points: list[tuple[list[int], np.ndarray]]) -> list:
+def _newton_sums(
+    block: Block, moments: Moments, points: list[tuple[list[int], np.ndarray]]
+) -> list:
     """Per model: the block's deviance, gradient and information matrix."""
     standardised = (block["terms"] - moments.mean) / np.maximum(moments.deviation(), 1e-300)
     rows, positives, sums = block["rows"], block["positives"], []

@@ -61,6 +61,6 @@ class Moments:
         unexplained, independent = self.correlation(), []
         for column in range(len(unexplained)):
             if (left := unexplained[column, column]) > DEPENDENCE_TOLERANCE:
-                unexplained = unexplained - np.outer(unexplained[column], unexplained[column]) / left
+                unexplained -= np.outer(unexplained[column], unexplained[column]) / left
                 independent.append(column)
         return independent[: max(self.count - 1, 0)]

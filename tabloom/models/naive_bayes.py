@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import constant
+from tabloom.functions.numbers import logistic
 from tabloom.operators.terms import Vocabulary
 
 # Without smoothing, this stands in for a chance of 0, so that one word can't veto a class.
@@ -55,10 +56,10 @@ class NaiveBayes:
         present, absent = logs[:, 1] - logs[:, 0]
         wordless = float(np.log(self.class_sizes[1] / self.class_sizes[0]) + absent.sum())
         evidence = constant((present - absent).tolist(), "array<double>")
-        log_odds = F.aggregate("term_ids", F.lit(wordless), lambda total, term: total + evidence[term])
-        return 1 / (1 + F.exp(-log_odds))
+        of_words = F.aggregate("term_ids", F.lit(0.0), lambda total, term: total + evidence[term])
+        return logistic(wordless + of_words)
 
     def with_probability(self, documents: DataFrame, name: str, laplace: float = 1.0) -> DataFrame:
         """Score documents with an array `words`. It needs no shuffle and suits streams."""
-        scored = self.vocabulary.with_term_counts(documents).withColumn(name, self.probability(laplace))
-        return scored.drop("term_ids", "term_counts")
+        encoded = self.vocabulary.with_term_counts(documents)
+        return encoded.withColumn(name, self.probability(laplace)).drop("term_ids", "term_counts")

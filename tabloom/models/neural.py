@@ -7,6 +7,7 @@ each pass sums a weights-by-weights matrix over the table, and a few dozen passe
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -53,7 +54,10 @@ def fit_networks(
     rows, mean, deviation = df.agg(F.count("*"), F.avg(target), F.stddev_pop(target)).first()
     generator, inputs = np.random.default_rng(seed % 2**32), len(scaler.columns)
     fits = {
-        name: [_Fit.at_random(shape, inputs, mean or 0, deviation or 0, generator) for _ in range(STARTS)]
+        name: [
+            _Fit.at_random(shape, inputs, mean or 0, deviation or 0, generator)
+            for _ in range(STARTS)
+        ]
         for name, shape in architectures.items()
     }
     points = df.select(key, scaler.vector(RANGE).alias("inputs"), F.col(target).alias("target"))
@@ -63,19 +67,24 @@ def fit_networks(
             if not (active and rows):
                 break
             layers = [_layers(fit.trial, inputs) for fit in active]
-            for fit, sums in zip(active, blocks.total(partial(_gauss_newton_sums, networks=layers))):
+            measured = blocks.total(partial(_gauss_newton_sums, networks=layers))
+            for fit, sums in zip(active, measured):
                 fit.advance(*sums)
             if iteration == TRIAL_PASSES:
                 fits = {name: [_best(starts)] for name, starts in fits.items()}
     return {name: Network(scaler, *_layers(_best(fits[name]).weights, inputs)) for name in fits}
 
 
-def with_predictions(df: DataFrame, networks: Mapping[str, Network], keep: Sequence[str]) -> DataFrame:
+def with_predictions(
+    df: DataFrame, networks: Mapping[str, Network], keep: Sequence[str]
+) -> DataFrame:
     """The columns `keep` and one column of predictions per named network of one fit."""
 
     def predict(block: Block) -> list[np.ndarray]:
         inputs = _with_bias(block["inputs"])
-        return [_hidden(inputs, net.hidden_weights) @ net.output_weights for net in networks.values()]
+        return [
+            _hidden(inputs, net.hidden_weights) @ net.output_weights for net in networks.values()
+        ]
 
     inputs = {"inputs": next(iter(networks.values())).scaler.vector(RANGE)}
     return with_computed(df, inputs, predict, ", ".join(f"{n} double" for n in networks), keep)
@@ -96,11 +105,18 @@ class _Fit:
 
     @classmethod
     def at_random(
-        cls, shape: Architecture, inputs: int, mean: float, spread: float, generator: np.random.Generator
-    ) -> "_Fit":
+        cls,
+        shape: Architecture,
+        inputs: int,
+        mean: float,
+        spread: float,
+        generator: np.random.Generator,
+    ) -> Self:
         slopes = generator.normal(size=(inputs, shape.hidden_units))
         output = generator.normal(scale=spread, size=shape.hidden_units)
-        weights = np.hstack([slopes.ravel(), -slopes.sum(axis=0) / 2, output, mean - output.sum() / 2])
+        # The biases centre each unit on the inputs' range, and the output on the target's mean.
+        hidden_biases, output_bias = -slopes.sum(axis=0) / 2, mean - output.sum() / 2
+        weights = np.hstack([slopes.ravel(), hidden_biases, output, output_bias])
         return cls(shape.penalty, weights, weights)
 
     def advance(self, squared_error: float, descent: np.ndarray, curvature: np.ndarray) -> None:

@@ -36,9 +36,13 @@ def minimize_columns(
         new_values, new_gradients = objective(points[:, active] + steps, active)
         good = new_values <= (values - SUFFICIENT_DECREASE * length * promised)[active]
         length[active] = np.where(good, 1.0, length[active] / 3)
-        moved, step, change = active[good], np.zeros_like(points), np.zeros_like(points)
-        step[:, moved], change[:, moved] = steps[:, good], new_gradients[:, good] - gradients[:, moved]
-        points, gradients, values[moved] = points + step, gradients + change, new_values[good]
+        moved = active[good]
+        step, change = np.zeros((2, *points.shape))
+        step[:, moved] = steps[:, good]
+        change[:, moved] = new_gradients[:, good] - gradients[:, moved]
+        points += step
+        gradients += change
+        values[moved] = new_values[good]
         scale[moved] = _dots(step, change)[moved] / _dots(change, change / curvature)[moved]
         history.append((step, change))
     return points

@@ -92,7 +92,9 @@ def fit_classifiers(
     if not rows:
         return [SupportVectorClassifier(features, [], cost, np.zeros((0, 0))) for cost in costs]
     points = df.select(
-        key, (level_number(label, classes) - 1).alias("class"), scaler.vector(ZSCORE).alias("vector")
+        key,
+        (level_number(label, classes) - 1).alias("class"),
+        scaler.vector(ZSCORE).alias("vector"),
     )
     if kernel == GAUSSIAN:
         pilot = pilot_sample(points, key, rows, LANDMARKS * PILOT_ROWS_PER_LANDMARK, seed)
@@ -120,7 +122,8 @@ def with_predictions(
         return [classes[(features @ each.weights).argmax(axis=1)] for each in classifiers.values()]
 
     schema = ", ".join(f"`{name}` string" for name in classifiers)
-    return with_computed(df, {"vector": first.features.scaler.vector(ZSCORE)}, predict, schema, keep)
+    inputs = {"vector": first.features.scaler.vector(ZSCORE)}
+    return with_computed(df, inputs, predict, schema, keep)
 
 
 def _solve(

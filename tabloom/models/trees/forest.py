@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.functions.randomness import bootstrap_counts
+from tabloom.models.trees.gains import squared_error_fall
 from tabloom.models.trees.training import RowCoding
 from tabloom.plans.blocks import Block, with_computed
 from tabloom.plans.materialize import small_table
@@ -42,7 +43,7 @@ class Forest:
 
     @cached_property
     def _steps(self) -> tuple[np.ndarray, ...]:
-        """Per node: what it asks and where yes leads. A leaf always says yes and leads to itself."""
+        """Per node: what it asks and where yes leads. A leaf says yes and leads to itself."""
         questions, is_leaf = self.coding.questions, self.question == LEAF
         span = (questions.highest - questions.lowest)[self.question]
         depths = np.zeros(len(self.left_out_folds), int)
@@ -82,7 +83,7 @@ class Forest:
         return with_computed(df, inputs, locate, "leaf_id bigint, leaf_mean double", keep)
 
     def with_votes(self, df: DataFrame, keep: Sequence[str], unseen: bool = False) -> DataFrame:
-        """The columns `keep`, the number of `voters`, their `votes_yes` and their `mean` prediction.
+        """The columns `keep`, the number of `voters`, their `votes_yes` and `mean` prediction.
 
         The voters are the trees that left no fold out. With `unseen` they are the trees that left
         out the row's fold or, in a forest without folds, those whose bootstrap sample lacks it.
@@ -151,8 +152,8 @@ class Forest:
     def error_falls(self) -> np.ndarray:
         """Per tree and predictor, the fall in squared error: half the fall in Gini impurity."""
         nodes = np.flatnonzero(self.reached() & (self.question != LEAF))
-        yes, no, means = self.yes_child[nodes], self.yes_child[nodes] + 1, self.mean
-        fall = self.weight[yes] * self.weight[no] / self.weight[nodes] * (means[yes] - means[no]) ** 2
+        sums, yes = np.stack([self.weight, self.total]), self.yes_child[nodes]
+        fall = squared_error_fall(sums[:, yes], sums[:, yes + 1])
         questions = self.coding.questions
         falls = np.zeros((len(self.left_out_folds), len(questions.predictors)))
         np.add.at(falls, (self.tree[nodes], questions.predictor[self.question[nodes]]), fall)

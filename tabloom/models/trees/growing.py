@@ -5,13 +5,16 @@ as many passes as a single tree. MLlib's trees can't share passes between folds,
 bootstrap samples to themselves, can't be pruned and refuse missing values.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 
 from tabloom.models.trees.forest import LEAF, Forest
+from tabloom.models.trees.gains import squared_error_fall
 from tabloom.models.trees.questions import Questions
 from tabloom.models.trees.training import TrainingSet
 from tabloom.plans.blocks import Block
@@ -19,21 +22,7 @@ from tabloom.plans.blocks import Block
 # The most histogram cells of one pass; a wider level takes several passes.
 MAX_CELLS = 2**21
 
-
-def squared_error_fall(yes: np.ndarray, no: np.ndarray) -> np.ndarray:
-    """For two sides of (weight, total): the fall in squared error, or in Gini impurity for 0/1."""
-    return yes[0] * no[0] / (yes[0] + no[0]) * np.square(yes[1] / yes[0] - no[1] / no[0])
-
-
-def information_gain(yes: np.ndarray, no: np.ndarray) -> np.ndarray:
-    """For two sides of (weight, positives): the fall in entropy, times the rows."""
-
-    def entropy(side: np.ndarray) -> np.ndarray:
-        classes = np.stack([side[1], side[0] - side[1]])
-        return -(classes * np.log(np.where(classes > 0, classes / side[0], 1))).sum(axis=0)
-
-    differs = yes[1] * no[0] != no[1] * yes[0]
-    return (entropy(yes + no) - (entropy(yes) + entropy(no))) * differs
+CodesFor = Callable[[Block, Forest, int], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -61,59 +50,62 @@ def grow(
     growth: Growth,
     left_out_folds: Sequence[int] = (0,),
     bootstrap: bool = False,
-    codes_for: Callable[[Block, Forest, int], np.ndarray] = own_codes,
+    codes_for: CodesFor = own_codes,
 ) -> Forest:
     """Grow one tree per entry of `left_out_folds`, each on its own bootstrap sample if asked."""
-    questions, roots = training.coding.questions, np.arange(len(left_out_folds))
+    questions = training.coding.questions
     generator = np.random.default_rng(training.coding.seed % 2**32)
-    min_leaf = max(growth.min_leaf, growth.min_leaf_share * training.rows, 1)
-    forest = Forest(
-        training.coding, np.array(left_out_folds), bootstrap, **_leaves(roots, 0, np.zeros((2, len(roots))))
-    )
-    level = roots if training.rows else roots[:0]
-    while len(level):
-        level, first_child = level[np.argsort(forest.tree[level], kind="stable")], len(forest.tree)
+    min_leaf = max(growth.min_leaf, math.ceil(growth.min_leaf_share * training.rows), 1)
+    growth = replace(growth, min_leaf=min_leaf, min_split=max(growth.min_split, 2 * min_leaf))
+
+    level = np.arange(len(left_out_folds))
+    roots = _new_nodes(level, 0, np.zeros((2, len(level))))
+    forest = Forest(training.coding, np.array(left_out_folds), bootstrap, **roots)
+    while training.rows and len(level):
+        first_child = len(forest.tree)
         shuffled = generator.random((len(level), len(questions.predictors))).argsort(axis=1)
         tried = np.sort(shuffled[:, : growth.predictors_per_split], axis=1).astype(np.int16)
-        batch_no = questions.widths[tried].sum(axis=1).cumsum() // MAX_CELLS
-        for batch in (batch_no == number for number in np.unique(batch_no)):
+        pass_no = questions.widths[tried].sum(axis=1).cumsum() // MAX_CELLS
+        for chosen in (pass_no == number for number in np.unique(pass_no)):
             structure = replace(forest, weight=np.zeros(0), total=np.zeros(0))
-            measure = partial(_histograms, structure, level[batch], tried[batch], codes_for)
+            measure = partial(_histograms, structure, level[chosen], tried[chosen], codes_for)
             cells = np.array(training.blocks.total(measure), float)
-            splits = _best_splits(cells, tried[batch], questions, growth, min_leaf)
-            forest = _with_splits(forest, level[batch], *splits)
-        may_split = (forest.weight >= max(growth.min_split, 2 * min_leaf)) & (forest.depth < growth.max_depth)
+            splits = _best_splits(cells, tried[chosen], questions, growth)
+            forest = _with_splits(forest, level[chosen], *splits)
+        may_split = (forest.weight >= growth.min_split) & (forest.depth < growth.max_depth)
         level = first_child + np.flatnonzero(may_split[first_child:])
     return forest
 
 
 def _histograms(
-    forest: Forest,
-    nodes: np.ndarray,
-    tried: np.ndarray,
-    codes_for: Callable[[Block, Forest, int], np.ndarray],
-    block: Block,
+    forest: Forest, nodes: np.ndarray, tried: np.ndarray, codes_for: CodesFor, block: Block
 ) -> list[np.ndarray]:
-    """The block's weight and target total per node, tried predictor and code, in that order."""
+    """The block's rows and summed targets in one cell per node, tried predictor and code.
+
+    The nodes are ordered by tree, so each tree fills one stretch of the cells.
+    """
     widths = forest.coding.questions.widths[tried]
-    ends = widths.cumsum().reshape(widths.shape)
-    starts, sums = ends - widths, np.zeros((2, ends[-1, -1]))
+    tree_starts = np.flatnonzero(np.diff(forest.tree[nodes], prepend=-1))
     place = np.full(len(forest.tree), -1)
     place[nodes] = np.arange(len(nodes))
-    for tree, first, count in zip(*np.unique(forest.tree[nodes], return_index=True, return_counts=True)):
+    stretches = []
+    for first, end in pairwise([*tree_starts, len(nodes)]):
+        tree = forest.tree[nodes[first]]
         times, codes = forest.times_sampled(tree, block), codes_for(block, forest, tree)
-        rows = np.flatnonzero(times)
-        at = place.take(forest.descend(tree, codes, rows))
-        rows, at = rows[at >= 0], at[at >= 0] - first
-        own = slice(first, first + count)
-        low, high = starts[first, 0], ends[own][-1, -1]
-        columns = (tried[own].T * np.intp(codes.shape[1])).take(at, axis=1) + rows
-        cell = ((starts[own].T - low).take(at, axis=1) + codes.ravel().take(columns)).ravel()
-        weight = block["weight"].take(rows) if "weight" in block else 1.0
-        for total, amount in zip(sums, (weight, block["target"].take(rows))):
-            amounts = np.tile(times.take(rows) * amount, tried.shape[1])
-            total[low:high] = np.bincount(cell, amounts, high - low)
-    return [_narrowed(total) for total in sums]
+        rows = np.flatnonzero(times > 0)
+        node = place.take(forest.descend(tree, codes, rows)) - first
+        rows, node = rows[node >= 0], node[node >= 0]
+
+        own_widths = widths[first:end]
+        first_cells = own_widths.cumsum().reshape(own_widths.shape) - own_widths
+        first_codes = tried[first:end].astype(np.intp) * codes.shape[1]
+        code = codes.ravel().take(first_codes.T.take(node, axis=1) + rows)
+        cell = (first_cells.T.take(node, axis=1) + code).ravel()
+
+        weight = block["weight"].take(rows) if "weight" in block else np.ones(len(rows))
+        amounts = np.tile(times.take(rows) * [weight, block["target"].take(rows)], len(code))
+        stretches.append([np.bincount(cell, amount, own_widths.sum()) for amount in amounts])
+    return [_narrowed(np.concatenate(parts)) for parts in zip(*stretches)]
 
 
 def _narrowed(values: np.ndarray) -> np.ndarray:
@@ -123,46 +115,59 @@ def _narrowed(values: np.ndarray) -> np.ndarray:
 
 
 def _best_splits(
-    cells: np.ndarray, tried: np.ndarray, questions: Questions, growth: Growth, min_leaf: float
+    cells: np.ndarray, tried: np.ndarray, questions: Questions, growth: Growth
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node: its best question or `LEAF`, its (weight, total), and those of its yes side."""
-    widths = questions.widths[tried].ravel()
-    ends, cell = widths.cumsum(), np.arange(cells.shape[1])
-    question = cell + np.repeat(questions.widths.cumsum()[tried].ravel() - ends, widths)
-    running = np.hstack([np.zeros((2, 1)), cells.cumsum(axis=1)])
-    node_starts = (ends - widths)[:: tried.shape[1]]
-    whole = running[:, ends[:: tried.shape[1]]] - running[:, node_starts]
-
-    # A code that no row of the node has repeats the split of the code before it.
-    cell = cell[(cells[0] > 0) & questions.askable[question]]
-    question, node = question[cell], np.searchsorted(node_starts, cell, "right") - 1
-    yes = running[:, cell + 1] - running[:, cell - (questions.highest - questions.lowest)[question]]
+    """Per node: its best question or `LEAF`, its rows and total, and those of its yes side."""
+    whole, node, question, yes = _candidate_splits(cells, tried, questions)
     no = whole[:, node] - yes
-    allowed = (np.minimum(yes[0], no[0]) >= min_leaf) & (whole[0, node] >= growth.min_split)
-    question, node, yes = question[allowed], node[allowed], yes[:, allowed]
-    gains, top = growth.gain(yes, no[:, allowed]), np.zeros(len(tried))
-    np.maximum.at(top, node, gains)
-    winners = np.flatnonzero((gains >= top[node] * (1 - 1e-12)) & (gains > 0))
-    split_nodes, first = np.unique(node[winners], return_index=True)
+    allowed = (np.minimum(yes[0], no[0]) >= growth.min_leaf) & (yes[0] + no[0] >= growth.min_split)
+    node, question, yes, no = (values[..., allowed] for values in (node, question, yes, no))
+
+    gains, top_gains = growth.gain(yes, no), np.zeros(len(tried))
+    np.maximum.at(top_gains, node, gains)
+    tied = np.flatnonzero((gains > 0) & (gains >= top_gains[node] * (1 - 1e-12)))
+    winners = tied[np.unique(node[tied], return_index=True)[1]]
     best, best_yes = np.full(len(tried), LEAF), np.zeros_like(whole)
-    best[split_nodes], best_yes[:, split_nodes] = question[winners[first]], yes[:, winners[first]]
+    best[node[winners]] = question[winners]
+    best_yes[:, node[winners]] = yes[:, winners]
     return best, whole, best_yes
 
 
+def _candidate_splits(
+    cells: np.ndarray, tried: np.ndarray, questions: Questions
+) -> tuple[np.ndarray, ...]:
+    """The sums of each node; and per possible split its node, its question and its yes sums."""
+    widths = questions.widths[tried].ravel()
+    ends = widths.cumsum()
+    before = np.hstack([np.zeros((2, 1)), cells.cumsum(axis=1)])
+    # Any one predictor's cells add up to the whole node, so the first will do.
+    node_starts, first_ends = (ends - widths)[:: tried.shape[1]], ends[:: tried.shape[1]]
+    whole = before[:, first_ends] - before[:, node_starts]
+
+    cell = np.arange(cells.shape[1])
+    question = cell + np.repeat(questions.widths.cumsum()[tried].ravel() - ends, widths)
+    # A code that no row of the node has would only repeat the split of the code before it.
+    cell = cell[(cells[0] > 0) & questions.askable[question]]
+    first_yes = cell - (questions.highest - questions.lowest)[question[cell]]
+    node = np.searchsorted(node_starts, cell, "right") - 1
+    return whole, node, question[cell], before[:, cell + 1] - before[:, first_yes]
+
+
 def _with_splits(
     forest: Forest, nodes: np.ndarray, question: np.ndarray, whole: np.ndarray, yes: np.ndarray
 ) -> Forest:
     splits = question != LEAF
     parents = nodes[splits]
     sides = np.stack([yes[:, splits], (whole - yes)[:, splits]], axis=2).reshape(2, -1)
-    children = _leaves(forest.tree[parents].repeat(2), forest.depth[nodes[0]] + 1, sides)
+    children = _new_nodes(forest.tree[parents].repeat(2), forest.depth[nodes[0]] + 1, sides)
     grown = {name: np.concatenate([getattr(forest, name), children[name]]) for name in children}
-    grown["question"][nodes], (grown["weight"][nodes], grown["total"][nodes]) = question, whole
+    grown["question"][nodes] = question
+    grown["weight"][nodes], grown["total"][nodes] = whole
     grown["yes_child"][parents] = len(forest.tree) + 2 * np.arange(len(parents))
     return replace(forest, **grown)
 
 
-def _leaves(trees: np.ndarray, depth: int, sums: np.ndarray) -> dict[str, np.ndarray]:
+def _new_nodes(trees: np.ndarray, depth: int, sums: np.ndarray) -> dict[str, np.ndarray]:
     return {
         "tree": trees.astype(np.int32),
         "depth": np.full(len(trees), depth, np.int16),

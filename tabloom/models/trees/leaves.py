@@ -1,0 +1,80 @@
+"""Boosted trees as tables of leaves: sets of conditions that each add a value to the margin.
+
+A condition is a bitmap over a block's rows and a leaf is the AND of a few of them, so thousands
+of shallow trees are applied by a handful of array operations instead of walking each tree.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, fields
+from typing import Self
+
+import numpy as np
+
+from tabloom.models.trees.questions import Questions
+
+# Leaves times rows that are unpacked at once, chosen to stay in the processor's cache.
+CELLS_AT_ONCE = 2**17
+ALWAYS = 0
+
+
+def condition(question: np.ndarray, answer: bool) -> np.ndarray:
+    """The number of the condition that a question has this answer; 0 is `ALWAYS`."""
+    return 2 * question + (1 if answer else 2)
+
+
+def condition_bitmaps(questions: Questions, codes: np.ndarray) -> np.ndarray:
+    """One packed line of bits per condition, for a block of codes."""
+    yes = np.packbits(questions.answers(codes), axis=1)
+    both = np.stack([yes, ~yes], axis=1).reshape(-1, yes.shape[1])
+    return np.vstack([np.full(yes.shape[1], 255, np.uint8), both])
+
+
+def memberships(
+    conditions: np.ndarray, bitmaps: np.ndarray, rows: int
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """For successive slices of leaves, the 0/1 matrix of the rows that lie in each."""
+    step = max(CELLS_AT_ONCE // rows, 32)
+    for start in range(0, len(conditions), step):
+        part = slice(start, start + step)
+        packed = np.bitwise_and.reduce(bitmaps.take(conditions[part].T, axis=0))
+        yield part, np.unpackbits(packed, axis=1, count=rows)
+
+
+@dataclass(frozen=True)
+class LeafTable:
+    """Arrays with one entry per leaf: its model, its tree's number from 0, and its conditions."""
+
+    model: np.ndarray
+    tree_no: np.ndarray
+    conditions: np.ndarray
+
+    @classmethod
+    def concat(cls, parts: Sequence[Self]) -> Self:
+        """The leaves of all parts, one part after the other."""
+        columns = ([getattr(part, field.name) for part in parts] for field in fields(cls))
+        return cls(*map(np.concatenate, columns))
+
+    def in_order(self) -> Self:
+        """The leaves sorted by model and tree."""
+        return self[np.lexsort((self.tree_no, self.model))]
+
+    def __getitem__(self, chosen: np.ndarray | slice) -> Self:
+        return type(self)(*(getattr(self, field.name)[chosen] for field in fields(self)))
+
+    def __len__(self) -> int:
+        return len(self.model)
+
+
+@dataclass(frozen=True)
+class Leaves(LeafTable):
+    """The leaves of finished trees, with their values."""
+
+    value: np.ndarray
+
+    def add_to(self, margins: np.ndarray, line: np.ndarray, bitmaps: np.ndarray) -> np.ndarray:
+        """Add each leaf's value, for the rows in it, to its `line` of margins; lines never fall."""
+        for part, member in memberships(self.conditions, bitmaps, margins.shape[1]):
+            first, end = line[part][0], line[part][-1] + 1
+            values = np.where(line[part] == np.arange(first, end)[:, None], self.value[part], 0)
+            margins[first:end] += values.astype(margins.dtype) @ member.astype(margins.dtype)
+        return margins

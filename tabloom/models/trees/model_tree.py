@@ -43,9 +43,11 @@ class ModelTree:
             return {node: Moments.of_matrix(rows[leaf == node]) for node in np.unique(leaf)}
 
         def merge(left: dict[int, Moments], right: dict[int, Moments]) -> dict[int, Moments]:
-            return left | right | {node: left[node].merge(right[node]) for node in left.keys() & right}
+            in_both = {node: left[node].merge(right[node]) for node in left.keys() & right}
+            return left | right | in_both
 
-        rows = df.select(tree.coding.questions.values().alias("values"), F.col(target).alias("target"))
+        values = tree.coding.questions.values()
+        rows = df.select(values.alias("values"), F.col(target).alias("target"))
         coefficients = np.zeros((len(tree.tree), len(predictors) + 1))
         for node, moments in (summarize(rows, measure, merge) or {}).items():
             estimates = LinearModel.from_moments(Design.of(predictors), moments).estimates
@@ -53,7 +55,7 @@ class ModelTree:
         return cls(tree, coefficients)
 
     def with_prediction(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns `keep`, the `rule_id` of each row's leaf, and its model's value `predicted`."""
+        """The columns `keep`, the `rule_id` of each row's leaf, and the value `predicted`."""
 
         def predict(block: Block) -> list[np.ndarray]:
             leaf = _leaves(self.tree, block["values"])
@@ -68,12 +70,19 @@ class ModelTree:
         questions = self.tree.coding.questions
         terms = [INTERCEPT, *(predictor.name for predictor in questions.predictors)]
         rows = [
-            (node, [questions.wording(*step) for step in path], round(self.tree.weight[node]), *term)
+            (
+                node,
+                [questions.wording(*step) for step in path],
+                round(self.tree.weight[node]),
+                *term,
+            )
             for node, path in self.tree.paths()
             if self.tree.question[node] == LEAF
             for term in zip(terms, self.coefficients[node])
         ]
-        schema = "rule_id bigint, conditions array<string>, size bigint, term string, estimate double"
+        schema = (
+            "rule_id bigint, conditions array<string>, size bigint, term string, estimate double"
+        )
         return small_table(spark, rows, schema)
 
 

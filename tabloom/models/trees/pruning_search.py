@@ -42,7 +42,8 @@ class PruningSearch:
             counts += training.blocks.total(partial(_held_out_leaves, forest))
         for depth in range(forest.depth.max(), -1, -1):
             nodes = np.flatnonzero((forest.depth == depth) & (forest.question != LEAF))
-            counts[:, nodes] = counts[:, forest.yes_child[nodes]] + counts[:, forest.yes_child[nodes] + 1]
+            yes = forest.yes_child[nodes]
+            counts[:, nodes] = counts[:, yes] + counts[:, yes + 1]
         return cls(forest, counts)
 
     def trees(self, size: TreeSize) -> Forest:

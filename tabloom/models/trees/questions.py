@@ -6,7 +6,6 @@ a number, "is it this?" for a category. So missing values and unseen levels alwa
 and a node is summed up by one histogram of fixed size.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self

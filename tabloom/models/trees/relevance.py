@@ -96,7 +96,12 @@ def find_relevant_features(
     while (done := len(found.importances)) < max_rounds:
         trees = min(max(done * 2, FIRST_BATCH), max_rounds - done) * TREES_PER_FOREST
         with TrainingSet(
-            df.withColumns(copies), key, columns, is_positive, seed=seed + done, trees_per_pass=trees
+            df.withColumns(copies),
+            key,
+            columns,
+            is_positive,
+            seed=seed + done,
+            trees_per_pass=trees,
         ) as training:
             codes_for = partial(_with_shuffled_copies, len(features))
             forest = grow(training, growth, [0] * trees, bootstrap=True, codes_for=codes_for)
@@ -118,5 +123,7 @@ def _with_shuffled_copies(features: int, block: Block, _: Forest, tree: int) ->
     if block.get("round_no") != round_no:
         generator = np.random.default_rng([round_no, int(block["draw"][0]) % 2**64])
         real, copies = np.vsplit(block["codes"][0], [features])
-        block.update(round_no=round_no, shuffled=np.vstack([real, generator.permuted(copies, axis=1)]))
+        block.update(
+            round_no=round_no, shuffled=np.vstack([real, generator.permuted(copies, axis=1)])
+        )
     return block["shuffled"]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.columns import as_column, constant
 from tabloom.models.trees.forest import LEAF, Forest
-from tabloom.models.trees.growing import Growth, grow, information_gain
+from tabloom.models.trees.gains import information_gain
+from tabloom.models.trees.growing import Growth, grow
 from tabloom.models.trees.training import TrainingSet
 
 MAX_DEPTH = 16

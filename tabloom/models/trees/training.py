@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.randomness import DEFAULT_SEED, random_order
+from tabloom.functions.randomness import DEFAULT_SEED, bootstrap_counts, random_order
 from tabloom.models.trees.questions import Predictor, Questions
 from tabloom.operators.sampling import pilot_sample
 from tabloom.plans.blocks import Block, CachedBlocks
@@ -38,6 +38,26 @@ class RowCoding:
         }
 
 
+@dataclass(frozen=True)
+class Resamples:
+    """The samples that each candidate is fitted on: number 0 is the whole table.
+
+    Samples 1 to `count` leave out that fold, or with `bootstrap` are drawn with replacement.
+    """
+
+    count: int = 0
+    bootstrap: bool = False
+
+    def weights(self, block: Block) -> np.ndarray:
+        """How often each row of the block is in each sample."""
+        numbers = np.arange(1, self.count + 1)[:, None]
+        if self.bootstrap:
+            drawn = bootstrap_counts(block["draw"], numbers)
+        else:
+            drawn = block["fold"] != numbers
+        return np.vstack([np.ones(len(block["draw"])), drawn]).astype(np.float32)
+
+
 class TrainingSet:
     """Coded rows, cached on the executors. Use it as a context manager around the fits.
 
@@ -69,7 +89,8 @@ class TrainingSet:
         fold = (F.col("fold") if folds else F.lit(0)).alias("_fold")
         pilot = pilot_sample(df, key, self.rows, PILOT_ROWS_PER_BIN * max_bins, seed)
         sample = pilot.select(*predictors, fold).toArrow()
-        questions = Questions([Predictor.learn(name, sample, folds, max_bins) for name in predictors])
+        learned = [Predictor.learn(name, sample, folds, max_bins) for name in predictors]
+        questions = Questions(learned)
         self.coding = RowCoding(key, seed, questions)
 
         def encode(block: Block) -> Block:

@@ -35,7 +35,8 @@ def train_word_vectors(
 
     Words that occur fewer than `min_count` times get no vector but still serve as neighbours.
     """
-    counts = sentences.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    occurrences = sentences.select(F.explode("words").alias("word"))
+    counts = occurrences.groupBy("word").agg(F.count("*").alias("n"))
     ranked, distinct_words = number_rows(counts, [F.desc("n"), "word"])
     shared_column = OWN_CONTEXTS + random_index("word", OWN_CONTEXTS, seed, "context")
     column = F.when(F.col("row_no") <= OWN_CONTEXTS, F.col("row_no") - 1).otherwise(shared_column)
@@ -82,7 +83,10 @@ def _associations(sentences: DataFrame, vocabulary: DataFrame, window: int) -> D
     )
     return (
         together.groupBy("word")
-        .agg(F.collect_list(F.struct("context", "count")).alias("cells"), F.sum("count").alias("total"))
+        .agg(
+            F.collect_list(F.struct("context", "count")).alias("cells"),
+            F.sum("count").alias("total"),
+        )
         .select("word", F.col("cells.context").alias("contexts"), information.alias("information"))
     )
 

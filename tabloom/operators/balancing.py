@@ -74,9 +74,10 @@ def smote(
         members = numbered.where(as_column(label).eqNullSafe(group.label))
         choices = min(neighbors, group.size - 1)
         nearest = nearest_others(members.select(F.col(key).alias("id"), "vector"), choices)
+        chosen_rank = random_index("id", choices, seed, f"towards/{group.label}") + 1
         plan = df.sparkSession.range(group.shortfall).select(
             (group.first + F.col("id") % group.size).alias("_row_no"),
-            (random_index("id", choices, seed, f"towards/{group.label}") + 1).alias("neighbor_rank"),
+            chosen_rank.alias("neighbor_rank"),
             random_uniform("id", seed, f"fraction/{group.label}").alias("fraction"),
         )
         targets = members.select(F.col(key).alias("neighbor_id"), F.col("features").alias("target"))
@@ -84,7 +85,9 @@ def smote(
             plan.join(members, "_row_no")
             .join(nearest.withColumnRenamed("id", key), [key, "neighbor_rank"])
             .join(targets, "neighbor_id")
-            .select(label, key, "neighbor_id", "fraction", interpolate("features", "target", "fraction"))
+            .select(
+                label, key, "neighbor_id", "fraction", interpolate("features", "target", "fraction")
+            )
         )
 
     originals = numbered.select(

@@ -22,7 +22,9 @@ ZERO_LENGTH = 1e-14
 
 def unit_vectors(embeddings: DataFrame, dimensions: int) -> DataFrame:
     """`word` and its unit `vector`, for embeddings of `dimensions` finite values, not all zero."""
-    return map_blocks(_sized(embeddings, dimensions), _normalize, "word string, vector array<double>")
+    return map_blocks(
+        _sized(embeddings, dimensions), _normalize, "word string, vector array<double>"
+    )
 
 
 def look_up(embeddings: DataFrame, words: Sequence[str], dimensions: int) -> dict[str, np.ndarray]:
@@ -31,7 +33,9 @@ def look_up(embeddings: DataFrame, words: Sequence[str], dimensions: int) -> dic
     return {word: np.array(found[word]) for word in words if word in found}
 
 
-def word_cosines(embeddings: DataFrame, targets: Sequence[np.ndarray], dimensions: int) -> DataFrame:
+def word_cosines(
+    embeddings: DataFrame, targets: Sequence[np.ndarray], dimensions: int
+) -> DataFrame:
     """Each usable `word` and the array of its `cosines` with the unit targets."""
 
     def measure(block: Block) -> Iterator[list[np.ndarray]]:
@@ -93,7 +97,8 @@ def _average_known(shared: Broadcast, batch: pa.RecordBatch) -> tuple[np.ndarray
     known_words, matrix = shared.value
     word = pc.index_in(batch["words"].flatten(), known_words).fill_null(-1).to_numpy()
     document = pc.list_parent_indices(batch["words"]).to_numpy()[word >= 0]
-    counts, sums = np.bincount(document, minlength=len(batch)), np.zeros((len(batch), matrix.shape[1]))
+    counts = np.bincount(document, minlength=len(batch))
+    sums = np.zeros((len(batch), matrix.shape[1]))
     for total, group in zip(sums, np.split(word[word >= 0], np.cumsum(counts))):
         matrix.take(group, axis=0).sum(axis=0, out=total)
     return counts, np.divide(sums, np.maximum(counts, 1)[:, None], out=sums)

@@ -51,11 +51,14 @@ def design_matrix(df: DataFrame, key: str, predictors: Sequence[str]) -> DesignM
     first_levels = levels.groupBy("position").agg(F.min("level").alias("level"))
     numbers = names.where(~F.col("is_text")).select("position", F.lit(None).alias("level"))
     numbered, width = number_rows(
-        levels.join(first_levels, ["position", "level"], "anti").union(numbers), ["position", "level"]
+        levels.join(first_levels, ["position", "level"], "anti").union(numbers),
+        ["position", "level"],
     )
     columns = numbered.select("position", "level", (F.col("row_no") - 1).cast("int").alias("index"))
     lookup, encoded, cells = lookup_table(columns), complete, []
-    number_columns = dict(columns.where(F.col("level").isNull()).select("position", "index").collect())
+    number_columns = dict(
+        columns.where(F.col("level").isNull()).select("position", "index").collect()
+    )
     for position, name in enumerate(predictors):
         if is_text[position]:
             indices = lookup.where(F.col("position") == position).select("level", "index")

@@ -20,10 +20,15 @@ def confusion_counts(
     return df.groupBy(*by).agg(*[F.count_if(cell).alias(name) for name, cell in zip(COUNTS, cells)])
 
 
+def cases() -> Column:
+    """The number of rows behind `confusion_counts`."""
+    return sum(map(F.col, COUNTS))
+
+
 def class_metrics() -> dict[str, Column]:
     """The two-class measures as expressions over `confusion_counts`; null where undefined."""
     tp, fp, fn, tn = (F.col(name).cast("double") for name in COUNTS)
-    n, agreement = tp + fp + fn + tn, tp * tn - fp * fn
+    n, determinant = cases(), tp * tn - fp * fn
     sensitivity, specificity = F.try_divide(tp, tp + fn), F.try_divide(tn, tn + fp)
     return {
         "accuracy": F.try_divide(tp + tn, n),
@@ -36,8 +41,8 @@ def class_metrics() -> dict[str, Column]:
         "detection_prevalence": F.try_divide(tp + fp, n),
         "balanced_accuracy": (sensitivity + specificity) / 2,
         "j_index": sensitivity + specificity - 1,
-        "kappa": F.try_divide(2 * agreement, (tp + fp) * (fp + tn) + (tp + fn) * (fn + tn)),
-        "mcc": F.try_divide(agreement, F.sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))),
+        "kappa": F.try_divide(2 * determinant, (tp + fp) * (fp + tn) + (tp + fn) * (fn + tn)),
+        "mcc": F.try_divide(determinant, F.sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))),
     }
 
 
@@ -107,8 +112,7 @@ def two_class_matrix(
         )
         for (actual, predicted), n in cells.items()
     ]
-    total = sum(cells.values()).alias("total")
-    return _with_shares(counts.select(*by, F.inline(F.array(*laid_out)), total))
+    return _with_shares(counts.select(*by, F.inline(F.array(*laid_out)), cases().alias("total")))
 
 
 def _with_shares(cells: DataFrame) -> DataFrame:
@@ -151,17 +155,19 @@ class Ranking:
         )
         amounts = {"positive": "positive", "negative": "negative", "points": F.lit(1)}
         self._by = by
-        self._steps = with_running_totals(steps.dropna(subset="score"), [F.desc("score")], amounts, by)
+        self._steps = with_running_totals(
+            steps.dropna(subset="score"), [F.desc("score")], amounts, by
+        )
 
     def roc_curve(self) -> DataFrame:
         """One point per score, by falling `threshold`, after a point 0 that counts nothing."""
-
-        def point(*values: Column) -> Column:
-            names = ["point_no", "threshold", "tp", "fp"]
-            return F.struct(*[value.alias(name) for value, name in zip(values, names)])
-
-        own = point(*map(F.col, ["running_points", "score", "running_positive", "running_negative"]))
-        origin = point(*map(F.lit, [0, None, 0, 0]))
+        own = F.struct(
+            F.col("running_points").alias("point_no"),
+            F.col("score").alias("threshold"),
+            F.col("running_positive").alias("tp"),
+            F.col("running_negative").alias("fp"),
+        )
+        origin = F.expr("struct(0 AS point_no, NULL AS threshold, 0 AS tp, 0 AS fp)")
         points = F.when(F.col("running_points") == 1, F.array(origin, own)).otherwise(F.array(own))
         negatives = F.col("total_negative")
         return (

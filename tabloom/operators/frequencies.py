@@ -12,7 +12,9 @@ from tabloom.plans.materialize import checkpoint, small_table
 from tabloom.plans.ordering import with_rank
 
 
-def with_group_total(counts: DataFrame, amount: str, name: str, by: Sequence[str] = ()) -> DataFrame:
+def with_group_total(
+    counts: DataFrame, amount: str, name: str, by: Sequence[str] = ()
+) -> DataFrame:
     """Add each group's sum of `amount`, without the one task per group that a window needs."""
     if not by:
         total = counts.agg(F.sum(amount)).scalar()
@@ -39,7 +41,9 @@ def frequency_tables(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumn("n_valid", F.when(F.col("level").isNotNull(), F.col("n")))
     )
     ranked = with_rank(counts, F.col("n_valid"), "level_rank", ["variable"])
-    totals = counts.groupBy("variable").agg(F.sum("n").alias("all"), F.sum("n_valid").alias("valid"))
+    totals = counts.groupBy("variable").agg(
+        F.sum("n").alias("all"), F.sum("n_valid").alias("valid")
+    )
     return ranked.join(totals, "variable").select(
         "variable",
         "level",

@@ -30,6 +30,8 @@ def fill_with_median(
     return _fill(df, column, exact_quantiles(df, column, {"_filler": 0.5}, by), by, into or column)
 
 
-def _fill(df: DataFrame, column: str, fillers: DataFrame, by: Sequence[str], into: str) -> DataFrame:
+def _fill(
+    df: DataFrame, column: str, fillers: DataFrame, by: Sequence[str], into: str
+) -> DataFrame:
     joined = attach(df, fillers, by) if by else df.withColumn("_filler", F.lit(fillers.first()[0]))
     return joined.withColumn(into, F.coalesce(finite(column), "_filler")).drop("_filler")

@@ -35,7 +35,8 @@ def item_counts(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def basket_sizes(baskets: DataFrame) -> DataFrame:
     """`n_baskets` and `cumulative_share` per `basket_size`, beside the table's overall figures."""
-    sizes = baskets.groupBy(F.size("items").alias("basket_size")).agg(F.count("*").alias("n_baskets"))
+    size = F.size("items").alias("basket_size")
+    sizes = baskets.groupBy(size).agg(F.count("*").alias("n_baskets"))
     amounts = {"baskets": "n_baskets", "entries": F.col("n_baskets") * F.col("basket_size")}
     total_items = F.lit(item_counts(baskets).count()).cast("bigint")
     mean_size = F.col("total_entries") / F.col("total_baskets")

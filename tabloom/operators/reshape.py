@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.columns import as_column, constant, group_key
+from tabloom.functions.columns import as_column, group_key
 from tabloom.plans.concurrency import run_together
 from tabloom.plans.materialize import checkpoint
 from tabloom.plans.ordering import number_rows
@@ -21,7 +21,9 @@ def to_long(
     values_to: str = "value",
 ) -> DataFrame:
     """One row per input row and named expression, nulls included."""
-    named = [F.struct(F.lit(name).alias(names_to), values[name].alias(values_to)) for name in values]
+    named = [
+        F.struct(F.lit(name).alias(names_to), values[name].alias(values_to)) for name in values
+    ]
     return df.select(*keep, F.inline(F.array(*named)))
 
 
@@ -45,11 +47,6 @@ def to_wide(
     return df.groupBy(*keys).agg(*cells)
 
 
-def with_each(df: DataFrame, name: str, values: Sequence, data_type: str) -> DataFrame:
-    """Repeat every row once per value of a short, fixed list."""
-    return df.withColumn(name, F.explode(constant(list(values), f"array<{data_type}>")))
-
-
 def count_all_combinations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count `n` for every combination of the columns' values, null included; 0 where none occurs.
 

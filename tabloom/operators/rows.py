@@ -33,7 +33,7 @@ def top_rows(df: DataFrame, value: ColumnOrName, places: int) -> DataFrame:
 def with_top_rank(
     df: DataFrame, key: str, value: str, places: int, name: str = "top_rank"
 ) -> DataFrame:
-    """Number the `places` rows with the greatest values, ties to the lower key; null for the rest."""
+    """Number the `places` rows with the greatest values, ties to the lower key."""
     order = [F.desc(value), key]
     leaders = df.select(key, value).dropna().orderBy(*order).limit(places)
     ranks = number_rows(leaders, order)[0].select(key, F.col("row_no").cast("int").alias(name))
@@ -47,7 +47,8 @@ def bind_by_position(
     right_order: Sequence[ColumnOrName],
 ) -> DataFrame:
     """Set two equally long tables side by side, pairing their n-th rows."""
-    (first, rows), (second, other_rows) = number_rows(left, left_order), number_rows(right, right_order)
+    first, rows = number_rows(left, left_order)
+    second, other_rows = number_rows(right, right_order)
     if rows != other_rows:
         raise ValueError(f"can't pair {rows} rows with {other_rows}")
     return first.join(second, "row_no")

@@ -44,7 +44,7 @@ def held_out(df: DataFrame) -> DataFrame:
 
 
 def ordered_split(df: DataFrame, order: ColumnOrName, shares: Mapping[str, Share]) -> DataFrame:
-    """Add `subset`: consecutive runs of a unique whole number, ending at floor(n x share so far)."""
+    """Add `subset`: runs of a unique whole number, each ending at floor(n x share so far)."""
     ends = _cumulative(shares)
     cuts = cut_points(df, order, lambda rows: [math.floor(rows * end) for end in ends])
     return df.withColumn("subset", _first_met([as_column(order) <= cut for cut in cuts], shares))
@@ -87,7 +87,9 @@ def mark_random_rows(
     """Add a flag that is true for exactly `quota(size)` random rows of each stratum."""
     draw = random_order(key, seed, "stratum")
     bucket = F.shiftright(draw, 64 - STRATUM_BUCKET_BITS)
-    draws = df.select(group_key(strata).alias("stratum"), draw.alias("draw"), bucket.alias("bucket"))
+    draws = df.select(
+        group_key(strata).alias("stratum"), draw.alias("draw"), bucket.alias("bucket")
+    )
     stratum = Window.partitionBy("stratum")
     rows_before = F.sum("count").over(stratum.orderBy("bucket")) - F.col("count")
     last_buckets = (

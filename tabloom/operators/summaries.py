@@ -68,11 +68,11 @@ def profile_structure(df: DataFrame) -> DataFrame:
             F.min(F.when(known, F.struct(-F.col("count"), "value", "count"))).alias("top"),
         )
     )
-    counts, top = ["n_rows", "n_missing", "n_distinct"], F.when(F.col("kind") == "text", F.col("top"))
+    top = F.when(F.col("kind") == "text", F.col("top"))
     return (
         small_table(df.sparkSession, columns, "column_name string, column_no int, kind string")
         .join(figures, "column_name", "left")
-        .fillna(0, counts)
+        .fillna(0, ["n_rows", "n_missing", "n_distinct"])
         .withColumns({"top_value": top["value"], "top_count": top["count"]})
         .drop("top")
     )

@@ -38,7 +38,8 @@ def without_stop_words(
         .groupBy(key)
         .agg(in_order.alias("kept"))
     )
-    return documents.join(kept, key, "left").select(key, F.coalesce("kept", F.array()).alias("words"))
+    words = F.coalesce("kept", F.array()).alias("words")
+    return documents.join(kept, key, "left").select(key, words)
 
 
 def tf_idf(documents: DataFrame, key: str, stop_words: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ class Vocabulary:
         return cls(top["word"].to_pylist(), top["holders"].to_numpy(), documents.count())
 
     def with_term_counts(self, documents: DataFrame) -> DataFrame:
-        """Add `term_ids`, rising, and their `term_counts`. It needs no shuffle and suits streams."""
+        """Add `term_ids`, rising, and their `term_counts`. It works on streams too."""
         # No word is empty, so that entry only stands in for a vocabulary without words.
         counter = CountVectorizerModel.from_vocabulary(self.words or [""], "words", "_counts")
         sparse = F.unwrap_udt("_counts")
@@ -124,7 +125,8 @@ class Vocabulary:
 
     def with_tf_idf(self, documents: DataFrame) -> DataFrame:
         """Add `term_ids` and `weights`: the share among vocabulary words times ln(1 + N / d)."""
-        idf = constant(np.log1p(self.documents / self.documents_with_word).tolist(), "array<double>")
+        rarity = np.log1p(self.documents / self.documents_with_word)
+        idf = constant(rarity.tolist(), "array<double>")
         length = F.aggregate("term_counts", F.lit(0.0), lambda total, count: total + count)
         weights = F.zip_with(
             "term_ids", "term_counts", lambda term, count: count / F.col("_length") * idf[term]

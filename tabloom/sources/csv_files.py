@@ -11,7 +11,14 @@ from tabloom.plans.materialize import attach
 from tabloom.plans.ordering import number_rows
 
 # One letter per column: character, double, integer, logical, factor (a category) and date.
-TYPE_LETTERS = {"c": "string", "d": "double", "i": "int", "l": "boolean", "f": "string", "D": "date"}
+TYPE_LETTERS = {
+    "c": "string",
+    "d": "double",
+    "i": "int",
+    "l": "boolean",
+    "f": "string",
+    "D": "date",
+}
 
 # Quotes are doubled, an empty text is quoted and a null is \N, so all three stay distinct.
 LOSSLESS_OPTIONS = {
@@ -56,7 +63,7 @@ def import_csv(spark: SparkSession, path: str, schema: StructType | str) -> Data
 
 
 def read_lines(spark: SparkSession, drop_folder: str) -> DataFrame:
-    """All text files below a folder, one numbered line per row, as the `csv_lines` table has them."""
+    """All text files below a folder, one numbered line per row, like the `csv_lines` table."""
     text = spark.read.option("recursiveFileLookup", True).text(drop_folder)
     lines = text.select(
         F.col("value").alias("raw_line"),

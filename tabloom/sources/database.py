@@ -51,7 +51,8 @@ class Database:
         Filters and column choices are passed on to the database. `name` and `key` are written as
         the database's SQL needs them, with its quotes if any.
         """
-        low, high = self.query(spark, f"SELECT min({key}) AS lo, max({key}) AS hi FROM {name}").first()
+        extremes = f"SELECT min({key}) AS lo, max({key}) AS hi FROM {name}"
+        low, high = self.query(spark, extremes).first()
         reader = self._reader(spark).option("dbtable", name)
         if low is None:
             return reader.load()
@@ -59,4 +60,5 @@ class Database:
         return reader.options(**ranges, numPartitions=connections).load()
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("jdbc").options(**{"fetchsize": 10_000, **self.options}, url=self.url)
+        options = {"fetchsize": 10_000, **self.options, "url": self.url}
+        return spark.read.format("jdbc").options(**options)

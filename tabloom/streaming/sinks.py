@@ -5,9 +5,10 @@ calling it again on the reopened run continues from the last finished batch. A b
 repeated after a failure only ever replaces what the same batch of the same run wrote.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -15,6 +16,14 @@ from pyspark.sql.types import StructType
 from tabloom.sources.runs import Run
 
 CHECKPOINT = "stream_checkpoint"
+# Remembering every key outgrows the executors' memory, where Spark keeps state by default.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def append_all(run: Run, name: str, stream: DataFrame) -> DataFrame:
@@ -76,8 +85,22 @@ def read_written(run: Run, name: str, schema: StructType) -> DataFrame:
 
 
 def _drain(run: Run, writer: DataStreamWriter) -> None:
-    query = writer.option("checkpointLocation", run.path(CHECKPOINT)).trigger(availableNow=True).start()
+    with _state_on_disk(run.spark):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=run.path(CHECKPOINT))
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply those `STATE_SETTINGS` that the session leaves open, while a stream is started."""
+    added = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in added:
+        spark.conf.set(key, STATE_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)

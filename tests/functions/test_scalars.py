@@ -57,7 +57,9 @@ def test_tail_probabilities_match_the_tables(tail, arguments, probability):
 def test_bootstrap_counts_are_independent_poisson_draws():
     draws = np.random.default_rng(0).integers(-(2**63), 2**63, 100_000)
     first, second = bootstrap_counts(draws, np.array([[1], [2]]))
-    assert (first.mean(), first.var(), (first == 0).mean()) == pytest.approx((1, 1, 1 / math.e), abs=0.02)
+    assert (first.mean(), first.var(), (first == 0).mean()) == pytest.approx(
+        (1, 1, 1 / math.e), abs=0.02
+    )
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
 
 
@@ -105,7 +107,9 @@ def test_fraction_keys_separate_what_doubles_confuse(spark):
     big = 10**12
     fractions = [(big - 1, big * (big - 2)), (big, (big + 1) * (big - 2)), (2, 6), (1, 3), (5, 2)]
     assert fractions[0][0] / fractions[0][1] == fractions[1][0] / fractions[1][1]
-    keys = evaluate(spark, *[numbers.fraction_sort_key(F.lit(n), F.lit(str(d))) for n, d in fractions])
+    keys = evaluate(
+        spark, *[numbers.fraction_sort_key(F.lit(n), F.lit(str(d))) for n, d in fractions]
+    )
     exact = [Fraction(*pair) for pair in fractions]
     assert [sorted(keys).index(key) for key in keys] == [sorted(exact).index(x) for x in exact]
 

@@ -34,11 +34,15 @@ def test_diagnosis_is_the_vote_of_the_nearest(spark, odd, output):
     samples, test = measured(odd, True), result[result.subset == "test"]
     assert list(result.index) == list(samples.index)
     assert len(result) - len(test) == len(samples) * 469 // 569
-    assert np.allclose(test.prob_malignant * 21, malignant_neighbors(samples, result.subset, "range", 21))
+    assert np.allclose(
+        test.prob_malignant * 21, malignant_neighbors(samples, result.subset, "range", 21)
+    )
     assert ((test.predicted == "Malignant") == (test.prob_malignant > 0.5)).all()
     assert result[result.subset == "train"].predicted.isna().all()
     reported = Run.latest(spark, "biopsy_knn_diagnosis", output).read("test_auc").first().auc
-    assert reported == pytest.approx(area_under_curve(test.actual == "Malignant", test.prob_malignant))
+    assert reported == pytest.approx(
+        area_under_curve(test.actual == "Malignant", test.prob_malignant)
+    )
 
 
 def test_diagnosis_from_headerless_csv_with_fewer_samples_than_k(spark, tiny, tmp_path):
@@ -67,7 +71,9 @@ def test_sweep_refuses_an_unknown_scaling(spark, tiny):
 def test_approximate_neighbors_reach_their_recall(spark, sample):
     result = frame(biopsies.biopsy_neighbors_approx(spark, sample.folder))
     points = scaled(measured(sample, False), "range")
-    distances = np.array([np.linalg.norm(points.to_numpy() - row, axis=1) for row in points.to_numpy()])
+    distances = np.array(
+        [np.linalg.norm(points.to_numpy() - row, axis=1) for row in points.to_numpy()]
+    )
     own, other = (points.index.get_indexer(result[name]) for name in ("biopsy_id", "neighbor_id"))
     assert (own != other).all()
     assert np.allclose(result.distance, distances[own, other])

@@ -42,15 +42,21 @@ def test_decision_tree_predicts_its_leaves_training_shares(spark, sample, labell
     assert held_out_auc(result) >= 0.68
     nodes = frame(Run.latest(spark, "credit_decision_tree", output).read("nodes"), "node_id")
     assert nodes["size"][nodes.is_leaf].to_dict() == train.leaf_id.value_counts().to_dict()
-    assert (nodes.groupby("parent_id")["size"].sum().to_numpy() == nodes["size"][~nodes.is_leaf]).all()
+    assert (
+        nodes.groupby("parent_id")["size"].sum().to_numpy() == nodes["size"][~nodes.is_leaf]
+    ).all()
 
 
 def test_saved_forest_scores_loans_without_ids_or_labels(spark, sample, output):
     result = frame(credit.credit_random_forest(spark, sample.folder, output_dir=output), "loan_id")
     assert held_out_auc(result) >= 0.76
     forest = Run.latest(spark, "credit_random_forest", output).load_model("forest", Forest)
-    new = read_table(spark, sample.folder, "loans").withColumnRenamed("loan_id", "no").drop("defaulted")
-    assert (frame(forest.with_votes(new, ["no"]), "no")["mean"][result.index] == result.prob_yes).all()
+    new = read_table(
+        spark, sample.folder, "loans"
+    ).withColumnRenamed("loan_id", "no").drop("defaulted")
+    assert (
+        frame(forest.with_votes(new, ["no"]), "no")["mean"][result.index] == result.prob_yes
+    ).all()
 
 
 def test_boosted_trees_ignore_the_test_labels(spark, sample, built):
@@ -58,14 +64,21 @@ def test_boosted_trees_ignore_the_test_labels(spark, sample, built):
     assert held_out_auc(result) >= 0.75
     tested = set(result.index[result.subset == "test"])
     rows = sample.rows("loans")[::-1]
-    built.write("loans", [r | {"defaulted": SWAPPED[r["defaulted"]]} if r["loan_id"] in tested else r for r in rows])
-    assert frame(credit.credit_boosted_trees(spark, built.folder), "loan_id").prob_yes.equals(result.prob_yes)
+    built.write(
+        "loans",
+        [r | {"defaulted": SWAPPED[r["defaulted"]]} if r["loan_id"] in tested else r for r in rows],
+    )
+    assert frame(credit.credit_boosted_trees(spark, built.folder), "loan_id").prob_yes.equals(
+        result.prob_yes
+    )
 
 
 def test_gradient_boosting_lowers_its_training_loss(spark, sample, output):
     job = credit.credit_gradient_boosting(spark, sample.folder, trees=30, output_dir=output)
     assert held_out_auc(frame(job, "loan_id"), "prob_default") >= 0.74
-    losses = frame(Run.latest(spark, "credit_gradient_boosting", output).read("training_loss"), "trees")
+    losses = frame(
+        Run.latest(spark, "credit_gradient_boosting", output).read("training_loss"), "trees"
+    )
     assert list(losses.index) == [10, 20, 30] and losses.log_loss.is_monotonic_decreasing
 
 
@@ -96,7 +109,9 @@ def test_bagged_trees_look_better_on_their_own_rows(spark, sample):
     result = frame(credit.credit_bagged_trees(spark, sample.folder), "loan_id")
     assert ((result.predicted == "yes") == (result.votes_yes >= 13)).all()
     assert np.ptp(result.fold.value_counts()) <= 1
-    assert 0.35 <= kappa(result.actual, result.cv_predicted) < kappa(result.actual, result.predicted)
+    assert 0.35 <= kappa(result.actual, result.cv_predicted) < kappa(
+        result.actual, result.predicted
+    )
 
 
 def test_adaboost_trace(spark, sample, labelled):
@@ -114,9 +129,13 @@ def test_a_fold_takes_no_part_in_the_tree_that_predicts_it(spark, sample, built)
     assert result.fold.count() == result.prob_yes.count() == len(result) * 9 // 10
     areas = [area_under_curve(f.actual == "yes", f.prob_yes) for _, f in result.groupby("fold")]
     assert len(areas) == 10 and 0.7 <= np.mean(areas) <= 0.92
-    changed, watched = set(result.index[result.fold == 3][::2]), result.index[result.fold == 3][1::2]
+    changed, watched = set(
+        result.index[result.fold == 3][::2]
+    ), result.index[result.fold == 3][1::2]
     distortion = {"defaulted": "yes", "amount": 1, "age": 99}
-    built.write("loans", [r | distortion if r["loan_id"] in changed else r for r in sample.rows("loans")])
+    built.write(
+        "loans", [r | distortion if r["loan_id"] in changed else r for r in sample.rows("loans")]
+    )
     again = frame(credit.credit_tree_cross_validation(spark, built.folder), "loan_id")
     assert again.prob_yes[watched].equals(result.prob_yes[watched])
 
@@ -125,7 +144,9 @@ def test_fold_kappas(spark, sample, labelled):
     folds = frame(credit.credit_fold_kappa(spark, sample.folder), "fold")
     assert folds[["tp", "fp", "fn", "tn"]].sum().sum() == folds.n[1] == labelled
     assert np.ptp(folds.tp + folds.fn) <= 1
-    assert (folds.mean_kappa[1], folds.sd_kappa[1]) == pytest.approx((folds.kappa.mean(), folds.kappa.std()))
+    assert (folds.mean_kappa[1], folds.sd_kappa[1]) == pytest.approx(
+        (folds.kappa.mean(), folds.kappa.std())
+    )
     assert 0.3 <= folds.mean_kappa[1] <= 0.65
 
 
@@ -138,7 +159,9 @@ def test_tree_grid_search(spark, sample):
 
 
 def test_tree_random_search(spark, sample):
-    result = frame(credit.credit_tree_random_search(spark, sample.folder, candidates=6), "candidate")
+    result = frame(
+        credit.credit_tree_random_search(spark, sample.folder, candidates=6), "candidate"
+    )
     assert len(result) == 6 and best_of(result).test_accuracy > 0.66
     assert result.tree_depth.between(1, 15).all() and result.min_n.between(2, 40).all()
     assert result.mean_score.between(0.66, 0.88).all()
@@ -151,7 +174,9 @@ def test_bootstrap_tuning(spark, sample):
 
 
 def test_one_standard_error_rule_saves_the_simplest_good_model(spark, sample, output):
-    job = credit.credit_one_se_tuning(spark, sample.folder, trials=[1, 5, 10, 15], output_dir=output)
+    job = credit.credit_one_se_tuning(
+        spark, sample.folder, trials=[1, 5, 10, 15], output_dir=output
+    )
     result = frame(job, "trials")
     best = best_of(result)
     chosen = result.index[result.mean_score >= best.mean_score - best.std_error][0]
@@ -164,7 +189,9 @@ def test_one_standard_error_rule_saves_the_simplest_good_model(spark, sample, ou
 def test_default_grids_vary_later_parameters_faster():
     assert tuple(boosting_search.BOOSTING_GRID[4].values()) == (100, 2, 0.1)
     assert tuple(boosting_search.REGULARIZED_GRID[3].values()) == (0.3, 1, 0.6, 0.5, 100, 1)
-    grids = (boosting_search.BOOSTING_GRID, boosting_search.REGULARIZED_GRID, boosting_search.AUC_GRID)
+    grids = (
+        boosting_search.BOOSTING_GRID, boosting_search.REGULARIZED_GRID, boosting_search.AUC_GRID
+    )
     assert list(map(len, grids)) == [27, 216, 27]
 
 

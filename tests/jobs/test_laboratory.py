@@ -17,7 +17,9 @@ def parsed_lines(spark, job, output, folder):
 def error_ratio(result):
     train, test = result[result.subset == "train"], result[result.subset == "test"]
     assert len(train) == len(result) * 3750 // 4898 and train.index.max() < test.index.min()
-    return (test.predicted - test.quality).abs().mean() / (train.quality.mean() - test.quality).abs().mean()
+    return (test.predicted - test.quality).abs().mean() / (
+        train.quality.mean() - test.quality
+    ).abs().mean()
 
 
 def test_regression_tree_predicts_leaf_means(spark, sample):
@@ -57,14 +59,20 @@ def test_quality_correlations(spark, odd, output):
 
 
 def test_five_hidden_units_beat_one(spark, sample):
-    result = frame(laboratory.concrete_neural_network(spark, sample.folder, max_iterations=30), "line_id")
+    result = frame(
+        laboratory.concrete_neural_network(spark, sample.folder, max_iterations=30), "line_id"
+    )
     _, one, five = result.corr().strength
     assert 0.8 <= one < five and five >= 0.92
 
 
 @pytest.mark.parametrize(("max_rules", "accuracy"), [(100, 0.98), (4, 0.7)])
-def test_replaying_the_mushroom_rules_gives_their_counts(spark, sample, output, max_rules, accuracy):
-    job = laboratory.mushroom_rule_learner(spark, sample.folder, max_rules=max_rules, output_dir=output)
+def test_replaying_the_mushroom_rules_gives_their_counts(
+    spark, sample, output, max_rules, accuracy
+):
+    job = laboratory.mushroom_rule_learner(
+        spark, sample.folder, max_rules=max_rules, output_dir=output
+    )
     rules = frame(job, "rule_no")
     left = parsed_lines(spark, "mushroom_rule_learner", output, "mushrooms").fillna("NA")
     left = left[left.type.isin(["edible", "poisonous"])]
@@ -74,17 +82,23 @@ def test_replaying_the_mushroom_rules_gives_their_counts(spark, sample, output,
         met = left
         for field, value in (condition.split("=") for condition in rule.conditions):
             met = met[met[field] == value]
-        assert (len(met), (met.type == rule.predicted_type).sum()) == (rule.n_covered, rule.n_correct)
+        assert (len(met), (met.type == rule.predicted_type).sum()) == (
+            rule.n_covered, rule.n_correct
+        )
         left = left.drop(met.index)
 
 
-@pytest.mark.parametrize(("job", "accuracy"), [(letters.letter_svm_linear, 0.65), (letters.letter_svm_rbf, 0.85)])
+@pytest.mark.parametrize(
+    ("job", "accuracy"), [(letters.letter_svm_linear, 0.65), (letters.letter_svm_rbf, 0.85)]
+)
 def test_letters_are_recognised(spark, sample, output, job, accuracy):
     result = frame(job(spark, sample.folder, output_dir=output), "glyph_id")
     ids = sorted(sample.frame("glyphs").dropna().glyph_id)
     assert list(result.index) == ids[len(ids) * 4 // 5 :]
     assert result.agrees.mean() >= accuracy
-    table = frame(Run.latest(spark, job.__name__, output).read("letter_table"), "actual", "predicted")
+    table = frame(
+        Run.latest(spark, job.__name__, output).read("letter_table"), "actual", "predicted"
+    )
     assert len(table) == 26 * 26
     assert table.n[table.n > 0].to_dict() == result.value_counts(["letter", "predicted"]).to_dict()
 

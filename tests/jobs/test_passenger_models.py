@@ -36,7 +36,9 @@ def pruned_leaves(group, penalty):
 def test_survival_tree_equals_an_exhaustive_search(spark, odd, cost_complexity):
     job = passengers.passenger_survival_tree(spark, odd.folder, cost_complexity=cost_complexity)
     result, table = frame(job, *PREDICTORS), odd.frame("passengers").dropna(subset="pclass")
-    table = table[table.survived.isin([0, 1]) & np.isfinite(table.age) & table.sex.isin(["male", "female"])]
+    table = table[
+        table.survived.isin([0, 1]) & np.isfinite(table.age) & table.sex.isin(["male", "female"])
+    ]
     table = table.assign(age_group=np.where(table.age < 18, "Child", "Adult"))
     assert result.n.sum() == len(table)
     for leaf in pruned_leaves(table, cost_complexity * squared_error(table))[1]:
@@ -46,7 +48,9 @@ def test_survival_tree_equals_an_exhaustive_search(spark, odd, cost_complexity):
 
 
 def test_real_features_are_confirmed_and_noise_is_not(spark, sample, output):
-    job = passengers.passenger_relevant_features(spark, sample.folder, max_rounds=16, output_dir=output)
+    job = passengers.passenger_relevant_features(
+        spark, sample.folder, max_rounds=16, output_dir=output
+    )
     result = frame(job, "feature")
     real, noise = result.loc[["sex", "pclass"]], result.loc[["passenger_id", "rand_vals"]]
     assert (real.decision == "confirmed").all() and (real.rounds == 10).all()
@@ -63,7 +67,9 @@ def test_prepared_holdout_learns_from_training_rows_only(spark, odd, output):
     assert not result.isna().any().any()
     assert np.allclose(train.mean(), 0) and np.allclose(train.std(), 1)
     assert not np.isclose(result.age.mean(), 0)
-    recipe = Run.latest(spark, "passenger_prepared_holdout", output).load_model("recipe", PreparedRecipe)
+    recipe = Run.latest(spark, "passenger_prepared_holdout", output).load_model(
+        "recipe", PreparedRecipe
+    )
     again = frame(recipe.apply(read_table(spark, odd.folder, "passengers")), "passenger_id")
     features = result.columns.drop(["subset", "survived"])
     assert again.loc[result.index, features].equals(result[features])

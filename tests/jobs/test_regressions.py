@@ -16,7 +16,9 @@ def auto_terms(policies, augmented):
     for name, levels in AUTO_LEVELS.items():
         usable[name] = pd.Categorical(usable[name], levels)
     terms = pd.get_dummies(usable.dropna(), drop_first=True).astype(float)
-    extra = {"age2": terms.age**2, "braking_x_late": terms.hard_braking_ind * terms.late_driving_ind}
+    extra = {
+        "age2": terms.age**2, "braking_x_late": terms.hard_braking_ind * terms.late_driving_ind
+    }
     return terms.assign(intercept=1.0, **(extra if augmented else {}))
 
 
@@ -31,10 +33,14 @@ def auto_fit(policies, augmented):
 
 
 def test_auto_coefficients(spark, odd, policies, output):
-    result = frame(insurance.auto_expenses_regression(spark, odd.folder, output_dir=output), "model", "term")
+    result = frame(
+        insurance.auto_expenses_regression(spark, odd.folder, output_dir=output), "model", "term"
+    )
     for name in ("base", "augmented"):
         terms, expected = auto_fit(policies, name == "augmented")
-        pd.testing.assert_frame_equal(result.loc[name, expected.columns], expected, check_names=False)
+        pd.testing.assert_frame_equal(
+            result.loc[name, expected.columns], expected, check_names=False
+        )
         assert (result.n[name] == len(terms)).all()
     usage = dict(Run.latest(spark, "auto_expenses_regression", output).read("row_usage").collect())
     assert usage["used"] == len(terms) and sum(usage.values()) == len(policies)
@@ -52,7 +58,9 @@ def test_auto_fit_metrics(spark, odd, policies):
 
 def test_auto_scoring_scenarios(spark, odd, policies):
     result = frame(insurance.auto_expenses_scoring(spark, odd.folder), "member_id")
-    estimates, unknown = auto_fit(policies, True)[1].estimate, policies[~np.isfinite(policies.expenses)]
+    estimates, unknown = auto_fit(policies, True)[1].estimate, policies[
+        ~np.isfinite(policies.expenses)
+    ]
     terms = auto_terms(unknown, True).reindex(unknown.index)
     not_clean = terms.assign(clean_driving_ind=0)
     scenarios = [terms, not_clean, not_clean.assign(miles_driven=terms.miles_driven + 10_000)]
@@ -71,11 +79,17 @@ def test_medical_regression_recovers_a_known_law_and_drops_a_missing_level(spark
     job = insurance.medical_expenses_regression(spark, built.folder, output_dir=output)
     result = frame(job, "model", "term").loc["augmented"]
     assert (result.n == 300).all()
-    assert result.estimate[["age2", "bmi30_x_smoker_yes"]].tolist() == pytest.approx([2, 5000], rel=1e-4)
+    assert result.estimate[["age2", "bmi30_x_smoker_yes"]].tolist() == pytest.approx(
+        [2, 5000], rel=1e-4
+    )
     assert result.loc["region_northwest", ["estimate", "std_error", "t_value"]].isna().all()
     persons = [(10.0, "male", 35.0, 0.0, "yes", region) for region in ("northeast", "moon")]
-    scored = score_persons(spark.createDataFrame(persons, "age sex bmi children smoker region".split()), output)
-    assert [row.predicted_expenses for row in scored.collect()] == [pytest.approx(5300, abs=0.1), None]
+    scored = score_persons(
+        spark.createDataFrame(persons, "age sex bmi children smoker region".split()), output
+    )
+    assert [row.predicted_expenses for row in scored.collect()] == [
+        pytest.approx(5300, abs=0.1), None
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -102,10 +116,14 @@ def test_churn_ranking(spark, odd, policies, churn_fit):
 
 
 def test_stepwise_selection_takes_the_best_step_each_time(spark, odd):
-    result = frame(passengers.passenger_stepwise_selection(spark, odd.folder), "direction", "step_no")
+    result = frame(
+        passengers.passenger_stepwise_selection(spark, odd.folder), "direction", "step_no"
+    )
     table = odd.frame("passengers").replace([np.inf, -np.inf], np.nan)
     table = table[table.survived.isin([0, 1])].dropna(subset=["fare", "sex", "pclass", "sibsp"])
-    table = table.assign(age_mvi=table.age.isna()).fillna({"age": table.age.mean(), "embarked": "X"})
+    table = table.assign(age_mvi=table.age.isna()).fillna(
+        {"age": table.age.mean(), "embarked": "X"}
+    )
     names = ["age", "age_mvi", "embarked", "sex", "pclass", "sibsp", "fare"]
 
     def aic(chosen):
@@ -114,7 +132,9 @@ def test_stepwise_selection_takes_the_best_step_each_time(spark, odd):
 
     for direction, chosen in {"forward": set(), "backward": set(names)}.items():
         steps, left = [(None, aic(chosen))], list(names)
-        while left and aic(chosen ^ {best := min(left, key=lambda n: aic(chosen ^ {n}))}) < steps[-1][1]:
+        while left and aic(
+            chosen ^ {best := min(left, key=lambda n: aic(chosen ^ {n}))}
+        ) < steps[-1][1]:
             chosen ^= {best}
             left.remove(best)
             steps.append((best, aic(chosen)))

@@ -1,7 +1,6 @@
 """Sampling, balancing, components and segments of the profiles."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from tabloom.jobs import teens
@@ -79,7 +78,9 @@ def test_segment_profiles_describe_the_written_segments(spark, odd, profiles, ou
     ages = profiles.age.fillna(profiles.groupby("gradyear", dropna=False).age.transform("mean"))
     assert result.n_profiles.to_dict() == segment.value_counts().to_dict()
     assert np.allclose(np.stack(result.center), points.groupby(segment).mean())
-    assert np.allclose(result.within_ss, points.groupby(segment).var(ddof=0).sum(axis=1) * result.n_profiles)
+    assert np.allclose(
+        result.within_ss, points.groupby(segment).var(ddof=0).sum(axis=1) * result.n_profiles
+    )
     assert np.allclose(result.mean_age, ages.groupby(segment).mean())
     assert np.allclose(result.female_share, (profiles.gender == "F").groupby(segment).mean())
 
@@ -107,15 +108,21 @@ def test_undersampling_keeps_the_smallest_class_size(spark, odd, profiles):
 
 
 def test_oversampling_fills_up_to_the_largest_class(spark, odd, profiles):
-    result, sizes = frame(teens.teen_oversample(spark, odd.folder), "profile_id"), profiles["class"].value_counts()
+    result, sizes = frame(
+        teens.teen_oversample(spark, odd.folder), "profile_id"
+    ), profiles["class"].value_counts()
     assert list(result.index) == list(profiles.index)
     assert set(result.groupby("gender").copies.sum()) == {sizes.max()}
     assert (result.copies[result.gender == sizes.idxmax()] == 1).all()
 
 
 def test_synthetic_profiles_lie_between_near_classmates(spark, odd, profiles):
-    result, used = frame(teens.teen_smote(spark, odd.folder)), profiles.dropna(subset=["gradyear", "friends"])
-    ages = used.age.fillna(used.groupby("gradyear").age.transform("median")).fillna(used.age.median())
+    result, used = frame(teens.teen_smote(spark, odd.folder)), profiles.dropna(
+        subset=["gradyear", "friends"]
+    )
+    ages = used.age.fillna(used.groupby("gradyear").age.transform("median")).fillna(
+        used.age.median()
+    )
     features = used.assign(age=ages)[["friends", "gradyear", "age", *INTEREST_TERMS]]
     points = (features / (features.max() - features.min())).fillna(0)
     synthetic = result.dropna()
@@ -125,7 +132,9 @@ def test_synthetic_profiles_lie_between_near_classmates(spark, odd, profiles):
         classmates = points[used["class"] == gender]
         assert np.ptp(rows.profile_id.value_counts().reindex(classmates.index, fill_value=0)) <= 1
         for row in rows.itertuples():
-            gaps = np.square(classmates - points.loc[row.profile_id]).sum(axis=1).drop(row.profile_id)
+            gaps = np.square(
+                classmates - points.loc[row.profile_id]
+            ).sum(axis=1).drop(row.profile_id)
             assert gaps[row.neighbor_id] <= gaps.nsmallest(5).max() + 1e-9
             base, target = features.loc[row.profile_id], features.loc[row.neighbor_id]
             between = base + row.fraction * (target - base)

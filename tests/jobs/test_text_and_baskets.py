@@ -10,8 +10,12 @@ from tests.support import frame, tuples
 
 def test_class_word_shares_count_stems(spark, built):
     # Made-up messages.
-    texts = [("ham", "The ponies, RUNNING runs"), ("spam", "run 2 cafés"), ("SPAM", "x"), ("ham", None)]
-    rows = [{"message_id": no, "sms_type": kind, "body": body} for no, (kind, body) in enumerate(texts)]
+    texts = [
+        ("ham", "The ponies, RUNNING runs"), ("spam", "run 2 cafés"), ("SPAM", "x"), ("ham", None)
+    ]
+    rows = [
+        {"message_id": no, "sms_type": kind, "body": body} for no, (kind, body) in enumerate(texts)
+    ]
     built.write("sms_messages", rows + rows[:1])
     built.write("lexicon", [{"word": "the", "is_stop": True}, {"word": "run", "is_stop": False}])
     assert tuples(messages.sms_class_word_shares(spark, built.folder)) == [
@@ -32,7 +36,11 @@ def test_learned_vectors_put_dishes_near_their_meals(spark, sample, built):
     vectors = np.stack(result.embedding)
     assert result.n.min() == result.n["hermit"] == 5
     assert vectors.shape[1] == 300 and np.allclose(np.linalg.norm(vectors, axis=1), 1)
-    dishes = {"breakfast": ["cereal", "bacon", "eggs"], "lunch": ["sandwich", "salad"], "dinner": ["steak"]}
+    dishes = {
+        "breakfast": ["cereal", "bacon", "eggs"],
+        "lunch": ["sandwich", "salad"],
+        "dinner": ["steak"],
+    }
     for meal in dishes:
         for dish in dishes[meal]:
             assert max(dishes, key=lambda m: result.embedding[m] @ result.embedding[dish]) == meal
@@ -54,14 +62,20 @@ def test_basket_sample_holds_different_whole_baskets(spark, odd):
     lists = {row["basket_id"]: row["item_list"] or "" for row in odd.rows("grocery_baskets")}
     assert sorted(result.sample_no) == list(range(1, 101))
     for basket_id, items in result["items"].items():
-        assert list(items) == sorted({piece.strip(" ") for piece in lists[basket_id].split(",")} - {""})
+        assert list(items) == sorted(
+            {piece.strip(" ") for piece in lists[basket_id].split(",")} - {""}
+        )
 
 
 def test_a_rerun_replaces_both_patient_tables(spark, built, output):
     # Made-up patients; the last line of each file is deliberately malformed.
-    for lines in (["Al,98,T,MALE,A,MILD", "Bo,99,F,MALE,A,MILD", "Cy"], ["Di,97,F,,,", "Ed,?,F,,,"]):
+    for lines in (
+        ["Al,98,T,MALE,A,MILD", "Bo,99,F,MALE,A,MILD", "Cy"], ["Di,97,F,,,", "Ed,?,F,,,"]
+    ):
         built.write_lines("patients", ["header", *lines])
         ingest.patients_csv_ingest(spark, built.folder, output_dir=output)
     run = Run.latest(spark, "patients_csv_ingest", output)
     assert tuples(run.read("patients").select("subject_name")) == [("Di",)]
-    assert tuples(run.read("quarantine")) == [(3, "patients", "built.csv", 3, "bad_value", "Ed,?,F,,,")]
+    assert tuples(run.read("quarantine")) == [
+        (3, "patients", "built.csv", 3, "bad_value", "Ed,?,F,,,")
+    ]

@@ -37,11 +37,15 @@ def test_logistic_fit_ends_on_separable_classes(rows):
 
 def test_columns_are_minimised_independently():
     generator = np.random.default_rng(8)
-    matrix, targets = generator.normal(size=(40, 6)) * np.arange(1, 7), generator.normal(size=(40, 3))
+    matrix, targets = generator.normal(
+        size=(40, 6)
+    ) * np.arange(1, 7), generator.normal(size=(40, 3))
 
     def objective(points, problems):
         residuals = matrix @ points - targets[:, problems]
         return np.square(residuals).sum(axis=0), 2 * matrix.T @ residuals
 
     found = minimize_columns(objective, np.ones((6, 3)), max_evaluations=60, first_step=1.0)
-    assert objective(found, range(3))[0] == pytest.approx(np.linalg.lstsq(matrix, targets)[1], rel=0.01)
+    assert objective(found, range(3))[0] == pytest.approx(
+        np.linalg.lstsq(matrix, targets)[1], rel=0.01
+    )

@@ -5,11 +5,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabloom.models.trees import growing
-from tabloom.models.trees.boosting import AdaBoostLoss, Boosting, boost
-from tabloom.models.trees.ensembles import Resamples
+from tabloom.models.trees import gains, growing
+from tabloom.models.trees.boosting import Boosting, boost
+from tabloom.models.trees.losses import AdaBoostLoss
 from tabloom.models.trees.pruning_search import PruningSearch, TreeSize
-from tabloom.models.trees.training import TrainingSet
+from tabloom.models.trees.training import Resamples, TrainingSet
 from tests.support import frame
 
 ROWS, FOLDS = 2400, 3
@@ -50,7 +50,11 @@ def direct_leaves(table, slopes, weights, depth, ridge=0.0, least=1e-9, members=
 
     if not (depth and sides and score(best := max(sides, key=score)) > score([members]) + 1e-9):
         return [members]
-    return [x for side in best for x in direct_leaves(table, slopes, weights, depth - 1, ridge, least, side)]
+    return [
+        x
+        for side in best
+        for x in direct_leaves(table, slopes, weights, depth - 1, ridge, least, side)
+    ]
 
 
 def direct_means(table, in_training, depth):
@@ -84,7 +88,7 @@ def test_cuts_of_a_deep_tree_score_like_shallow_trees(table, training):
 
 
 def test_unseen_levels_reach_a_leaf(spark, training):
-    tree = growing.grow(training, growing.Growth(max_depth=4, gain=growing.information_gain))
+    tree = growing.grow(training, growing.Growth(max_depth=4, gain=gains.information_gain))
     new = spark.createDataFrame([(None, 1e30, "never seen")], "x double, z double, kind string")
     assert 0 <= tree.with_leaf(new, []).first().leaf_mean <= 1
 

@@ -55,7 +55,9 @@ DATES = [
 # Made-up message texts.
 BODIES = [None, "", "1234 !!! 🙂", "the a to", "FREE free Café CAFÉ naïve 你好", "prize " * 3000]
 ITEM_LISTS = [None, "", " , ,", "berries, berries ,Berries,,bérries", '"honey,olives"', "\thoney"]
-NAMES = [None, "", "Oz, the Countess. X", "Oz, mr. X", "Oz, Jr, Mme. X", "Émile, Dr. X", "𝒜, Col. X"]
+NAMES = [
+    None, "", "Oz, the Countess. X", "Oz, mr. X", "Oz, Jr, Mme. X", "Émile, Dr. X", "𝒜, Col. X"
+]
 
 
 def write_with_odd_rows(source: Tables, target: Tables) -> None:
@@ -95,7 +97,9 @@ def write_with_odd_rows(source: Tables, target: Tables) -> None:
         + [{"sex": "female", "full_name": name} for name in [*NAMES, "～"]],
     )
     extend("used_cars", varied(first_registered=DATES, model=[None, "Solo"], color=[None]), True)
-    extend("grocery_baskets", varied(item_list=ITEM_LISTS, store_id=[None, 1], sold_at=[None]), True)
+    extend(
+        "grocery_baskets", varied(item_list=ITEM_LISTS, store_id=[None, 1], sold_at=[None]), True
+    )
     extend(
         "filter_scores",
         varied(prob_spam=[*NOT_FINITE, 0, 1, 0.395, 0.405, 0.605, 0.615], scored_at=[None])
@@ -106,5 +110,7 @@ def write_with_odd_rows(source: Tables, target: Tables) -> None:
     unlabelled = [{"sms_type": None, "body": body} for body in BODIES]
     extend("sms_messages", varied(body=BODIES, sms_type=["SPAM"]) + late + unlabelled, True)
     broken = [[1.0] * 299, [math.nan] * 300, [None] + [1.0] * 299, []]
-    added = [{"word": f"broken{'x' * n}", "is_stop": False, "embedding": e} for n, e in enumerate(broken)]
+    added = [
+        {"word": f"broken{'x' * n}", "is_stop": False, "embedding": e} for n, e in enumerate(broken)
+    ]
     target.write("lexicon", source.rows("lexicon") + added)

@@ -35,14 +35,20 @@ def test_cell_search_is_exact_despite_ties_and_copies(spark, monkeypatch, tile_r
     generator = np.random.default_rng(5)
     new, known = (generator.integers(0, 30, (size, 3)).astype(float) for size in (900, 6000))
     new[::3], known[::3], new[1] = known[1], known[1], 500
-    found = neighbors.nearest_neighbors(points(spark, new), points(spark, known), 9, max_broadcast_points=0)
+    found = neighbors.nearest_neighbors(
+        points(spark, new), points(spark, known), 9, max_broadcast_points=0
+    )
     distances = np.square(new[:, None] - known).sum(axis=2)
     expected = distances.argsort(kind="stable")[:, :9]
     assert (frame(found, "id", "neighbor_rank").neighbor_id.unstack() == expected).all().all()
 
 
 def test_a_point_among_its_copies_is_not_its_own_neighbor(spark):
-    found = frame(neighbors.nearest_others(points(spark, np.ones((50, 2))), 2, recall=0.9), "id", "neighbor_rank")
+    found = frame(
+        neighbors.nearest_others(points(spark, np.ones((50, 2))), 2, recall=0.9),
+        "id",
+        "neighbor_rank",
+    )
     assert found.neighbor_id.unstack().to_numpy().tolist() == [[1, 2], [0, 2]] + [[0, 1]] * 48
 
 
@@ -50,7 +56,9 @@ def test_a_point_among_its_copies_is_not_its_own_neighbor(spark):
 def test_frequent_itemsets_by_counting_and_by_pattern_growth(spark, max_candidates):
     holds = np.random.default_rng(6).random((1500, 8)) < np.linspace(0.3, 0.9, 8)
     baskets = [[item for item, held in zip("abcdefgé", row) if held] for row in holds]
-    counts = Counter(s for basket in baskets for size in (1, 2, 3, 4) for s in combinations(basket, size))
+    counts = Counter(
+        s for basket in baskets for size in (1, 2, 3, 4) for s in combinations(basket, size)
+    )
     table = spark.createDataFrame(zip(baskets), "items array<string>")
     found = itemsets.frequent_itemsets(table, 150, 4, max_candidates).collect()
     assert {tuple(items): n for items, n in found} == {s: n for s, n in counts.items() if n >= 150}
@@ -58,7 +66,9 @@ def test_frequent_itemsets_by_counting_and_by_pattern_growth(spark, max_candidat
 
 @pytest.mark.parametrize("limit", [10**6, 0])
 def test_document_vectors_by_broadcast_and_by_join(spark, limit):
-    lexicon = [("up", [0.0, 5.0]), ("down", [0.0, -1.0]), ("east", [2.0, 0.0]), ("flat", [0.0, 0.0])]
+    lexicon = [
+        ("up", [0.0, 5.0]), ("down", [0.0, -1.0]), ("east", [2.0, 0.0]), ("flat", [0.0, 0.0])
+    ]
     texts = [(1, ["up", "east", "up", "flat"]), (2, ["up", "down"]), (3, [])]
     vectors = embeddings.document_vectors(
         spark.createDataFrame(texts, "id int, words array<string>"),
@@ -76,9 +86,13 @@ def test_document_vectors_by_broadcast_and_by_join(spark, limit):
 
 @pytest.mark.parametrize("max_listed", [10, 1])
 def test_stop_words_by_list_and_by_join(spark, max_listed):
-    texts = spark.createDataFrame([(1, ["z", "a", "y", "z"]), (2, ["b"])], "id int, words array<string>")
+    texts = spark.createDataFrame(
+        [(1, ["z", "a", "y", "z"]), (2, ["b"])], "id int, words array<string>"
+    )
     stop_words = spark.createDataFrame(zip("ab"), "word string")
-    assert tuples(terms.without_stop_words(texts, "id", stop_words, max_listed)) == [(1, list("zyz")), (2, [])]
+    assert tuples(terms.without_stop_words(texts, "id", stop_words, max_listed)) == [
+        (1, list("zyz")), (2, [])
+    ]
 
 
 @pytest.mark.parametrize("factor", [1, 10**12])
@@ -91,7 +105,9 @@ def test_class_metrics_of_a_known_matrix_at_any_size(spark, factor):
 
 def test_kappa_of_three_classes(spark):
     pairs = spark.createDataFrame(map(tuple, "aa aa ab bb bc cc".split()), ["actual", "predicted"])
-    assert tuple(evaluation.agreement(pairs, "actual", "predicted").first()) == pytest.approx((6, 4, 4 / 6, 0.5))
+    assert tuple(evaluation.agreement(pairs, "actual", "predicted").first()) == pytest.approx(
+        (6, 4, 4 / 6, 0.5)
+    )
 
 
 @pytest.mark.parametrize(
@@ -121,7 +137,9 @@ def test_scaling_can_be_undone(spark, method):
     table = spark.createDataFrame([(1.0, 0.1), (4.0, 0.1), (9.0, 0.1)], ["x", "same"])
     scaler = Scaler.fit(table, table.columns)
     restored = F.transform(scaler.vector(method), lambda x, place: scaler.unscale(x, place, method))
-    np.testing.assert_allclose([values for (values,) in table.select(restored).collect()], table.collect())
+    np.testing.assert_allclose(
+        [values for (values,) in table.select(restored).collect()], table.collect()
+    )
 
 
 def test_recipe_handles_levels_and_gaps_that_training_lacked(spark):
@@ -162,12 +180,16 @@ def test_rows_by_position_and_by_value(spark):
 
 def test_smote_leaves_a_class_of_one_alone_and_fills_a_class_of_two(spark):
     labels = ["many"] * 9 + [None] * 2 + ["single"]
-    table = spark.createDataFrame([(no, label, float(no)) for no, label in enumerate(labels)], ["id", "y", "x"])
+    table = spark.createDataFrame(
+        [(no, label, float(no)) for no, label in enumerate(labels)], ["id", "y", "x"]
+    )
     result = frame(balancing.smote(table, "id", "y", ["x"], seed=1)).fillna({"y": "pair"})
     assert result.y.value_counts().to_dict() == {"many": 9, "pair": 9, "single": 1}
     assert result.features[result.y == "pair"].str[0].between(9, 10).all()
 
 
 def test_choice_rules_pass_over_undefined_scores():
-    scores = Scores(np.array([[np.nan, np.nan], [0.5, 0.6], [0.66, 0.66], [0.6, 0.8], [0.7, np.nan]]))
+    scores = Scores(
+        np.array([[np.nan, np.nan], [0.5, 0.6], [0.66, 0.66], [0.6, 0.8], [0.7, np.nan]])
+    )
     assert (scores.best(), scores.simplest_near_best()) == (3, 2)

@@ -12,7 +12,9 @@ from tests.support import frame, tuples
 def skewed(spark):
     """Two thirds of the rows share a group, and the null group is one of the rest."""
     group = F.when(F.col("id") % 3 > 0, "hot").when(F.col("id") % 2 == 0, "cold").alias("group")
-    return spark.range(3000, numPartitions=5).select("id", group, (F.xxhash64("id") % 50).alias("x"))
+    return spark.range(3000, numPartitions=5).select(
+        "id", group, (F.xxhash64("id") % 50).alias("x")
+    )
 
 
 def test_row_numbers_follow_the_order_across_slices(skewed):
@@ -31,10 +33,14 @@ def test_running_totals_carry_over_between_slices(skewed):
 
 def test_ranks_are_shared_by_ties(skewed):
     table = frame(ordering.with_rank(skewed, F.col("x"), "rank", ["group"]), "id")
-    assert (table["rank"] == table.groupby("group", dropna=False).x.rank("min", ascending=False)).all()
+    assert (
+        table["rank"] == table.groupby("group", dropna=False).x.rank("min", ascending=False)
+    ).all()
 
 
-@pytest.mark.parametrize("value", ["id", "xxhash64(id)", "shiftleft(id % 7 - 3, int(id % 60))", "5"])
+@pytest.mark.parametrize(
+    "value", ["id", "xxhash64(id)", "shiftleft(id % 7 - 3, int(id % 60))", "5"]
+)
 def test_cut_points_are_exact_for_any_spread_of_values(skewed, value):
     ordered = sorted(found for (found,) in skewed.selectExpr(value).collect())
     found = ordering.cut_points(skewed, F.expr(value), lambda n: [0, 1, n // 3, n - 1, n])
@@ -43,9 +49,13 @@ def test_cut_points_are_exact_for_any_spread_of_values(skewed, value):
 
 @pytest.mark.parametrize(("width", "is_broadcast"), [(10, True), (10_000, False)])
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, skewed, width, is_broadcast):
-    table = spark.range(50).select(F.col("id").alias("x"), F.repeat(F.lit("é"), width).alias("text"))
+    table = spark.range(50).select(
+        F.col("id").alias("x"), F.repeat(F.lit("é"), width).alias("text")
+    )
     joined = skewed.join(materialize.lookup_table(table, max_bytes=100_000), "x")
-    assert ("strategy=broadcast" in joined._jdf.queryExecution().analyzed().toString()) == is_broadcast
+    assert (
+        "strategy=broadcast" in joined._jdf.queryExecution().analyzed().toString()
+    ) == is_broadcast
 
 
 def test_a_long_table_is_not_collected(skewed):

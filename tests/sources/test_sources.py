@@ -18,7 +18,9 @@ from tests.support import assert_same_rows, tuples
 
 def test_csv_export_keeps_every_text_and_null_apart(spark, tmp_path):
     texts = [None, "", " padded ", 'a "b", c', "two\nlines", "back\\slash", "NA", "#1", "é", '"']
-    table = spark.createDataFrame([(text, len(text or "") or None) for text in texts], "t string, n int")
+    table = spark.createDataFrame(
+        [(text, len(text or "") or None) for text in texts], "t string, n int"
+    )
     csv_files.export_csv(table, path := str(tmp_path / "export"))
     assert tuples(csv_files.import_csv(spark, path, table.schema)) == tuples(table)
 
@@ -26,7 +28,9 @@ def test_csv_export_keeps_every_text_and_null_apart(spark, tmp_path):
 def test_csv_with_inferred_and_with_declared_types(spark, tmp_path):
     (path := tmp_path / "people.csv").write_text("name,temp,flu\nAl,98,TRUE\nNA,,FALSE\n")
     assert dict(csv_files.read_csv(spark, str(path)).dtypes)["temp"] == "int"
-    assert tuples(csv_files.read_csv(spark, str(path), "cdl")) == [(None, None, False), ("Al", 98, True)]
+    assert tuples(csv_files.read_csv(spark, str(path), "cdl")) == [
+        (None, None, False), ("Al", 98, True)
+    ]
     with pytest.raises(ValueError, match="unknown type letters: x"):
         csv_files.read_csv(spark, str(path), "cdx")
 
@@ -38,7 +42,8 @@ def test_lines_are_numbered_within_their_files(spark, tmp_path):
     assert tuples(csv_files.read_lines(spark, str(tmp_path / "drop"))) == [
         (line_id, "red wines", name, line_no, text)
         for line_id, (name, line_no, text) in enumerate(
-            zip(["a+b.csv"] * 4 + ["c.csv"] * 2, [1, 2, 3, 4, 1, 2], ["h", "2", "", "4", "h", "2"]), 1
+            zip(["a+b.csv"] * 4 + ["c.csv"] * 2, [1, 2, 3, 4, 1, 2], ["h", "2", "", "4", "h", "2"]),
+            1,
         )
     ]
 

@@ -18,7 +18,9 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("table", STREAMS)
-def test_resuming_repeats_an_uncommitted_batch_and_takes_up_late_files(spark, odd, built, output, table):
+def test_resuming_repeats_an_uncommitted_batch_and_takes_up_late_files(
+    spark, odd, built, output, table
+):
     job, rows = STREAMS[table], odd.rows(table)
     random.Random(4).shuffle(rows)
     # The spam filter is trained at the start, so its labelled messages must be there by then.

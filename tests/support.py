@@ -53,7 +53,9 @@ class Tables:
         """Store one CSV file, header first, as the table `csv_lines`."""
         place = {"folder": folder, "file_name": "built.csv"}
         numbered = enumerate(lines, start=1)
-        self.write("csv_lines", [place | {"line_id": n, "line_no": n, "raw_line": t} for n, t in numbered])
+        self.write(
+            "csv_lines", [place | {"line_id": n, "line_no": n, "raw_line": t} for n, t in numbered]
+        )
 
     def query(self, sql: str) -> pa.Table:
         with duckdb.connect() as connection:
