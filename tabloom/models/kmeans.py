@@ -14,7 +14,7 @@ from tabloom.plans.blocks import Block, CachedBlocks, to_block, with_computed
 from tabloom.plans.materialize import small_table
 
 PILOT_ROWS = 2048
-PILOT_STARTS = 8
+PILOT_STARTS = 12
 PILOT_STEPS = 6
 # Of the starts tried on the pilot sample, this many per k are run on the whole table.
 FULL_STARTS = 2
@@ -115,16 +115,21 @@ def sums_of_squares(spark: SparkSession, clusterings: Sequence[Clustering]) -> D
 
 
 def _starts(pilot: np.ndarray, k: int, seed: int) -> list[np.ndarray]:
-    """The tightest of several k-means++ starts (Arthur and Vassilvitskii, 2007) on the pilot."""
+    """The tightest of several k-means++ starts (Arthur and Vassilvitskii, 2007).
+
+    They are made on one half of the pilot and judged on the other, so that a start gains nothing
+    by giving one of the pilot's outliers a cluster of its own.
+    """
     generator, starts = np.random.default_rng([seed % 2**32, k]), []
+    making, judging = pilot[: (len(pilot) + 1) // 2], pilot[len(pilot) // 2 :]
     for _ in range(PILOT_STARTS):
-        centres = [generator.choice(pilot)]
-        nearest = np.square(pilot - centres[0]).sum(axis=1)
+        centres = [generator.choice(making)]
+        nearest = np.square(making - centres[0]).sum(axis=1)
         while len(centres) < k and nearest.any():
-            centres.append(generator.choice(pilot, p=nearest / nearest.sum()))
-            nearest = np.minimum(nearest, np.square(pilot - centres[-1]).sum(axis=1))
-        starts.append(move_to_means(pilot, np.array(centres), PILOT_STEPS))
-    starts.sort(key=lambda centres: squared_distances(pilot, centres).min(axis=1).sum())
+            centres.append(generator.choice(making, p=nearest / nearest.sum()))
+            nearest = np.minimum(nearest, np.square(making - centres[-1]).sum(axis=1))
+        starts.append(move_to_means(making, np.array(centres), PILOT_STEPS))
+    starts.sort(key=lambda centres: squared_distances(judging, centres).min(axis=1).sum())
     return starts[:FULL_STARTS]
 
 

@@ -36,7 +36,8 @@ def memberships(
     step = max(CELLS_AT_ONCE // rows, 32)
     for start in range(0, len(conditions), step):
         part = slice(start, start + step)
-        packed = np.bitwise_and.reduce(bitmaps.take(conditions[part].T, axis=0))
+        needed = conditions[part].T[(conditions[part] != ALWAYS).any(axis=0)]
+        packed = np.bitwise_and.reduce(bitmaps.take(needed, axis=0))
         yield part, np.unpackbits(packed, axis=1, count=rows)
 
 
