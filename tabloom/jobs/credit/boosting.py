@@ -50,11 +50,12 @@ def credit_gradient_boosting(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Gradient-boosted trees for a 0/1 default, with the training loss after every ten trees."""
-    loans = spread(credit.split_loans(spark, data_dir, seed), "loan_id")
+    loans = credit.split_loans(spark, data_dir, seed)
     setting = Boosting(trees, max_depth, learning_rate, min_gain=3.0, min_leaf=20)
     classes = Classes(0, 1, score="prob_default")
     with Run(spark, "credit_gradient_boosting", output_dir) as run:
         model = _fit(run, training(loans), setting, seed)
+        loans = spread(loans, "loan_id")
         run.report(training_loss=_log_loss(model, training(loans), [*range(10, trees, 10), trees]))
         scored = model.with_probability(loans, classes.score, SPLIT_COLUMNS)
         coded = scored.withColumn("actual", DEFAULT.truth().cast("int"))

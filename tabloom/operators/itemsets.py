@@ -199,18 +199,27 @@ def _count_pairs(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
 
 
 def pair_lifts(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The `lift` over all baskets of the given pairs `lhs` and `rhs` that occur together."""
-    wanted = lookup_table(pairs.select("lhs", "rhs").distinct())
+    """The `lift` over all baskets of the given pairs `lhs` and `rhs` that occur together.
+
+    A pair is only looked for in the baskets of its rarer item.
+    """
     counts = item_counts(baskets)
-    return (
-        baskets.select("items", F.explode("items").alias("lhs"))
-        .join(wanted, "lhs")
-        .where(F.array_contains("items", F.col("rhs")))
-        .groupBy("lhs", "rhs")
-        .agg(F.count("*").alias("n_baskets"))
+    wanted = (
+        pairs.select("lhs", "rhs")
+        .distinct()
         .join(counts.toDF("lhs", "n_lhs"), "lhs")
         .join(counts.toDF("rhs", "n_rhs"), "rhs")
-        .select("lhs", "rhs", _rule_measures(F.lit(baskets.count()))[-1])
+        .withColumn("rarer", F.expr("if(n_lhs < n_rhs, lhs, rhs)"))
+        .withColumn("commoner", F.expr("if(n_lhs < n_rhs, rhs, lhs)"))
+    )
+    *_, lift = _rule_measures(F.lit(baskets.count()))
+    return (
+        baskets.select("items", F.explode("items").alias("rarer"))
+        .join(lookup_table(wanted), "rarer")
+        .where(F.array_contains("items", F.col("commoner")))
+        .groupBy("lhs", "rhs", "n_lhs", "n_rhs")
+        .agg(F.count("*").alias("n_baskets"))
+        .select("lhs", "rhs", lift)
     )
 
 

@@ -16,15 +16,15 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 def value_distribution(df: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
     """Each group's distinct values in order: the input of `quantile` and of other summaries.
 
-    A row has the `value`, its `count`, and `running_n` and `total_n`, which count the known values
-    up to it and in the group. Values that aren't finite share a row whose value is null.
+    A row has the `value` and its `count`, and `running_n`, the known values up to it. `total_n`
+    and `total_sum` are the group's. Values that aren't finite share a row whose value is null.
 
     Spark's own exact `percentile` gathers all of a group's values in one task. This counts ties
     before the shuffle and orders the rest in slices.
     """
     counts = df.groupBy(*by, finite(value).alias("value")).count()
     known = F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0)
-    return with_running_totals(counts, ["value"], {"n": known}, by)
+    return with_running_totals(counts, ["value"], {"n": known, "sum": known * F.col("value")}, by)
 
 
 def quantile(probability: float) -> Column:

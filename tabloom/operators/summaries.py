@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
-from tabloom.functions.columns import ColumnOrName, as_column, group_key
+from tabloom.functions.columns import ColumnOrName, as_column
 from tabloom.functions.numbers import finite, pearson
-from tabloom.operators.quantiles import QUARTILES, exact_quantiles
+from tabloom.operators.quantiles import QUARTILES, quantile, value_distribution
 from tabloom.operators.reshape import to_long
 from tabloom.plans.materialize import small_table
 
@@ -21,21 +21,23 @@ def describe(
     probabilities: Mapping[str, float] = QUARTILES,
 ) -> DataFrame:
     """Per group: counts, extremes, mean, sample variance and exact quantiles of finite values."""
-    number = finite(value)
-    moments = df.groupBy(*by).agg(
-        F.count(number).alias("n"),
-        F.count_if(number.isNull()).alias("n_missing"),
-        F.min(number).alias("minimum"),
-        F.max(number).alias("maximum"),
-        F.avg(number).alias("mean"),
-        F.var_samp(number).alias("variance"),
-    )
-    quantiles = exact_quantiles(df, value, probabilities, by)
+    n, mean = F.coalesce(F.max("total_n"), F.lit(0)), F.try_divide("total_sum", "total_n")
+    squares = F.sum(F.col("count") * (F.col("value") - mean) ** 2)
+    # A constant's mean may be off by rounding, which must not pass for spread.
+    variance = F.when(n > 1, F.when(F.count("value") > 1, squares / (n - 1)).otherwise(0.0))
     return (
-        moments.withColumn("_group", group_key(by))
-        .join(quantiles.select(group_key(by).alias("_group"), *probabilities), "_group", "left")
-        .select(*by, "n", "n_missing", "minimum", *probabilities, "maximum", "mean", "variance")
-        .withColumn("sd", F.sqrt("variance"))
+        value_distribution(df, value, by)
+        .groupBy(*by)
+        .agg(
+            n.alias("n"),
+            (F.coalesce(F.sum("count"), F.lit(0)) - n).alias("n_missing"),
+            F.min("value").alias("minimum"),
+            *[quantile(probability).alias(name) for name, probability in probabilities.items()],
+            F.max("value").alias("maximum"),
+            F.max(mean).alias("mean"),
+            variance.alias("variance"),
+            F.sqrt(variance).alias("sd"),
+        )
     )
 
 

@@ -1,5 +1,6 @@
 """A Spark session with the settings the jobs are tuned for."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -11,18 +12,28 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Loopback TCP delays every Python task by tens of milliseconds, and learners run thousands.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Recording a Python call site for every expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+LOCAL_SETTINGS = {
+    # Tables that fit one machine shuffle so little that the default would leave cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    # Loopback TCP delays every Python task by tens of milliseconds, and learners run thousands.
+    "spark.python.unix.domain.socket.enabled": "true",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Leave `master` unset under spark-submit."""
-    builder = SparkSession.builder.appName("tabloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tabloom").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.columns import quoted
 from tabloom.functions.text import tidy_name
-from tabloom.plans.materialize import lookup_table
+from tabloom.plans.materialize import checkpoint, lookup_table
 
 # Field names in file order, each with its type: "string", "double" or "boolean".
 Layout = Mapping[str, str]
@@ -107,7 +107,8 @@ def infer_layouts(lines: DataFrame) -> DataFrame:
         .groupBy("folder")
         .agg(F.min_by("raw_line", "line_id").alias("header"))
     )
-    headers = lookup_table(first_headers.withColumn("header", split_fields(F.col("header"))))
+    headers = checkpoint(first_headers.withColumn("header", split_fields(F.col("header"))))
+    widths = lookup_table(headers.select("folder", F.size("header").alias("width")))
     kind = (
         f"CASE WHEN {_IS_MISSING} THEN 'missing'"
         f" WHEN {_IS_WELL_FORMED['double']} THEN 'number'"
@@ -116,7 +117,7 @@ def infer_layouts(lines: DataFrame) -> DataFrame:
     counts = {f"n_{name}": name for name in ("missing", "logical", "number", "text")}
     kinds = (
         data_lines(lines)
-        .join(headers.select("folder", F.size("header").alias("width")), "folder")
+        .join(widths, "folder")
         .where(F.size("fields") == F.col("width"))
         .select("folder", F.posexplode("fields").alias("position", "value"))
         .withColumn("kind", F.expr(kind.format("value")))

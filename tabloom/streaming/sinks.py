@@ -85,7 +85,7 @@ def read_written(run: Run, name: str, schema: StructType) -> DataFrame:
 
 
 def _drain(run: Run, writer: DataStreamWriter) -> None:
-    with _state_on_disk(run.spark):
+    with _state_settings(run.spark):
         query = writer.trigger(availableNow=True).start(checkpointLocation=run.path(CHECKPOINT))
     try:
         query.awaitTermination()
@@ -94,11 +94,16 @@ def _drain(run: Run, writer: DataStreamWriter) -> None:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply those `STATE_SETTINGS` that the session leaves open, while a stream is started."""
-    added = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """While a stream is started, fill in the settings for its state that the session leaves open.
+
+    Adaptive execution doesn't merge a stream's partitions, so there is one per core.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
+    added = [key for key in settings if spark.conf.get(key, None) is None]
     for key in added:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
