@@ -8,7 +8,7 @@ from tabloom.functions.text import list_items
 from tabloom.operators.itemsets import basket_sizes, item_counts
 from tabloom.operators.rows import with_top_rank
 from tabloom.operators.sampling import sample_rows
-from tabloom.plans.materialize import checkpoint, lookup_table
+from tabloom.plans.materialize import checkpoint, join_skewed
 from tabloom.plans.ordering import number_rows
 from tabloom.sources.runs import Run
 from tabloom.sources.tables import read_table
@@ -34,12 +34,9 @@ def grocery_basket_items(
     baskets = read_baskets(spark, data_dir, "basket_id")
     items, _ = number_rows(item_counts(baskets), ["item"], "item_no")
     items = items.withColumn("item_no", F.col("item_no").cast("int"))
-    cells = (
-        baskets.select("basket_id", F.size("items").alias("basket_size"), "items")
-        .withColumn("item", F.explode("items"))
-        .join(lookup_table(items.select("item", "item_no")), "item")
-        .select("basket_id", "item", "item_no", "basket_size")
-    )
+    size, item = F.size("items").alias("basket_size"), F.explode("items").alias("item")
+    cells = join_skewed(baskets.select("basket_id", size, item), items, "item", rows="n_baskets")
+    cells = cells.select("basket_id", "item", "item_no", "basket_size")
     with Run(spark, "grocery_basket_items", output_dir) as run:
         run.report(items=items)
         return run.write("basket_items", cells)

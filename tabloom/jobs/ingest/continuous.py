@@ -30,37 +30,34 @@ def csv_stream_load(
 
     The result tallies what was written for each file. Pass a stopped run's `run_id` to resume it.
     """
-    by_folder = [F.when(F.col("folder") == name, line_status(LAYOUTS[name])) for name in LAYOUTS]
-    status = F.coalesce(*by_folder, F.lit(UNKNOWN_FOLDER))
-    fields = {folder: typed_fields(layout) for folder, layout in LAYOUTS.items()}
+    with Run(spark, "csv_stream_load", output_dir, run_id) as run:
+        stream = stream_table(run, data_dir, "csv_lines", batches)
+        for_each_batch(run, stream, partial(_load_batch, run))
+    tables = _tables(_with_status(stream))
+    return _tally({name: read_written(run, name, table.schema) for name, table in tables.items()})
 
-    def checked(lines: DataFrame) -> DataFrame:
-        return data_lines(lines).withColumn("status", status)
 
-    def tables(lines: DataFrame) -> dict[str, DataFrame]:
-        valid, place = lines.where(F.col("status") == OK), ["line_id", "file_name", "line_no"]
-        typed = {
-            name: valid.where(F.col("folder") == name).select(*place, *fields[name])
-            for name in fields
-        }
-        return typed | {QUARANTINE: rejected_lines(lines)}
+def _load_batch(run: Run, batch: DataFrame, batch_id: int) -> None:
+    lines = _with_status(spread(batch, "line_id")).persist()
+    try:
+        tables = _tables(lines)
+        writes = [partial(write_batch, run, name, tables[name], batch_id) for name in tables]
+        run_together(run.spark, writes)
+    finally:
+        lines.unpersist()
 
-    with Run(spark, "csv_stream_load", output_dir, run_id) as run:
 
-        def load(batch: DataFrame, batch_id: int) -> None:
-            lines = checked(spread(batch, "line_id")).persist()
-            try:
-                writes = [
-                    partial(write_batch, run, *table, batch_id) for table in tables(lines).items()
-                ]
-                run_together(spark, writes)
-            finally:
-                lines.unpersist()
+def _with_status(lines: DataFrame) -> DataFrame:
+    by_folder = [F.when(F.col("folder") == name, line_status(LAYOUTS[name])) for name in LAYOUTS]
+    return data_lines(lines).withColumn("status", F.coalesce(*by_folder, F.lit(UNKNOWN_FOLDER)))
 
-        stream = stream_table(run, data_dir, "csv_lines", batches)
-        for_each_batch(run, stream, load)
-    shapes = tables(checked(stream))
-    return _tally({name: read_written(run, name, table.schema) for name, table in shapes.items()})
+
+def _tables(lines: DataFrame) -> dict[str, DataFrame]:
+    tables = {QUARANTINE: rejected_lines(lines)}
+    for folder, layout in LAYOUTS.items():
+        valid = lines.where((F.col("folder") == folder) & (F.col("status") == OK))
+        tables[folder] = valid.select("line_id", "file_name", "line_no", *typed_fields(layout))
+    return tables
 
 
 def _tally(written: dict[str, DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.functions.geometry import move_to_means, squared_distances
+from tabloom.functions.geometry import move_to_means, nearest_centre, squared_distances
 from tabloom.operators.sampling import pilot_sample
 from tabloom.plans.blocks import Block, CachedBlocks, to_block, with_computed
 from tabloom.plans.materialize import small_table
@@ -56,23 +56,16 @@ def fit_clusterings(
     if not (rows := points.count()):
         return [Clustering(k, *np.zeros((2, 0, 0)), np.zeros(0, int), np.zeros(0)) for k in ks]
     pilot = to_block(pilot_sample(points, key, rows, PILOT_ROWS, seed).toArrow())["vector"]
-    runs = [(k, None, centres) for k in ks for centres in _starts(pilot, k, seed)]
-    best: dict[int, Clustering] = {}
+    runs = [_Run(k, centres) for k in ks for centres in _starts(pilot, k, seed)]
     with CachedBlocks(points, key, rows, ROWS_PER_TASK) as blocks:
-        for iteration in range(MAX_ITERATIONS + 1):
-            steps = [(last and last.centres, centres) for _, last, centres in runs]
-            measured = blocks.total(partial(_lloyd_sums, steps=steps), _merge_sums)
-            unsettled = []
-            for (k, last, centres), sums in zip(runs, measured):
-                same_count = last is not None and len(last.sizes) == len(centres)
-                is_settled = same_count and sums.moved <= SETTLED_SHARE * rows
-                if is_settled or iteration == MAX_ITERATIONS:
-                    best[k] = min(best.get(k, last), last, key=lambda found: found.within_ss)
-                else:
-                    unsettled.append((k, *sums.next_step(k, centres)))
-            if not (runs := unsettled):
+        for _ in range(MAX_ITERATIONS):
+            if not (moving := [run for run in runs if not run.is_settled]):
                 break
-    return [best[k] for k in ks]
+            measured = blocks.total(partial(_lloyd_sums, runs=moving), _merge_sums)
+            for run, sums in zip(moving, measured):
+                run.advance(sums)
+    results = sorted((run.result for run in runs), key=lambda result: result.within_ss)
+    return [next(result for result in results if result.k == k) for k in ks]
 
 
 def with_clusters(
@@ -82,7 +75,7 @@ def with_clusters(
 
     def assign(block: Block) -> list[np.ndarray]:
         points = block["vector"]
-        nearest = [squared_distances(points, found.centres).argmin(axis=1) for found in clusterings]
+        nearest = [nearest_centre(points, found.centres) for found in clusterings]
         gaps = (points - found.means[cluster] for found, cluster in zip(clusterings, nearest))
         squared = [np.einsum("ij,ij->i", gap, gap) for gap in gaps]
         ks = np.tile([found.k for found in clusterings], (len(points), 1))
@@ -135,7 +128,10 @@ def _starts(pilot: np.ndarray, k: int, seed: int) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class _Sums:
-    """One run's rows per centre, their summed offsets and squared offsets, and the farthest row."""
+    """One run's rows per centre with their summed offsets and squared offsets from it.
+
+    `moved` counts the rows that changed cluster, and `farthest` is the row worst served.
+    """
 
     sizes: np.ndarray
     offsets: np.ndarray
@@ -143,36 +139,48 @@ class _Sums:
     moved: int
     farthest: tuple[float, list[float]]
 
-    def next_step(self, k: int, centres: np.ndarray) -> tuple[Clustering, np.ndarray]:
-        """The clustering these sums describe, and the centres to try next.
-
-        While there are fewer than k clusters, the row farthest from its centre founds another.
-        """
-        used = self.sizes > 0
-        sizes = self.sizes[used]
-        shifts = self.offsets[used] / sizes[:, None]
-        cluster_ss = np.maximum(self.squares[used] - sizes * np.square(shifts).sum(axis=1), 0)
-        found = Clustering(k, centres[used], centres[used] + shifts, sizes, cluster_ss)
-        squared_distance, point = self.farthest
-        if len(sizes) < k and squared_distance > 1e-18:
-            return found, np.vstack([found.means, point])
-        return found, found.means
-
-
-def _lloyd_sums(block: Block, steps: list[tuple[np.ndarray | None, np.ndarray]]) -> list[_Sums]:
-    points, sums = block["vector"], []
-    for earlier, centres in steps:
-        both = centres if earlier is None else np.vstack([centres, earlier])
-        to_centres, to_earlier = np.hsplit(squared_distances(points, both), [len(centres)])
-        nearest = to_centres.argmin(axis=1)
-        moved = np.count_nonzero(nearest != (-1 if earlier is None else to_earlier.argmin(axis=1)))
-        offsets = points - centres[nearest]
+
+@dataclass
+class _Run:
+    """Lloyd's algorithm from one start: its latest `result`, and the `centres` to try next."""
+
+    k: int
+    centres: np.ndarray
+    result: Clustering | None = None
+    is_settled: bool = False
+
+    def measure(self, points: np.ndarray) -> _Sums:
+        nearest = nearest_centre(points, self.centres)
+        before = nearest_centre(points, self.result.centres) if self.result else -1
+        offsets = points - self.centres[nearest]
         squares = np.einsum("ij,ij->i", offsets, offsets)
-        members = (nearest == np.arange(len(centres))[:, None]).astype(float)
-        farthest = (squares.max(), points[squares.argmax()].tolist())
-        sizes = np.bincount(nearest, minlength=len(centres))
-        sums.append(_Sums(sizes, members @ offsets, members @ squares, moved, farthest))
-    return sums
+        members = (nearest == np.arange(len(self.centres))[:, None]).astype(float)
+        return _Sums(
+            sizes=np.bincount(nearest, minlength=len(self.centres)),
+            offsets=members @ offsets,
+            squares=members @ squares,
+            moved=np.count_nonzero(nearest != before),
+            farthest=(squares.max(), points[squares.argmax()].tolist()),
+        )
+
+    def advance(self, sums: _Sums) -> None:
+        """Move the centres to their rows' means. The farthest row founds a missing cluster."""
+        no_new_cluster = self.result and len(self.result.sizes) == len(self.centres)
+        if no_new_cluster and sums.moved <= SETTLED_SHARE * sums.sizes.sum():
+            self.is_settled = True
+            return
+        used = sums.sizes > 0
+        centres, sizes = self.centres[used], sums.sizes[used]
+        shifts = sums.offsets[used] / sizes[:, None]
+        cluster_ss = np.maximum(sums.squares[used] - sizes * np.square(shifts).sum(axis=1), 0)
+        self.result = Clustering(self.k, centres, centres + shifts, sizes, cluster_ss)
+        squared_distance, point = sums.farthest
+        needs_cluster = len(sizes) < self.k and squared_distance > 1e-18
+        self.centres = np.vstack([self.result.means, point]) if needs_cluster else self.result.means
+
+
+def _lloyd_sums(block: Block, runs: list[_Run]) -> list[_Sums]:
+    return [run.measure(block["vector"]) for run in runs]
 
 
 def _merge_sums(left: list[_Sums], right: list[_Sums]) -> list[_Sums]:

@@ -109,8 +109,8 @@ class LogisticFitter:
     def __enter__(self) -> Self:
         return self
 
-    def __exit__(self, *error: object) -> None:
-        self._blocks.__exit__(*error)
+    def __exit__(self, *_: object) -> None:
+        self._blocks.close()
 
     def fit(
         self, designs: Sequence[Design], starts: Sequence[LogisticModel] | None = None

@@ -108,5 +108,5 @@ class TrainingSet:
     def __enter__(self) -> Self:
         return self
 
-    def __exit__(self, *error: object) -> None:
-        self.blocks.__exit__(*error)
+    def __exit__(self, *_: object) -> None:
+        self.blocks.close()

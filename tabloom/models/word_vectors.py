@@ -6,7 +6,6 @@ their neighbours, the matrix that skip-gram training factorises implicitly (Levy
 MLlib's Word2Vec holds every vector in each task and loses quality as partitions are added.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from tabloom.functions.columns import constant
 from tabloom.functions.randomness import random_index
 from tabloom.plans.blocks import map_batches, summarize_batches
-from tabloom.plans.materialize import checkpoint, lookup_table
+from tabloom.plans.materialize import checkpoint, join_skewed
 from tabloom.plans.ordering import number_rows
 
 # The commonest neighbours get a matrix column each; all others share as many more by hash.
@@ -37,17 +36,13 @@ def train_word_vectors(
     """
     occurrences = sentences.select(F.explode("words").alias("word"))
     counts = occurrences.groupBy("word").agg(F.count("*").alias("n"))
-    ranked, distinct_words = number_rows(counts, [F.desc("n"), "word"])
+    ranked, _ = number_rows(counts, [F.desc("n"), "word"])
     shared_column = OWN_CONTEXTS + random_index("word", OWN_CONTEXTS, seed, "context")
     column = F.when(F.col("row_no") <= OWN_CONTEXTS, F.col("row_no") - 1).otherwise(shared_column)
     vocabulary = ranked.select("word", "n", column.cast("int").alias("context"))
 
-    cores = sentences.sparkSession.sparkContext.defaultParallelism
-    rows = checkpoint(
-        vocabulary.where(F.col("n") >= min_count)
-        .join(_associations(sentences, vocabulary, window), "word", "left")
-        .repartition(max(1, min(cores, math.ceil(distinct_words / ROWS_AT_ONCE / 4))), "word")
-    )
+    associations = _associations(sentences, vocabulary, window)
+    rows = checkpoint(vocabulary.where(F.col("n") >= min_count).join(associations, "word", "left"))
     generator = np.random.default_rng(seed % 2**32)
     unrelated = generator.normal(size=(2 * OWN_CONTEXTS, dimensions)).astype(np.float32)
     basis = _leading_directions(rows, unrelated)
@@ -63,17 +58,14 @@ def train_word_vectors(
 
 
 def _associations(sentences: DataFrame, vocabulary: DataFrame, window: int) -> DataFrame:
-    """Per word, its sparse row: the `contexts` with positive mutual information, and that."""
+    """Per word, its sparse row: its `contexts` and its mutual `information` with each."""
     offsets = [offset for offset in range(-window, window + 1) if offset]
     nearby = F.array(*[F.get("words", F.col("position") + offset) for offset in offsets])
-    contexts = lookup_table(vocabulary.select(F.col("word").alias("neighbor"), "context"))
-    together = checkpoint(
-        sentences.select("words", F.posexplode("words").alias("position", "word"))
-        .select("word", F.explode(nearby).alias("neighbor"))
-        .join(contexts, "neighbor")
-        .groupBy("word", "context")
-        .count()
-    )
+    placed = sentences.select("words", F.posexplode("words").alias("position", "word"))
+    pairs = placed.select("word", F.explode(nearby).alias("neighbor"))
+    contexts = vocabulary.withColumnRenamed("word", "neighbor")
+    coded = join_skewed(pairs, contexts, "neighbor", rows="n")
+    together = checkpoint(coded.groupBy("word", "context").count())
     popularity = np.zeros(2 * OWN_CONTEXTS)
     for context, count in together.groupBy("context").sum("count").collect():
         popularity[context] = count**CONTEXT_SMOOTHING

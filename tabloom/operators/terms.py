@@ -13,7 +13,7 @@ from tabloom.functions.columns import constant
 from tabloom.functions.stemming import stem
 from tabloom.operators.frequencies import with_group_total
 from tabloom.operators.reshape import to_long, to_wide
-from tabloom.plans.materialize import checkpoint, lookup_table, small_table
+from tabloom.plans.materialize import checkpoint, join_skewed, small_table
 from tabloom.plans.ordering import with_rank
 
 MAX_LISTED_STOP_WORDS = 10_000
@@ -48,18 +48,15 @@ def tf_idf(documents: DataFrame, key: str, stop_words: DataFrame) -> DataFrame:
     N counts the documents that have a word, and d those that have this one.
     """
     worded = checkpoint(without_stop_words(documents, key, stop_words)).where(F.size("words") > 0)
-    rarity = (
-        worded.select(F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .agg(F.log(worded.count() / F.count("*")).alias("idf"))
-    )
-    return (
+    holders = worded.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+    rarity = holders.count().withColumn("idf", F.log(worded.count() / F.col("count")))
+    frequencies = (
         worded.select(key, F.size("words").alias("length"), F.explode("words").alias("word"))
         .groupBy(key, "word")
         .agg(F.count("*").alias("n"), (F.count("*") / F.max("length")).alias("tf"))
-        .join(lookup_table(rarity), "word")
-        .select(key, "word", "n", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tf_idf"))
     )
+    weighted = join_skewed(frequencies, rarity, "word", rows="count")
+    return weighted.select(key, "word", "n", "tf", "idf", F.expr("tf * idf AS tf_idf"))
 
 
 def stem_shares(

@@ -27,7 +27,7 @@ Block = dict[str, np.ndarray]
 # The most partial sums that one task, or the application itself, has to add up.
 FAN_IN = 16
 UPDATES_PER_CHECKPOINT = 12
-# A task gets between these multiples of the rows that make it worth starting.
+# A task gets at most this many times the rows that make it worth starting.
 MAX_TASK_LOAD = 256
 
 
@@ -131,9 +131,9 @@ def summarize_batches[T](
 class CachedBlocks:
     """A table held as blocks on the executors, for a learner that passes over it many times.
 
-    This is the one place that uses an RDD: a pass over cached arrays needs no query planning and
-    no conversion, which is most of the cost of a short pass. Lost blocks are rebuilt from the
-    last checkpoint.
+    The blocks are an RDD, because a pass over cached arrays then needs no query planning and no
+    conversion, which are most of the cost of a short pass. Lost blocks are rebuilt from the last
+    checkpoint.
     """
 
     def __init__(
@@ -162,6 +162,10 @@ class CachedBlocks:
         return self
 
     def __exit__(self, *_: object) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Free the executors' memory."""
         self._superseded.append(self._blocks)
         self._release()
 

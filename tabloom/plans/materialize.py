@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType, StructType
 from tabloom.functions.columns import group_key, quoted
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_POPULAR_KEYS = 100_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,14 +44,34 @@ def lookup_table(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFra
     adaptive execution splits a hot key of the other side over many tasks.
     """
     stored = checkpoint(df)
+    return F.broadcast(stored) if _size_in_bytes(stored) <= max_bytes else stored
+
+
+def join_skewed(
+    df: DataFrame, per_key: DataFrame, key: str, rows: str, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Inner join on a key as uneven as words are; the column `rows` counts each key's rows.
+
+    If `per_key` is too large to broadcast, only its popular keys are, of which there can't be
+    many. Their rows then never move, and no key in the remaining shuffle is large.
+    """
+    stored = checkpoint(per_key)
+    if _size_in_bytes(stored) <= max_bytes:
+        return df.join(F.broadcast(stored), key)
+    is_popular = F.col(rows) >= stored.agg(F.sum(rows)).first()[0] / MAX_POPULAR_KEYS
+    popular = lookup_table(stored.where(is_popular), max_bytes)
+    others = df.join(popular, key, "anti").join(stored.where(~is_popular), key)
+    return df.join(popular, key).unionByName(others)
+
+
+def _size_in_bytes(df: DataFrame) -> int:
     sizes = [
         "8"
         if isinstance(field.dataType, NumericType)
         else f"8 + coalesce(octet_length(string({quoted(field.name)})), 0)"
-        for field in stored.schema
+        for field in df.schema
     ]
-    size = stored.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored
+    return df.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
 
 
 def attach(df: DataFrame, per_group: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:

@@ -58,6 +58,15 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, skewed, width, i
     ) == is_broadcast
 
 
+def test_popular_keys_are_joined_apart_from_the_rest(skewed, monkeypatch):
+    monkeypatch.setattr(materialize, "MAX_POPULAR_KEYS", 10)
+    rows = skewed.select("id", F.coalesce("group", F.col("id").cast("string")).alias("word"))
+    counts = rows.groupBy("word").count()
+    joined = materialize.join_skewed(rows, counts, "word", rows="count", max_bytes=100)
+    assert "Union" in joined._jdf.queryExecution().analyzed().toString()
+    assert tuples(joined) == tuples(rows.join(counts, "word"))
+
+
 def test_a_long_table_is_not_collected(skewed):
     with pytest.raises(ValueError, match="more than 10 classes"):
         materialize.collect_bounded(skewed, 10, "classes")
