@@ -67,7 +67,11 @@ def biopsy_knn_sweep(
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Count each test sample's malignant neighbours for every scaling and k, on one split."""
+    """Count each test sample's malignant neighbours for every scaling and k, on one split.
+
+    A column such as `range_5` is null for training samples. The run has one confusion matrix per
+    setting, from which to pick one.
+    """
     for scaling in scalings:
         check_scaling(scaling)
     samples, scaler = _split_and_measure(read_table(spark, data_dir, "biopsies"), seed)

@@ -38,7 +38,11 @@ def biopsy_feature_scaling(
 
 
 def biopsy_nearest_neighbors(spark: SparkSession, data_dir: str, *, k: int = 21) -> DataFrame:
-    """For each sample without a diagnosis, exactly the k most similar diagnosed samples."""
+    """For each sample without a diagnosis, exactly the k most similar diagnosed samples.
+
+    Samples with all 30 measures are compared on the 0-1 range, so that no measure dominates by its
+    units. Ties go to the lower id.
+    """
     points = _scaled_points(spark, data_dir)
     is_known = is_one_of("diagnosis", list(DIAGNOSES))
     known = points.where(is_known)
@@ -52,7 +56,10 @@ def biopsy_nearest_neighbors(spark: SparkSession, data_dir: str, *, k: int = 21)
 def biopsy_neighbors_approx(
     spark: SparkSession, data_dir: str, *, k: int = 21, recall: float = 0.9
 ) -> DataFrame:
-    """For every sample k near ones, of which at least `recall` are truly among its k nearest."""
+    """For every sample k near ones, of which at least `recall` are truly among its k nearest.
+
+    Use it where the exact search is too costly. The distances that it returns are exact.
+    """
     neighbors = nearest_others(_scaled_points(spark, data_dir), k, recall)
     return neighbors.withColumnRenamed("id", "biopsy_id")
 

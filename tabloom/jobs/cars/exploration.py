@@ -30,7 +30,11 @@ HISTOGRAM_BINS = {"price": 10, "mileage": 8}
 def used_cars_exploration(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """The centre, spread, exact quantiles and missing values of year, price and mileage."""
+    """The centre, spread, exact quantiles and missing values of year, price and mileage.
+
+    Every sighting counts, also of a listing seen before. The run has histograms of price and
+    mileage too.
+    """
     cars = read_table(spark, data_dir, "used_cars")
     with Run(spark, "used_cars_exploration", output_dir) as run:
 
@@ -75,7 +79,11 @@ def used_cars_price_mileage_grid(spark: SparkSession, data_dir: str) -> DataFram
 def registration_date_ages(
     spark: SparkSession, data_dir: str, *, as_of: str = "2023-07-03"
 ) -> DataFrame:
-    """Each listing's hand-typed registration date, and the car's age on `as_of` four ways."""
+    """Each listing's hand-typed registration date, and the car's age on `as_of` four ways.
+
+    The ages are days, years of average length, anniversaries reached, and anniversaries plus the
+    part of a year since. Text that isn't a date gives nulls.
+    """
     cars = read_table(spark, data_dir, "used_cars")
     today = date.fromisoformat(as_of)
     parsed = cars.withColumn("registered_on", dates.parse_date("first_registered"))

@@ -11,7 +11,11 @@ CONSERVATIVE_COLORS = ("Black", "Gray", "Silver", "White")
 
 
 def used_cars_frequency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The levels of each categorical column, with their percentages and their rank by size."""
+    """The levels of each categorical column, with their percentages and their rank by size.
+
+    Levels are taken as stored, which shows up stray spellings. Null is a level too, but has no rank
+    and no part in `percent_valid`.
+    """
     cars = read_table(spark, data_dir, "used_cars")
     return frequency_tables(cars, ["model_year", "model", "color", "transmission"])
 
@@ -23,7 +27,10 @@ def used_cars_three_way_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def used_cars_color_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model against conservative colour, with totals, shares and chi-square contributions."""
+    """Model against conservative colour, with totals, shares and chi-square contributions.
+
+    A null model or a null `conservative` marks a total. Listings without a model are left out.
+    """
     return crosstab(_with_conservative(spark, data_dir), "model", "conservative", [False, True])
 
 

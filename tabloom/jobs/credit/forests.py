@@ -83,7 +83,11 @@ def credit_bagged_trees(
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The vote of bagged trees on the loans they were fitted on, beside a cross-validated vote."""
+    """The vote of bagged trees on the loans they were fitted on, beside a cross-validated vote.
+
+    The first flatters the model; `cv_predicted`, from trees that never saw the loan's fold, shows
+    by how much.
+    """
     loans = credit.in_folds(credit.labelled_loans(spark, data_dir), seed)
     left_out_folds = [fold for fold in range(FOLDS + 1) for _ in range(trees)]
     with credit.training_set(loans, seed, len(left_out_folds), folds=FOLDS) as train:

@@ -57,9 +57,10 @@ def _test_predictions(loans: DataFrame, trees: int, seed: int) -> DataFrame:
         recipes.number_levels(recipes.nominal(*SPLIT_COLUMNS)),
     ]
     prepared = recipes.PreparedRecipe.learn(training(loans), steps).apply(loans)
+    features = vector_of(prepared.drop(*SPLIT_COLUMNS).columns, missing=0)
     examples = prepared.select(
         *SPLIT_COLUMNS,
-        array_to_vector(vector_of(prepared.drop(*SPLIT_COLUMNS).columns)).alias("features"),
+        array_to_vector(features).alias("features"),
         DEFAULT.truth().cast("double").alias("label"),
     )
     forest = RandomForestClassifier(numTrees=trees, maxDepth=7, seed=seed).fit(training(examples))

@@ -36,7 +36,10 @@ def credit_stratified_split(
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Split the loans at random while keeping the share of defaults equal on both sides."""
+    """Split the loans at random while keeping the share of defaults equal on both sides.
+
+    Every stored outcome, null included, is a stratum whose training share is rounded up.
+    """
     loans = read_table(spark, data_dir, "loans")
     split = stratified_split(loans, "loan_id", ["defaulted"], train_share, seed)
     with Run(spark, "credit_stratified_split", output_dir) as run:
@@ -69,7 +72,11 @@ def credit_bootstrap_sample(
 def credit_design_matrix(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Each complete loan as a sparse row of numbers and dummies; `columns` says what each is."""
+    """Each complete loan as a sparse row of numbers and dummies; `columns` says what each is.
+
+    A category has a 0/1 column for each level but its first. Loans with a missing predictor are
+    left out.
+    """
     matrix = design_matrix(read_table(spark, data_dir, "loans"), "loan_id", PREDICTORS)
     with Run(spark, "credit_design_matrix", output_dir) as run:
         run.report(columns=matrix.columns)

@@ -31,7 +31,11 @@ UNTUNED = TreeSize(cost_complexity=0.01, tree_depth=15, min_n=20)
 def credit_decision_tree(
     spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit a tree on nine tenths of the loans, and give each its leaf and chance of default."""
+    """Fit a tree on nine tenths of the loans, and give each its leaf and chance of default.
+
+    The chance is the share of defaults among the leaf's training loans. The run's table `nodes`
+    spells the tree out, so that a refusal can be explained.
+    """
     loans = credit.split_loans(spark, data_dir, seed)
     with credit.training_set(training(loans), seed, trees_per_pass=1) as train:
         tree = grow(train, TREE)
@@ -44,7 +48,11 @@ def credit_decision_tree(
 def credit_tree_cross_validation(
     spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict each training loan by a tree that never saw its fold; a tenth is held back."""
+    """Predict each training loan by a tree that never saw its fold; a tenth is held back.
+
+    The held-back loans have no fold and no prediction. The run has accuracy and AUC per fold, with
+    their means and standard errors.
+    """
     loans = credit.split_loans(spark, data_dir, seed)
     validated = _out_of_fold(credit.in_folds(training(loans), seed), seed)
     held_back = held_out(loans).select("loan_id", "actual")
@@ -78,7 +86,11 @@ def credit_fold_kappa(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT
 def credit_tree_grid_search(
     spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, output_dir: str | None = None
 ) -> DataFrame:
-    """Tune the tree's size over a regular grid by cross-validated accuracy, and test the best."""
+    """Tune the tree's size over a regular grid by cross-validated accuracy, and test the best.
+
+    There is one row per candidate. Only the best has a `test_accuracy`, from the tenth of each
+    class that took no part in the search.
+    """
     with Run(spark, "credit_tree_grid_search", output_dir) as run:
         return _search(run, data_dir, TREE_GRID, seed)
 

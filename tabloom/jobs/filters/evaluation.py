@@ -15,7 +15,10 @@ from tabloom.sources.tables import read_table
 def filter_evaluation_report(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Each filter's confusion counts and the full set of class metrics, spam being positive."""
+    """Each filter's confusion counts and the full set of class metrics, spam being positive.
+
+    Cases without a proper truth or verdict are left out, and resent rows count once.
+    """
     log = read_table(spark, data_dir, "filter_scores")
     counts = checkpoint(SPAM.counts(once_each(log.where(has_verdict()), SPAM.predicted), ["model"]))
     n = evaluation.cases().alias("n")
@@ -26,7 +29,11 @@ def filter_evaluation_report(
 
 
 def filter_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every point of each filter's ROC curve."""
+    """Every point of each filter's ROC curve.
+
+    A point counts the spam (`tp`) and ham (`fp`) that score at least its threshold, which shows
+    what each cut-off would catch and wrongly block.
+    """
     scores = once_each(read_table(spark, data_dir, "filter_scores").where(has_score()), SPAM.score)
     return evaluation.Ranking(scores, SPAM.truth(), SPAM.score, ["model"]).roc_curve()
 
@@ -34,7 +41,10 @@ def filter_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_auc_comparison(
     spark: SparkSession, data_dir: str, *, models: Sequence[str] = ("bayes", "knn")
 ) -> DataFrame:
-    """The filters' exact AUC on all their cases, and on the cases that all of them scored."""
+    """The filters' exact AUC on all their cases, and on the cases that all of them scored.
+
+    Only the second is a fair comparison, since the filters didn't all see the same cases.
+    """
     log = read_table(spark, data_dir, "filter_scores")
     scored_by_all = F.count("*").over(Window.partitionBy("case_id")) == len(models)
     scopes = F.when(scored_by_all, F.lit([False, True])).otherwise(F.lit([False]))

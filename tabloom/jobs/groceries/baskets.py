@@ -8,7 +8,7 @@ from tabloom.functions.text import list_items
 from tabloom.operators.itemsets import basket_sizes, item_counts
 from tabloom.operators.rows import with_top_rank
 from tabloom.operators.sampling import sample_rows
-from tabloom.plans.materialize import checkpoint, join_skewed
+from tabloom.plans.materialize import checkpoint, join_skewed, stage
 from tabloom.plans.ordering import number_rows
 from tabloom.sources.runs import Run
 from tabloom.sources.tables import read_table
@@ -20,11 +20,11 @@ from tabloom.streaming.sinks import upsert_by_day
 def read_baskets(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each receipt once, as the array `items` beside the columns asked for.
 
-    Resends are dropped and the lines parsed a single time, into a checkpoint.
+    Resends are dropped and the lines parsed a single time, however often the result is read.
     """
     receipts = read_table(spark, data_dir, "grocery_baskets")
     once_each = receipts.select(*dict.fromkeys(["basket_id", "item_list", *columns])).distinct()
-    return checkpoint(once_each.select(*columns, list_items("item_list").alias("items")))
+    return stage(once_each.select(*columns, list_items("item_list").alias("items")))
 
 
 def grocery_basket_items(
@@ -43,7 +43,10 @@ def grocery_basket_items(
 
 
 def grocery_basket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many baskets have each size, and how sparse the basket-by-item matrix is."""
+    """How many baskets have each size, and how sparse the basket-by-item matrix is.
+
+    Empty baskets count. `density` is the mean basket size over the number of different items.
+    """
     return basket_sizes(read_baskets(spark, data_dir))
 
 
@@ -58,7 +61,10 @@ def grocery_basket_sample(
 def grocery_item_frequency(
     spark: SparkSession, data_dir: str, *, min_support: float = 0.1, top: int = 20
 ) -> DataFrame:
-    """Every item's support, marking the frequent items and numbering the `top` ones."""
+    """Every item's support, marking the frequent items and numbering the `top` ones.
+
+    Support is the share of all baskets, empty ones too, that hold the item.
+    """
     baskets = read_baskets(spark, data_dir)
     support = F.col("n_baskets") / baskets.count()
     return with_top_rank(checkpoint(item_counts(baskets)), "item", "n_baskets", top).select(

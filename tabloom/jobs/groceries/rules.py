@@ -55,7 +55,10 @@ def grocery_store_rules(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """Item-to-item rules of each store, with the same pair's lift in the whole chain."""
+    """Item-to-item rules of each store, with the same pair's lift in the whole chain.
+
+    A `lift` far from `chain_lift` points to a habit of that store's own customers.
+    """
     baskets = read_baskets(spark, data_dir, "basket_id", "store_id")
     rules = checkpoint(
         pair_rules_by_group(baskets, "basket_id", "store_id", min_support, min_confidence)

@@ -45,5 +45,9 @@ def patients_csv_ingest(
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tidy column names and column types for each folder of CSV files, from their text alone."""
+    """Tidy column names and column types for each folder of CSV files, from their text alone.
+
+    Names come from the folder's first header. A column is `boolean` or `double` only if all its
+    values that aren't missing are; the counts show what stands in the way.
+    """
     return infer_layouts(spread(read_table(spark, data_dir, "csv_lines"), "line_id"))

@@ -41,7 +41,11 @@ def churn_logistic_model(
 def churn_risk_ranking(
     spark: SparkSession, data_dir: str, *, top: int = 5, output_dir: str | None = None
 ) -> DataFrame:
-    """The chance of leaving for each member whose outcome is open, numbering the `top` risks."""
+    """The chance of leaving for each member whose outcome is open, numbering the `top` risks.
+
+    The model is fitted on the members who are known to have left or stayed. A member with a missing
+    predictor gets no chance and no rank.
+    """
     policies = read_table(spark, data_dir, "policies")
     model = fit_logistic_model(policies, _has_left(), CHURN_DESIGN)
     undecided = policies.where(F.col("churn").isNull())

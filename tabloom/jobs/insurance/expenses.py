@@ -51,7 +51,11 @@ MEDICAL_DESIGNS = {
 def auto_expenses_regression(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Test each term of two models of car insurance expenses, without and with nonlinear terms."""
+    """Test each term of two models of car insurance expenses, without and with nonlinear terms.
+
+    The augmented model adds age squared and the joint effect of hard braking and late driving.
+    Policies with gaps or unknown levels are left out and counted in `row_usage`.
+    """
     policies = read_table(spark, data_dir, "policies")
     with Run(spark, "auto_expenses_regression", output_dir) as run:
         run.report(row_usage=row_usage(policies, AUTO_BASE, finite("expenses").isNotNull()))
@@ -72,7 +76,11 @@ def auto_expenses_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def auto_expenses_scoring(
     spark: SparkSession, data_dir: str, *, extra_miles: int = 10_000, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict unknown expenses as things are, without a clean record, and with more miles too."""
+    """Predict unknown expenses as things are, without a clean record, and with more miles too.
+
+    The model is fitted on the policies whose expenses are known. A policy with a gap or an unknown
+    level gets nulls.
+    """
     policies = read_table(spark, data_dir, "policies")
     prediction = fit_linear_model(policies, "expenses", AUTO_DESIGNS["augmented"]).prediction()
     scored = (

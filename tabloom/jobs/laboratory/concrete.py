@@ -30,7 +30,10 @@ def concrete_neural_network(
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Predict the strength of held-out mixtures with networks of one and of five hidden units."""
+    """Predict the strength of held-out mixtures with networks of one and of five hidden units.
+
+    The earlier lines of the files train both; the run has their weights and test errors.
+    """
     with Run(spark, "concrete_neural_network", output_dir) as run:
         complete = load_valid_lines(run, data_dir, "concrete").dropna()
         mixtures = ordered_split(complete, "line_id", train_test(TRAIN_SHARE))

@@ -23,7 +23,11 @@ def mushroom_rule_learner(
     min_rows: int = 2,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """An ordered list of if-then rules, each with the mushrooms it covers and gets right."""
+    """An ordered list of if-then rules, each with the mushrooms it covers and gets right.
+
+    A mushroom belongs to the first rule that it meets, and a missing trait has the value `NA`. The
+    counts are of the training rows.
+    """
     with Run(spark, "mushroom_rule_learner", output_dir) as run:
         valid = load_valid_lines(run, data_dir, "mushrooms")
         mushrooms = valid.where(F.col("type").isin(TYPES.negative, TYPES.positive)).fillna(MISSING)

@@ -38,7 +38,11 @@ def wine_quality_correlations(
 def wine_regression_tree(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict each white wine's quality by the mean of the training wines in its leaf."""
+    """Predict each white wine's quality by the mean of the training wines in its leaf.
+
+    The earlier lines of the files train the tree, and the run reports the errors on the later ones
+    beside those of always predicting the mean.
+    """
     with Run(spark, "wine_regression_tree", output_dir) as run:
         wines = _split_wines(run, data_dir, "white", WHITE_TRAIN_SHARE)
         return _fit_and_judge(run, wines, "white", "regression_tree")[0]

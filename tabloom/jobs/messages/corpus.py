@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.text import words
-from tabloom.plans.materialize import checkpoint
+from tabloom.plans.materialize import stage
 from tabloom.sources.tables import read_table
 
 LABELS = ("ham", "spam")
@@ -15,7 +15,7 @@ def read_messages(spark: SparkSession, data_dir: str, labelled_only: bool = Fals
     messages = read_table(spark, data_dir, "sms_messages").drop("received_at")
     if labelled_only:
         messages = messages.where(F.col("sms_type").isin(*LABELS))
-    return checkpoint(messages.distinct().withColumn("words", words("body")).drop("body"))
+    return stage(messages.distinct().withColumn("words", words("body")).drop("body"))
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:

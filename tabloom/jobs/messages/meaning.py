@@ -35,7 +35,10 @@ def word_meal_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def sms_meal_similarity(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Average each message's word vectors, and give the average's cosine with each meal."""
+    """Average each message's word vectors, and give the average's cosine with each meal.
+
+    Stop words and words without a usable vector are passed over. The run keeps the message vectors.
+    """
     lexicon = read_table(spark, data_dir, "lexicon")
     meals = look_up(lexicon, MEALS, DIMENSIONS)
     messages, meaningful = read_messages(spark, data_dir), lexicon.where(~F.col("is_stop"))
@@ -60,7 +63,11 @@ def sms_word_embedding_training(
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Learn word vectors from the messages, so that words with like neighbours lie close."""
+    """Learn word vectors from the messages, so that words with like neighbours lie close.
+
+    Every word that occurs `min_count` times gets a unit vector. The lexicon's own vectors aren't
+    used.
+    """
     sentences = without_stop_words(
         read_messages(spark, data_dir), "message_id", read_stop_words(spark, data_dir)
     )

@@ -33,7 +33,11 @@ def sms_spam_filter(
     vocabulary_size: int = VOCABULARY_SIZE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Train on the first three quarters of the labelled messages, then score and judge the rest."""
+    """Train on the first three quarters of the labelled messages, then score and judge the rest.
+
+    The model knows which of the commonest words a message holds and which it lacks. The run has the
+    model, the confusion matrix, the class metrics and the ROC curve.
+    """
     model, test = _train(spark, data_dir, vocabulary_size)
     scored = SPAM.with_verdict(model.with_probability(test, SPAM.score, laplace))
     columns = ["message_id", SPAM.actual, SPAM.score, SPAM.predicted]

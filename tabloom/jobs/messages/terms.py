@@ -8,7 +8,11 @@ from tabloom.sources.runs import Run
 
 
 def sms_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh each word of each message by how typical it is of that message."""
+    """Weigh each word of each message by how typical it is of that message.
+
+    There is one row per message and word. Stop words are left out, and a resent message counts
+    once.
+    """
     return tf_idf(read_messages(spark, data_dir), "message_id", read_stop_words(spark, data_dir))
 
 

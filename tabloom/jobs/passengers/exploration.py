@@ -18,7 +18,11 @@ def passenger_structure_profile(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def passenger_survival_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passengers and survival rates by sex, by class, by both and by childhood, in one pass."""
+    """Passengers and survival rates by sex, by class, by both and by childhood, in one pass.
+
+    `breakdown` names the grouping, and the columns that it doesn't use are null. Children and
+    adults are told apart only where the age is known.
+    """
     passengers = with_known_fate(read_table(spark, data_dir, "passengers"))
     groupings = [["sex"], ["pclass"], ["pclass", "sex"], ["child"]]
     columns = ["pclass", "sex", "child"]

@@ -111,7 +111,11 @@ def passenger_title_lumping(
 def passenger_fare_binning(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Bin the skewed fares by thresholds, by even widths, at quintiles and into equal counts."""
+    """Bin the skewed fares by thresholds, by even widths, at quintiles and into equal counts.
+
+    A bin holds its lower break but not its upper, so the highest fare is in no quintile. An unknown
+    fare counts as third class and is in no other bin.
+    """
     fare = F.col("fare")
     passengers = read_table(spark, data_dir, "passengers")
     fares = passengers.select("passenger_id", finite(fare).alias("fare"))

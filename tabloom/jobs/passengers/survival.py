@@ -58,7 +58,10 @@ def passenger_survival_tree(
 def passenger_stepwise_selection(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Choose the terms of a logistic survival model by AIC, forwards and backwards."""
+    """Choose the terms of a logistic survival model by AIC, forwards and backwards.
+
+    There is one row per step, with the term that it adds or removes; step 0 is the starting model.
+    """
     used = with_known_fate(read_table(spark, data_dir, "passengers")).where(
         all_finite(["fare", "pclass", "sibsp"]) & F.col("sex").isNotNull()
     )

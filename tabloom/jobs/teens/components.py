@@ -19,7 +19,10 @@ def teen_pca_loadings(
     top: int = 15,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The variance that each component explains, and the terms that drive it."""
+    """The variance that each component explains, and the terms that drive it.
+
+    There is one row per component and term; `is_top` marks the loadings of greatest magnitude.
+    """
     pca = PrincipalComponents.fit(read_profiles(spark, data_dir), INTEREST_TERMS, components)
     with Run(spark, "teen_pca_loadings", output_dir) as run:
         run.save_model("components", pca)

@@ -23,7 +23,10 @@ def teen_market_segments(
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Each profile's segment, and its squared distance to the segment's mean."""
+    """Each profile's segment, and its squared distance to the segment's mean.
+
+    Only the interests decide, each as a z-score so that common words don't outweigh rare ones.
+    """
     with Run(spark, "teen_market_segments", output_dir) as run:
         _, members = _segment(run, read_profiles(spark, data_dir), segments, seed)
     return members.select("profile_id", "segment", "sq_distance")

@@ -33,7 +33,7 @@ class Predictor:
     @classmethod
     def learn(cls, name: str, pilot: pa.Table, folds: int, max_bins: int) -> Self:
         """Take the commonest levels, or evenly spaced quantiles, from a pilot sample."""
-        if pa.types.is_string(pilot[name].type):
+        if pilot[name].type in (pa.string(), pa.large_string()):
             levels, counts = np.unique(pilot[name].drop_null().to_numpy(), return_counts=True)
             commonest = np.sort(np.argsort(-counts, kind="stable")[:max_bins])
             return cls(name, True, levels[commonest].tolist(), np.zeros((0, 0)))

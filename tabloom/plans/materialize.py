@@ -1,6 +1,7 @@
 """Where intermediate results live, and when one is small enough to broadcast."""
 
 import tempfile
+import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -37,6 +38,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """`checkpoint` as Parquet, for a large table whose readers count it or need few columns."""
+    spark = df.sparkSession
+    shared_folder(spark)
+    path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def lookup_table(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Prepare the smaller side of a join: broadcast if it measures small, else shuffled.
 

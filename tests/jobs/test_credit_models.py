@@ -91,6 +91,12 @@ def test_forest_from_csv_keeps_every_loan(spark, odd):
     assert result.auc >= 0.76
 
 
+def test_forest_from_csv_with_one_class_and_empty_columns_has_no_auc(spark, tiny, built):
+    blanks = {"defaulted": "no", "amount": None, "job": None}
+    built.write("loans", [loan | blanks for loan in tiny.rows("loans")])
+    assert credit.credit_forest_from_csv(spark, built.folder).first().auc is None
+
+
 def test_importances_are_ranked_shares(spark, sample):
     result = frame(credit.credit_forest_importance(spark, sample.folder), "importance_rank")
     assert list(result.index) == list(range(1, 17)) and result.importance.is_monotonic_decreasing

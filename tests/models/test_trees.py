@@ -103,7 +103,7 @@ def test_out_of_bag_votes_know_nothing_of_random_labels(spark):
 
 
 def test_gradient_boosting_without_overlap_is_the_classic_sequence(table, rows, training):
-    setting = Boosting(trees=6, max_depth=2, learning_rate=0.3, overlap=1)
+    setting = Boosting(trees=6, max_depth=2, learning_rate=0.3)
     experiment = boost(training, [setting], Resamples(FOLDS))
     for resample in (0, 2):
         expected, in_training = np.zeros(ROWS), (table.fold != resample).to_numpy()

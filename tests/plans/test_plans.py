@@ -1,5 +1,7 @@
 """Sliced ordering, checked broadcasts and block sums."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +77,13 @@ def test_a_long_table_is_not_collected(skewed):
 def test_checkpoints_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") == materialize.shared_folder(spark)
     assert materialize.shared_folder(spark) in spark.sparkContext.getCheckpointDir()
+    assert materialize.shared_folder(spark) in materialize.stage(spark.range(1)).inputFiles()[0]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        materialize.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
 def test_small_tables_turn_nan_into_null(spark):
