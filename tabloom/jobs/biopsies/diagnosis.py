@@ -4,14 +4,14 @@ from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.categories import recode
 from tabloom.functions.numbers import all_finite
 from tabloom.functions.randomness import DEFAULT_SEED
 from tabloom.jobs.biopsies.neighbors import DIAGNOSES
-from tabloom.models.knn import neighbor_votes
+from tabloom.models import knn
 from tabloom.operators.reports import Classes, report_classifier
 from tabloom.operators.reshape import to_long
 from tabloom.operators.scaling import RANGE, ZSCORE, Scaler, check_scaling
@@ -30,14 +30,15 @@ def biopsy_knn_diagnosis(
     *,
     k: int = 21,
     scaling: str = RANGE,
+    weighted: bool = False,
     csv_path: str | None = None,
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Diagnose a random test set by each sample's k nearest training samples, and evaluate it.
 
-    With `csv_path` the samples come from CSV files without a header: the id, the diagnosis and
-    the 30 measures.
+    Votes are equal, or with `weighted` fall with the neighbour's rank. With `csv_path` the samples
+    come from CSV files without a header: the id, the diagnosis and the 30 measures.
     """
     check_scaling(scaling)
     if csv_path:
@@ -46,12 +47,11 @@ def biopsy_knn_diagnosis(
         biopsies = read_table(spark, data_dir, "biopsies")
     samples, scaler = _split_and_measure(biopsies, seed)
     classes = Classes(*DIAGNOSES.values(), score="prob_malignant")
-    scored = samples.join(_votes(samples, scaler, scaling, [k]), "biopsy_id", "left").select(
-        "biopsy_id",
-        "subset",
-        recode("diagnosis", DIAGNOSES).alias("actual"),
-        (F.col(f"positives_{k}") / F.col(f"voters_{k}")).alias(classes.score),
-    )
+    weights = knn.falling_weights(k, len(BIOPSY_MEASURES)) if weighted else [1] * k
+    share = knn.positive_share(weights).alias(classes.score)
+    votes = _neighborhoods(samples, scaler, scaling, k).agg(share)
+    named = samples.select("biopsy_id", "subset", recode("diagnosis", DIAGNOSES).alias("actual"))
+    scored = named.join(votes, "biopsy_id", "left")
     with Run(spark, "biopsy_knn_diagnosis", output_dir) as run:
         predictions = run.write("predictions", classes.with_verdict(scored))
         report_classifier(run, held_out(predictions), classes)
@@ -77,15 +77,15 @@ def biopsy_knn_sweep(
     samples, scaler = _split_and_measure(read_table(spark, data_dir, "biopsies"), seed)
     classes, verdicts = Classes(*DIAGNOSES), {}
     table = samples.select("biopsy_id", "subset", F.col("diagnosis").alias("actual"))
-    searches = [partial(_votes, samples, scaler, scaling, ks) for scaling in scalings]
-    for scaling, votes in zip(scalings, run_together(spark, searches)):
-        columns = []
+    searches = [partial(_neighborhoods, samples, scaler, scaling, max(ks)) for scaling in scalings]
+    for scaling, neighborhoods in zip(scalings, run_together(spark, searches)):
+        tallies = []
         for k in ks:
-            setting, malignant = f"{scaling}_{k}", F.col(f"positives_{k}")
-            verdict = classes.label(2 * malignant > F.col(f"voters_{k}"))
-            columns += [malignant.alias(setting), verdict.alias(f"verdict_{setting}")]
+            setting = f"{scaling}_{k}"
+            verdict = classes.label(knn.positive_share([1] * k) > 0.5)
+            tallies += [knn.positive_votes(k).alias(setting), verdict.alias(f"verdict_{setting}")]
             verdicts[setting] = F.col(f"verdict_{setting}")
-        table = table.join(votes.select("biopsy_id", *columns), "biopsy_id", "left")
+        table = table.join(neighborhoods.agg(*tallies), "biopsy_id", "left")
     with Run(spark, "biopsy_knn_sweep", output_dir) as run:
         table = run.write("votes", table)
         by_setting = to_long(held_out(table), verdicts, ["actual"], "setting", "predicted")
@@ -105,8 +105,10 @@ def _split_and_measure(biopsies: DataFrame, seed: int) -> tuple[DataFrame, Scale
     return split, Scaler.fit(used, BIOPSY_MEASURES)
 
 
-def _votes(samples: DataFrame, scaler: Scaler, scaling: str, ks: Sequence[int]) -> DataFrame:
+def _neighborhoods(samples: DataFrame, scaler: Scaler, scaling: str, k: int) -> GroupedData:
+    """Each test sample's k nearest training samples, ready to be tallied."""
     vector, is_malignant = scaler.vector(scaling), F.col("diagnosis") == "M"
-    return neighbor_votes(
-        held_out(samples), training(samples), "biopsy_id", vector, is_malignant, ks
+    neighbors = knn.labelled_neighbors(
+        held_out(samples), training(samples), "biopsy_id", vector, is_malignant, k
     )
+    return neighbors.groupBy("biopsy_id")

@@ -46,12 +46,17 @@ def credit_gradient_boosting(
     trees: int = 100,
     max_depth: int = 6,
     learning_rate: float = 0.3,
+    row_share: float = 1.0,
+    min_gain: float = 3.0,
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Gradient-boosted trees for a 0/1 default, with the training loss after every ten trees."""
+    """Gradient-boosted trees for a 0/1 default, with the training loss after every ten trees.
+
+    A split must lower the summed loss by `min_gain`, which keeps deep trees from fitting noise.
+    """
     loans = credit.split_loans(spark, data_dir, seed)
-    setting = Boosting(trees, max_depth, learning_rate, min_gain=3.0, min_leaf=20)
+    setting = Boosting(trees, max_depth, learning_rate, row_share, min_gain=min_gain, min_leaf=20)
     classes = Classes(0, 1, score="prob_default")
     with Run(spark, "credit_gradient_boosting", output_dir) as run:
         model = _fit(run, training(loans), setting, seed)

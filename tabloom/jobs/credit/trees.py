@@ -1,6 +1,7 @@
 """One classification tree for loan default: fitted, cross-validated and tuned."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,13 @@ UNTUNED = TreeSize(cost_complexity=0.01, tree_depth=15, min_n=20)
 
 
 def credit_decision_tree(
-    spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_depth: int = TREE.max_depth,
+    min_leaf: int = TREE.min_leaf,
+    seed: int = DEFAULT_SEED,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Fit a tree on nine tenths of the loans, and give each its leaf and chance of default.
 
@@ -38,7 +45,7 @@ def credit_decision_tree(
     """
     loans = credit.split_loans(spark, data_dir, seed)
     with credit.training_set(training(loans), seed, trees_per_pass=1) as train:
-        tree = grow(train, TREE)
+        tree = grow(train, replace(TREE, max_depth=max_depth, min_leaf=min_leaf))
     with Run(spark, "credit_decision_tree", output_dir) as run:
         run.save_model("tree", tree)
         run.report(nodes=DEFAULT.with_verdict(tree.node_table(spark, prediction=DEFAULT.score)))

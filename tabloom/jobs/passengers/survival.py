@@ -18,6 +18,7 @@ from tabloom.plans.materialize import checkpoint, small_table
 from tabloom.sources.runs import Run
 from tabloom.sources.tables import read_table
 
+MAX_EXACT_BINS = 4096
 STEPWISE_TERMS = ("age", "age_mvi", "embarked", "sex", "pclass", "sibsp", "fare")
 SCREENED_FEATURES = ("passenger_id", "age", "sex", "pclass", "sibsp", "rand_vals")
 
@@ -43,7 +44,7 @@ def passenger_survival_tree(
         .withColumn("key", F.xxhash64(*predictors))
     )
     # With a bin for every combination, no threshold between two classes is passed over.
-    exact = {"weight": F.col("n"), "max_bins": combinations.count() + 1}
+    exact = {"weight": F.col("n"), "max_bins": min(combinations.count() + 1, MAX_EXACT_BINS)}
     with TrainingSet(combinations, "key", predictors, F.col("survivors"), **exact) as counts:
         grown = grow(counts, Growth(max_depth=30, min_split=20, min_leaf=7))
     tree = grown.pruned(grown.squared_errors(), cost_complexity)

@@ -2,30 +2,39 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabloom.functions.columns import constant
 from tabloom.operators.neighbors import nearest_neighbors
 
 
-def neighbor_votes(
-    new: DataFrame,
-    training: DataFrame,
-    key: str,
-    vector: Column,
-    is_positive: Column,
-    ks: Sequence[int],
+def labelled_neighbors(
+    new: DataFrame, training: DataFrame, key: str, vector: Column, is_positive: Column, k: int
 ) -> DataFrame:
-    """Per new row and k: its `voters_<k>` nearest training rows, and `positives_<k>` among them.
+    """Per new row and `neighbor_rank` up to k: whether that training row is `positive`.
 
-    One search for the largest k serves all the smaller ones.
+    Group it by `key` and aggregate with the functions below; one search serves every smaller k.
     """
     points = [df.select(F.col(key).alias("id"), vector.alias("vector")) for df in (new, training)]
     labels = training.select(F.col(key).alias("neighbor_id"), is_positive.alias("positive"))
-    tallies = []
-    for k in ks:
-        votes = F.col("neighbor_rank") <= k
-        tallies.append(F.count_if(votes).cast("int").alias(f"voters_{k}"))
-        tallies.append(F.count_if(votes & F.col("positive")).cast("int").alias(f"positives_{k}"))
-    neighbors = nearest_neighbors(*points, max(ks)).join(labels, "neighbor_id")
-    return neighbors.groupBy(F.col("id").alias(key)).agg(*tallies)
+    neighbors = nearest_neighbors(*points, k).join(labels, "neighbor_id")
+    return neighbors.select(F.col("id").alias(key), "neighbor_rank", "positive")
+
+
+def positive_votes(k: int) -> Column:
+    """Aggregate: how many of the k nearest are positive."""
+    return F.count_if(F.col("positive") & (F.col("neighbor_rank") <= k)).cast("int")
+
+
+def positive_share(weights: Sequence[float]) -> Column:
+    """Aggregate: the positive share of a vote in which the i-th nearest has the i-th weight."""
+    weight = F.try_element_at(constant(list(weights), "array<double>"), "neighbor_rank")
+    return F.sum(weight * F.col("positive").cast("int")) / F.sum(weight)
+
+
+def falling_weights(k: int, dimensions: int) -> list[float]:
+    """The weights of Samworth's "Optimal weighted nearest neighbour classifiers" (2012)."""
+    steps = np.diff(np.arange(k + 1) ** (1 + 2 / dimensions))
+    return ((1 + dimensions / 2 * (1 - steps / k ** (2 / dimensions))) / k).tolist()

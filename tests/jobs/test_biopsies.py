@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from tabloom.jobs import biopsies
+from tabloom.models.knn import falling_weights
 from tabloom.sources.runs import Run
 from tabloom.sources.tables import BIOPSY_MEASURES
 from tests.support import area_under_curve, frame
@@ -21,12 +22,13 @@ def scaled(samples, method):
     return values / (values.max() - values.min() if method == "range" else values.std())
 
 
-def malignant_neighbors(samples, subset, method, k):
+def malignant_neighbors(samples, subset, method, k, weights=1):
     points = scaled(samples, method)
     train, test = points[subset == "train"], points[subset == "test"]
     distances = np.linalg.norm(test.to_numpy()[:, None] - train.to_numpy(), axis=2)
     is_malignant = (samples.diagnosis[train.index] == "M").to_numpy()
-    return pd.Series(is_malignant[distances.argsort(kind="stable")[:, :k]].sum(axis=1), test.index)
+    votes = is_malignant[distances.argsort(kind="stable")[:, :k]]
+    return pd.Series((votes * weights).sum(axis=1), test.index)
 
 
 def test_diagnosis_is_the_vote_of_the_nearest(spark, odd, output):
@@ -45,6 +47,15 @@ def test_diagnosis_is_the_vote_of_the_nearest(spark, odd, output):
     )
 
 
+def test_weighted_votes_favour_the_nearer(spark, tiny):
+    weights = np.array(falling_weights(9, len(BIOPSY_MEASURES)))
+    assert weights.sum() == pytest.approx(1) and (np.diff(weights, append=0) < 0).all()
+    job = biopsies.biopsy_knn_diagnosis(spark, tiny.folder, k=9, weighted=True)
+    result = frame(job, "biopsy_id")
+    expected = malignant_neighbors(measured(tiny, True), result.subset, "range", 9, weights)
+    assert np.allclose(result.prob_malignant.dropna(), expected)
+
+
 def test_diagnosis_from_headerless_csv_with_fewer_samples_than_k(spark, tiny, tmp_path):
     samples = measured(tiny, True).head(12)
     samples.to_csv(path := tmp_path / "samples.csv", header=False)

@@ -1,4 +1,7 @@
-"""The command line."""
+"""The command line and the list of jobs."""
+
+import re
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +14,11 @@ def test_list_names_every_job(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(catalog())
 
 
+def test_the_job_list_in_the_docs_is_complete():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^### (\w+)$", text, re.MULTILINE)) == set(catalog())
+
+
 def test_run_passes_parameters_and_stores_the_result(spark, tiny, output):
     main(["run", "teen_random_sample", tiny.folder, "--set", "size=7", "--result", output])
     assert spark.read.parquet(output).count() == 7
