@@ -93,10 +93,12 @@ def credit_bagged_trees(
     with credit.training_set(loans, seed, len(left_out_folds), folds=FOLDS) as train:
         forest = grow(train, BAGGED_TREE, left_out_folds, bootstrap=True)
     verdict = DEFAULT.label(2 * F.col("votes_yes") > trees)
+    kept = ["loan_id", "actual", "fold", "cv_predicted"]
     validated = forest.with_votes(spread(loans, "loan_id"), loans.columns, unseen=True)
-    votes = forest.with_votes(
-        validated.withColumn("cv_predicted", verdict), ["loan_id", "actual", "fold", "cv_predicted"]
-    ).select("loan_id", "actual", "votes_yes", verdict.alias("predicted"), "fold", "cv_predicted")
+    fitted = forest.with_votes(validated.withColumn("cv_predicted", verdict), kept)
+    votes = fitted.select(
+        "loan_id", "actual", "votes_yes", verdict.alias("predicted"), "fold", "cv_predicted"
+    )
     with Run(spark, "credit_bagged_trees", output_dir) as run:
         predictions = run.write("predictions", votes)
         unseen_verdicts = replace(VERDICTS, predicted="cv_predicted")

@@ -1,6 +1,6 @@
 """Fitted decision trees, held as one table of nodes however many trees there are."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
@@ -88,27 +88,39 @@ class Forest:
         The voters are the trees that left no fold out. With `unseen` they are the trees that left
         out the row's fold or, in a forest without folds, those whose bootstrap sample lacks it.
         """
-        has_folds, means = self.left_out_folds.any(), self.mean
+        means = self.mean
 
         def vote(block: Block) -> list[np.ndarray]:
-            voters, votes_yes, total = np.zeros((3, len(block["fold"])))
-            judged_by = block["fold"] * (unseen and has_folds)
-            for fold in np.unique(judged_by[(judged_by > 0) == (unseen and has_folds)]):
-                members = np.flatnonzero(judged_by == fold)
-                codes = self.coding.questions.encode(block["values"][members], fold)
-                for tree in np.flatnonzero(self.left_out_folds == fold):
-                    rows = np.arange(len(members))
-                    if unseen and not has_folds:
-                        rows = rows[self.times_sampled(tree, block) == 0]
-                    prediction, places = means.take(self.descend(tree, codes, rows)), members[rows]
-                    voters[places] += 1
-                    votes_yes[places] += prediction > 0.5
-                    total[places] += prediction
+            voters, votes_yes, total = np.zeros((3, len(block["values"])))
+            for rows, leaves in self._unseen_leaves(block) if unseen else self._leaves(block):
+                predictions = means.take(leaves)
+                voters[rows] += 1
+                votes_yes[rows] += predictions > 0.5
+                total[rows] += predictions
             return [voters, votes_yes, total / np.where(voters > 0, voters, np.nan)]
 
         schema = "voters int, votes_yes int, mean double"
         return with_computed(df, self.coding.inputs(df), vote, schema, keep)
 
+    def _leaves(
+        self, block: Block, rows: np.ndarray | slice = slice(None), fold: int = 0
+    ) -> Iterator[tuple[np.ndarray | slice, np.ndarray]]:
+        """For each tree that left out the fold: the rows, and their leaves in it."""
+        codes = self.coding.questions.encode(block["values"][rows], fold)
+        for tree in np.flatnonzero(self.left_out_folds == fold):
+            yield rows, self.descend(tree, codes, np.arange(codes.shape[1]))
+
+    def _unseen_leaves(self, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each tree: the rows that it wasn't fitted on, and their leaves in it."""
+        if self.left_out_folds.any():
+            for fold in np.setdiff1d(block["fold"], 0):
+                yield from self._leaves(block, np.flatnonzero(block["fold"] == fold), fold)
+            return
+        codes = self.coding.questions.encode(block["values"])
+        for tree in range(len(self.left_out_folds)):
+            rows = np.flatnonzero(self.times_sampled(tree, block) == 0)
+            yield rows, self.descend(tree, codes, rows)
+
     def squared_errors(self) -> np.ndarray:
         """Per node, the summed squared error of its mean for a 0/1 target."""
         return self.total * (1 - self.mean)

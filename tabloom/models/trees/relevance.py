@@ -123,7 +123,7 @@ def _with_shuffled_copies(features: int, block: Block, _: Forest, tree: int) ->
     if block.get("round_no") != round_no:
         generator = np.random.default_rng([round_no, int(block["draw"][0]) % 2**64])
         real, copies = np.vsplit(block["codes"][0], [features])
-        block.update(
-            round_no=round_no, shuffled=np.vstack([real, generator.permuted(copies, axis=1)])
-        )
+        # The task's copy of the block keeps the shuffle for the round's other trees.
+        block["round_no"] = round_no
+        block["shuffled"] = np.vstack([real, generator.permuted(copies, axis=1)])
     return block["shuffled"]

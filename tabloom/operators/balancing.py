@@ -8,7 +8,6 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.columns import as_column
 from tabloom.functions.randomness import random_index, random_order, random_uniform
 from tabloom.functions.vectors import interpolate, vector_of
 from tabloom.operators.neighbors import nearest_others
@@ -22,13 +21,16 @@ MAX_CLASSES = 256
 
 
 class _Class(NamedTuple):
-    """A class of a table numbered by class: its rows are `first` to `first + size - 1`."""
+    """A class of a table numbered by class: its first row, its size and what it lacks."""
 
     label: Any
     first: int
     size: int
     shortfall: int
 
+    def members(self, numbered: DataFrame) -> DataFrame:
+        return numbered.where(F.col("_row_no").between(self.first, self.first + self.size - 1))
+
 
 def undersample(df: DataFrame, key: str, label: str, seed: int) -> DataFrame:
     """Add `kept`: true for as many random rows of each class as the smallest class has."""
@@ -43,14 +45,14 @@ def oversample(df: DataFrame, key: str, label: str, seed: int) -> DataFrame:
     billions of times without one task making all the copies.
     """
     numbered, classes = _number_by_class(df, key, label, seed)
-    draws = [
-        df.sparkSession.range(group.shortfall).select(
-            (group.first + random_index("id", group.size, seed, f"repeat/{group.label}"))
-        )
-        for group in classes
-    ]
-    drawn = reduce(DataFrame.union, draws, df.sparkSession.range(0)).toDF("_row_no")
-    return numbered.unionByName(drawn.join(numbered, "_row_no")).drop("_row_no")
+
+    def repeats(group: _Class) -> DataFrame:
+        drawn = group.first + random_index("id", group.size, seed, f"repeat/{group.label}")
+        draws = df.sparkSession.range(group.shortfall).select(drawn.alias("_row_no"))
+        return draws.join(group.members(numbered), "_row_no")
+
+    added = [repeats(group) for group in classes if group.shortfall]
+    return reduce(DataFrame.unionByName, added, numbered).drop("_row_no")
 
 
 def smote(
@@ -62,18 +64,14 @@ def smote(
     the base's nearest classmates on features scaled to 0-1 (Chawla et al., 2002). The rows of a
     class take turns as the base. `features` is an array in the original units.
     """
-    points = df.select(
-        key,
-        label,
-        vector_of(features).alias("features"),
-        Scaler.fit(df, features).vector(RANGE).alias("vector"),
-    )
-    numbered, classes = _number_by_class(points, key, label, seed)
+    numbered, classes = _number_by_class(df.select(key, label, *features), key, label, seed)
+    numbered = numbered.withColumn("features", vector_of(features))
+    point = [F.col(key).alias("id"), Scaler.fit(numbered, features).vector(RANGE).alias("vector")]
 
     def synthesize(group: _Class) -> DataFrame:
-        members = numbered.where(as_column(label).eqNullSafe(group.label))
+        members = group.members(numbered)
         choices = min(neighbors, group.size - 1)
-        nearest = nearest_others(members.select(F.col(key).alias("id"), "vector"), choices)
+        nearest = nearest_others(members.select(*point), choices)
         chosen_rank = random_index("id", choices, seed, f"towards/{group.label}") + 1
         plan = df.sparkSession.range(group.shortfall).select(
             (group.first + F.col("id") % group.size).alias("_row_no"),

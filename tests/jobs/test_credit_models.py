@@ -42,21 +42,16 @@ def test_decision_tree_predicts_its_leaves_training_shares(spark, sample, labell
     assert held_out_auc(result) >= 0.68
     nodes = frame(Run.latest(spark, "credit_decision_tree", output).read("nodes"), "node_id")
     assert nodes["size"][nodes.is_leaf].to_dict() == train.leaf_id.value_counts().to_dict()
-    assert (
-        nodes.groupby("parent_id")["size"].sum().to_numpy() == nodes["size"][~nodes.is_leaf]
-    ).all()
+    assert list(nodes.groupby("parent_id")["size"].sum()) == list(nodes["size"][~nodes.is_leaf])
 
 
 def test_saved_forest_scores_loans_without_ids_or_labels(spark, sample, output):
     result = frame(credit.credit_random_forest(spark, sample.folder, output_dir=output), "loan_id")
     assert held_out_auc(result) >= 0.76
     forest = Run.latest(spark, "credit_random_forest", output).load_model("forest", Forest)
-    new = read_table(
-        spark, sample.folder, "loans"
-    ).withColumnRenamed("loan_id", "no").drop("defaulted")
-    assert (
-        frame(forest.with_votes(new, ["no"]), "no")["mean"][result.index] == result.prob_yes
-    ).all()
+    new = read_table(spark, sample.folder, "loans").withColumnRenamed("loan_id", "no")
+    votes = frame(forest.with_votes(new.drop("defaulted"), ["no"]), "no")
+    assert (votes["mean"][result.index] == result.prob_yes).all()
 
 
 def test_boosted_trees_ignore_the_test_labels(spark, sample, built):
@@ -135,9 +130,8 @@ def test_a_fold_takes_no_part_in_the_tree_that_predicts_it(spark, sample, built)
     assert result.fold.count() == result.prob_yes.count() == len(result) * 9 // 10
     areas = [area_under_curve(f.actual == "yes", f.prob_yes) for _, f in result.groupby("fold")]
     assert len(areas) == 10 and 0.7 <= np.mean(areas) <= 0.92
-    changed, watched = set(
-        result.index[result.fold == 3][::2]
-    ), result.index[result.fold == 3][1::2]
+    one_fold = result.index[result.fold == 3]
+    changed, watched = set(one_fold[::2]), one_fold[1::2]
     distortion = {"defaulted": "yes", "amount": 1, "age": 99}
     built.write(
         "loans", [r | distortion if r["loan_id"] in changed else r for r in sample.rows("loans")]

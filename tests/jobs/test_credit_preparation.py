@@ -28,9 +28,8 @@ def test_choice_depends_on_the_seed_and_not_on_the_stored_order(spark, tiny, bui
 
 
 def test_holdout_has_exact_sizes_and_ignores_the_order_of_ids(spark, sample, output):
-    subsets = frame(
-        credit.credit_holdout_split(spark, sample.folder, output_dir=output), "loan_id"
-    ).subset
+    job = credit.credit_holdout_split(spark, sample.folder, output_dir=output)
+    subsets = frame(job, "loan_id").subset
     n = len(subsets)
     sizes = {"train": n // 2, "validate": 3 * n // 4 - n // 2, "test": n - 3 * n // 4}
     assert subsets.value_counts().to_dict() == sizes

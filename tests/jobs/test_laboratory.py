@@ -17,9 +17,8 @@ def parsed_lines(spark, job, output, folder):
 def error_ratio(result):
     train, test = result[result.subset == "train"], result[result.subset == "test"]
     assert len(train) == len(result) * 3750 // 4898 and train.index.max() < test.index.min()
-    return (test.predicted - test.quality).abs().mean() / (
-        train.quality.mean() - test.quality
-    ).abs().mean()
+    baseline = (train.quality.mean() - test.quality).abs().mean()
+    return (test.predicted - test.quality).abs().mean() / baseline
 
 
 def test_regression_tree_predicts_leaf_means(spark, sample):

@@ -132,9 +132,10 @@ def test_stepwise_selection_takes_the_best_step_each_time(spark, odd):
 
     for direction, chosen in {"forward": set(), "backward": set(names)}.items():
         steps, left = [(None, aic(chosen))], list(names)
-        while left and aic(
-            chosen ^ {best := min(left, key=lambda n: aic(chosen ^ {n}))}
-        ) < steps[-1][1]:
+        while left:
+            best = min(left, key=lambda name: aic(chosen ^ {name}))
+            if aic(chosen ^ {best}) >= aic(chosen):
+                break
             chosen ^= {best}
             left.remove(best)
             steps.append((best, aic(chosen)))

@@ -108,18 +108,16 @@ def test_undersampling_keeps_the_smallest_class_size(spark, odd, profiles):
 
 
 def test_oversampling_fills_up_to_the_largest_class(spark, odd, profiles):
-    result, sizes = frame(
-        teens.teen_oversample(spark, odd.folder), "profile_id"
-    ), profiles["class"].value_counts()
+    result = frame(teens.teen_oversample(spark, odd.folder), "profile_id")
+    sizes = profiles["class"].value_counts()
     assert list(result.index) == list(profiles.index)
     assert set(result.groupby("gender").copies.sum()) == {sizes.max()}
     assert (result.copies[result.gender == sizes.idxmax()] == 1).all()
 
 
 def test_synthetic_profiles_lie_between_near_classmates(spark, odd, profiles):
-    result, used = frame(teens.teen_smote(spark, odd.folder)), profiles.dropna(
-        subset=["gradyear", "friends"]
-    )
+    result = frame(teens.teen_smote(spark, odd.folder))
+    used = profiles.dropna(subset=["gradyear", "friends"])
     ages = used.age.fillna(used.groupby("gradyear").age.transform("median")).fillna(
         used.age.median()
     )
@@ -132,9 +130,8 @@ def test_synthetic_profiles_lie_between_near_classmates(spark, odd, profiles):
         classmates = points[used["class"] == gender]
         assert np.ptp(rows.profile_id.value_counts().reindex(classmates.index, fill_value=0)) <= 1
         for row in rows.itertuples():
-            gaps = np.square(
-                classmates - points.loc[row.profile_id]
-            ).sum(axis=1).drop(row.profile_id)
+            others = classmates.drop(row.profile_id)
+            gaps = np.square(others - points.loc[row.profile_id]).sum(axis=1)
             assert gaps[row.neighbor_id] <= gaps.nsmallest(5).max() + 1e-9
             base, target = features.loc[row.profile_id], features.loc[row.neighbor_id]
             between = base + row.fraction * (target - base)

@@ -37,9 +37,8 @@ def test_logistic_fit_ends_on_separable_classes(rows):
 
 def test_columns_are_minimised_independently():
     generator = np.random.default_rng(8)
-    matrix, targets = generator.normal(
-        size=(40, 6)
-    ) * np.arange(1, 7), generator.normal(size=(40, 3))
+    matrix = generator.normal(size=(40, 6)) * np.arange(1, 7)
+    targets = generator.normal(size=(40, 3))
 
     def objective(points, problems):
         residuals = matrix @ points - targets[:, problems]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabloom.plans import blocks, materialize, ordering
-from tests.support import frame, tuples
+from tests.support import frame, lose_executor_storage, tuples
 
 
 @pytest.fixture(scope="module")
@@ -35,9 +35,8 @@ def test_running_totals_carry_over_between_slices(skewed):
 
 def test_ranks_are_shared_by_ties(skewed):
     table = frame(ordering.with_rank(skewed, F.col("x"), "rank", ["group"]), "id")
-    assert (
-        table["rank"] == table.groupby("group", dropna=False).x.rank("min", ascending=False)
-    ).all()
+    expected = table.groupby("group", dropna=False).x.rank("min", ascending=False)
+    assert (table["rank"] == expected).all()
 
 
 @pytest.mark.parametrize(
@@ -55,9 +54,8 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, skewed, width, i
         F.col("id").alias("x"), F.repeat(F.lit("é"), width).alias("text")
     )
     joined = skewed.join(materialize.lookup_table(table, max_bytes=100_000), "x")
-    assert (
-        "strategy=broadcast" in joined._jdf.queryExecution().analyzed().toString()
-    ) == is_broadcast
+    plan = joined._jdf.queryExecution().analyzed().toString()
+    assert ("strategy=broadcast" in plan) == is_broadcast
 
 
 def test_popular_keys_are_joined_apart_from_the_rest(skewed, monkeypatch):
@@ -102,15 +100,10 @@ def test_narrow_partial_sums_do_not_overflow():
 
 
 def test_cached_blocks_are_rebuilt_when_executors_lose_them(spark):
-    def lose_all_cached_blocks():
-        manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager()
-        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs().keys():
-            manager.removeRdd(rdd_id)
-
     with blocks.CachedBlocks(spark.range(100), "id", rows=100, rows_per_task=30) as cached:
         for step in range(1, blocks.UPDATES_PER_CHECKPOINT + 3):
             cached.update(lambda block, change: {"id": block["id"] + change}, 1)
             assert cached.total(lambda block: block["id"].sum()) == 4950 + 100 * step
             if step in (2, blocks.UPDATES_PER_CHECKPOINT + 1):
-                lose_all_cached_blocks()
+                lose_executor_storage(spark)
     assert not spark.sparkContext._jsc.getPersistentRDDs()

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.sources.tables import SCHEMAS
 
@@ -88,6 +88,14 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert _close(got, wanted), f"{got} != {wanted}"
 
 
+def lose_executor_storage(spark: SparkSession) -> None:
+    """Drop what a lost executor takes with it: all shuffle outputs and cached blocks."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
+        environment.blockManager().removeRdd(rdd_id)
+
+
 def area_under_curve(is_positive: pd.Series, scores: pd.Series) -> float:
     """The AUC by comparing every positive with every negative."""
     gaps = scores[is_positive].to_numpy()[:, None] - scores[~is_positive].to_numpy()
