@@ -82,6 +82,11 @@ def merge_spans(
     return starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
 
 
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    """Log-odds as chances."""
+    return 0.5 + 0.5 * np.tanh(margins / 2)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one."""
     values = (values ^ (values >> np.uint64(30))) * _MULTIPLIERS[0]

@@ -6,7 +6,16 @@ A digest stands for a text or a list, so that two runs can be compared without s
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.llm import chat, pii
+from tabloom.llm.chat_layouts import canonical_turns
+from tabloom.llm.decontamination import find_contamination
+from tabloom.llm.jaccard import similar_groups
+from tabloom.llm.jobs.models import QUALITY_THRESHOLD, is_held_out, pii_detector, quality_model
 from tabloom.llm.jobs.tables import read_table
+from tabloom.llm.licenses import TEMPLATES, scan_licenses
+from tabloom.llm.neighbors import nearest_by_inner_product
+from tabloom.llm.packing import pack_documents
+from tabloom.llm.quality import with_quality
 from tabloom.llm.substrings import remove_repeated_words
 from tabloom.llm.suffixes import remove_repeated_bytes
 
@@ -35,5 +44,100 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was kept from the model."""
+    docs = read_table(spark, data_dir, "documents")
+    return with_quality(docs, quality_model(docs, data_dir)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the licenses whose notices it holds, how well the best matches, and where."""
+    matches = F.col("matches")
+    return scan_licenses(read_table(spark, data_dir, "documents"), TEMPLATES).select(
+        "doc_id",
+        F.size(matches).cast("bigint").alias("n_matches"),
+        F.array_join(F.sort_array(F.array_distinct(matches.license)), ",").alias("licenses"),
+        F.array_max(matches.coverage).alias("best_coverage"),
+        _listed(matches, "license").alias("spans"),
+    )
+
+
+def chat_round_trip(records: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the loss mask as read back from the result."""
+    formatted, turns, loss = F.col("formatted"), F.col("turns"), F.col("loss")
+    read_back = chat.format_conversations(canonical_turns(records)).withColumns(
+        {
+            "turns": chat.read_turns(formatted),
+            "loss": F.array_join(chat.read_loss_texts(formatted, F.col("loss_spans")), ""),
+        }
+    )
+    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size(turns).cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("bigint").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        F.length(formatted).cast("bigint").alias("formatted_chars"),
+    )
+
+
+def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products among all embeddings, for every id divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_by_inner_product(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of the spans that their format proves, and all spans."""
+    found = pii.find_personal_data(read_table(spark, data_dir, "documents"), pii_detector(spark))
+    certain = F.filter("spans", lambda span: span.certain)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("bigint")
+
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in pii.CERTAIN_KINDS],
+        F.sha2(_listed(certain, "kind"), 256).alias("base_sha256"),
+        _listed(F.col("spans"), "kind").alias("spans"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its words in 10-word windows of the benchmark and the items they are from."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, items, window=10).select(
+        "doc_id",
+        "n_words",
+        _total_length("spans").alias("n_hit"),
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, and its checksum."""
+    packed = pack_documents(read_table(spark, data_dir, "documents"), capacity=1024, end_id=2)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 90% Jaccard similarity between 3-word shingles."""
+    return similar_groups(read_table(spark, data_dir, "documents"), shingle=3, similarity=0.9)
+
+
+def _listed(spans: Column, label: str) -> Column:
+    written = F.transform(spans, lambda span: F.concat_ws(":", span[label], span.start, span.end))
+    return F.array_join(written, ",")
+
+
 def _total_length(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start)

@@ -6,7 +6,8 @@ as one row, a parcel.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,32 +23,84 @@ PARCELS = "bucket bigint, parcel binary"
 BUCKET_BYTES = 8 * 2**20
 MAX_HOT_KEYS = 2**20
 HOT_KEY_SAMPLE = 1 / 32
+_DESTINATION = pa.field("destination", pa.int64())
 
+Handler = Callable[[int, Iterator[pa.Table]], Iterator[pa.RecordBatch]]
 
-def bucket_count(spark: SparkSession, total_bytes: float, bucket_bytes: int) -> int:
-    """Enough buckets for each to hold about `bucket_bytes`, and one for each core at least."""
-    return max(math.ceil(total_bytes / bucket_bytes), spark.sparkContext.defaultParallelism)
 
+@dataclass(frozen=True)
+class Route:
+    """The way of records of one schema to `buckets` buckets.
 
-def wrap(records: pa.RecordBatch, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One parcel for each bucket that the records' hashed keys fall in."""
-    bucket = (keys % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    records, bucket = records.take(order), bucket[order]
-    starts = np.flatnonzero(changes(bucket))
-    compress = zstandard.ZstdCompressor(level=1).compress
-    parcels = [
-        compress(records[start:stop].serialize())
-        for start, stop in zip(starts, [*starts[1:], len(bucket)])
-    ]
-    columns = {"bucket": bucket[starts].astype(np.int64), "parcel": pa.array(parcels, pa.binary())}
-    return pa.record_batch(columns)
-
+    A chunk's records are never spread over more than `fan_out` parcels, or these would be tiny.
+    With more buckets they go to a range of buckets first, where they are bundled anew.
+    """
 
-def unwrap(
-    batches: Iterable[pa.RecordBatch], schema: pa.Schema, limit: float = math.inf
+    schema: pa.Schema
+    buckets: int
+    fan_out: int = 2**14
+
+    @classmethod
+    def sized(
+        cls, spark: SparkSession, schema: pa.Schema, total_bytes: float, bucket_bytes: int
+    ) -> "Route":
+        """Enough buckets for each to hold about `bucket_bytes`, and one per core at least."""
+        cores = spark.sparkContext.defaultParallelism
+        return cls(schema, max(math.ceil(total_bytes / bucket_bytes), cores))
+
+    def wrap(self, columns: Sequence, keys: np.ndarray) -> pa.RecordBatch:
+        """Bundle records into parcels by their hashed keys."""
+        buckets = (keys % np.uint64(self.buckets)).view(np.int64)
+        return self._wrap(pa.record_batch(columns, self.schema), buckets, self._strides()[0])
+
+    def deliver(
+        self, parcels: DataFrame, handle: Handler, schema: str, limit: float = math.inf
+    ) -> DataFrame:
+        """Call `handle` with each bucket and its records, in tables of about `limit` bytes."""
+        for stride in self._strides()[:-1]:
+            parcels = self._relay(parcels, stride)
+
+        def receive(
+            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
+            return handle(key[0].as_py(), _unwrap(batches, self.schema, limit))
+
+        return parcels.groupBy("bucket").applyInArrow(receive, schema)
+
+    def _strides(self) -> list[int]:
+        """How many buckets share a parcel on each leg of the way."""
+        strides = [1]
+        while strides[0] * self.fan_out < self.buckets:
+            strides.insert(0, strides[0] * self.fan_out)
+        return strides
+
+    def _relay(self, parcels: DataFrame, stride: int) -> DataFrame:
+        def rewrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for table in _unwrap(batches, self.schema.append(_DESTINATION), 2 * BUCKET_BYTES):
+                (records,) = table.drop_columns(_DESTINATION.name).to_batches()
+                yield self._wrap(records, table[-1].to_numpy(), stride // self.fan_out)
+
+        salted = parcels.withColumn("salt", F.pmod(F.xxhash64("parcel"), F.lit(stride // 2)))
+        return salted.groupBy("bucket", "salt").applyInArrow(rewrap, PARCELS)
+
+    def _wrap(self, records: pa.RecordBatch, buckets: np.ndarray, stride: int) -> pa.RecordBatch:
+        if stride > 1:
+            records = records.append_column(_DESTINATION, pa.array(buckets))
+        stops = (buckets // stride).astype(np.min_scalar_type(self.buckets // stride))
+        order = np.argsort(stops, kind="stable")
+        records, stops = records.take(order), stops[order].astype(np.int64)
+        starts = np.flatnonzero(changes(stops))
+        compress = zstandard.ZstdCompressor(level=1).compress
+        parcels = [
+            compress(records[start:stop].serialize())
+            for start, stop in zip(starts, [*starts[1:], len(stops)])
+        ]
+        return pa.record_batch({"bucket": stops[starts], "parcel": pa.array(parcels, pa.binary())})
+
+
+def _unwrap(
+    batches: Iterable[pa.RecordBatch], schema: pa.Schema, limit: float
 ) -> Iterator[pa.Table]:
-    """The records of a bucket's parcels, in tables of about `limit` bytes at most."""
     decompress = zstandard.ZstdDecompressor().decompress
     held, size = [], 0
     for batch in batches:

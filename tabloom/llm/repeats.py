@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tabloom.llm import arrays
 from tabloom.llm.corpus import Corpus, stage_and_release
 from tabloom.llm.minimisers import Runs, Windows
-from tabloom.llm.parcels import PARCELS, bucket_count, find_hot_keys, unwrap, wrap
+from tabloom.llm.parcels import PARCELS, Route, find_hot_keys
 from tabloom.llm.texts import CHUNK_BYTES, Texts, chunks
 
 # A run without `packed` is known to be repeated already.
@@ -33,28 +33,27 @@ _RUN = pa.schema(
 _SPAN = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32()})
 _PACKED_BYTES = 8 * CHUNK_BYTES
 
+# The columns of some runs, and the keys that route them.
+_Records = tuple[list, np.ndarray]
+
 
 def remove_repeats(corpus: Corpus, kind: type[Windows], size: int, bucket_bytes: int) -> DataFrame:
     """Per document: `kept` bytes, its `length` in units and the `removed` spans of units."""
     if size < 1:
         raise ValueError("a window must hold at least one unit")
-    job = _Job(kind, size, bucket_bytes)
+    job = _Job(kind, size)
     packed_bytes = corpus.size_in_bytes() * kind.expansion(size)
-    buckets = bucket_count(corpus.rows.sparkSession, packed_bytes, bucket_bytes)
+    route = Route.sized(corpus.rows.sparkSession, _RUN, packed_bytes, bucket_bytes)
     hot = find_hot_keys(corpus.rows, job.loads, bucket_bytes / 2)
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, limit=2 * CHUNK_BYTES):
-            for records, keys in job.route(chunk.sort_by("doc_id"), hot.value[0]):
-                yield wrap(records, keys, buckets)
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return job.mark(batches)
+            for columns, keys in job.records(chunk.sort_by("doc_id"), hot.value[0]):
+                yield route.wrap(columns, keys)
 
+    parcels = corpus.rows.mapInArrow(send, PARCELS)
     spans = stage_and_release(
-        corpus.rows.mapInArrow(route, PARCELS)
-        .groupBy("bucket")
-        .applyInArrow(mark, "doc_id bigint, start int, end int")
+        route.deliver(parcels, job.mark, "doc_id bigint, start int, end int", 2 * bucket_bytes)
     )
     per_document = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
     return corpus.rows.join(per_document, "doc_id", "left").mapInArrow(
@@ -67,7 +66,6 @@ def remove_repeats(corpus: Corpus, kind: type[Windows], size: int, bucket_bytes:
 class _Job:
     kind: type[Windows]
     size: int
-    bucket_bytes: int
 
     def loads(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         windows = self.kind(texts, self.size)
@@ -76,10 +74,8 @@ class _Job:
         runs = runs.take(arrays.changes(runs.key, windows.rows_of(runs.start)))
         return runs.key, windows.byte_ranges(runs)[1]
 
-    def route(
-        self, chunk: pa.RecordBatch, hot_keys: np.ndarray
-    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-        """The records of all runs of a chunk that is sorted by id, with their routing keys."""
+    def records(self, chunk: pa.RecordBatch, hot_keys: np.ndarray) -> Iterator[_Records]:
+        """The records of all runs of a chunk that is sorted by id."""
         windows, ids = self.kind(chunk["text"], self.size), chunk["doc_id"].to_numpy()
         runs = windows.runs()
         is_copy = windows.later_copies(runs)
@@ -91,10 +87,10 @@ class _Job:
             yield _settled_records(windows, ids, singles.take(is_copy))
             yield from _packed_records(windows, ids, singles.take(~is_copy))
 
-    def mark(self, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(self, _: int, portions: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
         """The spans that a bucket's repeated windows cover."""
         held = _RUN.empty_table()
-        for records in unwrap(parcels, _RUN, 2 * self.bucket_bytes):
+        for records in portions:
             settled = records.filter(records["packed"].is_null())
             yield self._spans(settled, np.arange(len(settled)), 0, settled["count"].to_numpy())
             runs = pa.concat_tables([held, records.filter(records["packed"].is_valid())])
@@ -144,23 +140,19 @@ def _single_windows(windows: Windows, runs: Runs) -> Iterator[Runs]:
         yield singles._replace(key=arrays.hash_slices(windows.data, *windows.byte_ranges(singles)))
 
 
-def _packed_records(
-    windows: Windows, ids: np.ndarray, runs: Runs
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _packed_records(windows: Windows, ids: np.ndarray, runs: Runs) -> Iterator[_Records]:
     for portion in arrays.portions(windows.byte_ranges(runs)[1], _PACKED_BYTES):
         part = runs.take(portion)
         rows = windows.rows_of(part.start)
         starts, tags = part.start - windows.firsts[rows], part.key >> np.uint64(32)
         columns = [ids[rows], starts, part.count, tags, part.lead, windows.packed(part)]
-        yield pa.record_batch(columns, _RUN), part.key
+        yield columns, part.key
 
 
-def _settled_records(
-    windows: Windows, ids: np.ndarray, runs: Runs
-) -> tuple[pa.RecordBatch, np.ndarray]:
+def _settled_records(windows: Windows, ids: np.ndarray, runs: Runs) -> _Records:
     rows = windows.rows_of(runs.start)
     starts = runs.start - windows.firsts[rows]
     rows, starts, stops = arrays.merge_spans(rows, starts, starts + runs.count)
     unused = np.zeros_like(rows)
     columns = [ids[rows], starts, stops - starts, unused, unused, pa.nulls(len(rows), pa.binary())]
-    return pa.record_batch(columns, _RUN), arrays.mix(ids[rows].view(np.uint64))
+    return columns, arrays.mix(ids[rows].view(np.uint64))

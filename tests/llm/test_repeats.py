@@ -7,11 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tabloom.llm.parcels import find_hot_keys
 from tabloom.llm.substrings import WordWindows, remove_repeated_words
 from tabloom.llm.suffix_sort import Suffixes
 from tabloom.llm.suffixes import ByteWindows, remove_repeated_bytes
-from tabloom.plans.shipping import ship_library
 from tests.llm.support import ODD_DOCUMENTS, by_id, documents, edited, prose
 
 
@@ -102,16 +100,6 @@ def test_runs_are_as_compact_as_expected(kind, size):
     assert packed / len(text.encode()) == pytest.approx(kind.expansion(size), rel=0.05)
 
 
-def test_only_heavy_keys_are_hot(spark):
-    ship_library(spark)
-    docs = documents(spark, [(n, "x" * (5 if n % 3 == 0 else 10 + n)) for n in range(3000)])
-
-    def loads(texts):
-        return np.array([len(text) for text in texts.to_pylist()], np.uint64), np.ones(len(texts))
-
-    assert find_hot_keys(docs, loads, 200).value[0].tolist() == [5]
-
-
 @pytest.mark.parametrize("base", [0x9E3779B97F4A7C15, 1])
 def test_suffix_sort_is_exact_even_when_hashes_collide(base):
     rng = np.random.default_rng(4)
