@@ -25,5 +25,5 @@ def catalog() -> dict[str, Job]:
 
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL that states the job's result over the same tables, if SQL can state it."""
-    statement = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    statement = files(job.__module__) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
