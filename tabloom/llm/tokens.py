@@ -46,7 +46,7 @@ def tokenize_pieces(
     end = np.array([end_id], "<u4")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(definition.value)
+        encoder = _load_encoder(definition.value)
         for chunk in chunks(batches):
             encoded = [encoder.encode(text) for text in chunk["text"].to_pylist()]
             totals = np.array([len(ids) + 1 for ids in encoded])
@@ -90,7 +90,9 @@ class Encoder:
         return self._ranked.encode_to_numpy(text, disallowed_special=())
 
 
-load_encoder = lru_cache(maxsize=1)(Encoder)
+@lru_cache(maxsize=1)
+def _load_encoder(definition: str) -> Encoder:
+    return Encoder(definition)
 
 
 def _as_ranked_bytes(settings: dict) -> tiktoken.Encoding | None:
