@@ -62,7 +62,8 @@ def similar_groups(
     postings = _with_hubs(stage(postings.join(distinct, "doc_id")))
     members = postings.groupBy("doc_id", "size", "copies").agg(F.min("hub").doc_id.alias("family"))
     members = _deal(stage(members.withColumn("settled", F.lit(False))), cell_shingles)
-    sets = _sets_of(corpus.rows.join(members.select("doc_id", "copies"), "doc_id"), shingle)
+    wanted = members.select("doc_id", "copies").hint("merge")
+    sets = _sets_of(corpus.rows.join(wanted, "doc_id"), shingle)
 
     to_hubs = members.limit(0) if count_links else _connected_to_hubs(members, sets, threshold)
     if not to_hubs.isEmpty():
@@ -91,7 +92,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each of the `similar_groups`, with all its columns."""
     groups = similar_groups(docs, shingle, similarity, id_column=id_column, text_column=text_column)
-    others = stage(groups.where("doc_id != component_id").select("doc_id"))
+    others = stage(groups.where("doc_id != component_id").select("doc_id")).hint("merge")
     rows = one_row_per_id(docs, id_column, text_column)
     return rows.join(others, rows[quoted(id_column)] == others.doc_id, "anti")
 
