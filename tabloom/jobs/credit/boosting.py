@@ -10,14 +10,15 @@ from tabloom.functions.columns import constant
 from tabloom.functions.randomness import DEFAULT_SEED
 from tabloom.jobs.credit import loans as credit
 from tabloom.jobs.credit.loans import DEFAULT, FOLDS, SPLIT_COLUMNS, VERDICTS
-from tabloom.models.trees.boosting import Boosting, boost
+from tabloom.models.trees.boosting import boost, held_out_scores
 from tabloom.models.trees.ensembles import BoostedTrees
 from tabloom.models.trees.losses import AdaBoostLoss
-from tabloom.models.trees.training import Resamples
+from tabloom.models.trees.sequence import Boosting
+from tabloom.models.trees.training import MAX_BINS, Resamples
 from tabloom.operators.evaluation import COUNTS, cases, confusion_counts
-from tabloom.operators.reports import Classes, report_classifier
+from tabloom.operators.reports import Classes, report_counts
 from tabloom.operators.splits import training
-from tabloom.plans.materialize import small_table, spread
+from tabloom.plans.materialize import small_table, spread, stage
 from tabloom.sources.runs import Run
 
 
@@ -27,6 +28,7 @@ def credit_boosted_trees(
     *,
     trees: int = 10,
     min_node_size: int = 20,
+    max_bins: int = MAX_BINS,
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -34,7 +36,7 @@ def credit_boosted_trees(
     loans = credit.split_loans(spark, data_dir, seed)
     setting = Boosting(trees, max_depth=4, learning_rate=0.5, min_leaf=min_node_size)
     with Run(spark, "credit_boosted_trees", output_dir) as run:
-        model = _fit(run, training(loans), setting, seed)
+        model = fit_and_save(run, training(loans), setting, seed, max_bins)
         scored = model.with_probability(loans, DEFAULT.score, SPLIT_COLUMNS)
         return credit.publish_holdout(run, scored)
 
@@ -48,6 +50,7 @@ def credit_gradient_boosting(
     learning_rate: float = 0.3,
     row_share: float = 1.0,
     min_gain: float = 3.0,
+    max_bins: int = MAX_BINS,
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -59,7 +62,7 @@ def credit_gradient_boosting(
     setting = Boosting(trees, max_depth, learning_rate, row_share, min_gain=min_gain, min_leaf=20)
     classes = Classes(0, 1, score="prob_default")
     with Run(spark, "credit_gradient_boosting", output_dir) as run:
-        model = _fit(run, training(loans), setting, seed)
+        model = fit_and_save(run, training(loans), setting, seed, max_bins)
         loans = spread(loans, "loan_id")
         run.report(training_loss=_log_loss(model, training(loans), [*range(10, trees, 10), trees]))
         scored = model.with_probability(loans, classes.score, SPLIT_COLUMNS)
@@ -73,32 +76,30 @@ def credit_adaboost(
     *,
     trees: int = 100,
     max_depth: int = 1,
+    max_bins: int = MAX_BINS,
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Trace AdaBoost.M1 tree by tree: its weighted error, its weight and the vote so far.
 
-    The ten models of a cross-validation are boosted in the same passes.
+    The run also has the report of a ten-fold cross-validation.
     """
     loans = credit.in_folds(credit.labelled_loans(spark, data_dir), seed)
-    with credit.training_set(loans, seed, FOLDS + 1) as train:
-        setting = Boosting(trees, max_depth, min_leaf=0)
-        experiment = boost(train, [setting], Resamples(FOLDS), AdaBoostLoss())
-    model = experiment.model()
+    setting, loss = Boosting(trees, max_depth, min_leaf=0), AdaBoostLoss()
+    with credit.training_set(loans, seed, max_bins, FOLDS) as train:
+        model = boost(train, setting, loss)
+        signs = stage(held_out_scores(train, [setting], Resamples(FOLDS), loss, np.sign))
     final = model.with_probability(loans, DEFAULT.score, ["loan_id", "actual"])
-    validated = experiment.held_out_margins(loans, DEFAULT.truth(), [(0, trees)]).select(
-        DEFAULT.label(F.col("positive")).alias("actual"),
-        DEFAULT.label(F.col("margin") > 0).alias("predicted"),
-    )
+    validated = confusion_counts(signs, F.col("positive"), F.col("score") > 0, weight="n")
     with Run(spark, "credit_adaboost", output_dir) as run:
         run.save_model("model", model)
         run.report(predictions=DEFAULT.with_verdict(final))
-        report_classifier(run, validated, VERDICTS, "cross_validated")
-        return run.write("trace", _trace(model, loans, experiment.errors[0]))
+        report_counts(run, validated, VERDICTS, "cross_validated")
+        return run.write("trace", _trace(model, loans))
 
 
-def _trace(model: BoostedTrees, loans: DataFrame, errors: np.ndarray) -> DataFrame:
-    errors = errors[np.isfinite(errors)]
+def _trace(model: BoostedTrees, loans: DataFrame) -> DataFrame:
+    errors = model.errors
     numbers, alphas = range(1, len(errors) + 1), 0.5 * np.log((1 - errors) / errors)
     schema = "trees int, weighted_error double, alpha double"
     weights = small_table(loans.sparkSession, zip(numbers, errors, alphas), schema)
@@ -109,9 +110,12 @@ def _trace(model: BoostedTrees, loans: DataFrame, errors: np.ndarray) -> DataFra
     )
 
 
-def _fit(run: Run, loans: DataFrame, setting: Boosting, seed: int) -> BoostedTrees:
-    with credit.training_set(loans, seed, trees_per_pass=2**setting.max_depth // 4) as train:
-        model = boost(train, [setting]).model()
+def fit_and_save(
+    run: Run, loans: DataFrame, setting: Boosting, seed: int, max_bins: int
+) -> BoostedTrees:
+    """Boost on labelled loans, and store the trees with their levels as the run's `model`."""
+    with credit.training_set(loans, seed, max_bins) as train:
+        model = boost(train, setting)
     run.save_model("model", model)
     return model
 

@@ -1,4 +1,7 @@
-"""Predict loan default by the vote of many trees, each grown on its own bootstrap sample."""
+"""Predict loan default by the vote of many trees, each grown on its own bootstrap sample.
+
+A leaf holds ten loans and `min_leaf_share` of all loans at least; pass 0 for the finest trees.
+"""
 
 import math
 from dataclasses import replace
@@ -11,12 +14,14 @@ from tabloom.jobs.credit import loans as credit
 from tabloom.jobs.credit.loans import DEFAULT, FOLDS, PREDICTORS, SPLIT_COLUMNS, VERDICTS
 from tabloom.models.trees.forest import Forest
 from tabloom.models.trees.growing import Growth, grow
+from tabloom.models.trees.training import MAX_BINS
 from tabloom.operators.reports import report_classifier
 from tabloom.operators.splits import training
 from tabloom.plans.materialize import small_table, spread
 from tabloom.sources.runs import Run
 
-BAGGED_TREE = Growth(max_depth=10, min_leaf=10, min_leaf_share=0.002)
+MIN_LEAF_SHARE = 0.002
+BAGGED_TREE = Growth(max_depth=10, min_leaf=10)
 FOREST_TREE = replace(BAGGED_TREE, predictors_per_split=math.isqrt(len(PREDICTORS)))
 
 
@@ -25,12 +30,14 @@ def credit_random_forest(
     data_dir: str,
     *,
     trees: int = 100,
+    min_leaf_share: float = MIN_LEAF_SHARE,
+    max_bins: int = MAX_BINS,
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Fit a random forest on nine tenths of the loans, and give each loan its chance of default."""
     loans = credit.split_loans(spark, data_dir, seed)
-    forest = _random_forest(training(loans), trees, seed)
+    forest = _random_forest(training(loans), trees, min_leaf_share, max_bins, seed)
     votes = forest.with_votes(spread(loans, "loan_id"), SPLIT_COLUMNS)
     scored = votes.select(*SPLIT_COLUMNS, F.col("mean").alias(DEFAULT.score))
     with Run(spark, "credit_random_forest", output_dir) as run:
@@ -39,10 +46,17 @@ def credit_random_forest(
 
 
 def credit_forest_importance(
-    spark: SparkSession, data_dir: str, *, trees: int = 100, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trees: int = 100,
+    min_leaf_share: float = MIN_LEAF_SHARE,
+    max_bins: int = MAX_BINS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Rank the predictors by their share of a random forest's fall in Gini impurity."""
-    forest = _random_forest(training(credit.split_loans(spark, data_dir, seed)), trees, seed)
+    loans = credit.split_loans(spark, data_dir, seed)
+    forest = _random_forest(training(loans), trees, min_leaf_share, max_bins, seed)
     falls = forest.error_falls().sum(axis=0)
     shares = dict(zip(PREDICTORS, falls / (falls.sum() or 1)))
     ranked = sorted(shares, key=lambda name: (-shares[name], name))
@@ -55,12 +69,14 @@ def credit_forest_out_of_bag(
     data_dir: str,
     *,
     trees: int = 500,
+    min_leaf_share: float = MIN_LEAF_SHARE,
+    max_bins: int = MAX_BINS,
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Judge a forest without a test set: each loan is voted on by the trees that never saw it."""
     loans = credit.labelled_loans(spark, data_dir)
-    forest = _random_forest(loans, trees, seed)
+    forest = _random_forest(loans, trees, min_leaf_share, max_bins, seed)
     is_default = F.when(F.col("voters") > 0, 2 * F.col("votes_yes") > F.col("voters"))
     votes = forest.with_votes(spread(loans, "loan_id"), ["loan_id", "actual"], unseen=True).select(
         "loan_id",
@@ -80,6 +96,8 @@ def credit_bagged_trees(
     data_dir: str,
     *,
     trees: int = 25,
+    min_leaf_share: float = MIN_LEAF_SHARE,
+    max_bins: int = MAX_BINS,
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -90,8 +108,9 @@ def credit_bagged_trees(
     """
     loans = credit.in_folds(credit.labelled_loans(spark, data_dir), seed)
     left_out_folds = [fold for fold in range(FOLDS + 1) for _ in range(trees)]
-    with credit.training_set(loans, seed, len(left_out_folds), folds=FOLDS) as train:
-        forest = grow(train, BAGGED_TREE, left_out_folds, bootstrap=True)
+    growth = replace(BAGGED_TREE, min_leaf_share=min_leaf_share)
+    with credit.training_set(loans, seed, max_bins, len(left_out_folds), folds=FOLDS) as train:
+        forest = grow(train, growth, left_out_folds, bootstrap=True)
     verdict = DEFAULT.label(2 * F.col("votes_yes") > trees)
     kept = ["loan_id", "actual", "fold", "cv_predicted"]
     validated = forest.with_votes(spread(loans, "loan_id"), loans.columns, unseen=True)
@@ -107,6 +126,9 @@ def credit_bagged_trees(
     return predictions
 
 
-def _random_forest(loans: DataFrame, trees: int, seed: int) -> Forest:
-    with credit.training_set(loans, seed, trees) as train:
-        return grow(train, FOREST_TREE, [0] * trees, bootstrap=True)
+def _random_forest(
+    loans: DataFrame, trees: int, min_leaf_share: float, max_bins: int, seed: int
+) -> Forest:
+    growth = replace(FOREST_TREE, min_leaf_share=min_leaf_share)
+    with credit.training_set(loans, seed, max_bins, trees) as train:
+        return grow(train, growth, [0] * trees, bootstrap=True)

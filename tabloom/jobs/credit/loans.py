@@ -47,9 +47,11 @@ def in_folds(loans: DataFrame, seed: int, strata: Sequence[str] = ()) -> DataFra
     return assign_folds(loans, "loan_id", FOLDS, seed, strata)
 
 
-def training_set(loans: DataFrame, seed: int, trees_per_pass: int, folds: int = 0) -> TrainingSet:
-    """The loans prepared for learning who defaults."""
-    options = {"seed": seed, "folds": folds, "trees_per_pass": trees_per_pass}
+def training_set(
+    loans: DataFrame, seed: int, max_bins: int, trees_per_pass: int = 1, folds: int = 0
+) -> TrainingSet:
+    """The loans prepared for learning who defaults, each number cut into `max_bins` intervals."""
+    options = {"seed": seed, "folds": folds, "trees_per_pass": trees_per_pass, "max_bins": max_bins}
     return TrainingSet(loans, "loan_id", PREDICTORS, DEFAULT.truth(), **options)
 
 

@@ -14,6 +14,7 @@ from tabloom.models.trees.forest import Forest
 from tabloom.models.trees.gains import information_gain
 from tabloom.models.trees.growing import Growth, grow
 from tabloom.models.trees.pruning_search import PruningSearch, TreeSize
+from tabloom.models.trees.training import MAX_BINS
 from tabloom.operators.evaluation import COUNTS, Ranking, cases, with_class_metrics
 from tabloom.operators.reports import report_classifier
 from tabloom.operators.splits import held_out, stratified_split, training
@@ -21,7 +22,7 @@ from tabloom.operators.tuning import Scores, random_grid, regular_grid, summariz
 from tabloom.plans.materialize import checkpoint
 from tabloom.sources.runs import Run
 
-TREE = Growth(max_depth=8, gain=information_gain, min_leaf=50, min_leaf_share=0.004)
+TREE = Growth(max_depth=8, gain=information_gain, min_leaf=50)
 TREE_GRID = regular_grid(
     cost_complexity=[1e-10, 1e-7, 1e-4, 0.1], tree_depth=[1, 5, 10, 15], min_n=[2, 14, 27, 40]
 )
@@ -35,6 +36,8 @@ def credit_decision_tree(
     *,
     max_depth: int = TREE.max_depth,
     min_leaf: int = TREE.min_leaf,
+    min_leaf_share: float = 0.0,
+    max_bins: int = MAX_BINS,
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -44,8 +47,9 @@ def credit_decision_tree(
     spells the tree out, so that a refusal can be explained.
     """
     loans = credit.split_loans(spark, data_dir, seed)
-    with credit.training_set(training(loans), seed, trees_per_pass=1) as train:
-        tree = grow(train, replace(TREE, max_depth=max_depth, min_leaf=min_leaf))
+    growth = replace(TREE, max_depth=max_depth, min_leaf=min_leaf, min_leaf_share=min_leaf_share)
+    with credit.training_set(training(loans), seed, max_bins) as train:
+        tree = grow(train, growth)
     with Run(spark, "credit_decision_tree", output_dir) as run:
         run.save_model("tree", tree)
         run.report(nodes=DEFAULT.with_verdict(tree.node_table(spark, prediction=DEFAULT.score)))
@@ -53,7 +57,12 @@ def credit_decision_tree(
 
 
 def credit_tree_cross_validation(
-    spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_bins: int = MAX_BINS,
+    seed: int = DEFAULT_SEED,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Predict each training loan by a tree that never saw its fold; a tenth is held back.
 
@@ -61,7 +70,7 @@ def credit_tree_cross_validation(
     their means and standard errors.
     """
     loans = credit.split_loans(spark, data_dir, seed)
-    validated = _out_of_fold(credit.in_folds(training(loans), seed), seed)
+    validated = _out_of_fold(credit.in_folds(training(loans), seed), seed, max_bins)
     held_back = held_out(loans).select("loan_id", "actual")
     all_loans = validated.unionByName(held_back, allowMissingColumns=True)
     with Run(spark, "credit_tree_cross_validation", output_dir) as run:
@@ -74,10 +83,12 @@ def credit_tree_cross_validation(
     return predictions
 
 
-def credit_fold_kappa(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+def credit_fold_kappa(
+    spark: SparkSession, data_dir: str, *, max_bins: int = MAX_BINS, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """How steady the tree is: its kappa in each of ten stratified folds, with mean and spread."""
     loans = credit.in_folds(credit.labelled_loans(spark, data_dir), seed, strata=["actual"])
-    counts = DEFAULT.counts(_out_of_fold(loans, seed), ["fold"])
+    counts = DEFAULT.counts(_out_of_fold(loans, seed, max_bins), ["fold"])
     folds = checkpoint(with_class_metrics(counts, ["kappa"]))
     n, mean, sd = folds.agg(F.sum(cases()), F.avg("kappa"), F.stddev("kappa")).first()
     return folds.select(
@@ -91,7 +102,12 @@ def credit_fold_kappa(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT
 
 
 def credit_tree_grid_search(
-    spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_bins: int = MAX_BINS,
+    seed: int = DEFAULT_SEED,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Tune the tree's size over a regular grid by cross-validated accuracy, and test the best.
 
@@ -99,7 +115,7 @@ def credit_tree_grid_search(
     class that took no part in the search.
     """
     with Run(spark, "credit_tree_grid_search", output_dir) as run:
-        return _search(run, data_dir, TREE_GRID, seed)
+        return _search(run, data_dir, TREE_GRID, seed, max_bins)
 
 
 def credit_tree_random_search(
@@ -107,33 +123,36 @@ def credit_tree_random_search(
     data_dir: str,
     *,
     candidates: int = 4,
+    max_bins: int = MAX_BINS,
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Tune the tree over random candidates by cross-validated accuracy, and test the best."""
     with Run(spark, "credit_tree_random_search", output_dir) as run:
-        return _search(run, data_dir, random_grid(candidates, seed, **TREE_RANGES), seed)
+        return _search(run, data_dir, random_grid(candidates, seed, **TREE_RANGES), seed, max_bins)
 
 
 def _scored(tree: Forest, loans: DataFrame) -> DataFrame:
     return tree.with_leaf(loans, credit.SPLIT_COLUMNS).withColumnRenamed("leaf_mean", DEFAULT.score)
 
 
-def _out_of_fold(loans: DataFrame, seed: int) -> DataFrame:
-    with credit.training_set(loans, seed, FOLDS, folds=FOLDS) as train:
+def _out_of_fold(loans: DataFrame, seed: int, max_bins: int) -> DataFrame:
+    with credit.training_set(loans, seed, max_bins, FOLDS, folds=FOLDS) as train:
         trees = grow(train, TREE, left_out_folds=range(1, FOLDS + 1))
     kept = ["loan_id", "actual", "fold"]
     votes = trees.with_votes(loans, kept, unseen=True)
     return DEFAULT.with_verdict(votes.select(*kept, F.col("mean").alias(DEFAULT.score)))
 
 
-def _search(run: Run, data_dir: str, grid: Sequence[Mapping], seed: int) -> DataFrame:
+def _search(
+    run: Run, data_dir: str, grid: Sequence[Mapping], seed: int, max_bins: int
+) -> DataFrame:
     """Cross-validate the candidates, then test the best and an untuned tree on held-out loans."""
     labelled = credit.labelled_loans(run.spark, data_dir)
     loans = stratified_split(labelled, "loan_id", ["actual"], credit.TRAIN_SHARE, seed, F.floor)
     sizes = [TreeSize(**candidate) for candidate in grid]
     folded = credit.in_folds(training(loans), seed)
-    with credit.training_set(folded, seed, FOLDS + 1, folds=FOLDS) as train:
+    with credit.training_set(folded, seed, max_bins, FOLDS + 1, folds=FOLDS) as train:
         search = PruningSearch.fit(train, [*sizes, UNTUNED])
     scores = Scores(np.array([search.fold_accuracies(size) for size in sizes]))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tabloom.jobs.ingest.layouts import LAYOUTS, load_valid_lines
 from tabloom.models.trees.growing import Growth, grow
 from tabloom.models.trees.model_tree import ModelTree
-from tabloom.models.trees.training import TrainingSet
+from tabloom.models.trees.training import MAX_BINS, TrainingSet
 from tabloom.operators.evaluation import regression_errors
 from tabloom.operators.splits import Share, held_out, ordered_split, train_test, training
 from tabloom.operators.summaries import correlations_with
@@ -19,7 +19,7 @@ from tabloom.sources.runs import Run
 FOLDERS = {"red": "redwines", "white": "whitewines"}
 MEASURES = [name for name in LAYOUTS["whitewines"] if name != "quality"]
 WHITE_TRAIN_SHARE = Fraction(3750, 4898)
-TREE_GROWTH = Growth(max_depth=8, min_leaf=30, min_leaf_share=0.004)
+TREE_GROWTH = Growth(max_depth=8, min_leaf=30)
 
 _KEPT = ["line_id", "subset", "quality"]
 
@@ -36,7 +36,7 @@ def wine_quality_correlations(
 
 
 def wine_regression_tree(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, max_bins: int = MAX_BINS, output_dir: str | None = None
 ) -> DataFrame:
     """Predict each white wine's quality by the mean of the training wines in its leaf.
 
@@ -45,16 +45,16 @@ def wine_regression_tree(
     """
     with Run(spark, "wine_regression_tree", output_dir) as run:
         wines = _split_wines(run, data_dir, "white", WHITE_TRAIN_SHARE)
-        return _fit_and_judge(run, wines, "white", "regression_tree")[0]
+        return _fit_and_judge(run, wines, "white", "regression_tree", max_bins)[0]
 
 
 def wine_model_tree(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, max_bins: int = MAX_BINS, output_dir: str | None = None
 ) -> DataFrame:
     """Predict each white wine's quality by the linear model of the rule that it meets."""
     with Run(spark, "wine_model_tree", output_dir) as run:
         wines = _split_wines(run, data_dir, "white", WHITE_TRAIN_SHARE)
-        return _fit_and_judge(run, wines, "white", "model_tree")[0]
+        return _fit_and_judge(run, wines, "white", "model_tree", max_bins)[0]
 
 
 def wine_model_comparison(
@@ -63,6 +63,7 @@ def wine_model_comparison(
     *,
     color: str | None = None,
     model: str | None = None,
+    max_bins: int = MAX_BINS,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Test errors per colour and kind of model, beside that of always predicting the mean.
@@ -74,7 +75,7 @@ def wine_model_comparison(
 
         def compare(color: str) -> DataFrame:
             wines = _split_wines(run, data_dir, color, 0.75)
-            fits = [partial(_fit_and_judge, run, wines, color, kind) for kind in kinds]
+            fits = [partial(_fit_and_judge, run, wines, color, kind, max_bins) for kind in kinds]
             return reduce(DataFrame.union, [errors for _, errors in run_together(spark, fits)])
 
         errors = reduce(DataFrame.union, run_together(spark, [partial(compare, c) for c in colors]))
@@ -92,16 +93,17 @@ def _split_wines(run: Run, data_dir: str, color: str, train_share: Share) -> Dat
     return ordered_split(complete, "line_id", train_test(train_share))
 
 
-def _regression_tree(run: Run, wines: DataFrame, name: str) -> DataFrame:
-    with TrainingSet(training(wines), "line_id", MEASURES, F.col("quality")) as train:
+def _regression_tree(run: Run, wines: DataFrame, name: str, max_bins: int) -> DataFrame:
+    quality = F.col("quality")
+    with TrainingSet(training(wines), "line_id", MEASURES, quality, max_bins=max_bins) as train:
         tree = grow(train, TREE_GROWTH)
     run.save_model(name, tree)
     run.report(**{f"{name}_nodes": tree.node_table(run.spark)})
     return tree.with_leaf(wines, _KEPT).withColumnRenamed("leaf_mean", "predicted")
 
 
-def _model_tree(run: Run, wines: DataFrame, name: str) -> DataFrame:
-    tree = ModelTree.fit(training(wines), "line_id", MEASURES, "quality")
+def _model_tree(run: Run, wines: DataFrame, name: str, max_bins: int) -> DataFrame:
+    tree = ModelTree.fit(training(wines), "line_id", MEASURES, "quality", max_bins=max_bins)
     run.save_model(name, tree)
     run.report(**{f"{name}_rules": tree.rule_table(run.spark)})
     return tree.with_prediction(wines, _KEPT)
@@ -111,11 +113,11 @@ _LEARNERS = {"regression_tree": _regression_tree, "model_tree": _model_tree}
 
 
 def _fit_and_judge(
-    run: Run, wines: DataFrame, color: str, kind: str
+    run: Run, wines: DataFrame, color: str, kind: str, max_bins: int
 ) -> tuple[DataFrame, DataFrame]:
     """Every wine's prediction, and one row of test errors; both are written."""
     name = f"{color}_{kind}"
-    predictions = run.write(f"{name}_predictions", _LEARNERS[kind](run, wines, name))
+    predictions = run.write(f"{name}_predictions", _LEARNERS[kind](run, wines, name, max_bins))
     n_train, mean_quality = training(predictions).agg(F.count("*"), F.avg("quality")).first()
     figures = regression_errors("quality", "predicted")
     errors = held_out(predictions).agg(

@@ -10,15 +10,14 @@ from tabloom.functions.randomness import DEFAULT_SEED, random_uniform
 from tabloom.jobs.passengers.features import is_child, with_known_fate
 from tabloom.models.logistic import coefficient_table, stepwise_selection
 from tabloom.models.trees.growing import Growth, grow
-from tabloom.models.trees.relevance import find_relevant_features
-from tabloom.models.trees.training import TrainingSet
+from tabloom.models.trees.relevance import MIN_LEAF_SHARE, find_relevant_features
+from tabloom.models.trees.training import MAX_BINS, TrainingSet
 from tabloom.operators.encoding import observed_levels
 from tabloom.operators.imputation import fill_with_mean, flag_missing
 from tabloom.plans.materialize import checkpoint, small_table
 from tabloom.sources.runs import Run
 from tabloom.sources.tables import read_table
 
-MAX_EXACT_BINS = 4096
 STEPWISE_TERMS = ("age", "age_mvi", "embarked", "sex", "pclass", "sibsp", "fare")
 SCREENED_FEATURES = ("passenger_id", "age", "sex", "pclass", "sibsp", "rand_vals")
 
@@ -43,8 +42,7 @@ def passenger_survival_tree(
         .agg(F.count("*").alias("n"), F.sum("survived").alias("survivors"))
         .withColumn("key", F.xxhash64(*predictors))
     )
-    # With a bin for every combination, no threshold between two classes is passed over.
-    exact = {"weight": F.col("n"), "max_bins": min(combinations.count() + 1, MAX_EXACT_BINS)}
+    exact = {"weight": F.col("n"), "max_bins": None}
     with TrainingSet(combinations, "key", predictors, F.col("survivors"), **exact) as counts:
         grown = grow(counts, Growth(max_depth=30, min_split=20, min_leaf=7))
     tree = grown.pruned(grown.squared_errors(), cost_complexity)
@@ -85,6 +83,8 @@ def passenger_relevant_features(
     data_dir: str,
     *,
     max_rounds: int = 100,
+    min_leaf_share: float = MIN_LEAF_SHARE,
+    max_bins: int = MAX_BINS,
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -96,8 +96,9 @@ def passenger_relevant_features(
     passengers = _with_ages_filled(passengers.dropna(subset=["sex", "pclass", "sibsp"])).withColumn(
         "rand_vals", 1 + 99 * random_uniform("passenger_id", seed, "control")
     )
+    options = {"max_rounds": max_rounds, "min_leaf_share": min_leaf_share, "max_bins": max_bins}
     relevance = find_relevant_features(
-        passengers, "passenger_id", SCREENED_FEATURES, F.col("survived") == 1, seed, max_rounds
+        passengers, "passenger_id", SCREENED_FEATURES, F.col("survived") == 1, seed, **options
     )
     with Run(spark, "passenger_relevant_features", output_dir) as run:
         run.report(importances=relevance.importance_table(spark))

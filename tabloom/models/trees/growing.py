@@ -29,7 +29,7 @@ CodesFor = Callable[[Block, Forest, int], np.ndarray]
 class Growth:
     """When and how a node is split. Ties go to the earlier predictor, then the lower threshold.
 
-    `min_leaf_share` is relative to the table, which bounds the model's size at any scale.
+    A leaf holds `min_leaf` rows and `min_leaf_share` of the table, and a split gains over `min_gain`.
     """
 
     max_depth: int
@@ -37,6 +37,7 @@ class Growth:
     min_split: int = 2
     min_leaf: int = 1
     min_leaf_share: float = 0.0
+    min_gain: float = 0.0
     predictors_per_split: int | None = None
 
 
@@ -125,7 +126,7 @@ def _best_splits(
 
     gains, top_gains = growth.gain(yes, no), np.zeros(len(tried))
     np.maximum.at(top_gains, node, gains)
-    tied = np.flatnonzero((gains > 0) & (gains >= top_gains[node] * (1 - 1e-12)))
+    tied = np.flatnonzero((gains > growth.min_gain) & (gains >= top_gains[node] * (1 - 1e-12)))
     winners = tied[np.unique(node[tied], return_index=True)[1]]
     best, best_yes = np.full(len(tried), LEAF), np.zeros_like(whole)
     best[node[winners]] = question[winners]

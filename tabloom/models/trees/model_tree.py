@@ -13,7 +13,7 @@ from tabloom.models.linear import LinearModel
 from tabloom.models.moments import Moments
 from tabloom.models.trees.forest import LEAF, Forest
 from tabloom.models.trees.growing import Growth, grow
-from tabloom.models.trees.training import TrainingSet
+from tabloom.models.trees.training import MAX_BINS, TrainingSet
 from tabloom.plans.blocks import Block, summarize, with_computed
 from tabloom.plans.materialize import small_table
 
@@ -30,11 +30,17 @@ class ModelTree:
 
     @classmethod
     def fit(
-        cls, df: DataFrame, key: str, predictors: Sequence[str], target: str, max_depth: int = 4
+        cls,
+        df: DataFrame,
+        key: str,
+        predictors: Sequence[str],
+        target: str,
+        max_depth: int = 4,
+        max_bins: int = MAX_BINS,
     ) -> Self:
         """Grow the tree on finite numeric predictors, then fit all leaves in one more pass."""
         growth = Growth(max_depth, min_leaf=ROWS_PER_COEFFICIENT * (len(predictors) + 1))
-        with TrainingSet(df, key, predictors, F.col(target)) as training:
+        with TrainingSet(df, key, predictors, F.col(target), max_bins=max_bins) as training:
             tree = grow(training, growth)
 
         def measure(block: Block) -> dict[int, Moments]:

@@ -8,10 +8,8 @@ and a node is summed up by one histogram of fixed size.
 
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,43 +20,22 @@ from tabloom.functions.columns import as_column, constant
 class Predictor:
     """A category with its `levels`, or a number with rising `thresholds`.
 
-    Thresholds have one row per left-out fold, each learned without that fold; row 0 saw all.
+    `is_seen` marks the levels that training had. Like the thresholds, it has one row per left-out
+    fold, each learned without that fold; row 0 saw all.
     """
 
     name: str
     is_category: bool
     levels: list[str]
+    is_seen: np.ndarray
     thresholds: np.ndarray
 
-    @classmethod
-    def learn(cls, name: str, pilot: pa.Table, folds: int, max_bins: int) -> Self:
-        """Take the commonest levels, or evenly spaced quantiles, from a pilot sample."""
-        if pilot[name].type in (pa.string(), pa.large_string()):
-            levels, counts = np.unique(pilot[name].drop_null().to_numpy(), return_counts=True)
-            commonest = np.sort(np.argsort(-counts, kind="stable")[:max_bins])
-            return cls(name, True, levels[commonest].tolist(), np.zeros((0, 0)))
-        values, fold = pilot[name].to_numpy().astype(float), pilot["_fold"].to_numpy()
-        seen = [values, *(values[fold != left_out] for left_out in range(1, folds + 1))]
-        rows = [_thresholds(sample[np.isfinite(sample)], max_bins) for sample in seen]
-        width = max(map(len, rows))
-        padded = [np.pad(row, (0, width - len(row)), constant_values=np.inf) for row in rows]
-        return cls(name, False, [], np.array(padded))
-
     @property
     def codes(self) -> int:
-        """The number of codes. The last is for the top interval or for all unlisted levels."""
+        """The number of codes. The last is for the top interval or for all unseen levels."""
         return 2 + (len(self.levels) if self.is_category else self.thresholds.shape[1])
 
 
-def _thresholds(values: np.ndarray, max_bins: int) -> np.ndarray:
-    distinct = np.unique(values)
-    below = np.arange(len(distinct) - 1)
-    if len(distinct) > max_bins:
-        marks = np.quantile(values, np.arange(1, max_bins) / max_bins, method="lower")
-        below = np.intersect1d(below, np.searchsorted(distinct, marks))
-    return distinct[below] / 2 + distinct[below + 1] / 2
-
-
 @dataclass(frozen=True)
 class Questions:
     """All predictors' questions, numbered predictor by predictor and code by code."""
@@ -111,16 +88,14 @@ class Questions:
         codes = np.zeros(values.shape[::-1], self.code_type)
         for row, column, predictor in zip(codes, values.T, self.predictors):
             if predictor.is_category:
-                code = np.where(column == 0, predictor.codes - 1, column)
+                places = np.nan_to_num(column).astype(np.intp)
+                is_seen = np.append(False, predictor.is_seen[left_out_fold])
+                code = np.where(is_seen[places], places, predictor.codes - 1)
             else:
                 code = 1 + np.searchsorted(predictor.thresholds[left_out_fold], column)
             row[:] = np.where(np.isfinite(column), code, 0)
         return codes
 
-    def answers(self, codes: np.ndarray) -> np.ndarray:
-        """Every question's answer for every row of a block, one row per question."""
-        return codes[self.predictor] - self.lowest[:, None] <= (self.highest - self.lowest)[:, None]
-
     def wording(self, question: int, answer: bool, left_out_fold: int = 0) -> str:
         """The condition that rows with this answer meet."""
         predictor, code = self.predictors[self.predictor[question]], int(self.highest[question])
@@ -128,5 +103,5 @@ class Questions:
             return f"{predictor.name} is {'missing' if answer else 'known'}"
         if predictor.is_category:
             return f"{predictor.name}{'=' if answer else '!='}{predictor.levels[code - 1]}"
-        threshold = f"{predictor.thresholds[left_out_fold, code - 1]:.12g}"
+        threshold = float(predictor.thresholds[left_out_fold, code - 1])
         return predictor.name + (f"<={threshold} or missing" if answer else f">{threshold}")

@@ -13,7 +13,7 @@ from tabloom.functions.columns import as_column
 from tabloom.functions.distributions import coin_tail
 from tabloom.models.trees.forest import Forest
 from tabloom.models.trees.growing import Growth, grow
-from tabloom.models.trees.training import TrainingSet
+from tabloom.models.trees.training import MAX_BINS, TrainingSet
 from tabloom.plans.blocks import Block
 from tabloom.plans.materialize import small_table
 
@@ -83,6 +83,8 @@ def find_relevant_features(
     seed: int,
     max_rounds: int = 100,
     significance: float = 0.01,
+    min_leaf_share: float = MIN_LEAF_SHARE,
+    max_bins: int = MAX_BINS,
 ) -> Relevance:
     """Fit forests on the features and freshly shuffled copies until every feature is decided.
 
@@ -91,7 +93,7 @@ def find_relevant_features(
     copies = {f"shuffled_{name}": as_column(name) for name in features}
     columns = [*features, *copies]
     tried = math.isqrt(len(columns))
-    growth = Growth(MAX_DEPTH, min_leaf_share=MIN_LEAF_SHARE, predictors_per_split=tried)
+    growth = Growth(MAX_DEPTH, min_leaf_share=min_leaf_share, predictors_per_split=tried)
     found = Relevance(list(features), np.zeros((0, len(columns))), significance)
     while (done := len(found.importances)) < max_rounds:
         trees = min(max(done * 2, FIRST_BATCH), max_rounds - done) * TREES_PER_FOREST
@@ -102,6 +104,7 @@ def find_relevant_features(
             is_positive,
             seed=seed + done,
             trees_per_pass=trees,
+            max_bins=max_bins,
         ) as training:
             codes_for = partial(_with_shuffled_copies, len(features))
             forest = grow(training, growth, [0] * trees, bootstrap=True, codes_for=codes_for)

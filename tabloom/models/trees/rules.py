@@ -15,10 +15,8 @@ from tabloom.models.trees.gains import information_gain
 from tabloom.models.trees.growing import Growth, grow
 from tabloom.models.trees.training import TrainingSet
 
-MAX_DEPTH = 16
-MAX_LEVELS = 64
-# A rule must correct at least this share of the errors of always naming the larger class.
-LEAST_COST_COMPLEXITY = 0.0005
+# The information, in nats, that chance alone gives one test in a hundred.
+CHANCE_GAIN = 3.3
 
 
 @dataclass(frozen=True)
@@ -49,15 +47,18 @@ class RuleList:
         is_positive: Column,
         max_rules: int = 100,
         min_rows: int = 2,
+        min_gain: float = CHANCE_GAIN,
     ) -> Self:
         """Grow a tree by information gain and prune it until its leaves are few enough.
 
+        A test must gain `min_gain`, and a rule correct `min_rows` errors, however large the table.
         Leaves are listed with yes-branches first. A row that reaches a rule has then failed all
         earlier ones, which makes every negative test on the leaf's path redundant.
         """
-        with TrainingSet(df, key, traits, is_positive, max_bins=MAX_LEVELS) as training:
-            tree = grow(training, Growth(MAX_DEPTH, information_gain, min_leaf=min_rows))
-        penalty = LEAST_COST_COMPLEXITY
+        growth = Growth(max_rules, information_gain, min_leaf=min_rows, min_gain=min_gain)
+        with TrainingSet(df, key, traits, is_positive) as training:
+            tree = grow(training, growth)
+        penalty = max(min_rows - 0.5, 0.5) / max(tree.misclassified()[0], 1)
         while len(rules := _rules(tree.pruned(tree.misclassified(), penalty))) > max(max_rules, 1):
             penalty *= 1.5
         return cls(rules)

@@ -1,19 +1,24 @@
 """A table prepared for tree learning, and the ways to resample it."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.randomness import DEFAULT_SEED, bootstrap_counts, random_order
-from tabloom.models.trees.questions import Predictor, Questions
-from tabloom.operators.sampling import pilot_sample
-from tabloom.plans.blocks import Block, CachedBlocks
+from tabloom.models.trees.binning import learn_questions
+from tabloom.models.trees.questions import Questions
+from tabloom.plans.blocks import Block, CachedBlocks, to_block
+from tabloom.plans.materialize import MAX_BROADCAST_BYTES
 
-PILOT_ROWS_PER_BIN = 64
+# The default for the most intervals that thresholds divide a numeric predictor into.
+MAX_BINS = 32
 # Rows times trees that make a task worth starting.
 WORK_PER_TASK = 25_000
 # With fewer rows, sending a task's histograms takes longer than computing them.
@@ -48,14 +53,11 @@ class Resamples:
     count: int = 0
     bootstrap: bool = False
 
-    def weights(self, block: Block) -> np.ndarray:
-        """How often each row of the block is in each sample."""
-        numbers = np.arange(1, self.count + 1)[:, None]
-        if self.bootstrap:
-            drawn = bootstrap_counts(block["draw"], numbers)
-        else:
-            drawn = block["fold"] != numbers
-        return np.vstack([np.ones(len(block["draw"])), drawn]).astype(np.float32)
+    def weights(self, block: Block, numbers: np.ndarray) -> np.ndarray:
+        """How often each row of the block is in each of the numbered samples."""
+        lines = numbers[:, None]
+        drawn = bootstrap_counts(block["draw"], lines) if self.bootstrap else block["fold"] != lines
+        return np.where(lines == 0, 1.0, drawn)
 
 
 class TrainingSet:
@@ -76,37 +78,47 @@ class TrainingSet:
         folds: int = 0,
         trees_per_pass: int = 1,
         weight: Column | None = None,
-        max_bins: int = 32,
+        max_bins: int | None = MAX_BINS,
     ):
         """Code the table. String predictors are categories, and a boolean target counts as 0/1.
 
-        A column `fold`, from 1, allows cross-validation; with `folds`, thresholds are also
+        Every level is kept, and a number gets `max_bins` intervals, or with None one per value. A
+        column `fold`, from 1, allows cross-validation; with `folds`, levels and thresholds are also
         learned without each fold in turn. With `weight`, a row stands for that many rows and
         `target` is their sum. `trees_per_pass` sizes the tasks.
         """
-        self.rows = df.count()
-        self.folds = folds
-        fold = (F.col("fold") if folds else F.lit(0)).alias("_fold")
-        pilot = pilot_sample(df, key, self.rows, PILOT_ROWS_PER_BIN * max_bins, seed)
-        sample = pilot.select(*predictors, fold).toArrow()
-        learned = [Predictor.learn(name, sample, folds, max_bins) for name in predictors]
-        questions = Questions(learned)
-        self.coding = RowCoding(key, seed, questions)
-
-        def encode(block: Block) -> Block:
-            values = block.pop("values")
-            codes = [questions.encode(values, left_out) for left_out in range(folds + 1)]
-            return block | {"codes": np.stack(codes)}
-
+        questions, self.rows = learn_questions(df, predictors, folds, max_bins)
+        self.spark, self.folds, self.coding = df.sparkSession, folds, RowCoding(key, seed, questions)
         columns = self.coding.inputs(df) | {"target": target.cast("double")}
         if weight is not None:
             columns["weight"] = weight.cast("double")
-        coded = df.select(*[column.alias(name) for name, column in columns.items()])
-        rows_per_task = MIN_ROWS_PER_TASK + WORK_PER_TASK // trees_per_pass
-        self.blocks = CachedBlocks(coded, "draw", self.rows, rows_per_task, encode)
+        self._inputs = df.select(*[column.alias(name) for name, column in columns.items()])
+        self._encode = partial(_encode, questions, folds)
+        self._rows_per_task = MIN_ROWS_PER_TASK + WORK_PER_TASK // trees_per_pass
+        self._exits = ExitStack()
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.blocks.close()
+        self._exits.close()
+
+    @cached_property
+    def blocks(self) -> CachedBlocks:
+        """The coded rows, dealt to the executors."""
+        blocks = CachedBlocks(self._inputs, "draw", self.rows, self._rows_per_task, self._encode)
+        return self._exits.enter_context(blocks)
+
+    @cached_property
+    def broadcast(self) -> Broadcast | None:
+        """All coded rows as one block on every executor, if they are few enough for that."""
+        values_per_row = len(self.coding.questions.predictors) + len(self._inputs.columns)
+        if 8 * values_per_row * self.rows > MAX_BROADCAST_BYTES:
+            return None
+        return self.spark.sparkContext.broadcast(self._encode(to_block(self._inputs.toArrow())))
+
+
+def _encode(questions: Questions, folds: int, block: Block) -> Block:
+    values = block.pop("values")
+    codes = [questions.encode(values, left_out) for left_out in range(folds + 1)]
+    return block | {"codes": np.stack(codes)}

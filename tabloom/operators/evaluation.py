@@ -13,11 +13,16 @@ COUNTS = ("tp", "fp", "fn", "tn")
 
 
 def confusion_counts(
-    df: DataFrame, truth: Column, verdict: Column, by: Sequence[ColumnOrName] = ()
+    df: DataFrame, truth: Column, verdict: Column, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """`tp`, `fp`, `fn` and `tn` from two conditions: is the row positive, and was it called so?"""
     cells = (truth & verdict, ~truth & verdict, truth & ~verdict, ~truth & ~verdict)
-    return df.groupBy(*by).agg(*[F.count_if(cell).alias(name) for name, cell in zip(COUNTS, cells)])
+    counts = [_count(cell, weight).alias(name) for name, cell in zip(COUNTS, cells)]
+    return df.groupBy(*by).agg(*counts)
+
+
+def _count(condition: Column, weight: str | None) -> Column:
+    return F.sum(F.when(condition, F.col(weight)).otherwise(0)) if weight else F.count_if(condition)
 
 
 def cases() -> Column:
@@ -149,9 +154,17 @@ def agreement(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()
 class Ranking:
     """Both classes counted per distinct score, with running totals from the highest score down."""
 
-    def __init__(self, df: DataFrame, truth: Column, score: str, by: Sequence[str] = ()):
+    def __init__(
+        self,
+        df: DataFrame,
+        truth: Column,
+        score: str,
+        by: Sequence[str] = (),
+        weight: str | None = None,
+    ):
+        """With `weight`, a row stands for as many cases as that column says."""
         steps = df.groupBy(*by, as_column(score).alias("score")).agg(
-            F.count_if(truth).alias("positive"), F.count_if(~truth).alias("negative")
+            _count(truth, weight).alias("positive"), _count(~truth, weight).alias("negative")
         )
         amounts = {"positive": "positive", "negative": "negative", "points": F.lit(1)}
         self._by = by

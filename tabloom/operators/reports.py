@@ -52,19 +52,28 @@ def report_classifier(
     rows can't pass for an estimate of future performance.
     """
 
-    def report(**tables: DataFrame) -> None:
-        mark = F.lit(measured_on).alias("measured_on")
-        run.report(**{f"{measured_on}_{name}": df.select("*", mark) for name, df in tables.items()})
-
     def report_verdicts() -> None:
-        counts = checkpoint(classes.counts(predictions, by))
-        matrix = evaluation.two_class_matrix(counts, classes.negative, classes.positive, by)
-        report(confusion_matrix=matrix, class_metrics=evaluation.with_class_metrics(counts))
+        report_counts(run, classes.counts(predictions, by), classes, measured_on, by)
 
     def report_scores() -> None:
         ranking = evaluation.Ranking(predictions, classes.truth(), classes.score, by)
-        report(roc_curve=ranking.roc_curve(), auc=ranking.auc())
+        _report(run, measured_on, roc_curve=ranking.roc_curve(), auc=ranking.auc())
 
     run.in_background(report_verdicts)
     if classes.score:
         run.in_background(report_scores)
+
+
+def report_counts(
+    run: Run, counts: DataFrame, classes: Classes, measured_on: str, by: Sequence[str] = ()
+) -> None:
+    """Write the confusion matrix and class metrics of `report_classifier` from confusion counts."""
+    counts = checkpoint(counts)
+    matrix = evaluation.two_class_matrix(counts, classes.negative, classes.positive, by)
+    metrics = evaluation.with_class_metrics(counts)
+    _report(run, measured_on, confusion_matrix=matrix, class_metrics=metrics)
+
+
+def _report(run: Run, measured_on: str, **tables: DataFrame) -> None:
+    mark = F.lit(measured_on).alias("measured_on")
+    run.report(**{f"{measured_on}_{name}": df.select("*", mark) for name, df in tables.items()})

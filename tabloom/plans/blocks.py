@@ -5,11 +5,10 @@ arrays. Learners reduce blocks to sums whose size depends on the model and never
 rows, and Spark adds those sums up in a tree.
 """
 
-import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cache, reduce
+from functools import reduce
 from typing import Any, Self
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tabloom.plans.materialize import shared_folder
+from tabloom.plans.materialize import shared_folder, stage
 from tabloom.plans.shipping import ship_library
 
 Block = dict[str, np.ndarray]
@@ -148,7 +147,8 @@ class CachedBlocks:
 
         `rows_per_task` is the number of rows whose pass is worth the cost of starting a task.
         """
-        shared_folder(df.sparkSession)
+        self._spark = df.sparkSession
+        shared_folder(self._spark)
         worthwhile = math.ceil(rows / rows_per_task)
         cores = df.sparkSession.sparkContext.defaultParallelism
         tasks = max(2, min(worthwhile, cores), math.ceil(worthwhile / MAX_TASK_LOAD))
@@ -171,15 +171,16 @@ class CachedBlocks:
 
     def total[T](self, measure: Callable[[Block], T], merge: Callable[[T, T], T] = add) -> T | None:
         """One pass: the sum of `measure` over all blocks. None for a table without rows."""
-
-        def per_partition(blocks: Iterator[Block]) -> Iterator[T]:
-            _freeze_imports()
-            return map(measure, blocks)
-
-        result = _tree_merge(self._blocks.mapPartitions(per_partition), merge)
+        result = _tree_merge(self._blocks.map(measure), merge)
         self._release()
         return result
 
+    def table(self, compute: Callable[[Block], Iterable[Sequence]], schema: str) -> DataFrame:
+        """One pass: store the sets of columns that `compute` yields for each block as a table."""
+        packed = self._blocks.flatMap(compute).map(lambda columns: (pickle.dumps(columns),))
+        parts = self._spark.createDataFrame(packed, "columns binary")
+        return stage(map_batches(parts, lambda batch: map(pickle.loads, batch[0].tolist()), schema))
+
     def update[T](self, step: Callable[[Block, T], Block], change: T) -> None:
         """Replace each block by `step(block, change)`, as part of the next pass."""
         shared = self._blocks.context.broadcast(change)
@@ -195,10 +196,19 @@ class CachedBlocks:
             self._superseded.pop().unpersist()
 
 
-@cache
-def _freeze_imports() -> None:
-    """Workers collect garbage after each task; walking all imports would outlast a short pass."""
-    gc.freeze()
+class SingleBlock:
+    """The passes of `CachedBlocks` over one block that a task already holds."""
+
+    def __init__(self, block: Block):
+        self.block = block
+
+    def total[T](self, measure: Callable[[Block], T]) -> T:
+        """The block's `measure`."""
+        return measure(self.block)
+
+    def update[T](self, step: Callable[[Block, T], Block], change: T) -> None:
+        """Replace the block by `step(block, change)`."""
+        self.block = step(self.block, change)
 
 
 def _python_objects(df: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterator]) -> RDD:
@@ -220,8 +230,8 @@ def _merged[T](parts: Iterable[T], merge: Callable[[T, T], T]) -> Iterator[T]:
 
 
 def _tree_merge[T](parts: RDD, merge: Callable[[T, T], T]) -> T | None:
-    parts = parts.mapPartitions(lambda items: _merged(items, merge))
-    while (tasks := parts.getNumPartitions()) > FAN_IN:
-        keyed = parts.mapPartitionsWithIndex(lambda no, items: ((no // FAN_IN, x) for x in items))
-        parts = keyed.reduceByKey(merge, math.ceil(tasks / FAN_IN)).values()
-    return next(_merged(parts.collect(), merge), None)
+    def merge_known(left: T | None, right: T | None) -> T | None:
+        return right if left is None else left if right is None else merge(left, right)
+
+    depth = math.ceil(math.log(max(parts.getNumPartitions(), 2), FAN_IN))
+    return parts.treeAggregate(None, merge_known, merge_known, depth)

@@ -183,7 +183,7 @@ def test_one_standard_error_rule_saves_the_simplest_good_model(spark, sample, ou
     assert list(result.index[result.is_chosen]) == [chosen] and 0.38 <= best.mean_score <= 0.65
     assert best.std_error == pytest.approx(np.std(best.fold_scores, ddof=1) / np.sqrt(10))
     saved = Run.latest(spark, "credit_one_se_tuning", output).load_model("model", BoostedTrees)
-    assert saved.leaves.tree_no.max() + 1 == chosen
+    assert len(saved.roots) == chosen
 
 
 def test_default_grids_vary_later_parameters_faster():

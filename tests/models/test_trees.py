@@ -5,10 +5,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabloom.models.trees import gains, growing
-from tabloom.models.trees.boosting import Boosting, boost
+from tabloom.models.trees import binning, gains, growing
+from tabloom.models.trees.boosting import boost, held_out_scores
 from tabloom.models.trees.losses import AdaBoostLoss
 from tabloom.models.trees.pruning_search import PruningSearch, TreeSize
+from tabloom.models.trees.rules import RuleList
+from tabloom.models.trees.sequence import Boosting
 from tabloom.models.trees.training import Resamples, TrainingSet
 from tests.support import frame
 
@@ -102,34 +104,91 @@ def test_out_of_bag_votes_know_nothing_of_random_labels(spark):
     assert ((unseen["mean"] > 0.5) == (unseen.y > 0)).mean() < 0.58
 
 
-def test_gradient_boosting_without_overlap_is_the_classic_sequence(table, rows, training):
-    setting = Boosting(trees=6, max_depth=2, learning_rate=0.3)
-    experiment = boost(training, [setting], Resamples(FOLDS))
-    for resample in (0, 2):
-        expected, in_training = np.zeros(ROWS), (table.fold != resample).to_numpy()
-        for _ in range(6):
-            chance = 1 / (1 + np.exp(-expected))
-            slopes, weights = np.array([table.y - chance, chance * (1 - chance)]) * in_training
-            for leaf in direct_leaves(table, slopes, weights, 2, ridge=1, least=1):
-                expected += 0.3 * leaf * (slopes @ leaf) / (weights @ leaf + 1)
-        assert np.allclose(margins(experiment.model(0, resample), rows, 6), expected, atol=1e-4)
-    held_out = frame(experiment.held_out_margins(rows, F.col("y") > 0, [(0, 2), (0, 6)]))
-    own = held_out[(held_out.candidate == 2) & (held_out["resample"] == 2)].margin
-    assert np.allclose(np.sort(own), np.sort(expected[~in_training]), atol=1e-4)
-
-
-def test_overlapping_trees_fit_as_well_as_the_classic_sequence(table, rows, training):
-    settings = [Boosting(15, 3, learning_rate=0.3, overlap=overlap) for overlap in (1, 3)]
-    experiment = boost(training, settings)
-    signed = [(2 * table.y - 1) * margins(experiment.model(no), rows, 15) for no in range(2)]
-    classic, overlapped = (np.logaddexp(0, -margin).mean() for margin in signed)
-    assert overlapped == pytest.approx(classic, rel=0.02)
-
-
-def test_adaboost_equals_explicit_reweighting(table, rows, training):
-    experiment = boost(training, [Boosting(8, max_depth=2, min_leaf=0)], loss=AdaBoostLoss())
+@pytest.fixture(params=["broadcast", "cached"])
+def either_plan(request, monkeypatch):
+    if request.param == "cached":
+        monkeypatch.setattr("tabloom.models.trees.training.MAX_BROADCAST_BYTES", 0)
+
+
+def direct_boosting(table, in_training, trees, depth):
+    margin = np.zeros(ROWS)
+    for _ in range(trees):
+        chance = 1 / (1 + np.exp(-margin))
+        slopes, weights = np.array([table.y - chance, chance * (1 - chance)]) * in_training
+        for leaf in direct_leaves(table, slopes, weights, depth, ridge=1, least=1):
+            margin += 0.3 * leaf * (slopes @ leaf) / (weights @ leaf + 1)
+    return margin
+
+
+def test_gradient_boosting_is_the_classic_sequence(table, rows, training, either_plan):
+    model = boost(training, Boosting(trees=6, max_depth=3, learning_rate=0.3))
+    assert np.allclose(margins(model, rows, 6), direct_boosting(table, True, 6, 3), atol=1e-7)
+
+
+def test_each_fold_of_each_candidate_is_a_plain_sequential_fit(table, training, either_plan):
+    sizes = [(2, 3), (5, 3), (3, 1)]
+    candidates = [Boosting(trees, depth, learning_rate=0.3) for trees, depth in sizes]
+    scores = frame(held_out_scores(training, candidates, Resamples(FOLDS)))
+    assert scores.n.sum() == len(sizes) * ROWS
+    for (candidate, fold), own in scores.groupby(["candidate", "resample"]):
+        left_out = (table.fold == fold).to_numpy()
+        expected = direct_boosting(table, ~left_out, *sizes[candidate - 1])[left_out]
+        assert np.allclose(np.sort(own.score.repeat(own.n)), np.sort(expected), atol=1e-7)
+
+
+def test_both_plans_grow_the_same_deep_subsampled_trees(rows, monkeypatch):
+    def fit():
+        with TrainingSet(rows, "id", ["id", "x", "z", "kind"], F.col("y")) as training:
+            return boost(training, Boosting(2, 15, 0.001, row_share=0.55, column_share=0.7))
+
+    broadcast = fit()
+    monkeypatch.setattr("tabloom.models.trees.training.MAX_BROADCAST_BYTES", 0)
+    cached = fit()
+    assert broadcast.depths.min() > 8
+    assert np.array_equal(broadcast.question, cached.question)
+    assert np.array_equal(broadcast.value, cached.value)
+
+
+def test_a_rare_poisonous_odor_gets_a_rule_beside_equally_rare_edible_ones(spark):
+    rare = F.col("id") % 10_000
+    odor = F.when(rare < 6, F.concat(F.lit("rare"), rare)).otherwise((rare % 2).cast("string"))
+    lines = spark.range(200_000).withColumn("odor", odor)
+    is_poisonous = F.col("odor").isin("1", "rare2")
+    judged = RuleList.fit(lines, "id", ["odor"], is_poisonous).with_verdict(lines)
+    assert judged.where(F.col("is_positive") != is_poisonous).isEmpty()
+
+
+def test_a_hundred_levels_are_fitted_exactly(spark):
+    lines = spark.range(3000).withColumn("level", (F.col("id") % 100).cast("string"))
+    lines = lines.withColumn("y", (F.col("id") % 100 % 4 == 0).cast("double"))
+    with TrainingSet(lines, "id", ["level"], F.col("y")) as training:
+        tree = growing.grow(training, growing.Growth(max_depth=100))
+    assert tree.with_leaf(lines, ["y"]).where("y != leaf_mean").isEmpty()
+
+
+@pytest.mark.parametrize("collected", [binning.MAX_COLLECTED_VALUES, 10])
+def test_levels_and_thresholds_come_from_all_rows_outside_the_fold(spark, monkeypatch, collected):
+    monkeypatch.setattr(binning, "MAX_COLLECTED_VALUES", collected)
+    lines = spark.range(1, 1001).selectExpr(
+        "if(id <= 400, 1, 2) AS fold",
+        "if(id <= 800, id, NULL) AS many",
+        "if(id = 7, 5, 1) AS few",
+        "least(id, 100) AS crowded",
+        "if(id = 7, 'rare', if(id > 9, 'usual', NULL)) AS kind",
+    )
+    questions, count = binning.learn_questions(lines, lines.columns[1:], folds=2, max_bins=4)
+    many, few, crowded, kind = questions.predictors
+    assert count == 1000
+    assert many.thresholds.tolist() == [[200, 400, 600], [500, 600, 700], [100, 200, 300]]
+    assert few.thresholds.tolist() == [[3], [np.inf], [3]]
+    assert 99 < crowded.thresholds[0, 0] < 100
+    assert kind.levels == ["rare", "usual"] and kind.is_seen[:, 0].tolist() == [True, False, True]
+
+
+def test_adaboost_equals_explicit_reweighting(table, rows, training, either_plan):
+    model = boost(training, Boosting(8, max_depth=2, min_leaf=0), AdaBoostLoss())
     signs, weights, vote = 2 * table.y.to_numpy() - 1, np.full(ROWS, 1 / ROWS), np.zeros(ROWS)
-    for reported in experiment.errors[0]:
+    for reported in model.errors:
         leaves = direct_leaves(table, signs * weights, weights, 2)
         verdicts = sum(leaf * np.sign(signs * weights @ leaf) for leaf in leaves)
         error = weights @ (verdicts != signs)
@@ -138,10 +197,10 @@ def test_adaboost_equals_explicit_reweighting(table, rows, training):
         vote += alpha * verdicts
         weights *= np.exp(alpha * (verdicts != signs))
         weights /= weights.sum()
-    assert np.allclose(margins(experiment.model(), rows, 8), vote, atol=1e-4)
+    assert np.allclose(margins(model, rows, 8), vote, atol=1e-4)
 
 
 def test_adaboost_stops_at_a_perfect_tree(rows):
     with TrainingSet(rows, "id", ["z"], F.col("z") > 4) as training:
-        experiment = boost(training, [Boosting(5, max_depth=1)], loss=AdaBoostLoss())
-    assert np.isnan(experiment.errors).all() and len(experiment.leaves) == 0
+        model = boost(training, Boosting(5, max_depth=1), AdaBoostLoss())
+    assert len(model.roots) == 0 and not margins(model, rows, 5).any()
