@@ -146,10 +146,9 @@ def _calibrate(
         width = 3 * distance * 1.25**widening
         hashing = HashTables(indexed.dimensions + 1, width, tables, lines)
         probing = _Probing(hashing, indexed.longest, _MAX_PROBES)
-        homes = np.split(probing.buckets(neighbors), firsts[1:])
-        is_hit = np.concatenate(
-            [(own[..., None] == seen).any(axis=1) for own, seen in zip(homes, probing.probes(queries))]
-        )
+        homes = np.split(probing.buckets(neighbors)[..., None], firsts[1:])
+        visited = probing.probes(queries[firsts])
+        is_hit = np.vstack([(own == seen).any(axis=1) for own, seen in zip(homes, visited, strict=True)])
         is_enough = np.logical_or.accumulate(is_hit, axis=1).mean(axis=0) >= recall
         if is_enough.any():
             return _Probing(hashing, indexed.longest, int(is_enough.argmax()) + 1)

@@ -29,7 +29,8 @@ def test_recall_with_uneven_norms_and_a_crowd_of_copies(spark):
     assert [row[:2] for row in found] == [(q, r) for q in range(0, 3000, 5) for r in range(1, 11)]
     assert [row.score for row in found] == pytest.approx([scores[r.query_id, r.vec_id] for r in found])
     truth = np.argsort(-scores, axis=1, kind="stable")[:, :10]
-    assert np.mean([row.vec_id in truth[row.query_id] for row in found]) >= 0.9
+    # Finding nearly all would mean that far more buckets were probed than were asked for.
+    assert 0.9 <= np.mean([row.vec_id in truth[row.query_id] for row in found]) < 0.995
     assert [row.vec_id for row in found[:10]] == list(range(3, 33, 3))
 
 
