@@ -7,7 +7,8 @@ from tabloom.functions.categories import is_one_of
 from tabloom.functions.columns import constant
 from tabloom.functions.numbers import all_finite
 from tabloom.functions.vectors import vector_of
-from tabloom.operators.neighbors import nearest_neighbors, nearest_others
+from tabloom.operators.neighbor_descent import approximate_others
+from tabloom.operators.neighbors import nearest_neighbors
 from tabloom.operators.scaling import RANGE, ZSCORE, Scaler
 from tabloom.sources.runs import Run
 from tabloom.sources.tables import BIOPSY_MEASURES, read_table
@@ -60,7 +61,7 @@ def biopsy_neighbors_approx(
 
     Use it where the exact search is too costly. The distances that it returns are exact.
     """
-    neighbors = nearest_others(_scaled_points(spark, data_dir), k, recall)
+    neighbors = approximate_others(_scaled_points(spark, data_dir), k, recall)
     return neighbors.withColumnRenamed("id", "biopsy_id")
 
 

@@ -4,11 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabloom.jobs import biopsies
+from tabloom.jobs import biopsies, equivalent_sql
 from tabloom.models.knn import falling_weights
 from tabloom.sources.runs import Run
 from tabloom.sources.tables import BIOPSY_MEASURES
-from tests.support import area_under_curve, frame
+from tests.support import area_under_curve, assert_same_rows, frame
 
 
 def measured(tables, diagnosed_only):
@@ -92,3 +92,9 @@ def test_approximate_neighbors_reach_their_recall(spark, sample):
     assert hits.sum() >= 0.9 * 21 * len(points)
     ordered = result.sort_values(["biopsy_id", "distance", "neighbor_id"])
     assert (ordered.groupby("biopsy_id").cumcount() + 1 == ordered.neighbor_rank).all()
+
+
+def test_the_search_by_cells_gives_the_same_neighbors(spark, sample, monkeypatch):
+    monkeypatch.setattr("tabloom.operators.neighbors.MAX_BROADCAST_POINTS", 0)
+    job = biopsies.biopsy_nearest_neighbors
+    assert_same_rows(job(spark, sample.folder).toArrow(), sample.query(equivalent_sql(job)))
