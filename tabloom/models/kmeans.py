@@ -1,7 +1,8 @@
 """k-means for several numbers of clusters and several starts, all in the same passes."""
 
+import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -23,6 +24,8 @@ MAX_ITERATIONS = 100
 SETTLED_SHARE = 0.005
 ROWS_PER_TASK = 10_000
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -33,6 +36,7 @@ class Clustering:
     means: np.ndarray
     sizes: np.ndarray
     cluster_ss: np.ndarray
+    converged: bool = True
 
     @property
     def within_ss(self) -> float:
@@ -64,8 +68,11 @@ def fit_clusterings(
             measured = blocks.total(partial(_lloyd_sums, runs=moving), _merge_sums)
             for run, sums in zip(moving, measured):
                 run.advance(sums)
-    results = sorted((run.result for run in runs), key=lambda result: result.within_ss)
-    return [next(result for result in results if result.k == k) for k in ks]
+    runs.sort(key=lambda run: run.result.within_ss)
+    best = [next(run for run in runs if run.k == k) for k in ks]
+    if unsettled := [run.k for run in best if not run.is_settled]:
+        log.warning("k-means hasn't converged in %d passes for k in %s", MAX_ITERATIONS, unsettled)
+    return [replace(run.result, converged=run.is_settled) for run in best]
 
 
 def with_clusters(

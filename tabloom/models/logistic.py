@@ -1,5 +1,6 @@
 """Unpenalised logistic regression by Newton's method, and stepwise selection by AIC."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,6 +22,8 @@ MAX_ITERATIONS = 50
 TOLERANCE = 1e-15
 ROWS_PER_TASK = 20_000
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -32,6 +35,7 @@ class LogisticModel:
     n: int
     positives: int
     deviance: float
+    converged: bool = True
 
     @property
     def null_deviance(self) -> float:
@@ -153,7 +157,10 @@ class LogisticFitter:
         estimates[places] = conversion @ (fit.weights if fit.done else fit.accepted)
         covariance = conversion @ fit.covariance @ conversion.T
         std_errors[places] = np.sqrt(np.abs(covariance.diagonal()))
-        return LogisticModel(design, estimates, std_errors, self.rows, self.positives, fit.deviance)
+        if not fit.done:
+            log.warning("a logistic fit hasn't converged in %d passes", MAX_ITERATIONS)
+        figures = self.rows, self.positives, fit.deviance, bool(fit.done)
+        return LogisticModel(design, estimates, std_errors, *figures)
 
 
 def _newton_sums(

@@ -9,15 +9,16 @@ HISTORY = 20
 SUFFICIENT_DECREASE = 1e-4
 # A problem is solved when its next step promises less than this share of its value.
 TOLERANCE = 1e-4
+# Or when even this share of its step gains nothing, so that only rounding error is left.
+SHORTEST_STEP = 1e-9
 
 
 def minimize_columns(
     objective: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
     curvature: np.ndarray,
-    max_evaluations: int,
     first_step: float,
 ) -> np.ndarray:
-    """Minimise one problem per column from zero, given a guess of each diagonal `curvature`.
+    """Solve one problem per column from zero, given a guess of each diagonal `curvature`.
 
     `objective(points, problems)` returns the values and gradients of the listed problems; it is
     one pass over a table. A problem whose step fails shortens it for the next pass while the
@@ -27,11 +28,11 @@ def minimize_columns(
     values, gradients = objective(points, problems)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=HISTORY)
     scale, length = np.full(len(problems), first_step), np.ones(len(problems))
-    for _ in range(max_evaluations - 1):
+    while True:
         direction = -_inverse_hessian_times(gradients, history, scale / curvature)
         promised = -_dots(gradients, direction)
-        if not len(active := problems[promised > TOLERANCE * values]):
-            break
+        if not len(active := problems[(promised > TOLERANCE * values) & (length > SHORTEST_STEP)]):
+            return points
         steps = direction[:, active] * length[active]
         new_values, new_gradients = objective(points[:, active] + steps, active)
         good = new_values <= (values - SUFFICIENT_DECREASE * length * promised)[active]
@@ -45,7 +46,6 @@ def minimize_columns(
         values[moved] = new_values[good]
         scale[moved] = _dots(step, change)[moved] / _dots(change, change / curvature)[moved]
         history.append((step, change))
-    return points
 
 
 def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -27,7 +27,6 @@ GAUSSIAN = "gaussian"
 MAX_CLASSES = 1000
 LANDMARKS = 256
 PILOT_ROWS_PER_LANDMARK = 8
-MAX_PASSES = 60
 # Roughly the share of rows inside a machine's margin, for guessing the loss's curvature.
 MARGIN_SHARE = 0.05
 ROWS_PER_TASK = 4000
@@ -148,7 +147,7 @@ def _solve(
         return value, weights + cost[machines] * (rotated.T @ gradient)
 
     curvature = 1 + 2 * MARGIN_SHARE * np.outer(np.maximum(spreads, 0), cost)
-    return rotated @ minimize_columns(objective, curvature, MAX_PASSES, first_step=MARGIN_SHARE)
+    return rotated @ minimize_columns(objective, curvature, first_step=MARGIN_SHARE)
 
 
 def _hinge_sums(

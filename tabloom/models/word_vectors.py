@@ -2,29 +2,27 @@
 
 The vectors are a low-rank form of the positive pointwise mutual information between words and
 their neighbours, the matrix that skip-gram training factorises implicitly (Levy and Goldberg,
-2014). Counting it takes one pass over the text and is exact on any number of partitions, whereas
-MLlib's Word2Vec holds every vector in each task and loses quality as partitions are added.
+2014). It stays a sparse table with a row and a column for every word, whereas MLlib's Word2Vec
+holds every vector in each task and loses quality as partitions are added.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.columns import constant
-from tabloom.functions.randomness import random_index
-from tabloom.plans.blocks import map_batches, summarize_batches
-from tabloom.plans.materialize import checkpoint, join_skewed
+from tabloom.functions.randomness import random_order, redraw
+from tabloom.plans.blocks import Block, map_batches, map_blocks, summarize
+from tabloom.plans.materialize import join_skewed, stage
 from tabloom.plans.ordering import number_rows
+from tabloom.plans.sparse import VECTORS, SparseMatrix
 
-# The commonest neighbours get a matrix column each; all others share as many more by hash.
-OWN_CONTEXTS = 1024
 # Damps the mutual information of rare neighbours (Levy, Goldberg and Dagan, 2015).
 CONTEXT_SMOOTHING = 0.75
-ROWS_AT_ONCE = 1024
+# Directions with less than this share of the strongest one's squared length are rounding error.
+ROUNDING = 1e-12
 
 
 def train_word_vectors(
@@ -36,69 +34,57 @@ def train_word_vectors(
     """
     occurrences = sentences.select(F.explode("words").alias("word"))
     counts = occurrences.groupBy("word").agg(F.count("*").alias("n"))
-    ranked, _ = number_rows(counts, [F.desc("n"), "word"])
-    shared_column = OWN_CONTEXTS + random_index("word", OWN_CONTEXTS, seed, "context")
-    column = F.when(F.col("row_no") <= OWN_CONTEXTS, F.col("row_no") - 1).otherwise(shared_column)
-    vocabulary = ranked.select("word", "n", column.cast("int").alias("context"))
+    vocabulary, size = number_rows(counts, [F.desc("n"), "word"], "id")
+    wanted = vocabulary.where(F.col("n") >= min_count)
+    wanted = wanted.withColumn("draw", random_order("word", seed, "direction"))
+    matrix = SparseMatrix(mutual_information(sentences, vocabulary, window, min_count), size)
 
-    associations = _associations(sentences, vocabulary, window)
-    rows = checkpoint(vocabulary.where(F.col("n") >= min_count).join(associations, "word", "left"))
-    generator = np.random.default_rng(seed % 2**32)
-    unrelated = generator.normal(size=(2 * OWN_CONTEXTS, dimensions)).astype(np.float32)
-    basis = _leading_directions(rows, unrelated)
+    def random_directions(draws: np.ndarray) -> np.ndarray:
+        return redraw(draws[:, None], np.arange(dimensions)) / 2**15 - 1
+
+    def start(block: Block) -> Iterator[list[np.ndarray]]:
+        yield [block["id"], random_directions(block["draw"])]
+
+    # Repeated products turn random directions towards the leading ones (Halko et al., 2011).
+    basis = map_blocks(wanted.select("id", "draw"), start, VECTORS)
+    for transposed in (True, False, True):
+        basis = matrix.times(basis, transposed)
+    orthonormal = _orthonormalising(basis, dimensions)
 
     def embed(batch: pa.RecordBatch) -> Iterator[list]:
-        vectors = np.vstack([matrix @ basis for matrix in _dense_rows(batch)])
+        vectors = np.zeros((len(batch), dimensions))
+        products = batch["vector"].flatten().to_numpy().reshape(-1, dimensions)
+        vectors[batch["vector"].is_valid().to_numpy(False)] = products @ orthonormal
         # A word that is tied to no neighbour gets an arbitrary direction.
         alone = np.linalg.norm(vectors, axis=1) < 1e-6
-        vectors[alone] = unrelated[batch["context"].to_numpy()[alone]]
+        vectors[alone] = random_directions(batch["draw"].to_numpy()[alone])
         yield [batch["word"], batch["n"], vectors / np.linalg.norm(vectors, axis=1, keepdims=True)]
 
+    rows = wanted.join(matrix.times(basis), "id", "left")
     return map_batches(rows, embed, "word string, n bigint, embedding array<float>")
 
 
-def _associations(sentences: DataFrame, vocabulary: DataFrame, window: int) -> DataFrame:
-    """Per word, its sparse row: its `contexts` and its mutual `information` with each."""
+def mutual_information(
+    sentences: DataFrame, vocabulary: DataFrame, window: int, min_count: int
+) -> DataFrame:
+    """The positive `value` for each `row`, a frequent word's id, and `column`, any neighbour's."""
     offsets = [offset for offset in range(-window, window + 1) if offset]
     nearby = F.array(*[F.get("words", F.col("position") + offset) for offset in offsets])
     placed = sentences.select("words", F.posexplode("words").alias("position", "word"))
-    pairs = placed.select("word", F.explode(nearby).alias("neighbor"))
-    contexts = vocabulary.withColumnRenamed("word", "neighbor")
-    coded = join_skewed(pairs, contexts, "neighbor", rows="n")
-    together = checkpoint(coded.groupBy("word", "context").count())
-    popularity = np.zeros(2 * OWN_CONTEXTS)
-    for context, count in together.groupBy("context").sum("count").collect():
-        popularity[context] = count**CONTEXT_SMOOTHING
-    chance = constant((popularity / (popularity.sum() or 1)).tolist(), "array<double>")
-    information = F.transform(
-        "cells", lambda cell: F.log(cell["count"] / F.col("total") / chance[cell.context])
-    )
-    return (
-        together.groupBy("word")
-        .agg(
-            F.collect_list(F.struct("context", "count")).alias("cells"),
-            F.sum("count").alias("total"),
-        )
-        .select("word", F.col("cells.context").alias("contexts"), information.alias("information"))
-    )
-
-
-def _dense_rows(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    for start in range(0, len(batch), ROWS_AT_ONCE):
-        part = batch.slice(start, ROWS_AT_ONCE)
-        matrix = np.zeros((len(part), 2 * OWN_CONTEXTS), np.float32)
-        cells = pc.list_parent_indices(part["contexts"]), part["contexts"].flatten()
-        matrix[cells] = np.maximum(part["information"].flatten().to_numpy(), 0)
-        yield matrix
-
-
-def _leading_directions(rows: DataFrame, start: np.ndarray, passes: int = 2) -> np.ndarray:
-    """An orthonormal basis near the top right singular vectors (Halko et al., 2011)."""
-    basis = start
-    for _ in range(passes):
-        product = summarize_batches(
-            rows, lambda batch: sum(matrix.T @ (matrix @ basis) for matrix in _dense_rows(batch))
-        )
-        if product is not None:
-            basis = np.linalg.qr(product).Q.astype(np.float32)
-    return basis
+    pairs = placed.select("word", F.explode(nearby).alias("neighbor")).dropna()
+    together = stage(pairs.groupBy("word", "neighbor").count())
+    # Being neighbours is mutual, so one total serves a word as a row and as a column.
+    totals = stage(together.groupBy("word").agg(F.sum("count").alias("pairs")).join(vocabulary, "word"))
+    popularity = F.pow("pairs", CONTEXT_SMOOTHING)
+    chance = popularity / (totals.agg(F.sum(popularity)).first()[0] or 1)
+    rows = totals.where(F.col("n") >= min_count).select("word", F.col("id").alias("row"), "pairs")
+    columns = totals.select("word", "id", chance, "n").toDF("neighbor", "column", "chance", "n")
+    cells = join_skewed(join_skewed(together, rows, "word", "pairs"), columns, "neighbor", "n")
+    return cells.selectExpr("row", "column", "ln(count / pairs / chance) AS value").where("value > 0")
+
+
+def _orthonormalising(basis: DataFrame, dimensions: int) -> np.ndarray:
+    """The matrix that makes the columns of the stacked vectors orthonormal, or else zero."""
+    gram = summarize(basis, lambda block: block["vector"].T.astype(float) @ block["vector"])
+    strengths, axes = np.linalg.eigh(np.zeros((dimensions, dimensions)) if gram is None else gram)
+    return axes / np.sqrt(np.where(strengths > ROUNDING * strengths.max(), strengths, np.inf))

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabloom.plans.blocks import Block, map_batches, map_blocks, to_block
-from tabloom.plans.materialize import MAX_BROADCAST_BYTES, checkpoint
+from tabloom.plans.materialize import MAX_BROADCAST_BYTES, MAX_POPULAR_KEYS, lookup_table
+from tabloom.plans.sparse import sums_by_owner
 
 # A mean of unit vectors that is shorter than this is zero but for rounding.
 ZERO_LENGTH = 1e-14
+# A word's vector is copied once for this many of its occurrences, so that no task gets them all.
+OCCURRENCES_PER_COPY = 10_000
 
 
 def unit_vectors(embeddings: DataFrame, dimensions: int) -> DataFrame:
@@ -98,16 +101,23 @@ def _average_known(shared: Broadcast, batch: pa.RecordBatch) -> tuple[np.ndarray
     word = pc.index_in(batch["words"].flatten(), known_words).fill_null(-1).to_numpy()
     document = pc.list_parent_indices(batch["words"]).to_numpy()[word >= 0]
     counts = np.bincount(document, minlength=len(batch))
-    sums = np.zeros((len(batch), matrix.shape[1]))
-    for total, group in zip(sums, np.split(word[word >= 0], np.cumsum(counts))):
-        matrix.take(group, axis=0).sum(axis=0, out=total)
+    sums = sums_by_owner(document, word[word >= 0], np.ones(len(document)), matrix, len(batch))
     return counts, np.divide(sums, np.maximum(counts, 1)[:, None], out=sums)
 
 
 def _joined_means(documents: DataFrame, key: str, vectors: DataFrame, dimensions: int) -> DataFrame:
+    tokens = documents.select(key, F.explode("words").alias("word"))
+    copies = tokens.groupBy("word").agg(F.ceil(F.count("*") / OCCURRENCES_PER_COPY).alias("copies"))
+    popular = lookup_table(copies.where("copies > 1").orderBy(F.desc("copies"), "word").limit(MAX_POPULAR_KEYS))
+    tokens, vectors = (df.join(popular, "word", "left").fillna(1, "copies") for df in (tokens, vectors))
+    copied = vectors.select(
+        "word",
+        F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"),
+        array_to_vector(F.col("vector")).alias("vector"),
+    )
     means = (
-        documents.select(key, F.explode("words").alias("word"))
-        .join(checkpoint(vectors.withColumn("vector", array_to_vector(F.col("vector")))), "word")
+        tokens.withColumn("copy", F.pmod(F.xxhash64(key), "copies"))
+        .join(copied.hint("merge"), ["word", "copy"])
         .groupBy(key)
         .agg(F.count("*").alias("n_known"), Summarizer.mean(F.col("vector")).alias("mean"))
         .withColumn("mean", vector_to_array(F.col("mean")))

@@ -102,9 +102,10 @@ def test_letters_are_recognised(spark, sample, output, job, accuracy):
     assert table.n[table.n > 0].to_dict() == result.value_counts(["letter", "predicted"]).to_dict()
 
 
-def test_cost_sweep_marks_every_best_cost(spark, tiny, output):
-    job = letters.letter_svm_cost_sweep(spark, tiny.folder, costs=[1, 10, 40], output_dir=output)
+def test_cost_sweep_marks_every_best_cost(spark, sample, output):
+    job = letters.letter_svm_cost_sweep(spark, sample.folder, costs=[1, 10, 40], output_dir=output)
     result = frame(job, "cost")
     assert (result.is_best == (result.n_correct == result.n_correct.max())).all()
+    assert result.accuracy.max() >= 0.85
     kept = Run.latest(spark, "letter_svm_cost_sweep", output).read("agreement").first()
     assert (kept.n, kept.n_agree) == (result.n_test[1], result.n_correct.max())

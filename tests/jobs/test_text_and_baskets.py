@@ -5,6 +5,8 @@ import pytest
 
 from tabloom.jobs import groceries, ingest, messages
 from tabloom.sources.runs import Run
+from tabloom.models.word_vectors import mutual_information
+from tabloom.plans.ordering import number_rows
 from tests.support import frame, tuples
 
 
@@ -28,10 +30,10 @@ def test_class_word_shares_count_stems(spark, built):
     ]
 
 
-def test_learned_vectors_put_dishes_near_their_meals(spark, sample, built):
+def test_learned_vectors_put_dishes_near_their_meals(spark, large, built):
     loners = [{"message_id": no, "body": "hermit"} for no in range(5)]
-    built.write("sms_messages", [*sample.rows("sms_messages"), *loners])
-    built.write("lexicon", [row | {"embedding": None} for row in sample.rows("lexicon")])
+    built.write("sms_messages", [*large.rows("sms_messages"), *loners])
+    built.write("lexicon", [row | {"embedding": None} for row in large.rows("lexicon")])
     result = frame(messages.sms_word_embedding_training(spark, built.folder), "word")
     vectors = np.stack(result.embedding)
     assert result.n.min() == result.n["hermit"] == 5
@@ -39,13 +41,21 @@ def test_learned_vectors_put_dishes_near_their_meals(spark, sample, built):
     dishes = {
         "breakfast": ["cereal", "bacon", "eggs"],
         "lunch": ["sandwich", "salad"],
-        "dinner": ["steak"],
+        "dinner": ["steak", "spaghetti"],
     }
     for meal in dishes:
         for dish in dishes[meal]:
             assert max(dishes, key=lambda m: result.embedding[m] @ result.embedding[dish]) == meal
 
 
+def test_words_without_a_common_neighbour_share_no_context(spark):
+    pairs = spark.range(3000).selectExpr("array(concat('a', id), concat('b', id)) AS words")
+    words = pairs.selectExpr("explode(words) AS word", "1 AS n")
+    cells = frame(mutual_information(pairs, number_rows(words, ["word"], "id")[0], 5, min_count=1))
+    assert len(cells) == cells["column"].nunique() == 6000
+    assert np.allclose(cells.value, np.log(6000))
+
+
 def test_rules_from_a_text_file_may_have_an_empty_left_side(spark, tmp_path):
     (path := tmp_path / "baskets.txt").write_text("milk,berries\nmilk, berries,milk\nmilk\n\n")
     rules = groceries.grocery_association_rules(

@@ -1,12 +1,14 @@
 """Operators against brute force, with the paths that only large inputs take by themselves."""
 
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabloom.functions.boxes import Boxes
 from tabloom.operators import (
     balancing,
     embeddings,
@@ -20,6 +22,7 @@ from tabloom.operators import (
     terms,
 )
 from tabloom.operators.lumping import Keep, lump_levels
+from tabloom.operators.neighbor_descent import approximate_others
 from tabloom.operators.scaling import RANGE, ZSCORE, Scaler
 from tabloom.operators.tuning import Scores
 from tests.support import frame, tuples
@@ -32,23 +35,49 @@ def points(spark, vectors):
 @pytest.mark.parametrize("tile_rows", [neighbors.TILE_ROWS, 150])
 def test_cell_search_is_exact_despite_ties_and_copies(spark, monkeypatch, tile_rows):
     monkeypatch.setattr(neighbors, "TILE_ROWS", tile_rows)
+    monkeypatch.setattr(neighbors, "MAX_BROADCAST_POINTS", 0)
     generator = np.random.default_rng(5)
     new, known = (generator.integers(0, 30, (size, 3)).astype(float) for size in (900, 6000))
     new[::3], known[::3], new[1] = known[1], known[1], 500
-    found = neighbors.nearest_neighbors(
-        points(spark, new), points(spark, known), 9, max_broadcast_points=0
-    )
+    found = neighbors.nearest_neighbors(points(spark, new), points(spark, known), 9)
     distances = np.square(new[:, None] - known).sum(axis=2)
     expected = distances.argsort(kind="stable")[:, :9]
     assert (frame(found, "id", "neighbor_rank").neighbor_id.unstack() == expected).all().all()
 
 
-def test_a_point_among_its_copies_is_not_its_own_neighbor(spark):
-    found = frame(
-        neighbors.nearest_others(points(spark, np.ones((50, 2))), 2, recall=0.9),
-        "id",
-        "neighbor_rank",
-    )
+def clustered(size, seed=5):
+    generator = np.random.default_rng(seed)
+    mixing, centres = generator.normal(size=(6, 20)), 3 * generator.normal(size=(8, 6))
+    hidden = generator.choice(centres, size) + generator.normal(size=(size, 6))
+    return hidden @ mixing + 0.1 * generator.normal(size=(size, 20))
+
+
+def test_boxes_give_exact_neighbors_and_skip_more_as_the_points_grow():
+    shares = []
+    for size in (2000, 16_000):
+        known = clustered(size)
+        boxes, distances = Boxes(known, box_rows=64), np.linalg.norm(known[:50, None] - known, axis=2)
+        rows = boxes.k_nearest(known[:50], 9, np.full(50, np.inf))[2]
+        assert (rows.reshape(50, 9) == distances.argsort(kind="stable")[:, :9]).all()
+        shares.append((boxes.gaps(known[:50]) <= np.sort(distances)[:, 8]).mean())
+    assert shares[1] < min(0.5 * shares[0], 0.1)
+
+
+def test_approximate_work_per_point_is_nearly_flat(spark):
+    work = []
+    for size in (2000, 16_000):
+        known, comparisons = clustered(size), spark.sparkContext.accumulator(0)
+        found = approximate_others(points(spark, known), 10, 0.9, comparisons).where("id < 300")
+        radii = np.array([np.sort(np.linalg.norm(known - row, axis=1))[10] for row in known[:300]])
+        distances = frame(found, "id", "neighbor_rank").distance.unstack().to_numpy()
+        assert (distances <= radii[:, None] + 1e-9).mean() >= 0.9
+        work.append(comparisons.value / size)
+    assert work[1] < 1.5 * work[0] and work[1] < 0.12 * 16_000
+
+
+@pytest.mark.parametrize("search", [neighbors.nearest_others, partial(approximate_others, recall=0.9)])
+def test_a_point_among_its_copies_is_not_its_own_neighbor(spark, search):
+    found = frame(search(points(spark, np.ones((50, 2))), 2), "id", "neighbor_rank")
     assert found.neighbor_id.unstack().to_numpy().tolist() == [[1, 2], [0, 2]] + [[0, 1]] * 48
 
 
@@ -193,3 +222,12 @@ def test_choice_rules_pass_over_undefined_scores():
         np.array([[np.nan, np.nan], [0.5, 0.6], [0.66, 0.66], [0.6, 0.8], [0.7, np.nan]])
     )
     assert (scores.best(), scores.simplest_near_best()) == (3, 2)
+
+
+def test_a_popular_word_is_joined_in_several_copies(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "OCCURRENCES_PER_COPY", 10)
+    documents = spark.range(100).selectExpr("id", "array('hot', 'hot', if(id = 0, 'rare', '')) words")
+    table = spark.createDataFrame([("hot", [2.0, 0.0]), ("rare", [0.0, 5.0])], ["word", "embedding"])
+    found = embeddings.document_vectors(documents, "id", table, 2, max_broadcast_bytes=0)
+    vectors = np.stack(frame(found, "id").vector)
+    assert np.allclose(vectors, [[2 / 3, 1 / 3]] + [[1, 0]] * 99)
