@@ -8,7 +8,7 @@ from tabloom.functions.text import list_items
 from tabloom.operators.itemsets import basket_sizes, item_counts
 from tabloom.operators.rows import with_top_rank
 from tabloom.operators.sampling import sample_rows
-from tabloom.plans.materialize import checkpoint, join_skewed, stage
+from tabloom.plans.materialize import checkpoint, join_skewed, lookup_table, stage
 from tabloom.plans.ordering import number_rows
 from tabloom.sources.runs import Run
 from tabloom.sources.tables import read_table
@@ -54,8 +54,11 @@ def grocery_basket_sample(
     spark: SparkSession, data_dir: str, *, size: int = 100, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Random baskets with their sorted items, to inspect or to draw the sparse matrix from."""
-    baskets = sample_rows(read_baskets(spark, data_dir, "basket_id"), "basket_id", size, seed)
-    return baskets.select("sample_no", "basket_id", F.sort_array("items").alias("items"))
+    receipts = read_table(spark, data_dir, "grocery_baskets").select("basket_id", "item_list")
+    chosen = sample_rows(stage(receipts.select("basket_id").distinct()), "basket_id", size, seed)
+    items = F.sort_array(list_items("item_list")).alias("items")
+    drawn = receipts.join(lookup_table(chosen), "basket_id").distinct()
+    return drawn.select("sample_no", "basket_id", items)
 
 
 def grocery_item_frequency(

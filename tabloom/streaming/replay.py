@@ -9,11 +9,13 @@ from tabloom.sources.runs import Run
 from tabloom.sources.tables import SCHEMAS, read_table, table_path
 
 INBOX = "inbox"
+MAX_BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
 def stream_table(run: Run, data_dir: str, name: str, batches: int) -> DataFrame:
     """The table as a file stream with its declared schema, in about `batches` batches.
 
+    A large table takes more, since a batch holds no more than the cores can work on at once.
     A folder with enough files is watched where it lies, so a resumed run also picks up files that
     were added since. A table of fewer files is first dealt into the run's inbox.
     """
@@ -24,6 +26,9 @@ def stream_table(run: Run, data_dir: str, name: str, batches: int) -> DataFrame:
         if not run.has(f"{INBOX}/_SUCCESS"):
             parts = batches * max(table.select(F.lit(0)).rdd.getNumPartitions(), 1)
             table.repartition(parts).write.mode("overwrite").parquet(folder)
-        files = len(run.spark.read.schema(table.schema).parquet(folder).inputFiles())
+    sizes = run.spark.read.format("binaryFile").load(folder).agg(F.count("*"), F.max("length"))
+    files, largest = sizes.first()
+    most_bytes = MAX_BATCH_BYTES_PER_CORE * run.spark.sparkContext.defaultParallelism
+    batch_bytes = min(math.ceil(files / batches) * largest, most_bytes)
     reader = run.spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", max(math.ceil(files / batches), 1)).parquet(folder)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tabloom.sources.runs import Run
 
 CHECKPOINT = "stream_checkpoint"
+BATCHES_PER_COMPACTION = 16
 # Remembering every key outgrows the executors' memory, where Spark keeps state by default.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -55,26 +56,36 @@ def upsert_by_day(
     A batch's changed totals go to a change log. Then only the days it touched are rebuilt from
     each key's latest entry, through `finish`, and swapped in. The table is never its own input,
     so a failure in the middle of a swap is mended by repeating the batch.
+
+    There are two logs, which take turns: every few batches the one in use is compacted into the
+    other, so neither the space nor the work per batch grows with the age of the stream.
     """
-    log, figures = f"{name}_changes", [c for c in totals.columns if c not in (day, *keys)]
+    figures = [c for c in totals.columns if c not in (day, *keys)]
     log_schema = StructType([*totals.schema]).add("batch_id", "long")
 
-    def current(changes: DataFrame) -> DataFrame:
-        latest = [F.max_by(figure, "batch_id").alias(figure) for figure in figures]
-        return finish(changes.groupBy(day, *keys).agg(*latest))
+    def log_of(batch_id: int) -> str:
+        return f"{name}_changes_{batch_id // BATCHES_PER_COMPACTION % 2}"
+
+    def latest(changes: DataFrame) -> DataFrame:
+        return changes.groupBy(day, *keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in figures])
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
+        if (log := log_of(batch_id)) != log_of(max(batch_id - 1, 0)):
+            compacted = latest(read_written(run, log_of(batch_id - 1), log_schema))
+            base = compacted.withColumn("batch_id", F.lit(-1)).sortWithinPartitions("batch_id", day)
+            base.write.option("partitionOverwriteMode", "static").parquet(run.path(log), "overwrite", "batch_id")
         write_batch(run, log, changed.sortWithinPartitions(day), batch_id)
         changes = read_written(run, log, log_schema)
         touched = changes.where(F.col("batch_id") == batch_id).select(day).distinct()
         # A calendar has few days, and as literals they let the scan skip the log's other days.
         if days := [row[day] for row in touched.collect()]:
-            writer = current(changes.where(F.col(day).isin(days))).hint("rebalance", day).write
+            rebuilt = finish(latest(changes.where(F.col(day).isin(days))))
+            writer = rebuilt.hint("rebalance", day).write
             swap = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             swap.partitionBy(day).parquet(run.path(name))
 
     for_each_batch(run, totals, upsert)
-    return read_written(run, name, current(read_written(run, log, log_schema)).schema)
+    return read_written(run, name, finish(latest(read_written(run, log_of(0), log_schema))).schema)
 
 
 def read_written(run: Run, name: str, schema: StructType) -> DataFrame:

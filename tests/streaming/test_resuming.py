@@ -39,3 +39,15 @@ def test_resuming_repeats_an_uncommitted_batch_and_takes_up_late_files(
     built.write(table, late + resends, part="late")
     resumed = job(spark, built.folder, batches=2, output_dir=output, run_id="stream")
     assert_same_rows(resumed.toArrow(), built.query(equivalent_sql(job)))
+
+
+def test_bounded_batches_and_a_compacted_log_give_the_same_table(spark, odd, built, output, monkeypatch):
+    monkeypatch.setattr("tabloom.streaming.replay.MAX_BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr("tabloom.streaming.sinks.BATCHES_PER_COMPACTION", 2)
+    job, rows = groceries.grocery_daily_support_stream, odd.rows("grocery_baskets")
+    for part in range(5):
+        built.write("grocery_baskets", rows[part::5], part=str(part))
+    result = job(spark, built.folder, batches=1, output_dir=output, run_id="stream")
+    assert_same_rows(result.toArrow(), built.query(equivalent_sql(job)))
+    log = Path(output, job.__name__, "stream", "daily_support_changes_0")
+    assert {path.name for path in log.glob("batch_id=*")} == {"batch_id=-1", "batch_id=4"}
