@@ -69,6 +69,11 @@ def tile(row_no: ColumnOrName, rows: int, tiles: int) -> Column:
     return (group + 1).cast("int")
 
 
+def strict_mean(value: ColumnOrName) -> Column:
+    """Aggregate: the mean of all values, which is unknown as soon as one of them is null."""
+    return F.when(F.count(as_column(value)) == F.count("*"), F.avg(as_column(value)))
+
+
 def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
     """Aggregate: correlation over the rows where both are finite; null if either is constant."""
     both = finite(x).isNotNull() & finite(y).isNotNull()

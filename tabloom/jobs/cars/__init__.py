@@ -6,6 +6,7 @@ from tabloom.jobs.cars.exploration import (
     used_cars_exploration,
     used_cars_price_mileage_grid,
     used_cars_quantiles_approx,
+    used_cars_stock_by_age,
 )
 from tabloom.jobs.cars.tabulation import (
     used_cars_chi_square,
@@ -23,5 +24,6 @@ __all__ = [
     "used_cars_frequency_tables",
     "used_cars_price_mileage_grid",
     "used_cars_quantiles_approx",
+    "used_cars_stock_by_age",
     "used_cars_three_way_table",
 ]

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tabloom.functions import dates
 from tabloom.operators.plot_data import boxplot, histogram, pairs_grid
-from tabloom.operators.quantiles import approximate_quantiles
+from tabloom.operators.quantiles import approximate_quantiles, exact_quantiles
 from tabloom.operators.reshape import to_long
 from tabloom.operators.summaries import describe_columns
+from tabloom.plans.materialize import attach, stage
 from tabloom.sources.runs import Run
 from tabloom.sources.tables import read_table
 
@@ -95,3 +96,37 @@ def registration_date_ages(
         dates.whole_years("registered_on", today).alias("whole_years"),
         dates.calendar_years("registered_on", today).alias("calendar_years"),
     )
+
+
+def used_cars_stock_by_age(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stocktaking: str = "2023-07-05",
+    as_of: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The cars on offer by model and age in whole years, with median price and mean mileage.
+
+    The result has the ages on the day of `stocktaking`. The run also has `current_stock`, with the
+    ages on `as_of`, by default today, and marked with that date.
+    """
+    registered_on = dates.parse_date("first_registered").alias("registered_on")
+    listings = read_table(spark, data_dir, "used_cars")
+    cars = stage(listings.select("model", "price", "mileage", registered_on))
+    today = date.fromisoformat(as_of) if as_of else date.today()
+    with Run(spark, "used_cars_stock_by_age", output_dir) as run:
+        run.report(current_stock=stock_by_age(cars, today).withColumn("as_of", F.lit(today)))
+        return run.write("stock", stock_by_age(cars, date.fromisoformat(stocktaking)))
+
+
+def stock_by_age(cars: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Count and price the cars per model and `whole_years` since `registered_on`, by default today.
+
+    Every row counts. An unknown or later date gives a null age, which is a group of its own.
+    """
+    by = ["model", "whole_years"]
+    aged = cars.withColumn("whole_years", dates.whole_years("registered_on", as_of or date.today()))
+    counts = aged.groupBy(*by).agg(F.count("*").alias("n"), F.avg("mileage").alias("mean_mileage"))
+    priced = attach(counts, exact_quantiles(aged, "price", {"median_price": 0.5}, by), by)
+    return priced.select(*by, "n", "median_price", "mean_mileage")

@@ -1,6 +1,7 @@
 """Predict loan default with trees that each correct the errors of those before."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -21,20 +22,22 @@ from tabloom.operators.splits import training
 from tabloom.plans.materialize import small_table, spread, stage
 from tabloom.sources.runs import Run
 
+FEW_TREES = Boosting(trees=10, max_depth=4, learning_rate=0.5, min_leaf=20)
+
 
 def credit_boosted_trees(
     spark: SparkSession,
     data_dir: str,
     *,
-    trees: int = 10,
-    min_node_size: int = 20,
+    trees: int = FEW_TREES.trees,
+    min_node_size: int = FEW_TREES.min_leaf,
     max_bins: int = MAX_BINS,
     seed: int = DEFAULT_SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Boost a few trees on nine tenths of the loans, and give each loan its chance of default."""
     loans = credit.split_loans(spark, data_dir, seed)
-    setting = Boosting(trees, max_depth=4, learning_rate=0.5, min_leaf=min_node_size)
+    setting = replace(FEW_TREES, trees=trees, min_leaf=min_node_size)
     with Run(spark, "credit_boosted_trees", output_dir) as run:
         model = fit_and_save(run, training(loans), setting, seed, max_bins)
         scored = model.with_probability(loans, DEFAULT.score, SPLIT_COLUMNS)

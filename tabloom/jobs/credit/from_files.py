@@ -1,13 +1,14 @@
 """From CSV files to a tested model, with MLlib's forest behind a preparation recipe."""
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.randomness import DEFAULT_SEED
-from tabloom.functions.vectors import vector_of
 from tabloom.jobs.credit.loans import DEFAULT, SPLIT_COLUMNS, with_known_outcome
+from tabloom.models.trees.training import MAX_BINS
 from tabloom.operators import recipes
 from tabloom.operators.evaluation import Ranking
 from tabloom.operators.splits import TEST, TRAIN, held_out, training, weighted_split
@@ -22,6 +23,7 @@ def credit_forest_from_csv(
     data_dir: str,
     *,
     csv_path: str | None = None,
+    line_breaks: bool = False,
     weights: tuple[float, float] = (0.75, 0.25),
     trees: int = 20,
     seed: int = DEFAULT_SEED,
@@ -30,13 +32,14 @@ def credit_forest_from_csv(
     """Read loans from CSV, split them by weights, fit a forest and give its test AUC.
 
     Without `csv_path`, the stored loans are exported to CSV first and read back from there.
+    Large files are split over tasks, unless `line_breaks` says that values may hold some.
     """
     subsets = dict(zip((TRAIN, TEST), weights, strict=True))
     with Run(spark, "credit_forest_from_csv", output_dir) as run:
         if csv_path is None:
-            csv_path = run.path("loans_csv")
+            csv_path, line_breaks = run.path("loans_csv"), True
             export_csv(spread(read_table(spark, data_dir, "loans"), "loan_id"), csv_path)
-        read_back = checkpoint(import_csv(spark, csv_path, SCHEMAS["loans"]))
+        read_back = checkpoint(import_csv(spark, csv_path, SCHEMAS["loans"], line_breaks))
         loans = weighted_split(with_known_outcome(read_back), "loan_id", subsets, seed)
         sizes = [F.count_if(F.col("subset") == subset).alias(subset) for subset in subsets]
         counts = loans.agg(F.count("*"), F.sum("amount"), *sizes).first()
@@ -52,18 +55,20 @@ def credit_forest_from_csv(
 
 
 def _test_predictions(loans: DataFrame, trees: int, seed: int) -> DataFrame:
-    steps = [
-        recipes.impute_mean(recipes.numeric(*SPLIT_COLUMNS)),
-        recipes.number_levels(recipes.nominal(*SPLIT_COLUMNS)),
-    ]
-    prepared = recipes.PreparedRecipe.learn(training(loans), steps).apply(loans)
-    features = vector_of(prepared.drop(*SPLIT_COLUMNS).columns, missing=0)
-    examples = prepared.select(
-        *SPLIT_COLUMNS,
-        array_to_vector(features).alias("features"),
-        DEFAULT.truth().cast("double").alias("label"),
+    numbers, categories = (pick(*SPLIT_COLUMNS)(loans) for pick in (recipes.numeric, recipes.nominal))
+    recipe = recipes.PreparedRecipe.learn(training(loans), [recipes.impute_mean(numbers)])
+    # The indexer marks its columns as categories, so that the trees don't take them as ordered.
+    codes = [f"{name}_code" for name in categories]
+    indexer = StringIndexer(inputCols=categories, outputCols=codes, handleInvalid="keep")
+    prepared = recipe.apply(loans).fillna(0, numbers).fillna("(missing)", categories)
+    levels = indexer.fit(training(prepared).replace("", "(missing)", categories))
+    assembler = VectorAssembler(inputCols=[*numbers, *codes], outputCol="features")
+    examples = assembler.transform(levels.transform(prepared)).select(
+        *SPLIT_COLUMNS, "features", DEFAULT.truth().cast("double").alias("label")
     )
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=7, seed=seed).fit(training(examples))
+    bins = max(MAX_BINS, *(len(labels) + 1 for labels in levels.labelsArray))
+    learner = RandomForestClassifier(numTrees=trees, maxDepth=7, maxBins=bins, seed=seed)
+    forest = learner.fit(training(examples))
     # A forest that saw no default has no second class.
     chance = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
     return forest.transform(held_out(examples)).select(*SPLIT_COLUMNS, chance.alias(DEFAULT.score))

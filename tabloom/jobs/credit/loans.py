@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from tabloom.functions.categories import is_one_of
 from tabloom.models.trees.training import TrainingSet
 from tabloom.operators.frequencies import count_shares
 from tabloom.operators.reports import Classes, report_classifier
@@ -26,10 +26,14 @@ FOLDS = 10
 SPLIT_COLUMNS = ("loan_id", "subset", "actual")
 
 
+def has_known_outcome() -> Column:
+    """Whether a loan is known to have defaulted or not; never null."""
+    return is_one_of("defaulted", [DEFAULT.negative, DEFAULT.positive])
+
+
 def with_known_outcome(loans: DataFrame) -> DataFrame:
     """The loans that are known to have defaulted or not, with that outcome as `actual`."""
-    known = loans.where(F.col("defaulted").isin(DEFAULT.negative, DEFAULT.positive))
-    return known.withColumnRenamed("defaulted", DEFAULT.actual)
+    return loans.where(has_known_outcome()).withColumnRenamed("defaulted", DEFAULT.actual)
 
 
 def labelled_loans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabloom.functions.randomness import DEFAULT_SEED
 from tabloom.models import svm
 from tabloom.operators.evaluation import agreement, confusion_matrix
+from tabloom.operators.rows import top_rows
 from tabloom.operators.splits import held_out, ordered_split, train_test, training
 from tabloom.plans.materialize import collect_bounded, small_table
 from tabloom.sources.runs import Run
@@ -62,7 +63,7 @@ def letter_svm_cost_sweep(
     schema = "cost int, n_test bigint, n_correct bigint, accuracy double, is_best boolean"
     sweep = small_table(spark, rows, schema)
     with Run(spark, "letter_svm_cost_sweep", output_dir) as run:
-        run.report(sweep=sweep)
+        run.report(sweep=sweep, best_costs=top_rows(sweep, "n_correct", places=1))
         _publish(run, classifiers[correct.index(max(correct))], test)
     return sweep
 

@@ -160,15 +160,16 @@ def passenger_prepared_holdout(
     numbers, categories = ["pclass", "age", "sibsp", "parch", "fare"], ["sex", "embarked"]
     known = with_known_fate(read_table(spark, data_dir, "passengers"))
     split = random_split(known, "passenger_id", train_test(train_share), seed)
-    passengers = split.select("passenger_id", "subset", "survived", *numbers, *categories)
+    used = {"passenger_id", "subset", "survived", *numbers, *categories}
     steps = [
+        recipes.remove([name for name in split.columns if name not in used]),
         recipes.derive(age_mvi="if(abs(age) < double('inf'), 0, 1)"),
         recipes.impute_mean(numbers),
         recipes.impute_level(categories, "unknown"),
         recipes.rescale(numbers, ZSCORE),
         recipes.dummy_code(categories),
     ]
-    recipe = recipes.PreparedRecipe.learn(training(passengers), steps)
+    recipe = recipes.PreparedRecipe.learn(training(split), steps)
     with Run(spark, "passenger_prepared_holdout", output_dir) as run:
         run.save_model("recipe", recipe)
-        return run.write("passengers", recipe.apply(passengers))
+        return run.write("passengers", recipe.apply(split))

@@ -1,5 +1,5 @@
 """Photographs: labelling with a pre-trained network."""
 
-from tabloom.jobs.photos.labelling import label_photos
+from tabloom.jobs.photos.labelling import image_classification, label_photos
 
-__all__ = ["label_photos"]
+__all__ = ["image_classification", "label_photos"]

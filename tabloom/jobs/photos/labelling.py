@@ -1,9 +1,33 @@
-"""Say what a folder of photographs shows."""
+"""Say what photographs show, whether they are stored in a table or in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabloom.models.image_network import ImageNetwork, onnx_predictor
+from tabloom.plans.materialize import spread
 from tabloom.sources.runs import Run
+from tabloom.sources.tables import read_table
+
+
+def image_classification(
+    spark: SparkSession, data_dir: str, *, top: int = 10, output_dir: str | None = None
+) -> DataFrame:
+    """The likeliest classes of every stored photograph, by the newest stored network.
+
+    A photograph that can't be decoded has one row without a label. The run also counts the
+    photographs by their likeliest class.
+    """
+    stored = read_table(spark, data_dir, "image_networks").orderBy(F.desc("network_id")).first()
+    if stored is None:
+        raise ValueError("image_networks holds no network")
+    network = ImageNetwork(onnx_predictor(spark, stored.model), stored.class_names)
+    photos = spread(read_table(spark, data_dir, "photographs"), "photo_id")
+    with Run(spark, "image_classification", output_dir) as run:
+        labels = run.write("labels", network.top_classes(photos, "photo_id", "content", top))
+        likeliest = labels.where(F.coalesce("class_rank", F.lit(1)) == 1).groupBy("label")
+        figures = F.count("*").alias("n"), F.avg("probability").alias("mean_probability")
+        run.report(label_counts=likeliest.agg(*figures))
+    return labels
 
 
 def label_photos(
@@ -21,14 +45,8 @@ def label_photos(
     `classes_path` is a text file with one class name per line, in the order of the outputs.
     """
     classes = spark.read.text(classes_path, wholetext=True).first().value.splitlines()
+    model = spark.read.format("binaryFile").load(model_path).first().content
     images = spark.read.format("image").option("recursiveFileLookup", True).load(photo_dir)
-    network = ImageNetwork(onnx_predictor(spark, model_path), classes, side)
-    return label_images(images, network, top, output_dir)
-
-
-def label_images(
-    images: DataFrame, network: ImageNetwork, top: int = 3, output_dir: str | None = None
-) -> DataFrame:
-    """Write and return the `top` classes of decoded images."""
-    with Run(images.sparkSession, "label_photos", output_dir) as run:
-        return run.write("labels", network.top_classes(images, top))
+    network = ImageNetwork(onnx_predictor(spark, model), classes, side)
+    with Run(spark, "label_photos", output_dir) as run:
+        return run.write("labels", network.top_classes(images, "image.origin", "image", top))

@@ -7,7 +7,11 @@ from tabloom.jobs.teens.components import (
     teen_pca_regression,
     teen_pca_scores,
 )
-from tabloom.jobs.teens.profiles import teen_profile_cleaning, teen_random_sample
+from tabloom.jobs.teens.profiles import (
+    teen_cohort_gap_report,
+    teen_profile_cleaning,
+    teen_random_sample,
+)
 from tabloom.jobs.teens.segments import (
     teen_elbow_curve,
     teen_market_segments,
@@ -15,6 +19,7 @@ from tabloom.jobs.teens.segments import (
 )
 
 __all__ = [
+    "teen_cohort_gap_report",
     "teen_elbow_curve",
     "teen_interest_map",
     "teen_market_segments",

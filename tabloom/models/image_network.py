@@ -2,20 +2,22 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache, partial
-from pathlib import PurePosixPath
+from functools import lru_cache, partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tabloom.functions.png import decode_png
 from tabloom.plans.blocks import map_batches
 
 # The mean blue, green and red of the ImageNet photographs, on which ResNet inputs are centred.
 IMAGENET_MEANS = (103.939, 116.779, 123.68)
 PIXELS_AT_ONCE = 2**20
+MAX_MODEL_BYTES = 2**30
 
 
 @dataclass(frozen=True)
@@ -27,58 +29,66 @@ class ImageNetwork:
     side: int = 224
     channel_means: tuple[float, float, float] = IMAGENET_MEANS
 
-    def prepare(self, height: int, width: int, data: bytes) -> np.ndarray:
+    def prepare(self, pixels: np.ndarray) -> np.ndarray:
         """A grey, BGR or BGRA image as centred BGR, resized by taking the nearest pixels."""
-        pixels = np.frombuffer(data, np.uint8).reshape(height, width, -1)[:, :, :3]
         centres = 2 * np.arange(self.side) + 1
-        resized = pixels[centres * height // (2 * self.side)][:, centres * width // (2 * self.side)]
-        return resized - np.array(self.channel_means, np.float32)
+        rows, columns = (centres * size // (2 * self.side) for size in pixels.shape[:2])
+        return pixels[rows][:, columns, :3] - np.array(self.channel_means, np.float32)
 
-    def top_classes(self, images: DataFrame, top: int) -> DataFrame:
-        """Per `origin` of Spark's image column: the `top` labels by `class_rank`, with probability.
+    def top_classes(self, images: DataFrame, key: str, image: str, top: int) -> DataFrame:
+        """Per `key`: the `top` labels by `class_rank`, with their probability.
 
-        A file that couldn't be decoded keeps one row, with nulls.
+        The column `image` holds PNG bytes or Spark's image structs. An image that can't be decoded
+        keeps one row, with nulls.
         """
 
         def classify(batch: pa.RecordBatch) -> Iterator[list]:
             for start in range(0, len(batch), step := max(PIXELS_AT_ONCE // self.side**2, 1)):
-                some = batch.slice(start, step).to_pylist()
-                if broken := [image["origin"] for image in some if not image["data"]]:
-                    yield [pa.array(broken), *[pa.nulls(len(broken))] * 3]
-                if decoded := [image for image in some if image["data"]]:
-                    yield self._rank(decoded, top)
-
-        columns = images.select("image.origin", "image.height", "image.width", "image.data")
-        schema = "origin string, class_rank int, label string, probability double"
-        return map_batches(columns, classify, schema)
-
-    def _rank(self, images: list[dict], top: int) -> list[np.ndarray]:
-        inputs = [self.prepare(image["height"], image["width"], image["data"]) for image in images]
-        chances = self.predict(np.stack(inputs))
+                keys, stored = batch.slice(start, step).columns
+                pictures = list(map(_pixels, stored.to_pylist()))
+                is_broken = np.array([pixels is None for pixels in pictures])
+                yield [keys.filter(is_broken), *[pa.nulls(is_broken.sum())] * 3]
+                if decoded := [self.prepare(pixels) for pixels in pictures if pixels is not None]:
+                    yield self._rank(keys.filter(~is_broken), self.predict(np.stack(decoded)), top)
+
+        columns = images.select(key, image)
+        ranked = StructType.fromDDL("class_rank int, label string, probability double")
+        return map_batches(columns, classify, StructType([columns.schema[0], *ranked]))
+
+    def _rank(self, keys: pa.Array, chances: np.ndarray, top: int) -> list:
         best = np.argsort(-chances, axis=1, kind="stable")[:, :top]
         image, rank = np.indices(best.shape).reshape(2, -1)
-        origins, labels = np.array([each["origin"] for each in images]), np.array(self.classes)
-        return [origins[image], rank + 1, labels[best.ravel()], chances[image, best.ravel()]]
+        labels = np.array(self.classes)[best.ravel()]
+        return [keys.take(image), rank + 1, labels, chances[image, best.ravel()]]
 
 
-def onnx_predictor(spark: SparkSession, model_path: str) -> Callable[[np.ndarray], np.ndarray]:
-    """Send an ONNX model to the executors, each of which opens it once with `onnxruntime`."""
-    spark.sparkContext.addFile(model_path)
-    return partial(_run_onnx, PurePosixPath(model_path).name)
+def onnx_predictor(spark: SparkSession, model: bytes) -> Callable[[np.ndarray], np.ndarray]:
+    """Send an ONNX model to the executors, whose workers each open it once with `onnxruntime`."""
+    if len(model) > MAX_MODEL_BYTES:
+        raise ValueError(f"the model has more than {MAX_MODEL_BYTES} bytes")
+    return partial(_run_onnx, spark.sparkContext.broadcast(bytes(model)))
 
 
-def _run_onnx(file_name: str, images: np.ndarray) -> np.ndarray:
-    session = _open_onnx(SparkFiles.get(file_name))
+def _pixels(stored: dict | bytes | None) -> np.ndarray | None:
+    if not isinstance(stored, dict):
+        return decode_png(stored)
+    if not stored["data"]:
+        return None
+    return np.frombuffer(stored["data"], np.uint8).reshape(stored["height"], stored["width"], -1)
+
+
+def _run_onnx(model: Broadcast, images: np.ndarray) -> np.ndarray:
+    session = _open_onnx(model.value)
     (expected,) = session.get_inputs()
     if expected.shape[-1] != 3:
         images = np.ascontiguousarray(images.transpose(0, 3, 1, 2))
     return session.run(None, {expected.name: images})[0]
 
 
-@cache
-def _open_onnx(path: str) -> Any:
+@lru_cache(maxsize=1)
+def _open_onnx(model: bytes) -> Any:
     import onnxruntime
 
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = 1
-    return onnxruntime.InferenceSession(path, options, providers=["CPUExecutionProvider"])
+    return onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])

@@ -7,9 +7,9 @@ from typing import Self
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from tabloom.functions.columns import quoted
 from tabloom.functions.vectors import vector_of
 from tabloom.models.moments import Moments
-from tabloom.plans.blocks import Block, with_computed
 from tabloom.plans.materialize import small_table
 
 
@@ -43,14 +43,12 @@ class PrincipalComponents:
     def with_scores(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns `keep` beside each row's score on every component."""
         weights = self.loadings / np.where(self.deviation > 0, self.deviation, np.inf)
-        mean = self.mean
-
-        def project(block: Block) -> np.ndarray:
-            # Unlike a matrix product, this rounds equal rows alike wherever they lie in a block.
-            return np.einsum("ij,cj->ci", block["values"] - mean, weights)
-
-        schema = ", ".join(f"{name} double" for name in self.score_names)
-        return with_computed(df, {"values": vector_of(self.columns)}, project, schema, keep)
+        centred = [f"({quoted(name)} - double('{m}'))" for name, m in zip(self.columns, self.mean)]
+        scores = [
+            " + ".join(f"double('{w}') * {term}" for w, term in zip(line, centred)) + f" AS {name}"
+            for name, line in zip(self.score_names, weights)
+        ]
+        return df.selectExpr(*map(quoted, keep), *scores)
 
     def loading_table(self, spark: SparkSession, top: int) -> DataFrame:
         """Per component and term: the loading, whether it is among the `top`, and the variance."""

@@ -52,3 +52,13 @@ def bind_by_position(
     if rows != other_rows:
         raise ValueError(f"can't pair {rows} rows with {other_rows}")
     return first.join(second, "row_no")
+
+
+def mask_rows(
+    df: DataFrame,
+    order: Sequence[ColumnOrName],
+    mask: DataFrame,
+    mask_order: Sequence[ColumnOrName],
+) -> DataFrame:
+    """The rows at those positions where an equally long table has a true `is_kept`."""
+    return bind_by_position(df, order, mask, mask_order).where("is_kept").select(*df.columns)

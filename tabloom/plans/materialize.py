@@ -1,6 +1,6 @@
 """Where intermediate results live, and when one is small enough to broadcast."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -14,19 +14,20 @@ from tabloom.functions.columns import group_key, quoted
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_POPULAR_KEYS = 100_000
+LOCAL_FOLDER_VARIABLE = "TABLOOM_LOCAL_DIR"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, as the cluster names it in `spark.checkpoint.dir`.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset, and name a folder in `TABLOOM_LOCAL_DIR` instead.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
     if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tabloom-")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

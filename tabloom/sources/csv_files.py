@@ -56,22 +56,29 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.options(**LOSSLESS_OPTIONS).csv(path)
 
 
-def import_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what `export_csv` wrote. Values may hold line breaks, so a file is read by one task."""
-    options = LOSSLESS_OPTIONS | {"multiLine": True, "lineSep": "\n", "mode": "FAILFAST"}
-    return spark.read.options(**options).csv(path, schema)
+def import_csv(
+    spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool = False
+) -> DataFrame:
+    """Read what `export_csv` wrote, splitting large files over tasks.
+
+    Values may hold line breaks only with `line_breaks`, which has each file read by one task.
+    """
+    whole_files = {"multiLine": True, "lineSep": "\n"} if line_breaks else {}
+    return spark.read.options(**LOSSLESS_OPTIONS, **whole_files, mode="FAILFAST").csv(path, schema)
+
+
+def with_file_order(scan: DataFrame) -> DataFrame:
+    """Add `file_order` to rows just read from files: it sorts them by file name and line."""
+    place = F.monotonically_increasing_id().alias("place")
+    order = F.struct("_metadata.file_path", "_metadata.file_block_start", place)
+    return scan.select("*", order.alias("file_order"))
 
 
 def read_lines(spark: SparkSession, drop_folder: str) -> DataFrame:
     """All text files below a folder, one numbered line per row, like the `csv_lines` table."""
     text = spark.read.option("recursiveFileLookup", True).text(drop_folder)
-    lines = text.select(
-        F.col("value").alias("raw_line"),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("read_order"),
-    )
-    numbered, _ = number_rows(lines, ["file_path", "file_block_start", "read_order"], "line_id")
+    lines = with_file_order(text).selectExpr("value AS raw_line", "file_order.file_path", "file_order")
+    numbered, _ = number_rows(lines, ["file_order"], "line_id")
     first_lines = numbered.groupBy("file_path").agg(F.min("line_id").alias("first_line"))
     parts = F.split(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), "/")
     return attach(numbered, first_lines, ["file_path"]).select(

@@ -21,6 +21,7 @@ from tabloom.sources import files
 from tabloom.sources.model_store import load_model, save_model
 
 COMPLETE_MARKER = "_COMPLETE"
+OUTPUT_SETTING = "spark.tabloom.output.dir"
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +38,8 @@ class Run:
     ):
         """Begin a new run, or reopen the one with `run_id`.
 
-        Without `output_dir` the outputs go below the cluster's shared checkpoint folder.
+        Without `output_dir` the outputs go to `spark.tabloom.output.dir`, or if that isn't set
+        either, below the cluster's shared checkpoint folder.
         """
         self.spark = spark
         self.run_id = run_id or f"{datetime.now(UTC):%Y%m%d_%H%M%S_%f}_{uuid.uuid4().hex[:6]}"
@@ -107,5 +109,5 @@ class Run:
 
 
 def _job_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
-    root = output_dir.rstrip("/") if output_dir else f"{shared_folder(spark)}/tabloom-output"
-    return f"{root}/{job}"
+    root = output_dir or spark.conf.get(OUTPUT_SETTING, None)
+    return f"{(root or f'{shared_folder(spark)}/tabloom-output').rstrip('/')}/{job}"

@@ -28,6 +28,7 @@ SCHEMAS = {
     "glyphs": "glyph_id bigint, letter string, "
     + ", ".join(f"{name} int" for name in GLYPH_MEASURES),
     "grocery_baskets": "basket_id bigint, store_id bigint, sold_at timestamp_ntz, item_list string",
+    "image_networks": "network_id bigint, class_names array<string>, model binary",
     "lexicon": "word string, is_stop boolean, embedding array<float>",
     "loans": (
         "loan_id bigint, checking_balance string, months_loan_duration int, credit_history string, "
@@ -40,6 +41,7 @@ SCHEMAS = {
         "passenger_id bigint, survived int, pclass int, full_name string, sex string, age double, "
         "sibsp int, parch int, ticket string, fare double, cabin string, embarked string"
     ),
+    "photographs": "photo_id bigint, file_name string, content binary",
     "policies": (
         "member_id bigint, age int, geo_area string, vehicle_type string, est_value int, "
         "miles_driven int, college_grad_ind int, speeding_ticket_ind int, hard_braking_ind int, "

@@ -41,6 +41,11 @@ def sample() -> Tables:
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large() -> Tables:
+    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd(tiny: Tables, tmp_path_factory: pytest.TempPathFactory) -> Tables:
     """The tiny tables with awkward rows added; a third of each table is one repeated row."""

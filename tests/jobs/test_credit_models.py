@@ -54,6 +54,25 @@ def test_saved_forest_scores_loans_without_ids_or_labels(spark, sample, output):
     assert (votes["mean"][result.index] == result.prob_yes).all()
 
 
+def test_a_saved_model_scores_new_loans_with_gaps_and_unseen_levels(spark, sample, built, output):
+    scored = frame(credit.credit_new_loan_scoring(spark, sample.folder, output_dir=output), "loan_id")
+    loans = sample.frame("loans").set_index("loan_id")
+    known = loans.defaulted[loans.defaulted.isin(SWAPPED)]
+    assert set(scored.index) == set(loans.index) - set(known.index)
+    assert scored.prob_yes.mean() == pytest.approx((known == "yes").mean(), abs=0.1)
+    by_balance = scored.prob_yes.groupby(loans.checking_balance).mean()
+    assert by_balance["overdrawn"] >= by_balance["unknown"] + 0.2
+
+    first = scored.index[scored.n_missing == 0][0]
+    loan = next(row for row in sample.rows("loans") if row["loan_id"] == first)
+    strange = {"loan_id": -1, "job": "astronaut", "purpose": "", "phone": None, "age": None}
+    built.write("loans", [loan, loan | strange])
+    saved = Run.latest(spark, "credit_new_loan_scoring", output).path("model")
+    again = frame(credit.credit_new_loan_scoring(spark, built.folder, model_path=saved), "loan_id")
+    assert again.prob_yes[first] == scored.prob_yes[first] and 0 < again.prob_yes[-1] < 1
+    assert again[["n_missing", "n_unseen"]].to_numpy().tolist() == [[2, 2], [0, 0]]
+
+
 def test_boosted_trees_ignore_the_test_labels(spark, sample, built):
     result = frame(credit.credit_boosted_trees(spark, sample.folder), "loan_id")
     assert held_out_auc(result) >= 0.75

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabloom.plans import blocks, materialize, ordering
+from tabloom.plans.sparse import VECTORS, SparseMatrix
 from tests.support import frame, lose_executor_storage, tuples
 
 
@@ -107,3 +108,25 @@ def test_cached_blocks_are_rebuilt_when_executors_lose_them(spark):
             if step in (2, blocks.UPDATES_PER_CHECKPOINT + 1):
                 lose_executor_storage(spark)
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+@pytest.mark.parametrize("transposed", [False, True])
+def test_sparse_product_equals_the_dense_one(spark, transposed):
+    generator = np.random.default_rng(8)
+    matrix = generator.random((40, 40)) * (generator.random((40, 40)) < 0.3)
+    vectors = generator.random((40, 3)) * (np.arange(40) < 35)[:, None]
+    cells = [(*map(int, at), float(matrix[*at])) for at in np.argwhere(matrix)]
+    sparse = SparseMatrix(spark.createDataFrame(cells, ["row", "column", "value"]), 40)
+    product = sparse.times(spark.createDataFrame(enumerate(vectors[:35].tolist()), VECTORS), transposed)
+    found = [vector for _, vector in sorted(product.collect())]
+    assert np.allclose(found, (matrix.T if transposed else matrix) @ vectors)
+
+
+def test_a_local_session_may_name_its_folder_in_the_environment(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=str)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    monkeypatch.setenv(materialize.LOCAL_FOLDER_VARIABLE, "scratch/")
+    assert materialize.shared_folder(session) == "scratch"
+    monkeypatch.delenv(materialize.LOCAL_FOLDER_VARIABLE)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        materialize.shared_folder(session)

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabloom.jobs.credit.database import scan_remote_loans
-from tabloom.jobs.photos.labelling import label_images
 from tabloom.models.image_network import ImageNetwork
 from tabloom.sources import csv_files
 from tabloom.sources.database import Database
@@ -22,7 +21,22 @@ def test_csv_export_keeps_every_text_and_null_apart(spark, tmp_path):
         [(text, len(text or "") or None) for text in texts], "t string, n int"
     )
     csv_files.export_csv(table, path := str(tmp_path / "export"))
-    assert tuples(csv_files.import_csv(spark, path, table.schema)) == tuples(table)
+    assert tuples(csv_files.import_csv(spark, path, table.schema, line_breaks=True)) == tuples(table)
+
+
+def test_a_large_csv_file_is_split_over_tasks_and_keeps_its_order(spark, tmp_path):
+    (path := tmp_path / "numbers.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(5000)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 4096)
+    numbers = csv_files.with_file_order(csv_files.import_csv(session, str(path), "n int"))
+    assert numbers.rdd.getNumPartitions() > 4
+    assert [row.n for row in numbers.orderBy("file_order").collect()] == list(range(5000))
+
+
+def test_outputs_have_a_setting_of_their_own(spark, output):
+    session = spark.newSession()
+    session.conf.set("spark.tabloom.output.dir", output)
+    assert Run(session, "job").folder.startswith(f"{output}/job/")
 
 
 def test_csv_with_inferred_and_with_declared_types(spark, tmp_path):
@@ -82,7 +96,8 @@ def test_images_are_resized_centred_and_ranked(spark, tmp_path):
     # Deliberately not an image.
     (tmp_path / "notes.bmp").write_text("made up")
     network = ImageNetwork(lambda x: x.mean(axis=(1, 2)), ["blue", "green", "red"], 2, (10, 10, 10))
-    labels = label_images(spark.read.format("image").load(str(tmp_path)), network, top=2)
+    images = spark.read.format("image").load(str(tmp_path))
+    labels = network.top_classes(images, "image.origin", "image", top=2)
     assert tuples(labels.withColumn("origin", F.substring_index("origin", "/", -1))) == [
         ("flag.bmp", 1, "red", 140),
         ("flag.bmp", 2, "blue", 40),

@@ -16,7 +16,9 @@ from tabloom.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
     "array<float>": pa.list_(pa.float32()),
+    "array<string>": pa.list_(pa.string()),
     "bigint": pa.int64(),
+    "binary": pa.binary(),
     "boolean": pa.bool_(),
     "double": pa.float64(),
     "int": pa.int32(),
