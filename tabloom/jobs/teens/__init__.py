@@ -7,6 +7,7 @@ from tabloom.jobs.teens.components import (
     teen_pca_regression,
     teen_pca_scores,
 )
+from tabloom.jobs.teens.layout import teen_tsne_map
 from tabloom.jobs.teens.profiles import (
     teen_cohort_gap_report,
     teen_profile_cleaning,
@@ -31,5 +32,6 @@ __all__ = [
     "teen_random_sample",
     "teen_segment_profiles",
     "teen_smote",
+    "teen_tsne_map",
     "teen_undersample",
 ]

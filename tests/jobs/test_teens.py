@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from tabloom.functions.geometry import squared_distances
+from tabloom.functions.map_forces import Mesh, affinities
 from tabloom.jobs import teens
 from tabloom.sources.runs import Run
 from tabloom.sources.tables import INTEREST_TERMS
@@ -136,3 +138,28 @@ def test_synthetic_profiles_lie_between_near_classmates(spark, odd, profiles):
             base, target = features.loc[row.profile_id], features.loc[row.neighbor_id]
             between = base + row.fraction * (target - base)
             assert np.allclose(row.features, between.round().mask(between.index == "age", between))
+
+
+def test_neighbors_on_the_tsne_map_are_near_by_their_counts(spark, sample):
+    result = frame(teens.teen_tsne_map(spark, sample.folder), "profile_id")
+    profiles = sample.frame("teen_profiles").set_index("profile_id").sort_index()
+    counts = profiles[INTEREST_TERMS].fillna(0).to_numpy()
+    assert (result.n_terms == counts.sum(axis=1)).all()
+    assert ((result.terms_used == "1+") == counts.any(axis=1)).all()
+    places = (result.x + 1j * result.y).to_numpy()
+    on_map, by_counts = np.abs(places[:, None] - places), squared_distances(counts, counts).round()
+    np.fill_diagonal(on_map, np.inf)
+    nearest = np.take_along_axis(by_counts, on_map.argsort(kind="stable")[:, :10], axis=1)
+    assert np.isfinite(places).all()
+    assert (nearest <= np.sort(by_counts)[:, [-(-len(counts) // 100)]]).mean() >= 0.6
+
+
+def test_tsne_forces_match_their_definitions():
+    generator = np.random.default_rng(3)
+    weights = affinities(generator.random((5, 90)), perplexity=30)
+    assert np.allclose(np.exp(-(weights * np.log(weights)).sum(axis=1)), 30)
+    places, mesh = generator.normal(size=(400, 2)) @ [2, 2j], Mesh(reach=10)
+    gaps = places[:, None] - places
+    similarity = 1 / (1 + np.abs(gaps) ** 2)
+    exact = (gaps * similarity**2).sum(axis=1) / (similarity.sum(axis=1) - 1).mean()
+    assert np.abs(mesh.repulsion(mesh.charges(places), places) - exact).max() < 0.03 * np.abs(exact).max()
