@@ -4,15 +4,15 @@ import argparse
 import ast
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from tabloom.jobs import catalog
+from tabloom.jobs import Job, catalog
 from tabloom.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """List the jobs, or run one and show or store its result."""
-    jobs, parser = catalog(), _parser()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """List the jobs, by default the catalog's, or run one and show or store its result."""
+    jobs, parser = jobs or catalog(), _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
         for name, job in sorted(jobs.items()):

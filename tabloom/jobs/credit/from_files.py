@@ -55,7 +55,8 @@ def credit_forest_from_csv(
 
 
 def _test_predictions(loans: DataFrame, trees: int, seed: int) -> DataFrame:
-    numbers, categories = (pick(*SPLIT_COLUMNS)(loans) for pick in (recipes.numeric, recipes.nominal))
+    numbers = recipes.numeric(*SPLIT_COLUMNS)(loans)
+    categories = recipes.nominal(*SPLIT_COLUMNS)(loans)
     recipe = recipes.PreparedRecipe.learn(training(loans), [recipes.impute_mean(numbers)])
     # The indexer marks its columns as categories, so that the trees don't take them as ordered.
     codes = [f"{name}_code" for name in categories]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import constant
+from tabloom.functions.numbers import indicator
 from tabloom.functions.randomness import DEFAULT_SEED
 from tabloom.jobs.credit.boosting import FEW_TREES, fit_and_save
 from tabloom.jobs.credit.loans import DEFAULT, has_known_outcome, labelled_loans
@@ -52,6 +53,6 @@ def score_loans(model: BoostedTrees, loans: DataFrame) -> DataFrame:
         for each in predictors
         if each.is_category
     ]
-    n_missing, n_unseen = (sum((f.cast("int") for f in flags), F.lit(0)) for flags in (missing, unseen))
+    n_missing, n_unseen = (sum(map(indicator, flags), F.lit(0)) for flags in (missing, unseen))
     checked = loans.withColumns({"n_missing": n_missing, "n_unseen": n_unseen})
     return DEFAULT.with_verdict(model.with_probability(checked, DEFAULT.score, checked.columns))

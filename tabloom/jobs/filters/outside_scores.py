@@ -56,6 +56,6 @@ def merge_score_file(
             roc_curve=ranking.roc_curve(),
             auc=ranking.auc(),
             extract=slice_rows(merged, ["case_id"], positions, drop_positions),
-            picked=mask_rows(merged, ["case_id"], mask.toDF("is_kept", "file_order"), ["file_order"]),
+            picked=mask_rows(merged, ["case_id"], mask.toDF("is_kept", "place"), ["place"]),
         )
     return merged

@@ -5,7 +5,6 @@ from functools import reduce
 from operator import or_
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +70,7 @@ def _value_counts(
     long = df.selectExpr(stacked, "fold" if len(samples) > 1 else "0 AS fold")
     in_sample = [F.count_if(F.col("fold") != left_out) for left_out in range(1, len(samples))]
     amounts = [amount.alias(name) for name, amount in zip(samples, [F.count("*"), *in_sample])]
-    keys = F.col("level").cast("string").alias("level"), F.col("value").cast("double").alias("value")
+    keys = F.col("level").cast("string"), F.col("value").cast("double")
     return long.groupBy("predictor", *keys).agg(*amounts)
 
 
@@ -88,7 +87,8 @@ def _thinned(counts: DataFrame, samples: list[str], max_bins: int | None) -> Dat
     matters = [F.col("value").isNull()]
     for name in samples:
         known = f"greatest(total_{name} - coalesce(missing_{name}, 0), 1)"
-        crosses = f"running_{name} * {bins} div {known} > (running_{name} - {name}) * {bins} div {known}"
+        bins_before = f"(running_{name} - {name}) * {bins} div {known}"
+        crosses = f"running_{name} * {bins} div {known} > {bins_before}"
         matters.append(F.expr(f"{name} > 0 AND (running_values_{name} <= {bins + 1} OR {crosses})"))
     kept = running.join(F.broadcast(missing), "predictor", "left").where(reduce(or_, matters))
     return kept.selectExpr("predictor", "level", "value", *[f"running_{n} AS {n}" for n in samples])

@@ -29,7 +29,7 @@ CodesFor = Callable[[Block, Forest, int], np.ndarray]
 class Growth:
     """When and how a node is split. Ties go to the earlier predictor, then the lower threshold.
 
-    A leaf holds `min_leaf` rows and `min_leaf_share` of the table, and a split gains over `min_gain`.
+    A leaf holds `min_leaf` rows and `min_leaf_share` of the table; a split gains over `min_gain`.
     """
 
     max_depth: int

@@ -88,7 +88,8 @@ class TrainingSet:
         `target` is their sum. `trees_per_pass` sizes the tasks.
         """
         questions, self.rows = learn_questions(df, predictors, folds, max_bins)
-        self.spark, self.folds, self.coding = df.sparkSession, folds, RowCoding(key, seed, questions)
+        self.spark, self.folds = df.sparkSession, folds
+        self.coding = RowCoding(key, seed, questions)
         columns = self.coding.inputs(df) | {"target": target.cast("double")}
         if weight is not None:
             columns["weight"] = weight.cast("double")

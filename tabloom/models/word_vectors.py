@@ -74,13 +74,15 @@ def mutual_information(
     pairs = placed.select("word", F.explode(nearby).alias("neighbor")).dropna()
     together = stage(pairs.groupBy("word", "neighbor").count())
     # Being neighbours is mutual, so one total serves a word as a row and as a column.
-    totals = stage(together.groupBy("word").agg(F.sum("count").alias("pairs")).join(vocabulary, "word"))
+    totals = together.groupBy("word").agg(F.sum("count").alias("pairs"))
+    totals = stage(totals.join(vocabulary, "word"))
     popularity = F.pow("pairs", CONTEXT_SMOOTHING)
     chance = popularity / (totals.agg(F.sum(popularity)).first()[0] or 1)
     rows = totals.where(F.col("n") >= min_count).select("word", F.col("id").alias("row"), "pairs")
     columns = totals.select("word", "id", chance, "n").toDF("neighbor", "column", "chance", "n")
     cells = join_skewed(join_skewed(together, rows, "word", "pairs"), columns, "neighbor", "n")
-    return cells.selectExpr("row", "column", "ln(count / pairs / chance) AS value").where("value > 0")
+    information = cells.selectExpr("row", "column", "ln(count / pairs / chance) AS value")
+    return information.where("value > 0")
 
 
 def _orthonormalising(basis: DataFrame, dimensions: int) -> np.ndarray:

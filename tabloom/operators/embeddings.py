@@ -108,8 +108,10 @@ def _average_known(shared: Broadcast, batch: pa.RecordBatch) -> tuple[np.ndarray
 def _joined_means(documents: DataFrame, key: str, vectors: DataFrame, dimensions: int) -> DataFrame:
     tokens = documents.select(key, F.explode("words").alias("word"))
     copies = tokens.groupBy("word").agg(F.ceil(F.count("*") / OCCURRENCES_PER_COPY).alias("copies"))
-    popular = lookup_table(copies.where("copies > 1").orderBy(F.desc("copies"), "word").limit(MAX_POPULAR_KEYS))
-    tokens, vectors = (df.join(popular, "word", "left").fillna(1, "copies") for df in (tokens, vectors))
+    commonest = copies.where("copies > 1").orderBy(F.desc("copies"), "word")
+    popular = lookup_table(commonest.limit(MAX_POPULAR_KEYS))
+    tokens = tokens.join(popular, "word", "left").fillna(1, "copies")
+    vectors = vectors.join(popular, "word", "left").fillna(1, "copies")
     copied = vectors.select(
         "word",
         F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"),

@@ -36,9 +36,10 @@ class SparseMatrix:
         """The product with one `vector` per `id`, laid out alike. Zero rows may be left out."""
         own, other = ("column", "row") if transposed else ("row", "column")
         tile = ["row_band", "column_band"]
-        entries = self._entries.select(*tile, F.col(own).alias("own"), F.col(other).alias("id"), "value")
+        entries = self._entries.select(*tile, own, other, "value").toDF(*tile, "own", "id", "value")
         needed = stage(entries.select(*tile, "id").distinct()).join(vectors, "id")
-        parts = entries.groupBy(*tile).cogroup(needed.groupBy(*tile)).applyInArrow(_multiply, VECTORS)
+        tiles = entries.groupBy(*tile).cogroup(needed.groupBy(*tile))
+        parts = tiles.applyInArrow(_multiply, VECTORS)
         banded = parts.withColumn("band", F.col("id") % self._bands**2)
         return stage(banded.groupBy("band").applyInArrow(_add_parts, VECTORS))
 
@@ -53,8 +54,8 @@ def _multiply(entries: pa.Table, vectors: pa.Table) -> pa.Table:
 
 
 def _add_parts(parts: pa.Table) -> pa.Table:
-    block, count = to_block(parts), len(parts)
-    return _weighted_sums(block["id"], np.arange(count), np.ones(count, np.float32), block["vector"])
+    block, ones = to_block(parts), np.ones(len(parts), np.float32)
+    return _weighted_sums(block["id"], np.arange(len(parts)), ones, block["vector"])
 
 
 def _weighted_sums(

@@ -77,7 +77,8 @@ def with_file_order(scan: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, drop_folder: str) -> DataFrame:
     """All text files below a folder, one numbered line per row, like the `csv_lines` table."""
     text = spark.read.option("recursiveFileLookup", True).text(drop_folder)
-    lines = with_file_order(text).selectExpr("value AS raw_line", "file_order.file_path", "file_order")
+    ordered = with_file_order(text)
+    lines = ordered.selectExpr("value AS raw_line", "file_order.file_path", "file_order")
     numbered, _ = number_rows(lines, ["file_order"], "line_id")
     first_lines = numbered.groupBy("file_path").agg(F.min("line_id").alias("first_line"))
     parts = F.split(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), "/")

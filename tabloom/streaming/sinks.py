@@ -73,7 +73,8 @@ def upsert_by_day(
         if (log := log_of(batch_id)) != log_of(max(batch_id - 1, 0)):
             compacted = latest(read_written(run, log_of(batch_id - 1), log_schema))
             base = compacted.withColumn("batch_id", F.lit(-1)).sortWithinPartitions("batch_id", day)
-            base.write.option("partitionOverwriteMode", "static").parquet(run.path(log), "overwrite", "batch_id")
+            whole_log = base.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            whole_log.partitionBy("batch_id").parquet(run.path(log))
         write_batch(run, log, changed.sortWithinPartitions(day), batch_id)
         changes = read_written(run, log, log_schema)
         touched = changes.where(F.col("batch_id") == batch_id).select(day).distinct()

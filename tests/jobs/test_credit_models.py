@@ -55,7 +55,8 @@ def test_saved_forest_scores_loans_without_ids_or_labels(spark, sample, output):
 
 
 def test_a_saved_model_scores_new_loans_with_gaps_and_unseen_levels(spark, sample, built, output):
-    scored = frame(credit.credit_new_loan_scoring(spark, sample.folder, output_dir=output), "loan_id")
+    job = credit.credit_new_loan_scoring(spark, sample.folder, output_dir=output)
+    scored = frame(job, "loan_id")
     loans = sample.frame("loans").set_index("loan_id")
     known = loans.defaulted[loans.defaulted.isin(SWAPPED)]
     assert set(scored.index) == set(loans.index) - set(known.index)

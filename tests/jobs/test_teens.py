@@ -162,4 +162,5 @@ def test_tsne_forces_match_their_definitions():
     gaps = places[:, None] - places
     similarity = 1 / (1 + np.abs(gaps) ** 2)
     exact = (gaps * similarity**2).sum(axis=1) / (similarity.sum(axis=1) - 1).mean()
-    assert np.abs(mesh.repulsion(mesh.charges(places), places) - exact).max() < 0.03 * np.abs(exact).max()
+    errors = mesh.repulsion(mesh.charges(places), places) - exact
+    assert np.abs(errors).max() < 0.03 * np.abs(exact).max()

@@ -56,7 +56,7 @@ def test_boxes_give_exact_neighbors_and_skip_more_as_the_points_grow():
     shares = []
     for size in (2000, 16_000):
         known = clustered(size)
-        boxes, distances = Boxes(known, box_rows=64), np.linalg.norm(known[:50, None] - known, axis=2)
+        boxes, distances = Boxes(known, 64), np.linalg.norm(known[:50, None] - known, axis=2)
         rows = boxes.k_nearest(known[:50], 9, np.full(50, np.inf))[2]
         assert (rows.reshape(50, 9) == distances.argsort(kind="stable")[:, :9]).all()
         shares.append((boxes.gaps(known[:50]) <= np.sort(distances)[:, 8]).mean())
@@ -75,7 +75,9 @@ def test_approximate_work_per_point_is_nearly_flat(spark):
     assert work[1] < 1.5 * work[0] and work[1] < 0.12 * 16_000
 
 
-@pytest.mark.parametrize("search", [neighbors.nearest_others, partial(approximate_others, recall=0.9)])
+@pytest.mark.parametrize(
+    "search", [neighbors.nearest_others, partial(approximate_others, recall=0.9)]
+)
 def test_a_point_among_its_copies_is_not_its_own_neighbor(spark, search):
     found = frame(search(points(spark, np.ones((50, 2))), 2), "id", "neighbor_rank")
     assert found.neighbor_id.unstack().to_numpy().tolist() == [[1, 2], [0, 2]] + [[0, 1]] * 48
@@ -226,8 +228,8 @@ def test_choice_rules_pass_over_undefined_scores():
 
 def test_a_popular_word_is_joined_in_several_copies(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "OCCURRENCES_PER_COPY", 10)
-    documents = spark.range(100).selectExpr("id", "array('hot', 'hot', if(id = 0, 'rare', '')) words")
-    table = spark.createDataFrame([("hot", [2.0, 0.0]), ("rare", [0.0, 5.0])], ["word", "embedding"])
+    documents = spark.range(100).selectExpr("id", "array('hot', 'hot', if(id = 0, 'x', '')) words")
+    table = spark.createDataFrame([("hot", [2.0, 0.0]), ("x", [0.0, 5.0])], ["word", "embedding"])
     found = embeddings.document_vectors(documents, "id", table, 2, max_broadcast_bytes=0)
     vectors = np.stack(frame(found, "id").vector)
     assert np.allclose(vectors, [[2 / 3, 1 / 3]] + [[1, 0]] * 99)

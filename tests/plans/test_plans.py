@@ -117,13 +117,14 @@ def test_sparse_product_equals_the_dense_one(spark, transposed):
     vectors = generator.random((40, 3)) * (np.arange(40) < 35)[:, None]
     cells = [(*map(int, at), float(matrix[*at])) for at in np.argwhere(matrix)]
     sparse = SparseMatrix(spark.createDataFrame(cells, ["row", "column", "value"]), 40)
-    product = sparse.times(spark.createDataFrame(enumerate(vectors[:35].tolist()), VECTORS), transposed)
+    dense = spark.createDataFrame(enumerate(vectors[:35].tolist()), VECTORS)
+    product = sparse.times(dense, transposed)
     found = [vector for _, vector in sorted(product.collect())]
     assert np.allclose(found, (matrix.T if transposed else matrix) @ vectors)
 
 
 def test_a_local_session_may_name_its_folder_in_the_environment(monkeypatch):
-    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=str)
+    context = SimpleNamespace(master="local", getCheckpointDir=lambda: None, setCheckpointDir=str)
     session = SimpleNamespace(sparkContext=context, conf={})
     monkeypatch.setenv(materialize.LOCAL_FOLDER_VARIABLE, "scratch/")
     assert materialize.shared_folder(session) == "scratch"

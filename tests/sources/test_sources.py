@@ -21,7 +21,8 @@ def test_csv_export_keeps_every_text_and_null_apart(spark, tmp_path):
         [(text, len(text or "") or None) for text in texts], "t string, n int"
     )
     csv_files.export_csv(table, path := str(tmp_path / "export"))
-    assert tuples(csv_files.import_csv(spark, path, table.schema, line_breaks=True)) == tuples(table)
+    read_back = csv_files.import_csv(spark, path, table.schema, line_breaks=True)
+    assert tuples(read_back) == tuples(table)
 
 
 def test_a_large_csv_file_is_split_over_tasks_and_keeps_its_order(spark, tmp_path):

@@ -41,7 +41,7 @@ def test_resuming_repeats_an_uncommitted_batch_and_takes_up_late_files(
     assert_same_rows(resumed.toArrow(), built.query(equivalent_sql(job)))
 
 
-def test_bounded_batches_and_a_compacted_log_give_the_same_table(spark, odd, built, output, monkeypatch):
+def test_bounded_batches_and_a_compacted_log_change_nothing(spark, odd, built, output, monkeypatch):
     monkeypatch.setattr("tabloom.streaming.replay.MAX_BATCH_BYTES_PER_CORE", 1)
     monkeypatch.setattr("tabloom.streaming.sinks.BATCHES_PER_COMPACTION", 2)
     job, rows = groceries.grocery_daily_support_stream, odd.rows("grocery_baskets")
