@@ -8,6 +8,7 @@ are. Each accepts an empty table, null and empty texts and texts of any length.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.cli import main
 from tabloom.llm.corpus import stage_and_release, unused_name
 from tabloom.llm.decontamination import decontaminate
 from tabloom.llm.jaccard import drop_near_duplicates
@@ -34,7 +35,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the rows that hold ten words in a row of a benchmark item, or all of a shorter one."""
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), remove="documents")
 
 
@@ -64,3 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage_and_release(apply(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"pipeline": run})

@@ -58,7 +58,8 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
         order.alias("order"),
         F.concat(opener, escape(F.col("text")), closer).alias("written"),
     )
-    so_far = Window.partitionBy("conv_id").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
+    conversation = Window.partitionBy("conv_id").orderBy("order")
+    so_far = conversation.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bounds = []
     for prefix, length in (("", F.length), ("byte_", F.octet_length)):
         turn_end = len(BEGIN) + F.sum(length("written")).over(so_far)
@@ -66,9 +67,10 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
         bounds.append((turn_end - length(closer)).alias(f"{prefix}end"))
     placed = rendered.select("conv_id", "role", "written", F.struct(*bounds).alias("span"))
     in_order = F.sort_array(F.collect_list(F.struct("span", "written")))["written"]
+    learned = F.when(role == learned_role, F.col("span"))
     return placed.groupBy("conv_id").agg(
         F.concat(F.lit(BEGIN), F.array_join(in_order, "")).alias("formatted"),
-        F.sort_array(F.collect_list(F.when(role == learned_role, F.col("span")))).alias("loss_spans"),
+        F.sort_array(F.collect_list(learned)).alias("loss_spans"),
     )
 
 

@@ -83,7 +83,7 @@ def fit_machine(
     machine, history = FactorisationMachine(parameters), np.full_like(parameters, 1e-3)
     best, best_loss = parameters, np.inf
     for step in range(1, steps + 1):
-        batch = rng.choice(learning, _BATCH_ROWS)
+        batch = rng.choice(learning, min(_BATCH_ROWS, len(learning)), replace=False)
         used, gradient = machine.gradient(rows.take(batch), labels[batch])
         gradient += ridge * parameters[used]
         history[used] += np.square(gradient)

@@ -119,7 +119,8 @@ class _PivotAnswers:
         difference = self._difference(tokens)
         firsts = np.searchsorted(self._differences, difference)
         counts = np.searchsorted(self._differences, difference, "right") - firsts
-        alike = np.bincount(self._differing[arrays.ranges(firsts, counts)], None, len(self._members))
+        sharing = self._differing[arrays.ranges(firsts, counts)]
+        alike = np.bincount(sharing, minlength=len(self._members))
         distances = self._distances + distance - 2 * alike
         return self._members, (size + self._sizes - distances) // 2
 

@@ -42,7 +42,7 @@ def similar_groups(
     bucket_bytes: int = BUCKET_BYTES,
     cell_shingles: int = CELL_SHINGLES,
 ) -> DataFrame:
-    """Link documents whose sets of `shingle`-word runs have a Jaccard index of `similarity` or more.
+    """Link documents whose sets of `shingle`-word runs reach a Jaccard index of `similarity`.
 
     Words are parted by ASCII white space, with A to Z in lower case, and shingles are compared by
     64-bit hashes. Returns `doc_id`, `n_shingles` and `component_id`, the smallest id that links
@@ -105,7 +105,7 @@ def _equal_sets(corpus: Corpus, shingle: int) -> DataFrame:
             shingles, sizes = shingle_sets(chunk["text"], shingle)
             offsets = arrays.offsets_of(sizes)
             digests = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in zip(offsets, offsets[1:])]
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_shingles": sizes, "digest": digests})
+            yield pa.record_batch([chunk["doc_id"], sizes, digests], ["doc_id", "size", "digest"])
 
     sets = stage(corpus.rows.mapInArrow(digest, "doc_id bigint, n_shingles bigint, digest binary"))
     firsts = (
@@ -134,9 +134,8 @@ def _with_hubs(postings: DataFrame) -> DataFrame:
 def _deal(members: DataFrame, cell_shingles: int) -> DataFrame:
     """Add the `weight` of each member's group, its `n_cells` and the member's `cell` in it."""
     weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
-    groups = members.groupBy(*_GROUP).agg(
-        weight.alias("weight"), F.least(F.ceil(weight / cell_shingles), F.count("*")).alias("n_cells")
-    )
+    n_cells = F.least(F.ceil(weight / cell_shingles), F.count("*"))
+    groups = members.groupBy(*_GROUP).agg(weight.alias("weight"), n_cells.alias("n_cells"))
     dealt = members.join(stage(groups), _GROUP)
     return stage(dealt.withColumn("cell", F.pmod(F.xxhash64("doc_id"), "n_cells")))
 
@@ -146,9 +145,11 @@ def _sets_of(docs: DataFrame, shingle: int) -> DataFrame:
         for chunk in chunks(batches):
             shingles, sizes = shingle_sets(chunk["text"], shingle)
             packed = arrays.as_strings(shingles, arrays.offsets_of(sizes) * shingles.itemsize)
-            yield chunk.select(["doc_id", "copies"]).append_column("shingles", packed.cast("binary"))
+            keys = chunk.select(["doc_id", "copies"])
+            yield keys.append_column("shingles", packed.cast("binary"))
 
-    return stage_and_release(docs.mapInArrow(spell, "doc_id bigint, copies bigint, shingles binary"))
+    sets = docs.mapInArrow(spell, "doc_id bigint, copies bigint, shingles binary")
+    return stage_and_release(sets)
 
 
 def _as_members(members: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many bytes lie in 100-byte strings seen before, and a digest of the rest."""
+    """Per document, its bytes in 100-byte strings seen before, and a digest of the rest."""
     cut = remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=100)
     return cut.select(
         "doc_id",

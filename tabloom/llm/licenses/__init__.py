@@ -1,4 +1,4 @@
-"""Find license notices: winnowed fingerprints pick candidates and banded alignment confirms them."""
+"""Find license notices: winnowed fingerprints pick candidates, banded alignment confirms them."""
 
 from tabloom.llm.licenses.scan import scan_licenses
 from tabloom.llm.licenses.templates import TEMPLATES

@@ -19,7 +19,9 @@ from tabloom.plans.shipping import ship_library
 
 MAX_TEMPLATE_WORDS = 2_000_000
 _MATCHES = pa.list_(
-    pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
+    pa.struct(
+        {"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()}
+    )
 )
 
 
@@ -139,16 +141,19 @@ class TemplateIndex:
         rows = np.searchsorted(words.offsets, hits, "right") - 1
         diagonals = hits - words.offsets[rows] - self._places[entries]
         clusters = [_Cluster(-1, 0, 0, 0, hits=0)]
-        for row, number, at in sorted(np.stack((rows, self._numbers[entries], diagonals), 1).tolist()):
-            last = clusters[-1]
-            is_near = at - last.high <= self._band and 2 * (at - last.low) < len(self._templates[number])
+        located = np.column_stack((rows, self._numbers[entries], diagonals))
+        for row, number, at in sorted(located.tolist()):
+            last, length = clusters[-1], len(self._templates[number])
+            is_near = at - last.high <= self._band and 2 * (at - last.low) < length
             if (last.row, last.template) == (row, number) and is_near:
                 last.high, last.hits = at, last.hits + 1
             else:
                 clusters.append(_Cluster(row, number, at, at))
         return [each for each in clusters if each.hits >= self._least_hits[each.template]]
 
-    def _describe(self, texts: Texts, words: Words, row: int, matches: list[_Match] | None) -> list[dict]:
+    def _describe(
+        self, texts: Texts, words: Words, row: int, matches: list[_Match] | None
+    ) -> list[dict]:
         if not matches:
             return []
         is_taken, kept = np.zeros(words.offsets[row + 1] - words.offsets[row], bool), []

@@ -147,8 +147,8 @@ def _calibrate(
         hashing = HashTables(indexed.dimensions + 1, width, tables, lines)
         probing = _Probing(hashing, indexed.longest, _MAX_PROBES)
         homes = np.split(probing.buckets(neighbors)[..., None], firsts[1:])
-        visited = probing.probes(queries[firsts])
-        is_hit = np.vstack([(own == seen).any(axis=1) for own, seen in zip(homes, visited, strict=True)])
+        per_query = zip(homes, probing.probes(queries[firsts]), strict=True)
+        is_hit = np.vstack([(own == visited).any(axis=1) for own, visited in per_query])
         is_enough = np.logical_or.accumulate(is_hit, axis=1).mean(axis=0) >= recall
         if is_enough.any():
             return _Probing(hashing, indexed.longest, int(is_enough.argmax()) + 1)

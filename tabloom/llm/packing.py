@@ -47,7 +47,7 @@ def pack_documents(
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:
-    """Per sequence of `pack_documents`: its `ids`, and the `doc_ids` and `lengths` of its pieces."""
+    """Per sequence of `pack_documents`: its `ids`, and its pieces' `doc_ids` and `lengths`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(pieces["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
@@ -69,7 +69,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             .agg((capacity - F.sum("length")).alias("gap"))
             .where(F.col("gap") >= shortest)
         )
-        offers = _count_by(gaps, "gap", capacity) * np.maximum(np.arange(capacity + 1) // longest, 1)
+        times_offered = np.maximum(np.arange(capacity + 1) // longest, 1)
+        offers = _count_by(gaps, "gap", capacity) * times_offered
         n_new = _sequences_to_open(counts, offers, longest)
         new = pieces.sparkSession.range(n_sequences, n_sequences + n_new)
         n_sequences += n_new
@@ -79,8 +80,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         placements.append(swept.where(F.col("sequence_id").isNotNull()))
         waiting = swept.where(F.col("sequence_id").isNull()).drop("sequence_id")
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), *_PIECE)
-    offset = F.sum("length").over(in_sequence) - F.col("length")
-    return reduce(DataFrame.union, placements).select(*_PIECE, "sequence_id", offset.alias("offset"))
+    offset = (F.sum("length").over(in_sequence) - F.col("length")).alias("offset")
+    return reduce(DataFrame.union, placements).select(*_PIECE, "sequence_id", offset)
 
 
 def _count_by(rows: DataFrame, size: str, capacity: int) -> np.ndarray:

@@ -151,7 +151,8 @@ def _uncovered(spans: Column, keep_certain: bool) -> Column:
 
     def pick(bound: Column) -> Column:
         def stands(reach: Column, span: Column, i: Column) -> Column:
-            return (i == 0) | (span.end > F.get(reach, i - 1)) | (span.certain & F.lit(keep_certain))
+            reaches_further = (i == 0) | (span.end > F.get(reach, i - 1))
+            return reaches_further | span.certain if keep_certain else reaches_further
 
         return bind(
             scan(bound["end"], F.greatest),

@@ -97,7 +97,8 @@ def fit_quality_model(
     statistics = statistics.reshape(-1, width)
     finite = np.ma.masked_invalid(statistics)
     centre, spread = finite.mean(axis=0).filled(0), np.maximum(finite.std(axis=0).filled(1), 0.05)
-    rows = _design(SparseRows(arrays.offsets_of(counts), features, values), statistics, centre, spread)
+    words = SparseRows(arrays.offsets_of(counts), features, values)
+    rows = _design(words, statistics, centre, spread)
     machine = fit_machine(rows, sample["quality"].to_numpy(), 2**WORD_BITS + width + 1, rank)
     return QualityModel(machine, tuple(metadata), centre, spread)
 

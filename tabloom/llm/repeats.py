@@ -55,7 +55,8 @@ def remove_repeats(corpus: Corpus, kind: type[Windows], size: int, bucket_bytes:
     spans = stage_and_release(
         route.deliver(parcels, job.mark, "doc_id bigint, start int, end int", 2 * bucket_bytes)
     )
-    per_document = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+    cuts = F.collect_set(F.struct("start", "end")).alias("cuts")
+    per_document = spans.groupBy("doc_id").agg(cuts).hint("merge")
     return corpus.rows.join(per_document, "doc_id", "left").mapInArrow(
         lambda batches: map(job.cut, chunks(batches)),
         "doc_id bigint, kept binary, length bigint, removed array<struct<start:bigint,end:bigint>>",

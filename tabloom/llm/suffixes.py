@@ -79,7 +79,7 @@ class ByteWindows(Windows):
         texts, groups = Texts.of(runs["packed"].take(rows)), tags << 31 | leads
         suffixes, starts = Suffixes(texts.data), texts.offsets[:-1]
 
-        # The first suffix of a run, sorted to the run's end, settles all suffixes of a copy at once.
+        # A run's first suffix, sorted to the run's end, settles all suffixes of a copy at once.
         is_copy = _later_copies(suffixes, starts, texts.sizes, groups)
         owners, places = arrays.owners_of(counts), arrays.ranges(0, counts)
         repeated = is_copy[owners]

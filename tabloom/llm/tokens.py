@@ -111,10 +111,11 @@ def _as_ranked_bytes(settings: dict) -> tiktoken.Encoding | None:
     others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
     as_byte = {byte: byte for byte in _PRINTABLE_BYTES} | dict(enumerate(others, start=0x100))
     merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
-    ids = [model["vocab"].get(token) for token in [*map(chr, as_byte), *merged]]
+    tokens = [*map(chr, as_byte), *merged]
+    ids = [model["vocab"].get(token) for token in tokens]
     if None in ids or ids[256:] != sorted(set(ids[256:])):
         return None
-    spelled = (token.translate(as_byte).encode("latin-1") for token in [*map(chr, as_byte), *merged])
+    ranks = {token.translate(as_byte).encode("latin-1"): n for token, n in zip(tokens, ids)}
     return tiktoken.Encoding(
-        "ranked", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=dict(zip(spelled, ids)), special_tokens={}
+        "ranked", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
     )

@@ -76,7 +76,7 @@ def test_fingerprints_choose_the_layout_of_each_record(spark):
         6: [("system", "S"), ("user", "Q\n\nC"), ("assistant", "A")],
         7: [("user", "")],
     }
-    census = {tuple(row.paths): (row.layout, row.n_records) for row in layout_census(parsed).collect()}
+    census = {tuple(r.paths): (r.layout, r.n_records) for r in layout_census(parsed).collect()}
     assert census[()] == (None, 3) and census[("prompt",)] == ("prompt", 2)
     assert census[("messages[].role", "prompt")] == ("messages", 1)
 

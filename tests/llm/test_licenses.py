@@ -29,7 +29,8 @@ def test_coverage_of_edited_cut_and_repeated_notices(spark):
     wording, short = dict(TEMPLATES)["ISC"].rstrip("."), "All rights reserved"
     changed = wording.replace("software", "fine old library").replace("hereby ", "")
     long = f"{prose(random.Random(2), 300_000)} {short}"
-    assert scan(spark, [changed, wording[:100], f"{short}. " * 3, long, "Released under the sun"]) == [
+    texts = [changed, wording[:100], f"{short}. " * 3, long, "Released under the sun"]
+    assert scan(spark, texts) == [
         [("ISC", round(32 / 34, 2), changed)],
         [],
         [("All-Rights-Reserved", 1.0, short)] * 3,

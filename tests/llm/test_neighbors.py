@@ -27,7 +27,8 @@ def test_recall_with_uneven_norms_and_a_crowd_of_copies(spark):
     found = search(spark, enumerate(points.tolist()), "vec_id % 5 = 0", k=10, tile_bytes=80_000)
 
     assert [row[:2] for row in found] == [(q, r) for q in range(0, 3000, 5) for r in range(1, 11)]
-    assert [row.score for row in found] == pytest.approx([scores[r.query_id, r.vec_id] for r in found])
+    exact = [scores[row.query_id, row.vec_id] for row in found]
+    assert [row.score for row in found] == pytest.approx(exact)
     truth = np.argsort(-scores, axis=1, kind="stable")[:, :10]
     # Finding nearly all would mean that far more buckets were probed than were asked for.
     assert 0.9 <= np.mean([row.vec_id in truth[row.query_id] for row in found]) < 0.995
@@ -35,7 +36,7 @@ def test_recall_with_uneven_norms_and_a_crowd_of_copies(spark):
 
 
 def test_unusable_rows_take_no_part_and_short_lists_are_complete(spark):
-    rows = [(1, [1.0, 0.0]), (2, [-1.0, 0.0]), (2, [-1.0, 0.0]), (3, [2.0, 5.0]), (None, [1.0, 1.0])]
+    rows = [(1, [1, 0]), (2, [-1, 0]), (2, [-1, 0]), (3, [2, 5]), (None, [1, 1])]
     rows += enumerate([None, [], [0.0, 0.0], [1.0, None], [math.inf, 1.0], [1.0, 1.0, 1.0]], 4)
     assert search(spark, rows, "vec_id != 3", k=5) == [
         (1, 1, 3, 2.0),

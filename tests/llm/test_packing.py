@@ -55,7 +55,8 @@ def test_every_id_is_packed_once(spark):
         assert [row.piece for row in pieces] == list(range(-(-len(ids) // 16)))
         assert [row.start for row in pieces] == [0, *range(pieces[0].length, len(ids), 16)]
     joined = {row.sequence_id: row.ids for row in join_sequences(packed).collect()}
-    assert joined == {n: b"".join(row.ids for row in own) for n, own in sequences(found, 16).items()}
+    by_sequence = sequences(found, 16).items()
+    assert joined == {number: b"".join(row.ids for row in own) for number, own in by_sequence}
 
 
 @pytest.mark.parametrize(

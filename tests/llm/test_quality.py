@@ -16,7 +16,8 @@ LABELS = "doc_id bigint, quality int"
 
 def dense_rows(values):
     count, width = values.shape
-    return SparseRows(np.arange(count + 1) * width, np.tile(np.arange(width), count), values.ravel())
+    features = np.tile(np.arange(width), count)
+    return SparseRows(np.arange(count + 1) * width, features, values.ravel())
 
 
 def test_linear_time_score_equals_the_sum_over_all_pairs():
@@ -24,7 +25,8 @@ def test_linear_time_score_equals_the_sum_over_all_pairs():
     parameters, values = rng.normal(size=(6, 4)), rng.normal(size=(5, 6))
     weights, vectors = parameters[:, 0], parameters[:, 1:]
     pairs = list(combinations(range(6), 2))
-    wanted = [x @ weights + sum(vectors[i] @ vectors[j] * x[i] * x[j] for i, j in pairs) for x in values]
+    interactions = sum(vectors[i] @ vectors[j] * values[:, i] * values[:, j] for i, j in pairs)
+    wanted = values @ weights + interactions
     assert FactorisationMachine(parameters).margins(dense_rows(values)) == pytest.approx(wanted)
 
 
