@@ -40,13 +40,13 @@ def find_contamination(
     has no words, and a long one is scanned to its end. An item without an id contaminates, but
     isn't listed. Other columns are ignored. With an empty benchmark nothing is hit.
     """
-    rows = docs.select(
-        F.col(quoted(id_column)).alias("doc_id"), F.col(quoted(text_column)).alias("text")
-    )
-    marked, hits = _with_hits(rows, benchmark, window, "doc_id", "text", max_broadcast_bytes)
-    return marked.select(
-        "doc_id",
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("n_words"),
+    key, text = _row_key(id_column, text_column), F.col(quoted(text_column))
+    found = _hits(docs, key, text, benchmark, window, max_broadcast_bytes)
+    n_words = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+    counted, hits = docs.select(key.alias("key"), n_words.alias("n_words")), F.col("hits")
+    return counted.join(found, F.col("key") == hits.key, "left").select(
+        F.col("key").id.alias("doc_id"),
+        "n_words",
         F.coalesce(hits.spans, F.array()).alias("spans"),
         F.coalesce(hits.item_ids, F.array()).alias("item_ids"),
     )
@@ -67,11 +67,13 @@ def decontaminate(
     """
     if remove not in ("documents", "spans"):
         raise ValueError('remove must be "documents" or "spans"')
-    marked, hits = _with_hits(docs, benchmark, window, id_column, text_column, MAX_BROADCAST_BYTES)
+    key, text = _row_key(id_column, text_column), F.col(quoted(text_column))
+    name = unused_name(docs, "hits")
+    found, hits = _hits(docs, key, text, benchmark, window, MAX_BROADCAST_BYTES), F.col(name)
+    marked = docs.join(found.toDF(name), key == hits.key, "left")
     if remove == "documents":
         marked = marked.where(hits.isNull())
     else:
-        text = F.col(quoted(text_column))
         cut = F.when(hits.isNull(), text).otherwise(_without_words(text, hits.spans))
         marked = marked.withColumn(text_column, cut)
     return marked.select(*map(quoted, docs.columns))
@@ -82,27 +84,29 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
-def _with_hits(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int,
-    id_column: str,
-    text_column: str,
-    max_bytes: int,
-) -> tuple[DataFrame, Column]:
-    """The documents with one more column, and that column: their hits, or null if there is none."""
-    doc_id, text = F.col(quoted(id_column)), F.col(quoted(text_column))
-    key = F.struct(doc_id.alias("id"), F.xxhash64(text).alias("text_hash"))
-    name = unused_name(docs, "hits")
+def _row_key(id_column: str, text_column: str) -> Column:
+    """Tells rows apart even where ids are null or repeated."""
+    text_hash = F.xxhash64(quoted(text_column)).alias("text_hash")
+    return F.struct(F.col(quoted(id_column)).alias("id"), text_hash)
+
+
+def _hits(
+    docs: DataFrame, key: Column, text: Column, benchmark: DataFrame, window: int, max_bytes: int
+) -> DataFrame:
+    """One column `hits` with the key, spans and items of each contaminated row.
+
+    There may be any number of them, so they are marked never to be broadcast.
+    """
+    split = docs.select(key.alias("key"), _words(text).alias("words"))
     spans = merge_spans(F.collect_set(F.struct("start", "end")))
     item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
-    hits = (
-        _scan(docs.select(key.alias("key"), _words(text).alias("words")), benchmark, window, max_bytes)
+    return (
+        _scan(split, benchmark, window, max_bytes)
         .groupBy("key")
         .agg(spans.alias("spans"), item_ids.alias("item_ids"))
-        .select(F.struct("key", "spans", "item_ids").alias(name))
+        .select(F.struct("key", "spans", "item_ids").alias("hits"))
+        .hint("merge")
     )
-    return docs.join(hits, key == F.col(name)["key"], "left"), F.col(name)
 
 
 def _scan(docs: DataFrame, benchmark: DataFrame, window: int, max_bytes: int) -> DataFrame:
