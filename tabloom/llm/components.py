@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabloom.llm.salting import join_salted
 from tabloom.plans.materialize import stage
 
 
@@ -10,7 +11,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each node of a two-column edge table with the least node of its component, if not itself.
 
     The number of passes grows with the logarithm of the number of nodes. Neighbours are only ever
-    aggregated and joined, so a node with a third of all edges is spread over tasks like any other.
+    aggregated or joined with salt, so even a node with a third of all edges crowds no task.
     """
     edges = _downward(edges)
     while not _is_stars(edges):
@@ -28,7 +29,7 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 def _with_least(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("node").agg(F.least(F.min("other"), "node").alias("least"))
-    return edges.join(stage(least), "node")
+    return join_salted(edges, stage(least), ["node"])
 
 
 def _is_stars(edges: DataFrame) -> bool:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tabloom.llm.jaccard.index import SetIndex
 from tabloom.llm.jaccard.sets import Threshold
+from tabloom.llm.salting import join_salted
 from tabloom.llm.texts import chunks
 
 CELL = ["family", "settled", "cell"]
@@ -45,8 +46,7 @@ def join_cells(roles: DataFrame, sets: DataFrame, threshold: Threshold) -> DataF
             yield pa.record_batch(list(zip(*batch)), _LINKS)
 
     return (
-        roles.select(*CELL, "role", "doc_id")
-        .join(sets, "doc_id")
+        join_salted(roles.select(*CELL, "role", "doc_id"), sets, ["doc_id"])
         .repartition(*CELL)
         .sortWithinPartitions(*CELL, "role", "doc_id")
         .mapInArrow(join, "doc_id bigint, other_id bigint, n_links bigint")

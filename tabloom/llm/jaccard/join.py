@@ -23,6 +23,7 @@ from tabloom.llm.jaccard.cells import CELL, MEMBER, PIVOT, VISITOR, join_cells
 from tabloom.llm.jaccard.prefixes import post_prefixes
 from tabloom.llm.jaccard.sets import Threshold, shingle_sets
 from tabloom.llm.parcels import BUCKET_BYTES
+from tabloom.llm.salting import join_salted
 from tabloom.llm.texts import chunks
 from tabloom.plans.materialize import stage
 
@@ -80,7 +81,7 @@ def similar_groups(
         degrees = links.groupBy("doc_id").agg(F.sum("n_links")).toDF("first_id", "degree")
         components = components.join(degrees, "first_id", "outer")
         columns.append((F.coalesce("degree", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return classes.join(components, "first_id", "left").select(*columns)
+    return join_salted(classes, components, ["first_id"], "left").select(*columns)
 
 
 def drop_near_duplicates(
@@ -115,7 +116,7 @@ def _equal_sets(corpus: Corpus, shingle: int) -> DataFrame:
         .where("copies > 1")
     )
     return stage(
-        sets.join(stage(firsts), "digest", "left").select(
+        join_salted(sets, stage(firsts), ["digest"], "left").select(
             "doc_id",
             "n_shingles",
             F.coalesce("first_id", "doc_id").alias("first_id"),
@@ -128,7 +129,7 @@ def _with_hubs(postings: DataFrame) -> DataFrame:
     """The postings of terms that several sets post, each with the most typical of them as `hub`."""
     typical = F.struct("own", (-F.col("rarest")).alias("rarity"), "doc_id")
     hubs = postings.groupBy("term").agg(F.min(typical).alias("hub"), F.count("*").alias("n"))
-    return stage(postings.join(stage(hubs.where("n > 1").drop("n")), "term"))
+    return stage(join_salted(postings, stage(hubs.where("n > 1").drop("n")), ["term"]))
 
 
 def _deal(members: DataFrame, cell_shingles: int) -> DataFrame:
@@ -136,7 +137,7 @@ def _deal(members: DataFrame, cell_shingles: int) -> DataFrame:
     weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
     n_cells = F.least(F.ceil(weight / cell_shingles), F.count("*"))
     groups = members.groupBy(*_GROUP).agg(weight.alias("weight"), n_cells.alias("n_cells"))
-    dealt = members.join(stage(groups), _GROUP)
+    dealt = join_salted(members, stage(groups), _GROUP)
     return stage(dealt.withColumn("cell", F.pmod(F.xxhash64("doc_id"), "n_cells")))
 
 
@@ -193,15 +194,15 @@ def _visits(postings: DataFrame, members: DataFrame, threshold: Threshold) -> Da
     )
     group, host = F.col("group"), F.col("host")
     is_open = (group < host) | ((group == host) & ~host.settled & (host.n_cells > 1))
-    hosts = (
-        posted.join(stage(blocks), "term")
+    hosts = stage(
+        join_salted(posted, stage(blocks), ["term"])
         .where(is_open & F.expr("room >= least_need AND most_room >= need"))
         .withColumn("home", F.when(group == host, F.col("cell")))
         .select("doc_id", "host.family", "host.settled", "home")
         .distinct()
     )
     return (
-        hosts.join(members.select(*CELL).distinct(), _GROUP)
+        join_salted(hosts, members.select(*CELL).distinct(), _GROUP)
         .where(F.col("home").isNull() | (F.col("home") < F.col("cell")))
         .select(*CELL, F.lit(VISITOR).alias("role"), "doc_id")
     )

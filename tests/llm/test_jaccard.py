@@ -59,7 +59,9 @@ def all_pairs(rows, shingle, similarity):
         (3, 0.9, {"cell_shingles": 30_000, "count_links": True}),
     ],
 )
-def test_matches_all_pairs(spark, shingle, similarity, options):
+def test_matches_all_pairs(spark, monkeypatch, shingle, similarity, options):
+    if options:
+        monkeypatch.setattr("tabloom.llm.salting.ROWS_PER_SALT", 4)
     found = similar_groups(documents(spark, corpus()), shingle, similarity, **options)
     wanted = [row[: len(found.columns)] for row in all_pairs(corpus(), shingle, similarity)]
     assert sorted(found.collect()) == wanted
