@@ -28,6 +28,7 @@ CONTROL_STRINGS = (
     TURN_CLOSER,
 )
 
+_ROW = ("conv_id", "segment")
 _NEEDS_ESCAPE = "|".join(
     [r"\\", *(f"{re.escape(text[0])}(?={re.escape(text[1:])})" for text in CONTROL_STRINGS)]
 )
@@ -37,16 +38,20 @@ _ANY_CLOSER = "|".join(map(re.escape, [*CLOSERS.values(), TURN_CLOSER]))
 _TURN = f"(?s)({_ANY_OPENER})(.*?)(?:{_ANY_CLOSER})"
 
 
-def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> DataFrame:
-    """One row per conversation of `canonical_turns`: `conv_id`, `formatted` and `loss_spans`.
+def format_conversations(
+    turns: DataFrame, learned_role: str = "assistant", positions_per_row: int | None = None
+) -> DataFrame:
+    """Per conversation of `canonical_turns`: `conv_id`, `segment`, `formatted` and `loss_spans`.
 
     A loss span is the escaped text of one turn of `learned_role`, without its markers: `start` and
     `end` in code points and `byte_start` and `byte_end` in UTF-8, from 0, the end excluded.
 
     Turns go by position, null last; ties go by part, role and text, and repeated turns all stay.
-    An empty text keeps its markers. A conversation of any length is written whole, so it must fit
-    one Spark string. Other columns are ignored, and an empty table gives an empty result.
+    An empty text keeps its markers. Other columns are ignored, and an empty table gives an empty
+    result. A conversation of any length is one row, of segment 0, so it must fit one Spark string.
+    With `positions_per_row` a long one is cut into segments, which different tasks format.
     """
+    segment = F.floor(F.col("position") / positions_per_row) if positions_per_row else F.lit(0)
     role = F.col("role")
     named = F.concat(F.lit(ROLE_OPENER), escape(role), F.lit(ROLE_CLOSER))
     opener = F.coalesce(_look_up(OPENERS, role), named)
@@ -54,21 +59,22 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
     order = F.struct(F.col("position").isNull().alias("last"), "position", "part", "role", "text")
     rendered = turns.select(
         "conv_id",
+        segment.cast("bigint").alias("segment"),
         "role",
         order.alias("order"),
         F.concat(opener, escape(F.col("text")), closer).alias("written"),
     )
-    conversation = Window.partitionBy("conv_id").orderBy("order")
+    conversation = Window.partitionBy(*_ROW).orderBy("order")
     so_far = conversation.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bounds = []
     for prefix, length in (("", F.length), ("byte_", F.octet_length)):
         turn_end = len(BEGIN) + F.sum(length("written")).over(so_far)
         bounds.append((turn_end - length("written") + length(opener)).alias(f"{prefix}start"))
         bounds.append((turn_end - length(closer)).alias(f"{prefix}end"))
-    placed = rendered.select("conv_id", "role", "written", F.struct(*bounds).alias("span"))
+    placed = rendered.select(*_ROW, "role", "written", F.struct(*bounds).alias("span"))
     in_order = F.sort_array(F.collect_list(F.struct("span", "written")))["written"]
     learned = F.when(role == learned_role, F.col("span"))
-    return placed.groupBy("conv_id").agg(
+    return placed.groupBy(*_ROW).agg(
         F.concat(F.lit(BEGIN), F.array_join(in_order, "")).alias("formatted"),
         F.sort_array(F.collect_list(learned)).alias("loss_spans"),
     )

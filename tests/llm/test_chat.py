@@ -81,5 +81,13 @@ def test_fingerprints_choose_the_layout_of_each_record(spark):
     assert census[("messages[].role", "prompt")] == ("messages", 1)
 
 
+def test_a_long_conversation_can_be_cut_into_segments(spark):
+    turns = canonical_turns(table(spark, [(1, n, "user", str(n)) for n in range(3)], TURN_ROWS))
+    assert sorted(format_conversations(turns, positions_per_row=2).collect()) == [
+        (1, 0, "<s>[INST]0[/INST][INST]1[/INST]", []),
+        (1, 1, "<s>[INST]2[/INST]", []),
+    ]
+
+
 def test_empty_table(spark):
     assert read_back(canonical_turns(table(spark, [], TURN_ROWS))) == {}
