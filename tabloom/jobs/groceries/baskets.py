@@ -97,7 +97,8 @@ def grocery_daily_support_stream(
 
     def with_support(counts: DataFrame) -> DataFrame:
         days = counts.where(is_day_total).select("sold_on", F.col("n_baskets").alias("day_baskets"))
-        items = counts.where(~is_day_total).join(days, "sold_on")
+        # There is one total per day, so the calendar bounds their number.
+        items = counts.where(~is_day_total).join(F.broadcast(days), "sold_on")
         return items.withColumn("support", F.col("n_baskets") / F.col("day_baskets"))
 
     with Run(spark, "grocery_daily_support_stream", output_dir, run_id) as run:

@@ -11,11 +11,16 @@ LABELS = ("ham", "spam")
 
 
 def read_messages(spark: SparkSession, data_dir: str, labelled_only: bool = False) -> DataFrame:
-    """Each message once, with its `sms_type` and all its `words`, split a single time."""
+    """`split_messages`, stored so that they are split a single time however often they are read."""
+    return stage(split_messages(spark, data_dir, labelled_only))
+
+
+def split_messages(spark: SparkSession, data_dir: str, labelled_only: bool = False) -> DataFrame:
+    """Each message once, with its `sms_type` and all its `words`."""
     messages = read_table(spark, data_dir, "sms_messages").drop("received_at")
     if labelled_only:
         messages = messages.where(F.col("sms_type").isin(*LABELS))
-    return stage(messages.distinct().withColumn("words", words("body")).drop("body"))
+    return messages.distinct().withColumn("words", words("body")).drop("body")
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:

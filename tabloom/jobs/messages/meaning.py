@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tabloom.functions.columns import constant
 from tabloom.functions.numbers import finite
 from tabloom.functions.randomness import DEFAULT_SEED
-from tabloom.jobs.messages.corpus import read_messages, read_stop_words
+from tabloom.jobs.messages.corpus import read_messages, read_stop_words, split_messages
 from tabloom.models.word_vectors import train_word_vectors
 from tabloom.operators.embeddings import document_vectors, look_up, word_cosines
 from tabloom.operators.terms import without_stop_words
@@ -69,7 +69,7 @@ def sms_word_embedding_training(
     used.
     """
     sentences = without_stop_words(
-        read_messages(spark, data_dir), "message_id", read_stop_words(spark, data_dir)
+        split_messages(spark, data_dir), "message_id", read_stop_words(spark, data_dir)
     )
     vectors = train_word_vectors(checkpoint(sentences), DIMENSIONS, window, min_count, seed)
     with Run(spark, "sms_word_embedding_training", output_dir) as run:

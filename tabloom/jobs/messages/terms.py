@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabloom.jobs.messages.corpus import LABELS, read_messages, read_stop_words
+from tabloom.jobs.messages.corpus import LABELS, read_messages, read_stop_words, split_messages
 from tabloom.operators.terms import Vocabulary, stem_shares, tf_idf
 from tabloom.sources.runs import Run
 
@@ -13,7 +13,7 @@ def sms_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     There is one row per message and word. Stop words are left out, and a resent message counts
     once.
     """
-    return tf_idf(read_messages(spark, data_dir), "message_id", read_stop_words(spark, data_dir))
+    return tf_idf(split_messages(spark, data_dir), "message_id", read_stop_words(spark, data_dir))
 
 
 def sms_document_term_matrix(

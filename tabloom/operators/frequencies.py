@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabloom.functions.columns import as_column
 from tabloom.functions.distributions import chi_square_p_value
 from tabloom.operators.reshape import to_long
-from tabloom.plans.materialize import checkpoint, small_table
+from tabloom.plans.materialize import attach, checkpoint, small_table
 from tabloom.plans.ordering import with_rank
 
 
@@ -19,9 +19,7 @@ def with_group_total(
     if not by:
         total = counts.agg(F.sum(amount)).scalar()
         return counts.withColumn(name, total)
-    key = F.struct(*by).alias("_group")
-    totals = counts.groupBy(key).agg(F.sum(amount).alias(name))
-    return counts.select("*", key).join(totals, "_group").drop("_group")
+    return attach(counts, counts.groupBy(*by).agg(F.sum(amount).alias(name)), by)
 
 
 def count_shares(df: DataFrame, columns: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
@@ -44,7 +42,7 @@ def frequency_tables(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     totals = counts.groupBy("variable").agg(
         F.sum("n").alias("all"), F.sum("n_valid").alias("valid")
     )
-    return ranked.join(totals, "variable").select(
+    return attach(ranked, totals, ["variable"]).select(
         "variable",
         "level",
         "n",

@@ -13,7 +13,7 @@ from tabloom.functions.columns import constant
 from tabloom.functions.stemming import stem
 from tabloom.operators.frequencies import with_group_total
 from tabloom.operators.reshape import to_long, to_wide
-from tabloom.plans.materialize import checkpoint, join_skewed, small_table
+from tabloom.plans.materialize import checkpoint, join_skewed, small_table, stage
 from tabloom.plans.ordering import with_rank
 
 MAX_LISTED_STOP_WORDS = 10_000
@@ -47,13 +47,19 @@ def tf_idf(documents: DataFrame, key: str, stop_words: DataFrame) -> DataFrame:
 
     N counts the documents that have a word, and d those that have this one.
     """
-    worded = checkpoint(without_stop_words(documents, key, stop_words)).where(F.size("words") > 0)
+    kept = without_stop_words(documents, key, stop_words)
+    worded = stage(kept.withColumn("words", F.sort_array("words"))).where(F.size("words") > 0)
     holders = worded.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
     rarity = holders.count().withColumn("idf", F.log(worded.count() / F.col("count")))
+    # Equal words stand together, so they are counted within the row from where each run starts.
+    words, length = F.col("words"), F.size("words")
+    places = F.sequence(F.lit(0), length)
+    starts = F.filter(places, lambda at: ~F.get(words, at).eqNullSafe(F.get(words, at - 1)))
+    n = (F.get("starts", F.col("run") + 1) - F.col("start")).cast("bigint")
     frequencies = (
-        worded.select(key, F.size("words").alias("length"), F.explode("words").alias("word"))
-        .groupBy(key, "word")
-        .agg(F.count("*").alias("n"), (F.count("*") / F.max("length")).alias("tf"))
+        worded.withColumn("starts", starts)
+        .select("*", F.posexplode(F.slice("starts", 1, F.size("starts") - 1)).alias("run", "start"))
+        .select(key, words[F.col("start")].alias("word"), n.alias("n"), (n / length).alias("tf"))
     )
     weighted = join_skewed(frequencies, rarity, "word", rows="count")
     return weighted.select(key, "word", "n", "tf", "idf", F.expr("tf * idf AS tf_idf"))
