@@ -19,13 +19,16 @@ BUCKET_BITS = 12
 
 
 def number_rows(
-    df: DataFrame, order: Sequence[ColumnOrName], name: str = "row_no"
+    df: DataFrame,
+    order: Sequence[ColumnOrName],
+    name: str = "row_no",
+    store: Callable[[DataFrame], DataFrame] = checkpoint,
 ) -> tuple[DataFrame, int]:
     """Number the rows from 1 in the given order, which must have no ties. Also gives the count."""
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    # Slice borders come from a sample, so they are fixed by a checkpoint before they are counted.
+    # Slice borders come from a sample, so they are fixed by `store` before they are counted.
     places = {"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()}
-    sliced = checkpoint(ordered.withColumns(places))
+    sliced = store(ordered.withColumns(places))
     slices = sorted(sliced.groupBy("_slice").agg(F.min(name), F.count("*")).collect())
     shifts, rows = [0] * (slices[-1][0] + 1 if slices else 1), 0
     for slice_no, first_serial, size in slices:

@@ -222,17 +222,23 @@ def test_default_grids_vary_later_parameters_faster():
         (credit.credit_regularized_boosting_search, boosting_search.REGULARIZED_GRID),
     ],
 )
-def test_kappa_searches_with_a_tenth_of_the_trees(spark, sample, job, grid):
-    shorter = [candidate | {"n_trees": candidate["n_trees"] // 10} for candidate in grid]
-    result = frame(job(spark, sample.folder, grid=shorter), "candidate")
-    assert result[list(grid[0])].to_dict("records") == shorter
+def test_kappa_searches(spark, sample, job, grid):
+    result = frame(job(spark, sample.folder), "candidate")
+    assert result[list(grid[0])].to_dict("records") == grid
     assert 0.42 <= best_of(result).mean_score <= 0.65 and not result.is_best[1]
 
 
-def test_auc_tuning_with_few_trees(spark, sample, labelled, output):
-    job = credit.credit_boosting_auc_tuning(spark, sample.folder, trees=12, output_dir=output)
+def test_auc_tuning_of_500_trees_at_each_depth(spark, sample, labelled, output):
+    grid = boosting_search.AUC_GRID[9:18:3]
+    job = credit.credit_boosting_auc_tuning(spark, sample.folder, grid=grid, output_dir=output)
     result = frame(job, "candidate")
-    assert len(result) == 27 and result.n_train[1] == labelled * 9 // 10
+    assert list(result.tree_depth) == [1, 8, 15] and result.n_train[1] == labelled * 9 // 10
+    assert abs(result.mean_score[2] - result.mean_score[3]) > 0.001
     assert 0.8 <= best_of(result).mean_score <= 0.92
     untuned = Run.latest(spark, "credit_boosting_auc_tuning", output).read("untuned_auc").first()
     assert 0.8 <= untuned.mean_score <= 0.92
+
+
+def test_auc_tuning_of_the_whole_grid_with_few_trees(spark, sample):
+    result = frame(credit.credit_boosting_auc_tuning(spark, sample.folder, trees=12), "candidate")
+    assert len(result) == 27 and 0.8 <= best_of(result).mean_score <= 0.92
