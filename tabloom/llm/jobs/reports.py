@@ -14,10 +14,11 @@ from tabloom.llm.jobs.models import QUALITY_THRESHOLD, is_held_out, pii_detector
 from tabloom.llm.jobs.tables import read_table
 from tabloom.llm.licenses import TEMPLATES, scan_licenses
 from tabloom.llm.neighbors import nearest_by_inner_product
-from tabloom.llm.packing import pack_documents
+from tabloom.llm.packing import pack_pieces
 from tabloom.llm.quality import with_quality
 from tabloom.llm.substrings import remove_repeated_words
 from tabloom.llm.suffixes import remove_repeated_bytes
+from tabloom.llm.tokens import tokenize_pieces
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +125,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, and its checksum."""
-    packed = pack_documents(read_table(spark, data_dir, "documents"), capacity=1024, end_id=2)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+    pieces = tokenize_pieces(read_table(spark, data_dir, "documents"), max_tokens=1024, end_id=2)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=1024)
 
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:

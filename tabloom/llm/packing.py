@@ -42,8 +42,17 @@ def pack_documents(
     that share one count once, with their greatest text. Other columns are ignored. An empty table
     gives an empty result.
     """
-    pieces = stage(tokenize_pieces(docs, capacity, end_id, tokenizer_path, id_column, text_column))
-    return pieces.join(place_pieces(pieces, capacity), _PIECE)
+    pieces = tokenize_pieces(docs, capacity, end_id, tokenizer_path, id_column, text_column)
+    return pack_pieces(pieces, capacity)
+
+
+def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Add `sequence_id` and `offset` to rows of `tokenize_pieces`.
+
+    All other columns are stored and shuffled once, so drop `ids` first where they aren't needed.
+    """
+    stored = stage(pieces.drop("sequence_id", "offset"))
+    return stored.join(place_pieces(stored, capacity), _PIECE)
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:
