@@ -44,7 +44,7 @@ def test_columns_are_minimised_independently():
         residuals = matrix @ points - targets[:, problems]
         return np.square(residuals).sum(axis=0), 2 * matrix.T @ residuals
 
-    found = minimize_columns(objective, np.ones((6, 3)), max_evaluations=60, first_step=1.0)
+    found = minimize_columns(objective, np.ones((6, 3)), first_step=1.0)
     assert objective(found, range(3))[0] == pytest.approx(
         np.linalg.lstsq(matrix, targets)[1], rel=0.01
     )
