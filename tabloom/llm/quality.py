@@ -1,5 +1,6 @@
 """Score documents for quality with a factorisation machine over words, structure and metadata."""
 
+import pickle
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -56,9 +57,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn `labels` (`doc_id`, `quality` 0 or 1) from whole texts and numeric `metadata` columns.
 
-    The fit is done in memory on a sample, chosen by a hash of the id: at most `max_rows` labelled
-    documents with at most `max_entries` hashed words between them. Labels without an id or with
-    another value are ignored. Without any labelled document, the model scores everything 0.5.
+    The fit is done by one task on a sample, chosen by a hash of the id: at most `max_rows`
+    labelled documents with at most `max_entries` hashed words between them. Labels without an id
+    or with another value are ignored. Without labelled documents, the model scores everything 0.5.
     """
     ship_library(docs.sparkSession)
     draw = F.xxhash64("doc_id").alias("draw")
@@ -88,19 +89,12 @@ def fit_quality_model(
         )
     )
     sample = _bounded_sample(described, max_rows, max_entries)
-    counts = sample["features"].combine_chunks().value_lengths().to_numpy()
-    features, values, statistics = (
-        sample[name].combine_chunks().flatten().to_numpy()
-        for name in ("features", "values", "statistics")
-    )
-    width = _describe(pa.record_batch({"text": [""]}))[1].shape[1] + len(metadata)
-    statistics = statistics.reshape(-1, width)
-    finite = np.ma.masked_invalid(statistics)
-    centre, spread = finite.mean(axis=0).filled(0), np.maximum(finite.std(axis=0).filled(1), 0.05)
-    words = SparseRows(arrays.offsets_of(counts), features, values)
-    rows = _design(words, statistics, centre, spread)
-    machine = fit_machine(rows, sample["quality"].to_numpy(), 2**WORD_BITS + width + 1, rank)
-    return QualityModel(machine, tuple(metadata), centre, spread)
+
+    def fit(rows: pa.Table) -> pa.Table:
+        return pa.table({"model": [pickle.dumps(_fit(rows.sort_by("draw"), metadata, rank))]})
+
+    fitted = sample.groupBy().applyInArrow(fit, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else _fit(sample.toArrow(), metadata, rank)
 
 
 def with_quality(
@@ -129,11 +123,27 @@ def _inputs(text_column: str, metadata: Sequence[str]) -> list:
     return [F.col(quoted(text_column)).alias("text"), *named]
 
 
-def _bounded_sample(described: DataFrame, max_rows: int, max_entries: int) -> pa.Table:
+def _bounded_sample(described: DataFrame, max_rows: int, max_entries: int) -> DataFrame:
     sizes = described.select("draw", F.size("features")).orderBy("draw").take(max_rows)
     fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_entries, "right")
     within = F.col("draw") <= sizes[fitting - 1].draw if fitting else F.lit(False)
-    return described.where(within).dropDuplicates(["draw"]).toArrow().sort_by("draw")
+    return described.where(within).dropDuplicates(["draw"])
+
+
+def _fit(sample: pa.Table, metadata: Sequence[str], rank: int) -> QualityModel:
+    counts = sample["features"].combine_chunks().value_lengths().to_numpy()
+    features, values, statistics = (
+        sample[name].combine_chunks().flatten().to_numpy()
+        for name in ("features", "values", "statistics")
+    )
+    width = _describe(pa.record_batch({"text": [""]}))[1].shape[1] + len(metadata)
+    statistics = statistics.reshape(-1, width)
+    finite = np.ma.masked_invalid(statistics)
+    centre, spread = finite.mean(axis=0).filled(0), np.maximum(finite.std(axis=0).filled(1), 0.05)
+    words = SparseRows(arrays.offsets_of(counts), features, values)
+    rows = _design(words, statistics, centre, spread)
+    machine = fit_machine(rows, sample["quality"].to_numpy(), 2**WORD_BITS + width + 1, rank)
+    return QualityModel(machine, tuple(metadata), centre, spread)
 
 
 def _describe(chunk: pa.RecordBatch) -> tuple[SparseRows, np.ndarray]:
