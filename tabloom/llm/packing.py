@@ -5,9 +5,9 @@ first. Sweeping along that order, each piece takes the last gap before it that n
 rank took: the tightest one that fits. As with brackets, such a pair are neighbours at the same
 depth of nesting, and the depth follows from a row's rank, so the sweep runs in parallel.
 
-A gap is offered once for each longest waiting piece that it holds. New sequences are opened only
-for long pieces that find no gap, which leaves the short ones to fill up. The number of supersteps
-grows with the logarithm of the capacity, and not with the corpus.
+A gap is offered once for each longest waiting piece that it holds. While long pieces wait, new
+sequences are opened only for those of them that find no gap, which leaves the short ones to fill
+up. The number of supersteps is bounded by the capacity and not by the corpus; it is about eight.
 """
 
 import math
@@ -23,6 +23,10 @@ from tabloom.plans.materialize import stage
 from tabloom.plans.ordering import number_rows
 
 _PIECE = ["doc_id", "piece"]
+# Pieces count as short once a sequence holds this many of the longest.
+_SHORT_PER_SEQUENCE = 4
+# The last pieces are placed in one superstep if that can add at most this share of sequences.
+_LAST_STEP_SHARE = 2e-4
 
 
 def pack_documents(
@@ -67,71 +71,80 @@ def join_sequences(packed: DataFrame) -> DataFrame:
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """A `sequence_id` and an `offset` for each `doc_id` and `piece`, by its `length`."""
-    waiting = pieces.select(*_PIECE, "length")
-    placements = [waiting.limit(0).withColumn("sequence_id", F.lit(0).cast("bigint"))]
+    # A row of the state is a waiting piece, or the gap of the sequence `id`.
+    state = pieces.selectExpr("true AS is_piece", "length", "doc_id AS id", "piece")
+    placements = [pieces.selectExpr(*_PIECE, "length", "0L AS sequence_id").limit(0)]
     n_sequences = 0
-    while (counts := _count_by(waiting, "length", capacity)).any():
-        shortest, longest = np.flatnonzero(counts)[[0, -1]].tolist()
-        gaps = (
-            reduce(DataFrame.union, placements)
-            .groupBy("sequence_id")
-            .agg((capacity - F.sum("length")).alias("gap"))
-            .where(F.col("gap") >= shortest)
-        )
+    while (tallies := _count_lengths(state, capacity))[1].any():
+        gaps, counts = tallies
+        longest = int(np.flatnonzero(counts)[-1])
         times_offered = np.maximum(np.arange(capacity + 1) // longest, 1)
-        offers = _count_by(gaps, "gap", capacity) * times_offered
-        n_new = _sequences_to_open(counts, offers, longest)
+        n_new = _sequences_to_open(counts, gaps, gaps * times_offered, n_sequences)
         new = pieces.sparkSession.range(n_sequences, n_sequences + n_new)
+        state = state.union(new.select(F.lit(False), F.lit(capacity), "id", F.lit(1)))
+        gaps[capacity] += n_new
         n_sequences += n_new
-        offers[capacity] += n_new * (capacity // longest)
-        gaps = gaps.union(new.withColumn("gap", F.lit(capacity)))
-        swept = stage(_sweep(waiting, gaps, longest, counts, offers))
-        placements.append(swept.where(F.col("sequence_id").isNotNull()))
-        waiting = swept.where(F.col("sequence_id").isNull()).drop("sequence_id")
+        swept = stage(_sweep(state, longest, counts, gaps * times_offered))
+        placed = swept.where(F.col("sequence_id").isNotNull())
+        placements.append(placed.select("id", "piece", "length", "sequence_id"))
+        state = stage(_next_state(swept))
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), *_PIECE)
     offset = (F.sum("length").over(in_sequence) - F.col("length")).alias("offset")
     return reduce(DataFrame.union, placements).select(*_PIECE, "sequence_id", offset)
 
 
-def _count_by(rows: DataFrame, size: str, capacity: int) -> np.ndarray:
-    counts = np.zeros(capacity + 1, np.int64)
-    for value, count in rows.groupBy(size).count().collect():
-        if not 0 < value <= capacity:
-            raise ValueError(f"a piece must have 1 to {capacity} ids, not {value}")
-        counts[value] = count
-    return counts
+def _count_lengths(state: DataFrame, capacity: int) -> np.ndarray:
+    """How many gaps, and how many waiting pieces, have each length."""
+    tallies = np.zeros((2, capacity + 1), np.int64)
+    for is_piece, length, count in state.groupBy("is_piece", "length").count().collect():
+        if not 0 < length <= capacity:
+            raise ValueError(f"a piece must have 1 to {capacity} ids, not {length}")
+        tallies[int(is_piece), length] = count
+    return tallies
 
 
-def _sequences_to_open(counts: np.ndarray, offers: np.ndarray, longest: int) -> int:
-    """Enough for those pieces of about the longest length that the offers leave without a gap."""
-    capacity = len(counts) - 1
+def _sequences_to_open(
+    counts: np.ndarray, gaps: np.ndarray, offers: np.ndarray, n_sequences: int
+) -> int:
+    """How many new sequences a superstep needs, from the pieces, gaps and offers per length."""
+    capacity, lengths = len(counts) - 1, np.arange(len(counts))
+    shortest, longest = np.flatnonzero(counts)[[0, -1]]
+    per_sequence = capacity // longest
     shortfall = np.maximum.accumulate(np.maximum(np.cumsum((counts - offers)[::-1]), 0))
     unmatched = np.diff(shortfall, prepend=0)[::-1]
-    lengths = np.arange(capacity // (capacity // longest * 4 // 3 + 1) + 1, longest + 1)
-    return math.ceil((unmatched[lengths] / (capacity // lengths)).sum())
 
+    for_all = math.ceil(unmatched.sum() / per_sequence)
+    for_volume = math.ceil((counts - gaps)[shortest:] @ lengths[shortest:] / capacity)
+    if for_all - max(for_volume, 0) <= _LAST_STEP_SHARE * n_sequences:
+        return for_all
+    long = lengths[capacity // (per_sequence * 4 // 3 + 1) + 1 :]
+    for_long = math.ceil((unmatched[long] / (capacity // long)).sum())
+    return max(for_long, for_volume) if per_sequence >= _SHORT_PER_SEQUENCE else for_long
 
-def _sweep(
-    waiting: DataFrame, gaps: DataFrame, longest: int, counts: np.ndarray, offers: np.ndarray
-) -> DataFrame:
-    """The waiting pieces, each with the sequence whose gap it won, or with null."""
-    times = F.sequence(F.lit(1), F.greatest(F.floor(F.col("gap") / longest).cast("int"), F.lit(1)))
-    offered = gaps.select(F.lit(False), "gap", "sequence_id", F.explode(times))
-    rows = offered.union(waiting.select(F.lit(True), "length", *_PIECE))
-    ranked, _ = number_rows(
-        rows.toDF("is_piece", "length", "id", "piece"),
-        [F.desc("length"), "is_piece", "id", "piece"],
-        "rank",
-    )
 
-    def from_length(per_length: np.ndarray, length: Column) -> Column:
-        return constant([*np.cumsum(per_length[::-1])[::-1].tolist(), 0], "array<bigint>")[length]
+def _sweep(state: DataFrame, longest: int, counts: np.ndarray, offers: np.ndarray) -> DataFrame:
+    """The state with one row per offer of a gap, and for a piece the `sequence_id` it won."""
+    is_piece, rank, length = F.col("is_piece"), F.col("rank"), F.col("length").cast("int")
+    offer_numbers = F.sequence(F.lit(1), F.greatest((length / longest).cast("int"), F.lit(1)))
+    numbers = F.when(is_piece, F.array("piece")).otherwise(offer_numbers)
+    order = [F.desc("length"), "is_piece", "id", "piece"]
+    ranked, _ = number_rows(state.withColumn("piece", F.explode(numbers)), order, "rank", stage)
 
-    rank, length = F.col("rank"), F.col("length").cast("int")
-    depth = F.when(F.col("is_piece"), 2 * from_length(offers, length) - rank + 1).otherwise(
-        rank - 2 * from_length(counts, length + 1)
-    )
+    def at_least(per_length: np.ndarray, least: Column) -> Column:
+        return constant([*np.cumsum(per_length[::-1])[::-1].tolist(), 0], "array<bigint>")[least]
+
+    depth_of_piece = 2 * at_least(offers, length) - rank + 1
+    depth_of_gap = rank - 2 * at_least(counts, length + 1)
     # At one depth, gaps and pieces alternate, and there is at most one of each per length.
-    level = Window.partitionBy("depth").orderBy("rank")
-    matched = ranked.withColumn("depth", depth).withColumn("sequence_id", F.lag("id").over(level))
-    return matched.where("is_piece").selectExpr("id AS doc_id", "piece", "length", "sequence_id")
+    level = Window.partitionBy(F.when(is_piece, depth_of_piece).otherwise(depth_of_gap))
+    won = F.when(is_piece, F.lag("id").over(level.orderBy(rank)))
+    return ranked.select(*state.columns, won.alias("sequence_id"))
+
+
+def _next_state(swept: DataFrame) -> DataFrame:
+    """The pieces that won no gap, and what the others left of the gaps."""
+    taken = swept.where("sequence_id IS NOT NULL").selectExpr("sequence_id", "-length")
+    room = swept.where("NOT is_piece AND piece = 1").select("id", "length").union(taken)
+    gaps = room.groupBy("id").agg(F.sum("length").alias("length")).where("length > 0")
+    waiting = swept.where("is_piece AND sequence_id IS NULL").drop("sequence_id")
+    return waiting.union(gaps.select(F.lit(False), "length", "id", F.lit(1)))
