@@ -90,7 +90,7 @@ class Route:
         order = np.argsort(stops, kind="stable")
         records, stops = records.take(order), stops[order].astype(np.int64)
         starts = np.flatnonzero(changes(stops))
-        compress = zstandard.ZstdCompressor(level=1).compress
+        compress = zstandard.ZstdCompressor(level=2).compress
         parcels = [
             compress(records[start:stop].serialize())
             for start, stop in zip(starts, [*starts[1:], len(stops)])
