@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the documents that its predecessor kept, and the folder that holds the tables `labels`
-and `benchmark`. All stages but the last return the columns that they were given, whatever these
-are. Each accepts an empty table, null and empty texts and texts of any length.
+and `benchmark`. All stages but the last return the columns of `documents`, and keep any others.
+Each accepts an empty table, null and empty texts and texts of any length.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -17,6 +17,9 @@ from tabloom.llm.repeats import remove_repeats
 from tabloom.llm.suffix_sort import Suffixes
 from tabloom.llm.texts import Texts
 
+# A text of one repeated character has a run per byte, which is too many to sort at once.
+_RUNS_AT_ONCE = 2**18
+
 
 def remove_repeated_bytes(
     docs: DataFrame,
@@ -67,7 +70,11 @@ class ByteWindows(Windows):
         return units
 
     def later_copies(self, runs: Runs) -> np.ndarray:
-        return _later_copies(Suffixes(self.data), *self.byte_ranges(runs), runs.key)
+        suffixes, is_copy = Suffixes(self.data), np.zeros(len(runs.start), bool)
+        for at in range(0, len(is_copy), _RUNS_AT_ONCE):
+            some = runs.take(rows := slice(at, at + _RUNS_AT_ONCE))
+            is_copy[rows] = _later_copies(suffixes, *self.byte_ranges(some), some.key)
+        return is_copy
 
     @classmethod
     def repeated_windows(cls, runs: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import lru_cache
 from pathlib import Path
 
@@ -85,9 +86,11 @@ class Encoder:
         self._ranked = _as_ranked_bytes(settings)
 
     def encode(self, text: str) -> np.ndarray:
-        if self._ranked is None or any(token in text for token in self._added):
-            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        return self._ranked.encode_to_numpy(text, disallowed_special=())
+        if self._ranked and not any(token in text for token in self._added):
+            # Its splitter gives up on a run of about a million white-space characters.
+            with suppress(ValueError):
+                return self._ranked.encode_to_numpy(text, disallowed_special=())
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 @lru_cache(maxsize=1)

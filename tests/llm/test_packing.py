@@ -88,3 +88,7 @@ def test_encoder_gives_the_ids_of_the_tokenizers_library(name):
         assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
     check()
+
+
+def test_encoder_takes_an_endless_run_of_spaces():
+    assert len(Encoder(definition()).encode(" " * 1_100_000 + "x")) == 1_100_000

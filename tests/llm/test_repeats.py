@@ -82,6 +82,9 @@ class TestEdges:
         passage = prose(rng, 10_000)
         check(spark, [(1, " ".join([passage] * 50) + prose(rng, 30)), (2, passage[-400:])], size)
 
+    def test_a_long_text_of_one_repeated_unit(self, spark, check, size):
+        check(spark, [(1, "a" * 300_000), (2, "a " * 100_000)], size)
+
     def test_empty_table(self, spark, check, size):
         check(spark, [], size)
 
