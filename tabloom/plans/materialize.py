@@ -2,7 +2,9 @@
 
 import os
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,11 +13,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
 
 from tabloom.functions.columns import group_key, quoted
+from tabloom.sources.files import delete, delete_on_exit
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_POPULAR_KEYS = 100_000
 LOCAL_FOLDER_VARIABLE = "TABLOOM_LOCAL_DIR"
 
+_recordings: ContextVar[tuple[list[str], ...]] = ContextVar("recordings", default=())
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, as the cluster names it in `spark.checkpoint.dir`.
@@ -40,14 +45,54 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """`checkpoint` as Parquet, for a large table whose readers count it or need few columns."""
+    """`checkpoint` as Parquet, for a large table whose readers count it or need few columns.
+
+    The table lasts until the application ends, unless a `StepChain` is done with it before.
+    """
     spark = df.sparkSession
     shared_folder(spark)
     path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    delete_on_exit(spark, path)
+    for paths in _recordings.get():
+        paths.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+class StepChain:
+    """Steps that each replace the result before them, without piling up in the shared folder.
+
+    Once a step's result is stored, the previous result is deleted, and so is every table that the
+    step staged on its way. Tables staged outside the steps are never touched.
+    """
+
+    def __init__(self, store: Callable[[DataFrame], DataFrame] = stage):
+        self._store = store
+        self._previous: list[str] = []
+
+    def advance(self, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """The stored result of `step(*arguments)`, readable until the next step has succeeded."""
+        with _staged_paths() as on_the_way:
+            result = step(*arguments)
+        with _staged_paths() as kept:
+            stored = self._store(result)
+        for path in self._previous + on_the_way:
+            delete(stored.sparkSession, path)
+        self._previous = kept
+        return stored
+
+
+@contextmanager
+def _staged_paths() -> Iterator[list[str]]:
+    """Record the folders that `stage` makes in this thread meanwhile."""
+    paths: list[str] = []
+    before = _recordings.set((*_recordings.get(), paths))
+    try:
+        yield paths
+    finally:
+        _recordings.reset(before)
+
+
 def lookup_table(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Prepare the smaller side of a join: broadcast if it measures small, else shuffled.
 

@@ -29,6 +29,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this application made, unless it is gone already."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application made deleted when the application ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,41 +1,13 @@
 """Jobs give the same result when shuffle files and cached blocks vanish while they run."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from threading import Event, Thread
-
 import pytest
 
 from tabloom.jobs import credit, filters
-from tests.support import assert_same_rows, lose_executor_storage
-
-LOSSES = 3
-
-
-@contextmanager
-def losing_executors(spark) -> Iterator[None]:
-    finished = Event()
-
-    def lose_repeatedly():
-        for _ in range(LOSSES):
-            if not finished.wait(0.3):
-                lose_executor_storage(spark)
-
-    saboteur = Thread(target=lose_repeatedly)
-    saboteur.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        saboteur.join()
+from tests.support import assert_survives_lost_executors
 
 
 @pytest.mark.parametrize(
     "job", [credit.credit_stratified_folds, credit.credit_fold_kappa, filters.filter_roc_curve]
 )
 def test_result_survives(spark, tiny, job):
-    undisturbed = job(spark, tiny.folder).toArrow()
-    with losing_executors(spark):
-        result = job(spark, tiny.folder)
-    lose_executor_storage(spark)
-    assert_same_rows(result.toArrow(), undisturbed)
+    assert_survives_lost_executors(spark, job, tiny)

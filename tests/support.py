@@ -1,9 +1,11 @@
 """Helpers for building input tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+import time
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from pathlib import Path
+from threading import Event, Thread
 
 import duckdb
 import numpy as np
@@ -12,6 +14,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tabloom.plans.materialize import shared_folder
+from tabloom.sources.files import list_names
 from tabloom.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -98,6 +102,41 @@ def lose_executor_storage(spark: SparkSession) -> None:
         environment.blockManager().removeRdd(rdd_id)
 
 
+def assert_survives_lost_executors(
+    spark: SparkSession,
+    job: Callable[[SparkSession, str], DataFrame],
+    tables: Tables,
+    losses: int = 3,
+) -> None:
+    """The job gives the same rows when storage is lost at intervals during its run, and after."""
+    start = time.perf_counter()
+    undisturbed = job(spark, tables.folder).toArrow()
+    # A second run takes about half as long as the first.
+    pause, finished = (time.perf_counter() - start) / 2 / (losses + 1), Event()
+
+    def lose_repeatedly() -> None:
+        for _ in range(losses):
+            if not finished.wait(pause):
+                lose_executor_storage(spark)
+
+    saboteur = Thread(target=lose_repeatedly)
+    saboteur.start()
+    try:
+        result = job(spark, tables.folder)
+    finally:
+        finished.set()
+        saboteur.join()
+    lose_executor_storage(spark)
+    assert_same_rows(result.toArrow(), undisturbed)
+
+
+def staged_tables(spark: SparkSession) -> set[str]:
+    """The names of the intermediate Parquet tables that the session holds in the shared folder."""
+    shared_folder(spark)
+    names = list_names(spark, spark.sparkContext.getCheckpointDir())
+    return {name for name in names if name.startswith("table-")}
+
+
 def area_under_curve(is_positive: pd.Series, scores: pd.Series) -> float:
     """The AUC by comparing every positive with every negative."""
     gaps = scores[is_positive].to_numpy()[:, None] - scores[~is_positive].to_numpy()
