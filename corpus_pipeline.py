@@ -17,6 +17,7 @@ from tabloom.llm.jobs.tables import read_table
 from tabloom.llm.packing import pack_documents
 from tabloom.llm.pii import redact
 from tabloom.llm.quality import with_quality
+from tabloom.plans.materialize import StepChain
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +61,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`, storing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the table `documents`, storing each result as Parquet for the next.
+
+    A stage's working tables and its predecessor's result are deleted once its own is stored.
+    """
+    docs, chain = read_table(spark, sf_dir, "documents"), StepChain(stage_and_release)
     for _, apply in STAGES:
-        docs = stage_and_release(apply(spark, docs, sf_dir))
+        docs = chain.advance(apply, spark, docs, sf_dir)
     return docs
 
 
