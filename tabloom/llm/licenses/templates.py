@@ -1,4 +1,47 @@
-"""The usual wordings of well-known license notices, by SPDX identifier where there is one."""
+"""The usual wordings of well-known license notices, by SPDX identifier where there is one.
+
+Members of a family differ by a word or two, which an alignment forgives. Each therefore has its own
+templates: without them, "CC BY-ND" would pass for the more permissive "CC BY".
+"""
+
+from collections.abc import Iterator
+from itertools import product
+
+# The Creative Commons licenses, their conditions spelled out, and the name of each version.
+_CC_LICENSES = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+_CC_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivs", "SA": "ShareAlike"}
+_CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+# The name and the version of each GNU license, as its notices give them.
+_GNU_LICENSES = {
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+}
+
+
+def _creative_commons_notices() -> Iterator[tuple[str, str]]:
+    for code, (version, edition) in product(_CC_LICENSES, _CC_VERSIONS.items()):
+        identifier = f"CC-{code}-{version}"
+        name = "-".join(_CC_CONDITIONS[condition] for condition in code.split("-"))
+        if version == "4.0":
+            name = name.replace("NoDerivs", "NoDerivatives")
+        yield identifier, f"Licensed under CC {code} {version}"
+        yield identifier, f"licensed under a Creative Commons {name} {version} {edition} License"
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    for identifier, (name, version) in _GNU_LICENSES.items():
+        header = (
+            "This program is free software: you can redistribute it and/or modify it under the "
+            f"terms of the {name} as published by the Free Software Foundation, either version "
+            f"{version} of the License, or (at your option) any later version."
+        )
+        yield identifier, f"licensed under the {name}, version {version}"
+        yield identifier, header
+
 
 TEMPLATES = (
     ("All-Rights-Reserved", "All rights reserved."),
@@ -21,32 +64,9 @@ TEMPLATES = (
         "to endorse or promote products derived from this software without specific prior "
         "written permission.",
     ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    (
-        "CC-BY-NC-4.0",
-        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    (
-        "CC-BY-SA-4.0",
-        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
-    (
-        "GPL-2.0",
-        "This program is free software; you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation; either "
-        "version 2 of the License, or (at your option) any later version.",
-    ),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License, or (at your option) any later version.",
-    ),
+    *_creative_commons_notices(),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    *_gnu_notices(),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "

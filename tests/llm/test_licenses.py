@@ -39,6 +39,23 @@ def test_coverage_of_edited_cut_and_repeated_notices(spark):
     ]
 
 
+def test_a_license_is_not_taken_for_a_relative_that_differs_by_a_word(spark):
+    notices = {
+        "Licensed under CC BY 4.0": "CC-BY-4.0",
+        "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0",
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-SA 3.0": "CC-BY-SA-3.0",
+        "Licensed under the Creative Commons Attribution-NoDerivs 3.0 Unported License": (
+            "CC-BY-ND-3.0"
+        ),
+        "It is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "It is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "It is licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1",
+    }
+    found = [[name for name, _, _ in matches] for matches in scan(spark, list(notices))]
+    assert found == [[name] for name in notices.values()]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     found = scan_licenses(documents(spark, ODD_DOCUMENTS), TEMPLATES).collect()
     assert [row.matches for row in found] == [[]] * len(ODD_DOCUMENTS)
