@@ -2,7 +2,8 @@
 
 import math
 import time
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 from threading import Event, Thread
@@ -14,10 +15,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tabloom.jobs import Job
 from tabloom.plans.materialize import shared_folder
 from tabloom.sources.files import list_names
 from tabloom.sources.tables import SCHEMAS
 
+LOSSES = 3
 ARROW_TYPES = {
     "array<float>": pa.list_(pa.float32()),
     "array<string>": pa.list_(pa.string()),
@@ -102,30 +105,32 @@ def lose_executor_storage(spark: SparkSession) -> None:
         environment.blockManager().removeRdd(rdd_id)
 
 
-def assert_survives_lost_executors(
-    spark: SparkSession,
-    job: Callable[[SparkSession, str], DataFrame],
-    tables: Tables,
-    losses: int = 3,
-) -> None:
-    """The job gives the same rows when storage is lost at intervals during its run, and after."""
-    start = time.perf_counter()
-    undisturbed = job(spark, tables.folder).toArrow()
-    # A second run takes about half as long as the first.
-    pause, finished = (time.perf_counter() - start) / 2 / (losses + 1), Event()
+@contextmanager
+def losing_executors(spark: SparkSession, pause: float = 0.3) -> Iterator[None]:
+    """Lose the executors' storage a few times meanwhile, `pause` seconds apart."""
+    finished = Event()
 
     def lose_repeatedly() -> None:
-        for _ in range(losses):
+        for _ in range(LOSSES):
             if not finished.wait(pause):
                 lose_executor_storage(spark)
 
     saboteur = Thread(target=lose_repeatedly)
     saboteur.start()
     try:
-        result = job(spark, tables.folder)
+        yield
     finally:
         finished.set()
         saboteur.join()
+
+
+def assert_survives_lost_executors(spark: SparkSession, job: Job, tables: Tables) -> None:
+    """The job gives the same rows when storage is lost at intervals during its run, and after."""
+    start = time.perf_counter()
+    undisturbed = job(spark, tables.folder).toArrow()
+    # A second run may take only half as long as the first.
+    with losing_executors(spark, (time.perf_counter() - start) / 2 / (LOSSES + 1)):
+        result = job(spark, tables.folder)
     lose_executor_storage(spark)
     assert_same_rows(result.toArrow(), undisturbed)
 
