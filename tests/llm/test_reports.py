@@ -12,8 +12,7 @@ import pytest
 
 from tabloom.llm.jobs import reports
 from tabloom.llm.jobs.tables import read_table
-from tests.plans.test_executor_loss import losing_executors
-from tests.support import Tables, assert_same_rows, frame, lose_executor_storage
+from tests.support import Tables, assert_same_rows, frame, lose_executor_storage, losing_executors
 
 
 @pytest.fixture(scope="module")
