@@ -5,10 +5,12 @@ from tabloom.llm.jobs import reports
 
 REPORTS = (
     reports.benchmark_contamination,
+    reports.infilling_samples,
     reports.jaccard_groups,
     reports.license_scan,
     reports.nearest_neighbors,
     reports.personal_data,
+    reports.quality_rules,
     reports.quality_scores,
     reports.sequence_packing,
     reports.substring_dedup,

@@ -9,17 +9,23 @@ from pyspark.sql import functions as F
 from tabloom.llm import chat, pii
 from tabloom.llm.chat_layouts import canonical_turns
 from tabloom.llm.decontamination import find_contamination
+from tabloom.llm.infilling import fill_in_middle, restore_texts
 from tabloom.llm.jaccard import similar_groups
 from tabloom.llm.jobs.models import QUALITY_THRESHOLD, is_held_out, pii_detector, quality_model
 from tabloom.llm.jobs.tables import read_table
 from tabloom.llm.licenses import TEMPLATES, scan_licenses
+from tabloom.llm.manifest import Manifest, fold_proof, leaf_digest
 from tabloom.llm.neighbors import nearest_by_inner_product
 from tabloom.llm.packing import pack_pieces
 from tabloom.llm.quality import with_quality
+from tabloom.llm.quality_rules import judge_quality
 from tabloom.llm.substrings import remove_repeated_words
 from tabloom.llm.suffixes import remove_repeated_bytes
 from tabloom.llm.tokens import tokenize_pieces
 
+# What a manifest vouches for, before the text.
+_DESCRIPTION = ("doc_id", "source", "lang", "n_chars")
+
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in 20-word windows seen before, and a digest of the rest."""
@@ -134,6 +140,44 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_groups(read_table(spark, data_dir, "documents"), shingle=3, similarity=0.9)
 
 
+def infilling_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle sample, and the text rebuilt from it, as digests."""
+    return restore_texts(fill_in_middle(read_table(spark, data_dir, "documents"))).select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("sample", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def audit_delivery(docs: DataFrame) -> DataFrame:
+    """Build the manifest of documents, and check by its proofs that each `delivered_text` is true.
+
+    A row has its digests in the manifest, the root that the delivered text leads to, and whether
+    that is the manifest's.
+    """
+    delivered = {"delivered": leaf_digest([*_DESCRIPTION, "delivered_text"])}
+    proofs = Manifest.build(docs, [*_DESCRIPTION, "text"], keep=delivered).proofs()
+    siblings = F.transform("proof", lambda step: F.concat_ws("", step.left, step.right))
+    return proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.concat_ws("", siblings), 256).alias("proof_sha256"),
+        fold_proof(F.col("delivered"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's surface statistics, and whether they pass the limits and suit its peers."""
+    judged = judge_quality(read_table(spark, data_dir, "documents"))
+    return judged.drop("n_lines", "n_letters", "n_distinct_words")
+
+
 def _listed(spans: Column, label: str) -> Column:
     written = F.transform(spans, lambda span: F.concat_ws(":", span[label], span.start, span.end))
     return F.array_join(written, ",")
