@@ -7,15 +7,13 @@ from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.randomness import DEFAULT_SEED, bootstrap_counts, random_order
 from tabloom.models.trees.binning import learn_questions
 from tabloom.models.trees.questions import Questions
-from tabloom.plans.blocks import Block, CachedBlocks, to_block
-from tabloom.plans.materialize import MAX_BROADCAST_BYTES
+from tabloom.plans.blocks import Block, CachedBlocks
 
 # The default for the most intervals that thresholds divide a numeric predictor into.
 MAX_BINS = 32
@@ -79,13 +77,15 @@ class TrainingSet:
         trees_per_pass: int = 1,
         weight: Column | None = None,
         max_bins: int | None = MAX_BINS,
+        keep_values: bool = False,
     ):
         """Code the table. String predictors are categories, and a boolean target counts as 0/1.
 
         Every level is kept, and a number gets `max_bins` intervals, or with None one per value. A
         column `fold`, from 1, allows cross-validation; with `folds`, levels and thresholds are also
         learned without each fold in turn. With `weight`, a row stands for that many rows and
-        `target` is their sum. `trees_per_pass` sizes the tasks.
+        `target` is their sum. `trees_per_pass` sizes the tasks. With `keep_values`, the blocks hold
+        the predictors' `values` beside their codes.
         """
         questions, self.rows = learn_questions(df, predictors, folds, max_bins)
         self.spark, self.folds = df.sparkSession, folds
@@ -94,7 +94,7 @@ class TrainingSet:
         if weight is not None:
             columns["weight"] = weight.cast("double")
         self._inputs = df.select(*[column.alias(name) for name, column in columns.items()])
-        self._encode = partial(_encode, questions, folds)
+        self._encode = partial(_encode, questions, folds, keep_values)
         self._rows_per_task = MIN_ROWS_PER_TASK + WORK_PER_TASK // trees_per_pass
         self._exits = ExitStack()
 
@@ -110,16 +110,8 @@ class TrainingSet:
         blocks = CachedBlocks(self._inputs, "draw", self.rows, self._rows_per_task, self._encode)
         return self._exits.enter_context(blocks)
 
-    @cached_property
-    def broadcast(self) -> Broadcast | None:
-        """All coded rows as one block on every executor, if they are few enough for that."""
-        values_per_row = len(self.coding.questions.predictors) + len(self._inputs.columns)
-        if 8 * values_per_row * self.rows > MAX_BROADCAST_BYTES:
-            return None
-        return self.spark.sparkContext.broadcast(self._encode(to_block(self._inputs.toArrow())))
-
 
-def _encode(questions: Questions, folds: int, block: Block) -> Block:
-    values = block.pop("values")
+def _encode(questions: Questions, folds: int, keep_values: bool, block: Block) -> Block:
+    values = block["values"] if keep_values else block.pop("values")
     codes = [questions.encode(values, left_out) for left_out in range(folds + 1)]
     return block | {"codes": np.stack(codes)}

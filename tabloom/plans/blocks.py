@@ -14,7 +14,7 @@ from typing import Any, Self
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -123,8 +123,8 @@ def summarize_batches[T](
     df: DataFrame, measure: Callable[[pa.RecordBatch], T], merge: Callable[[T, T], T] = add
 ) -> T | None:
     """`summarize` for columns that don't form matrices, such as lists of uneven length."""
-    parts = _python_objects(df, lambda batches: _merged(map(measure, batches), merge))
-    return _tree_merge(parts, merge)
+    parts = python_objects(df, lambda batches: _merged(map(measure, batches), merge))
+    return tree_merge(parts, merge)
 
 
 class CachedBlocks:
@@ -142,6 +142,7 @@ class CachedBlocks:
         rows: int,
         rows_per_task: int,
         prepare: Callable[[Block], Block] = dict,
+        convert: Callable[[pa.RecordBatch], Block] = to_block,
     ):
         """Deal `rows` rows to tasks by `key`, so that blocks don't depend on the stored order.
 
@@ -150,10 +151,10 @@ class CachedBlocks:
         self._spark = df.sparkSession
         shared_folder(self._spark)
         worthwhile = math.ceil(rows / rows_per_task)
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        tasks = max(2, min(worthwhile, cores), math.ceil(worthwhile / MAX_TASK_LOAD))
-        dealt = df.repartition(tasks, key).sortWithinPartitions(key)
-        self._blocks = _python_objects(dealt, lambda batches: map(prepare, map(to_block, batches)))
+        self.cores = df.sparkSession.sparkContext.defaultParallelism
+        self.tasks = max(2, min(worthwhile, self.cores), math.ceil(worthwhile / MAX_TASK_LOAD))
+        dealt = df.repartition(self.tasks, key).sortWithinPartitions(key)
+        self._blocks = python_objects(dealt, lambda batches: map(prepare, map(convert, batches)))
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
         self._superseded: list[RDD] = []
         self._updates = 0
@@ -171,15 +172,33 @@ class CachedBlocks:
 
     def total[T](self, measure: Callable[[Block], T], merge: Callable[[T, T], T] = add) -> T | None:
         """One pass: the sum of `measure` over all blocks. None for a table without rows."""
-        result = _tree_merge(self._blocks.map(measure), merge)
+        result = tree_merge(self._blocks.map(measure), merge)
         self._release()
         return result
 
+    def exchange[T, R](
+        self,
+        measure: Callable[[Block], Iterable[tuple[int, T]]],
+        merge: Callable[[T, T], T],
+        finish: Callable[[int, T], R],
+        keys: int,
+    ) -> dict[int, R]:
+        """One pass with a shuffle, for sums that are too large to meet in one place.
+
+        Blocks give parts under whole-number keys below `keys`. Each key's parts are merged in a
+        task, and only what `finish` makes of them comes back.
+        """
+        tasks = max(min(keys, self.cores), math.ceil(keys / FAN_IN))
+        merged = self._blocks.flatMap(measure).reduceByKey(merge, tasks, int)
+        results = merged.map(lambda part: (part[0], finish(*part)))
+        collected = dict(sorted(results.collect(), key=lambda result: result[0]))
+        results.cleanShuffleDependencies()
+        self._release()
+        return collected
+
     def table(self, compute: Callable[[Block], Iterable[Sequence]], schema: str) -> DataFrame:
         """One pass: store the sets of columns that `compute` yields for each block as a table."""
-        packed = self._blocks.flatMap(compute).map(lambda columns: (pickle.dumps(columns),))
-        parts = self._spark.createDataFrame(packed, "columns binary")
-        return stage(map_batches(parts, lambda batch: map(pickle.loads, batch[0].tolist()), schema))
+        return store_columns(self._blocks.flatMap(compute), self._spark, schema)
 
     def update[T](self, step: Callable[[Block, T], Block], change: T) -> None:
         """Replace each block by `step(block, change)`, as part of the next pass."""
@@ -196,22 +215,14 @@ class CachedBlocks:
             self._superseded.pop().unpersist()
 
 
-class SingleBlock:
-    """The passes of `CachedBlocks` over one block that a task already holds."""
-
-    def __init__(self, block: Block):
-        self.block = block
-
-    def total[T](self, measure: Callable[[Block], T]) -> T:
-        """The block's `measure`."""
-        return measure(self.block)
-
-    def update[T](self, step: Callable[[Block, T], Block], change: T) -> None:
-        """Replace the block by `step(block, change)`."""
-        self.block = step(self.block, change)
+def store_columns(parts: RDD, spark: SparkSession, schema: str) -> DataFrame:
+    """Store sets of columns, each in the order of the schema, as one table."""
+    packed = parts.map(lambda columns: (pickle.dumps(columns),))
+    rows = spark.createDataFrame(packed, "columns binary")
+    return stage(map_batches(rows, lambda batch: map(pickle.loads, batch[0].tolist()), schema))
 
 
-def _python_objects(df: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterator]) -> RDD:
+def python_objects(df: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterator]) -> RDD:
     """The objects that `make` builds from the batches of each partition."""
     ship_library(df.sparkSession)
 
@@ -229,7 +240,7 @@ def _merged[T](parts: Iterable[T], merge: Callable[[T, T], T]) -> Iterator[T]:
         yield reduce(merge, parts, first)
 
 
-def _tree_merge[T](parts: RDD, merge: Callable[[T, T], T]) -> T | None:
+def tree_merge[T](parts: RDD, merge: Callable[[T, T], T]) -> T | None:
     def merge_known(left: T | None, right: T | None) -> T | None:
         return right if left is None else left if right is None else merge(left, right)
 

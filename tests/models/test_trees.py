@@ -5,13 +5,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabloom.models.trees import binning, gains, growing
+from tabloom.models.trees import binning, boosting, gains, growing, sequence
 from tabloom.models.trees.boosting import boost, held_out_scores
 from tabloom.models.trees.losses import AdaBoostLoss
 from tabloom.models.trees.pruning_search import PruningSearch, TreeSize
 from tabloom.models.trees.rules import RuleList
 from tabloom.models.trees.sequence import Boosting
 from tabloom.models.trees.training import Resamples, TrainingSet
+from tabloom.plans.blocks import CachedBlocks
 from tests.support import frame
 
 ROWS, FOLDS = 2400, 3
@@ -104,12 +105,6 @@ def test_out_of_bag_votes_know_nothing_of_random_labels(spark):
     assert ((unseen["mean"] > 0.5) == (unseen.y > 0)).mean() < 0.58
 
 
-@pytest.fixture(params=["broadcast", "cached"])
-def either_plan(request, monkeypatch):
-    if request.param == "cached":
-        monkeypatch.setattr("tabloom.models.trees.training.MAX_BROADCAST_BYTES", 0)
-
-
 def direct_boosting(table, in_training, trees, depth):
     margin = np.zeros(ROWS)
     for _ in range(trees):
@@ -120,12 +115,12 @@ def direct_boosting(table, in_training, trees, depth):
     return margin
 
 
-def test_gradient_boosting_is_the_classic_sequence(table, rows, training, either_plan):
+def test_gradient_boosting_is_the_classic_sequence(table, rows, training):
     model = boost(training, Boosting(trees=6, max_depth=3, learning_rate=0.3))
     assert np.allclose(margins(model, rows, 6), direct_boosting(table, True, 6, 3), atol=1e-7)
 
 
-def test_each_fold_of_each_candidate_is_a_plain_sequential_fit(table, training, either_plan):
+def test_each_fold_of_each_candidate_is_a_plain_sequential_fit(table, training):
     sizes = [(2, 3), (5, 3), (3, 1)]
     candidates = [Boosting(trees, depth, learning_rate=0.3) for trees, depth in sizes]
     scores = frame(held_out_scores(training, candidates, Resamples(FOLDS)))
@@ -136,17 +131,56 @@ def test_each_fold_of_each_candidate_is_a_plain_sequential_fit(table, training,
         assert np.allclose(np.sort(own.score.repeat(own.n)), np.sort(expected), atol=1e-7)
 
 
-def test_both_plans_grow_the_same_deep_subsampled_trees(rows, monkeypatch):
-    def fit():
-        with TrainingSet(rows, "id", ["id", "x", "z", "kind"], F.col("y")) as training:
-            return boost(training, Boosting(2, 15, 0.001, row_share=0.55, column_share=0.7))
+@pytest.fixture
+def passes(monkeypatch):
+    """The kind and the number of tasks of every pass over cached blocks."""
+    made = []
+
+    def record(name):
+        original = getattr(CachedBlocks, name)
+
+        def recorded(blocks, *arguments):
+            made.append((name, blocks.tasks))
+            return original(blocks, *arguments)
+
+        monkeypatch.setattr(CachedBlocks, name, recorded)
+
+    record("total")
+    record("exchange")
+    return made
+
+
+def test_subtrees_grown_in_tasks_equal_those_grown_pass_by_pass(rows, monkeypatch, passes):
+    fits = []
+    with TrainingSet(rows, "id", ["id", "x", "z", "kind"], F.col("y")) as training:
+        for small in (0, 150, ROWS):
+            monkeypatch.setattr(sequence, "MAX_SUBTREE_ROWS", small)
+            model = boost(training, Boosting(2, 15, 0.001, row_share=0.55, column_share=0.7))
+            fits.append((model.depths.tolist(), margins(model, rows, 2).tolist(), len(passes)))
+            passes.clear()
+    depths, scores, counts = zip(*fits)
+    assert min(depths[0]) > 8 and depths[0] == depths[1] == depths[2]
+    assert scores[0] == scores[1] == scores[2]
+    assert counts[0] > counts[1] > counts[2] == 4
+
+
+def test_deep_and_shallow_models_share_two_passes_per_tree(table, training, passes):
+    candidates = [Boosting(3, depth, rate) for depth in (1, 8, 15) for rate in (0.1, 0.2, 0.3)]
+    scores = frame(held_out_scores(training, candidates, Resamples(FOLDS)))
+    assert passes == [("total", 2), ("exchange", 2)] * 3
+    own, left_out = scores.query("candidate == 3 and resample == 2"), (table.fold == 2).to_numpy()
+    expected = direct_boosting(table, ~left_out, 3, 1)[left_out]
+    assert np.allclose(np.sort(own.score.repeat(own.n)), np.sort(expected), atol=1e-7)
+
+
+def test_models_that_do_not_fit_one_pass_score_the_same_in_groups(training, monkeypatch, passes):
+    def validate():
+        scores = held_out_scores(training, [Boosting(2, 9, 0.3), Boosting(2, 1)], Resamples(FOLDS))
+        return frame(scores).groupby(["candidate", "resample", "positive", "score"]).n.sum()
 
-    broadcast = fit()
-    monkeypatch.setattr("tabloom.models.trees.training.MAX_BROADCAST_BYTES", 0)
-    cached = fit()
-    assert broadcast.depths.min() > 8
-    assert np.array_equal(broadcast.question, cached.question)
-    assert np.array_equal(broadcast.value, cached.value)
+    together, shared = validate(), len(passes)
+    monkeypatch.setattr(boosting, "MAX_HISTOGRAM_CELLS", 2 * training.coding.questions.widths.sum())
+    assert validate().equals(together) and len(passes) > 3 * shared
 
 
 def test_a_rare_poisonous_odor_gets_a_rule_beside_equally_rare_edible_ones(spark):
@@ -185,7 +219,7 @@ def test_levels_and_thresholds_come_from_all_rows_outside_the_fold(spark, monkey
     assert kind.levels == ["rare", "usual"] and kind.is_seen[:, 0].tolist() == [True, False, True]
 
 
-def test_adaboost_equals_explicit_reweighting(table, rows, training, either_plan):
+def test_adaboost_equals_explicit_reweighting(table, rows, training):
     model = boost(training, Boosting(8, max_depth=2, min_leaf=0), AdaBoostLoss())
     signs, weights, vote = 2 * table.y.to_numpy() - 1, np.full(ROWS, 1 / ROWS), np.zeros(ROWS)
     for reported in model.errors:
