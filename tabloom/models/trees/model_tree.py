@@ -39,9 +39,21 @@ class ModelTree:
         max_bins: int = MAX_BINS,
     ) -> Self:
         """Grow the tree on finite numeric predictors, then fit all leaves in one more pass."""
-        growth = Growth(max_depth, min_leaf=ROWS_PER_COEFFICIENT * (len(predictors) + 1))
-        with TrainingSet(df, key, predictors, F.col(target), max_bins=max_bins) as training:
-            tree = grow(training, growth)
+        options = {"max_bins": max_bins, "keep_values": True}
+        with TrainingSet(df, key, predictors, F.col(target), **options) as training:
+            return cls.grow(training, max_depth)
+
+    @classmethod
+    def grow(cls, training: TrainingSet, max_depth: int, smoothing: float = 0.0) -> Self:
+        """Fit to the present targets of a training set that keeps its values.
+
+        With `smoothing`, a leaf's model is blended with that of each ancestor in turn, as if the
+        ancestor had so many rows beside those of the node below it (Quinlan, 1992). That evens out
+        the steps between neighbouring leaves, and the blend is still one linear model per leaf.
+        """
+        design = Design.of([predictor.name for predictor in training.coding.questions.predictors])
+        width = len(design.terms) + 1
+        tree = grow(training, Growth(max_depth, min_leaf=ROWS_PER_COEFFICIENT * width))
 
         def measure(block: Block) -> dict[int, Moments]:
             leaf = _leaves(tree, block["values"])
@@ -52,24 +64,33 @@ class ModelTree:
             in_both = {node: left[node].merge(right[node]) for node in left.keys() & right}
             return left | right | in_both
 
-        values = tree.coding.questions.values()
-        rows = df.select(values.alias("values"), F.col(target).alias("target"))
-        coefficients = np.zeros((len(tree.tree), len(predictors) + 1))
-        for node, moments in (summarize(rows, measure, merge) or {}).items():
-            estimates = LinearModel.from_moments(Design.of(predictors), moments).estimates
-            coefficients[node] = np.nan_to_num(estimates)
-        return cls(tree, coefficients)
+        moments, parents = training.blocks.total(measure, merge) or {}, {}
+        for node in np.flatnonzero(tree.question != LEAF)[::-1]:
+            yes = tree.yes_child[node]
+            moments[node] = moments[yes].merge(moments[yes + 1])
+            parents |= {yes: node, yes + 1: node}
+        own = np.zeros((len(tree.tree), width))
+        for node, measured in moments.items():
+            own[node] = np.nan_to_num(LinearModel.from_moments(design, measured).estimates)
+        blended = own.copy()
+        for leaf in np.flatnonzero(tree.question == LEAF):
+            node = leaf
+            while node in parents:
+                share, node = smoothing / (tree.weight[node] + smoothing), parents[node]
+                blended[leaf] += share * (own[node] - blended[leaf])
+        return cls(tree, blended)
+
+    def predict(self, values: np.ndarray) -> list[np.ndarray]:
+        """The leaf and the prediction for each row of a block of values."""
+        leaf = _leaves(self.tree, values)
+        own = self.coefficients[leaf]
+        return [leaf, own[:, 0] + np.einsum("ij,ij->i", own[:, 1:], values)]
 
     def with_prediction(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns `keep`, the `rule_id` of each row's leaf, and the value `predicted`."""
-
-        def predict(block: Block) -> list[np.ndarray]:
-            leaf = _leaves(self.tree, block["values"])
-            own = self.coefficients[leaf]
-            return [leaf, own[:, 0] + np.einsum("ij,ij->i", own[:, 1:], block["values"])]
-
         inputs = {"values": self.tree.coding.questions.values()}
-        return with_computed(df, inputs, predict, "rule_id bigint, predicted double", keep)
+        schema = "rule_id bigint, predicted double"
+        return with_computed(df, inputs, lambda block: self.predict(block["values"]), schema, keep)
 
     def rule_table(self, spark: SparkSession) -> DataFrame:
         """One row per rule and term, with the rule's conditions and its training rows."""
