@@ -29,6 +29,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give another ending to the files, but for empty ones, that this application just wrote."""
+    file_system, location = _locate(spark, folder)
+    for entry in file_system.listStatus(location):
+        if (name := entry.getPath().getName()).endswith(old) and entry.getLen():
+            _, target = _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")
+            if not file_system.rename(entry.getPath(), target):
+                raise OSError(f"can't rename {name} in {folder}")
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Delete a folder that this application made, unless it is gone already."""
     file_system, location = _locate(spark, path)
