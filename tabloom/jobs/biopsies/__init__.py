@@ -1,5 +1,6 @@
 """Tissue samples: scaling, similarity search and diagnosis."""
 
+from tabloom.jobs.biopsies.densities import biopsy_kernel_naive_bayes
 from tabloom.jobs.biopsies.diagnosis import biopsy_knn_diagnosis, biopsy_knn_sweep
 from tabloom.jobs.biopsies.neighbors import (
     biopsy_feature_scaling,
@@ -9,6 +10,7 @@ from tabloom.jobs.biopsies.neighbors import (
 
 __all__ = [
     "biopsy_feature_scaling",
+    "biopsy_kernel_naive_bayes",
     "biopsy_knn_diagnosis",
     "biopsy_knn_sweep",
     "biopsy_nearest_neighbors",

@@ -28,6 +28,7 @@ from tabloom.jobs.credit.preparation import (
     credit_stratified_folds,
     credit_stratified_split,
 )
+from tabloom.jobs.credit.readable_tree import credit_multiway_pruned_tree
 from tabloom.jobs.credit.scoring import credit_new_loan_scoring
 from tabloom.jobs.credit.trees import (
     credit_decision_tree,
@@ -54,6 +55,7 @@ __all__ = [
     "credit_forest_out_of_bag",
     "credit_gradient_boosting",
     "credit_holdout_split",
+    "credit_multiway_pruned_tree",
     "credit_new_loan_scoring",
     "credit_one_se_tuning",
     "credit_outcome_shares",

@@ -7,7 +7,11 @@ from tabloom.jobs.insurance.expenses import (
     auto_expenses_scoring,
     medical_expenses_regression,
 )
-from tabloom.jobs.insurance.exploration import policies_correlation_matrix, policies_pairs_grid
+from tabloom.jobs.insurance.exploration import (
+    policies_correlation_matrix,
+    policies_lowess_trends,
+    policies_pairs_grid,
+)
 
 __all__ = [
     "auto_expenses_fit_metrics",
@@ -17,5 +21,6 @@ __all__ = [
     "churn_risk_ranking",
     "medical_expenses_regression",
     "policies_correlation_matrix",
+    "policies_lowess_trends",
     "policies_pairs_grid",
 ]

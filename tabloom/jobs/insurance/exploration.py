@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabloom.operators.local_regression import lowess_trends
 from tabloom.operators.plot_data import pairs_grid
 from tabloom.operators.summaries import correlation_matrix
 from tabloom.sources.tables import read_table
@@ -17,3 +18,8 @@ def policies_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame
 def policies_pairs_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scatter-plot matrix of all policies as counts on a grid, to be drawn at any size."""
     return pairs_grid(read_table(spark, data_dir, "policies"), CELL_WIDTHS)
+
+
+def policies_lowess_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The robust trend line of each panel of the scatter-plot matrix, at 101 points."""
+    return lowess_trends(read_table(spark, data_dir, "policies"), "member_id", list(CELL_WIDTHS))

@@ -1,9 +1,12 @@
 """Readable rules that tell poisonous mushrooms from edible ones."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.jobs.ingest.layouts import MUSHROOM_FIELDS, load_valid_lines
+from tabloom.models.trees.rule_sets import BoostedRules, VotingRule
 from tabloom.models.trees.rules import RuleList
 from tabloom.operators.reports import Classes, report_classifier
 from tabloom.plans.materialize import small_table
@@ -29,8 +32,7 @@ def mushroom_rule_learner(
     counts are of the training rows.
     """
     with Run(spark, "mushroom_rule_learner", output_dir) as run:
-        valid = load_valid_lines(run, data_dir, "mushrooms")
-        mushrooms = valid.where(F.col("type").isin(TYPES.negative, TYPES.positive)).fillna(MISSING)
+        mushrooms = _load_mushrooms(run, data_dir)
         values = mushrooms.unpivot([], MUSHROOM_FIELDS, "field", "value")
         run.report(field_values=values.groupBy("field", "value").agg(F.count("*").alias("n")))
 
@@ -47,6 +49,64 @@ def mushroom_rule_learner(
         return run.write("rules", rules)
 
 
+def mushroom_boosted_rule_sets(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trials: int = 3,
+    min_rows: int = 1,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Boosted sets of overlapping rules, each rule with its vote and the mushrooms it covers.
+
+    Rule 0 of a trial is its default. The run has each mushroom's final verdict, and a report that
+    is marked as measured on training rows.
+    """
+    with Run(spark, "mushroom_boosted_rule_sets", output_dir) as run:
+        mushrooms = _load_mushrooms(run, data_dir)
+        learned = BoostedRules.fit(mushrooms, TRAITS, TYPES.truth(), trials, min_rows)
+        run.save_model("rule_sets", learned)
+        verdict = F.when(learned.verdict(), TYPES.positive).otherwise(TYPES.negative)
+        judged = mushrooms.select("line_id", "type", verdict.alias(TYPES.predicted))
+        report_classifier(run, run.write("verdicts", judged), TYPES, measured_on="training")
+        return run.write("rules", _with_coverage(learned, mushrooms))
+
+
+def _load_mushrooms(run: Run, data_dir: str) -> DataFrame:
+    valid = load_valid_lines(run, data_dir, "mushrooms")
+    return valid.where(F.col("type").isin(TYPES.negative, TYPES.positive)).fillna(MISSING)
+
+
+def _with_coverage(learned: BoostedRules, mushrooms: DataFrame) -> DataFrame:
+    numbered = [
+        (trial_no, rule_no, rule, trial.weight)
+        for trial_no, trial in enumerate(learned.trials, start=1)
+        for rule_no, rule in enumerate([VotingRule([], trial.default, 0.0), *trial.rules])
+    ]
+    tests = F.expr(f"array({', '.join(rule.sql() for _, _, rule, _ in numbered)})")
+    met = mushrooms.select(TYPES.truth().alias("truth"), F.posexplode(tests.cast("array<boolean>")))
+    tallies = met.where("col").groupBy("pos", "truth").count().collect()
+    counts = Counter({(place, truth): count for place, truth, count in tallies})
+    rows = [
+        (
+            trial_no,
+            rule_no,
+            list(map(str, rule.conditions)),
+            TYPES.positive if rule.is_positive else TYPES.negative,
+            counts[place, False] + counts[place, True],
+            counts[place, rule.is_positive],
+            rule.vote,
+            weight,
+        )
+        for place, (trial_no, rule_no, rule, weight) in enumerate(numbered)
+    ]
+    schema = (
+        "trial int, rule_no int, conditions array<string>, predicted_type string, "
+        "n_covered bigint, n_correct bigint, vote double, trial_weight double"
+    )
+    return small_table(mushrooms.sparkSession, rows, schema)
+
+
 def _in_words(spark: SparkSession, learned: RuleList) -> DataFrame:
     rows = [
         (

@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.jobs.ingest.layouts import LAYOUTS, load_valid_lines
+from tabloom.models.trees.committee import Committee, neighbor_corrections
 from tabloom.models.trees.growing import Growth, grow
 from tabloom.models.trees.model_tree import ModelTree
 from tabloom.models.trees.training import MAX_BINS, TrainingSet
 from tabloom.operators.evaluation import regression_errors
+from tabloom.operators.reshape import to_long
 from tabloom.operators.splits import Share, held_out, ordered_split, train_test, training
 from tabloom.operators.summaries import correlations_with
 from tabloom.plans.concurrency import run_together
+from tabloom.plans.materialize import stage
 from tabloom.sources.runs import Run
 
 FOLDERS = {"red": "redwines", "white": "whitewines"}
@@ -57,6 +60,42 @@ def wine_model_tree(
         return _fit_and_judge(run, wines, "white", "model_tree", max_bins)[0]
 
 
+def wine_model_committee(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    members: int = 5,
+    neighbors: int = 9,
+    max_bins: int = MAX_BINS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Predict each white wine's quality by a committee of model trees that correct each other.
+
+    A test wine's estimate is then moved by the errors that the committee makes on the most similar
+    training wines, unless `neighbors` is 0. The run has the rules and both estimates' test errors.
+    """
+    with Run(spark, "wine_model_committee", output_dir) as run:
+        wines = _split_wines(run, data_dir, "white", WHITE_TRAIN_SHARE)
+        options = {"members": members, "max_bins": max_bins}
+        committee = Committee.fit(training(wines), "line_id", MEASURES, "quality", **options)
+        run.save_model("committee", committee)
+        run.report(rules=committee.rule_table(spark))
+        scored = stage(committee.with_predictions(wines, [*_KEPT, *MEASURES]))
+        corrections = held_out(scored).select("line_id", F.lit(0.0).alias("correction"))
+        if neighbors:
+            known = training(scored).withColumn("residual", F.expr("quality - committee"))
+            search = held_out(scored), known, "line_id", MEASURES, "residual", neighbors
+            corrections = neighbor_corrections(*search)
+        corrected = scored.join(corrections, "line_id", "left").selectExpr(
+            *_KEPT, "members", "leaf_ids", "committee", "committee + correction AS predicted"
+        )
+        predictions = run.write("predictions", corrected)
+        both = {name: F.col(name) for name in ("committee", "predicted")}
+        estimates = to_long(held_out(predictions), both, ["quality"], "estimate").groupBy("estimate")
+        run.report(test_errors=estimates.agg(*regression_errors("quality", "value").values()))
+    return predictions
+
+
 def wine_model_comparison(
     spark: SparkSession,
     data_dir: str,

@@ -1,5 +1,6 @@
 """Text messages: terms, spam filtering and word vectors."""
 
+from tabloom.jobs.messages.all_words import sms_sparse_boosting, sms_vocabulary_pca
 from tabloom.jobs.messages.meaning import (
     sms_meal_similarity,
     sms_word_embedding_training,
@@ -19,7 +20,9 @@ __all__ = [
     "sms_smoothing_comparison",
     "sms_spam_filter",
     "sms_spam_stream_scoring",
+    "sms_sparse_boosting",
     "sms_tfidf",
+    "sms_vocabulary_pca",
     "sms_word_embedding_training",
     "word_meal_similarity",
 ]

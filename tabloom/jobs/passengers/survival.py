@@ -1,5 +1,7 @@
 """Model who survived, and find the features that matter for it."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from tabloom.functions.randomness import DEFAULT_SEED, random_uniform
 from tabloom.jobs.passengers.features import is_child, with_known_fate
 from tabloom.models.logistic import coefficient_table, stepwise_selection
 from tabloom.models.trees.growing import Growth, grow
+from tabloom.models.trees.permutation import PermutationImportance
 from tabloom.models.trees.relevance import MIN_LEAF_SHARE, find_relevant_features
+from tabloom.models.trees.surrogates import SurrogateTree
 from tabloom.models.trees.training import MAX_BINS, TrainingSet
 from tabloom.operators.encoding import observed_levels
 from tabloom.operators.imputation import fill_with_mean, flag_missing
@@ -19,6 +23,7 @@ from tabloom.sources.runs import Run
 from tabloom.sources.tables import read_table
 
 STEPWISE_TERMS = ("age", "age_mvi", "embarked", "sex", "pclass", "sibsp", "fare")
+TREE_PREDICTORS = ("pclass", "age", "sibsp", "parch", "fare", "sex", "embarked")
 SCREENED_FEATURES = ("passenger_id", "age", "sex", "pclass", "sibsp", "rand_vals")
 
 
@@ -54,6 +59,31 @@ def passenger_survival_tree(
     )
 
 
+def passenger_surrogate_tree(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_depth: int = 6,
+    min_leaf: int = 20,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """A survival tree on all passengers, with the surrogate splits that route those with gaps.
+
+    There is one row per node and one per surrogate. The run has every passenger's leaf and its
+    survival rate, also for those whose fate is unknown, and each feature's importance.
+    """
+    passengers = read_table(spark, data_dir, "passengers")
+    known, survived = with_known_fate(passengers), F.col("survived") == 1
+    tree = SurrogateTree.fit(known, "passenger_id", TREE_PREDICTORS, survived, max_depth, min_leaf)
+    leaves = tree.with_leaf(passengers, ["passenger_id", "survived"])
+    with Run(spark, "passenger_surrogate_tree", output_dir) as run:
+        run.save_model("tree", tree)
+        run.report(leaves=leaves.withColumnRenamed("positive_share", "survival_rate"))
+        run.report(importances=tree.importance_table(spark))
+        splits = tree.split_table(spark).withColumnRenamed("n_positive", "n_survived")
+        return run.write("splits", splits)
+
+
 def passenger_stepwise_selection(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -92,10 +122,7 @@ def passenger_relevant_features(
 
     A column of random numbers takes part as a control.
     """
-    passengers = with_known_fate(read_table(spark, data_dir, "passengers"))
-    passengers = _with_ages_filled(passengers.dropna(subset=["sex", "pclass", "sibsp"])).withColumn(
-        "rand_vals", 1 + 99 * random_uniform("passenger_id", seed, "control")
-    )
+    passengers = _screened_passengers(spark, data_dir, seed)
     options = {"max_rounds": max_rounds, "min_leaf_share": min_leaf_share, "max_bins": max_bins}
     relevance = find_relevant_features(
         passengers, "passenger_id", SCREENED_FEATURES, F.col("survived") == 1, seed, **options
@@ -105,6 +132,34 @@ def passenger_relevant_features(
     return relevance.verdict_table(spark)
 
 
+def passenger_permutation_importance(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trees: int = 500,
+    max_depth: int = 7,
+    max_bins: int = MAX_BINS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Rank features by the out-of-bag accuracy that a forest's trees lose when each is shuffled.
+
+    The passenger's id and a column of random numbers take part as controls, and should score 0.
+    """
+    passengers, survived = _screened_passengers(spark, data_dir, seed), F.col("survived") == 1
+    growth = Growth(max_depth, min_leaf=5, predictors_per_split=math.isqrt(len(SCREENED_FEATURES)))
+    options = {"seed": seed, "trees_per_pass": trees, "max_bins": max_bins}
+    with TrainingSet(passengers, "passenger_id", SCREENED_FEATURES, survived, **options) as rows:
+        forest = grow(rows, growth, [0] * trees, bootstrap=True)
+    return PermutationImportance.measure(forest, passengers, survived).table(spark)
+
+
+def _screened_passengers(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+    passengers = with_known_fate(read_table(spark, data_dir, "passengers"))
+    return _with_ages_filled(passengers.dropna(subset=["sex", "pclass", "sibsp"])).withColumn(
+        "rand_vals", 1 + 99 * random_uniform("passenger_id", seed, "control")
+    )
+
+
 def _with_ages_filled(passengers: DataFrame) -> DataFrame:
     """Unknown ages flagged and set to the mean; if none is known, any constant will do."""
     return fill_with_mean(flag_missing(passengers, "age"), "age").fillna(0.0, "age")
