@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabloom.llm.expressions import bind
 
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"\S+"
 SYMBOLS = r"[#*$%&|<>]+"
 REPEAT_WINDOW = 8
 
@@ -46,13 +46,10 @@ def _characters_matching(text: Column, pattern: str) -> Column:
 
 
 def _repeated_words(words: Column, window: int) -> Column:
-    """Distinct hashes prove that no window repeats. Otherwise the windows themselves are sorted."""
-    starts = F.sequence(F.lit(1), F.size(words) - window + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, window)))
-
-    def spelled(start: Column) -> Column:
-        phrase = F.concat_ws(" ", F.slice(words, start, window))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    """Most texts have only distinct windows. In the others, sorting brings equal ones together."""
+    # One pattern that looks ahead from each space spells out the windows faster than slices do.
+    ahead = F.lit(" (?=(" + r"\S++ " * window + "))")
+    spelled = F.regexp_extract_all(F.concat_ws(" ", F.lit(""), words, F.lit("")), ahead, 1)
 
     def repeated_starts(ordered: Column) -> Column:
         def has_equal_neighbor(own: Column, at: Column) -> Column:
@@ -64,9 +61,10 @@ def _repeated_words(words: Column, window: int) -> Column:
         shares = F.transform(found, lambda s, at: F.least(F.get(found, at + 1) - s, F.lit(window)))
         return F.aggregate(shares, F.lit(0), lambda total, share: total + share)
 
-    exact = bind(bind(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered)
-    return (
-        F.when(F.size(words) <= window, 0)
-        .when(F.size(F.array_distinct(hashes)) == F.size(words) - window + 1, 0)
-        .otherwise(exact)
-    )
+    def count(phrases: Column) -> Column:
+        placed = F.arrays_zip(phrases, F.sequence(F.lit(1), F.size(phrases)))
+        ordered = F.sort_array(placed.cast("array<struct<phrase: string, start: int>>"))
+        has_repeats = F.size(F.array_distinct(phrases)) < F.size(phrases)
+        return F.when(has_repeats, bind(bind(ordered, repeated_starts), covered)).otherwise(0)
+
+    return bind(spelled, count)

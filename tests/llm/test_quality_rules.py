@@ -49,7 +49,9 @@ def test_statistics_equal_direct_counts(spark):
 
 def test_raw_estimate_is_that_of_the_best_of_all_subsets(spark):
     rng = np.random.default_rng(4)
-    points = np.vstack([rng.normal(size=(9, 2)) @ [[1, 0.8], [0, 0.3]], [[4, -4], [5, -3], [-3, 4]]])
+    points = np.vstack(
+        [rng.normal(size=(9, 2)) @ [[1, 0.8], [0, 0.3]], [[4, -4], [5, -3], [-3, 4]]]
+    )
     points = np.rint(points / GRAIN) * GRAIN
     subsets = [points[list(chosen)] for chosen in combinations(range(12), 9)]
     best = min(subsets, key=lambda subset: np.linalg.det(np.cov(subset.T)))
