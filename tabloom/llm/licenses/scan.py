@@ -1,8 +1,10 @@
 """Scan documents against an inverted index of the templates' fingerprints, without a shuffle."""
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -54,7 +56,9 @@ def scan_licenses(
 
     A match has its `license`, the share of the template's words found in order as `coverage`, and
     its `start` and `end` in code points from 0, the end excluded. Case and punctuation don't count,
-    and up to `band` words may be put in or left out between two fingerprints. Of overlapping
+    and up to `band` words may be put in or left out between two fingerprints. Only the phrases that
+    a template puts in braces, such as a name and a version, must stand word for word, so that a
+    license without a template is reported as none rather than as a relative. Of overlapping
     matches the best aligned stays; ties go to the higher coverage, then to the earlier template.
 
     Every input row gives one row, also a repeated one or one without an id. A null or empty text
@@ -83,6 +87,8 @@ class TemplateIndex:
     """Where each winnowed fingerprint stands in which template.
 
     Every gram of a text is looked up, so any `gram + window - 1` words of a template are noticed.
+    A template's longest phrase in braces is winnowed to one more. A match can't lack that one, the
+    key, so a text without it is passed over however many common words it shares.
     """
 
     def __init__(
@@ -99,15 +105,20 @@ class TemplateIndex:
         if not templates or words.counts.min() < gram or words.offsets[-1] > MAX_TEMPLATE_WORDS:
             raise ValueError(f"templates need {gram} words each and {MAX_TEMPLATE_WORDS} at most")
         self._templates = np.split(words.hashes(), words.offsets[1:-1])
+        self._phrases = [_required_phrases(wording) for _, wording in templates]
         entries = []
-        for number, template in enumerate(self._templates):
+        for number, (template, phrases) in enumerate(zip(self._templates, self._phrases)):
             grams = arrays.gram_hashes(template, gram)
-            places = winnow(grams, window)
-            entries.append((grams[places], np.full(len(places), number), places))
-        fingerprints, numbers, places = map(np.concatenate, zip(*entries))
+            required = arrays.gram_hashes(max(phrases, key=len, default=template[:0]), gram)
+            places, is_key = winnow(grams, window), np.ones(len(grams), bool)
+            if len(required):
+                is_key = grams == required.min()
+                places = np.union1d(places, np.flatnonzero(is_key))
+            entries.append((grams[places], np.full(len(places), number), places, is_key[places]))
+        fingerprints, numbers, places, is_key = map(np.concatenate, zip(*entries))
         order = np.argsort(fingerprints)
-        self._fingerprints, self._numbers, self._places = (
-            column[order] for column in (fingerprints, numbers, places)
+        self._fingerprints, self._numbers, self._places, self._is_key = (
+            column[order] for column in (fingerprints, numbers, places, is_key)
         )
         # Each word that a match may lack takes at most `gram` fingerprints with it.
         spare = np.floor(words.counts * (1 - min_coverage) + 1e-9)
@@ -122,10 +133,15 @@ class TemplateIndex:
         hashes, found = words.hashes(), defaultdict(list)
         for cluster in self._candidates(words, hashes):
             template, reach = self._templates[cluster.template], self._reach(cluster.template)
-            text = hashes[words.offsets[cluster.row] : words.offsets[cluster.row + 1]]
-            alignment = align(template, text, cluster.low - reach, cluster.high + reach)
-            if (coverage := alignment.matched / len(template)) >= self._min_coverage:
-                found[cluster.row].append(_Match(alignment, coverage, cluster.template))
+            first, end = words.offsets[cluster.row : cluster.row + 2]
+            low, high = cluster.low - reach, cluster.high + reach
+            has_phrases = partial(_has_phrases, words, hashes, self._phrases[cluster.template])
+            if has_phrases(first + max(low, 0), min(first + high + len(template), end)):
+                alignment = align(template, hashes[first:end], low, high)
+                coverage = alignment.matched / len(template)
+                span = first + alignment.start, first + alignment.end
+                if coverage >= self._min_coverage and has_phrases(*span):
+                    found[cluster.row].append(_Match(alignment, coverage, cluster.template))
         return [self._describe(texts, words, row, found.get(row)) for row in range(len(column))]
 
     def _reach(self, number: int) -> int:
@@ -141,7 +157,9 @@ class TemplateIndex:
         rows = np.searchsorted(words.offsets, hits, "right") - 1
         diagonals = hits - words.offsets[rows] - self._places[entries]
         clusters = [_Cluster(-1, 0, 0, 0, hits=0)]
-        located = np.column_stack((rows, self._numbers[entries], diagonals))
+        pairs = rows * len(self._templates) + self._numbers[entries]
+        has_key = np.isin(pairs, pairs[self._is_key[entries]])
+        located = np.column_stack((rows, self._numbers[entries], diagonals))[has_key]
         for row, number, at in sorted(located.tolist()):
             last, length = clusters[-1], len(self._templates[number])
             is_near = at - last.high <= self._band and 2 * (at - last.low) < length
@@ -175,4 +193,26 @@ class TemplateIndex:
 
 
 def _words(texts: Texts) -> Words:
-    return texts.lowered().words(NOT_ALPHANUMERIC)
+    """The runs of letters and digits, where a version such as 2.1 is one word."""
+    data = texts.lowered().data.copy()
+    dots = np.flatnonzero(data == ord("."))
+    data[dots[(data[dots - 1] - ord("0") < 10) & (data[dots + 1] - ord("0") < 10)]] = ord("P")
+    return Texts(data, texts.offsets).words(NOT_ALPHANUMERIC)
+
+
+def _required_phrases(wording: str) -> list[np.ndarray]:
+    words = (_words(Texts.of(pa.array([phrase]))) for phrase in re.findall(r"{(.*?)}", wording))
+    return [each.hashes() for each in words if len(each.starts)]
+
+
+def _has_phrases(words: Words, hashes: np.ndarray, phrases: list, start: int, end: int) -> bool:
+    """Whether each phrase stands among these words, and not as the start of a hyphenated name."""
+    for phrase in phrases:
+        ends = np.arange(start + len(phrase), end + 1)
+        for back, word in enumerate(phrase[::-1], start=1):
+            ends = ends[hashes[ends - back] == word]
+        following = words.starts.take(ends, mode="clip")
+        goes_on = (following == words.ends[ends - 1] + 1) & (words.data[following - 1] == ord("-"))
+        if goes_on.all():
+            return False
+    return True

@@ -1,13 +1,16 @@
 """License scans on planted notices, and the banded alignment against the full table."""
 
 import random
+import re
 
 import numpy as np
 
 from tabloom.llm.licenses import TEMPLATES, scan_licenses
 from tabloom.llm.licenses.alignment import GAP, MATCH, MISMATCH, align
 from tabloom.llm.licenses.scan import winnow
-from tests.llm.support import ODD_DOCUMENTS, documents, prose
+from tests.llm.support import ODD_DOCUMENTS, documents, edited, prose
+
+WORDINGS = [(name, re.sub("[{}]", "", wording)) for name, wording in TEMPLATES]
 
 
 def scan(spark, texts):
@@ -20,13 +23,14 @@ def scan(spark, texts):
 
 def test_finds_every_template_with_its_span(spark):
     rng = random.Random(1)
-    notices = [wording.rstrip(".").upper().replace(" ", "\n * ") for _, wording in TEMPLATES]
+    notices = [wording.rstrip(".").upper().replace(" ", "\n * ") for _, wording in WORDINGS]
     found = scan(spark, [f"😀 {prose(rng, 40)} {notice} {prose(rng, 9)}" for notice in notices])
     assert found == [[(name, 1.0, notice)] for (name, _), notice in zip(TEMPLATES, notices)]
 
 
 def test_coverage_of_edited_cut_and_repeated_notices(spark):
-    wording, short = dict(TEMPLATES)["ISC"].rstrip("."), "All rights reserved"
+    (wording,) = [text.rstrip(".") for _, text in WORDINGS if text.endswith("in all copies.")]
+    short = "All rights reserved"
     changed = wording.replace("software", "fine old library").replace("hereby ", "")
     long = f"{prose(random.Random(2), 300_000)} {short}"
     texts = [changed, wording[:100], f"{short}. " * 3, long, "Released under the sun"]
@@ -56,6 +60,62 @@ def test_a_license_is_not_taken_for_a_relative_that_differs_by_a_word(spark):
     assert found == [[name] for name in notices.values()]
 
 
+def test_a_notice_gives_its_own_license_or_none(spark):
+    whole_bsd = max((text for name, text in WORDINGS if name == "BSD-3-Clause"), key=len)
+    numbered = whole_bsd.replace(" Redistributions", " 1. Redistributions")
+    notices = {
+        "Licensed under the Mozilla Public License, Version 2.0": ["MPL-2.0"],
+        "Licensed under the Eclipse Public License, Version 2.0": ["EPL-2.0"],
+        "Licensed under the Elastic License, Version 2.0": ["Elastic-2.0"],
+        "Licensed under the GNU General Public License, Version 2.0": ["GPL-2.0"],
+        "Licensed under the GNU General Public License, version 1.": ["GPL-1.0"],
+        "Distributed under the GNU General Public License v3": ["GPL-3.0"],
+        "Licensed under the GNU General Public License, version 2.1": [],
+        "Licensed under the Imaginary License, Version 2.0": [],
+        "Licensed under the Apache License, Version 3.0": [],
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        "# SPDX-License-Identifier: MIT\n- a list": ["MIT"],
+        "SPDX-License-Identifier: MIT-CMU": [],
+        "SPDX-License-Identifier: BSD-3-Clause-Clear": [],
+        numbered.replace("of the copyright holder", "of Example Inc."): ["BSD-3-Clause"],
+        numbered.partition(" THIS SOFTWARE")[0]: ["BSD-3-Clause"],
+    }
+    found = [[name for name, _, _ in matches] for matches in scan(spark, list(notices))]
+    assert found == list(notices.values())
+
+
+def test_equal_matches_go_to_the_earlier_template(spark):
+    templates = [("first", "free for all to use"), ("second", "free for all to use")]
+    found = scan_licenses(documents(spark, [(1, "It is free for all to use.")]), templates)
+    assert [match.license for match in found.first().matches] == ["first"]
+
+
+def test_the_index_loses_nothing_against_aligning_every_template(spark):
+    def words(text):
+        return re.findall(r"(?:[^\W_]|(?<=\d)\.(?=\d))+", text.lower())
+
+    def best_of_all(text):
+        own, matches = words(text), []
+        for name, wording in TEMPLATES:
+            phrases = [f" {' '.join(words(phrase))} " for phrase in re.findall("{(.*?)}", wording)]
+            if all(phrase in f" {' '.join(own)} " for phrase in phrases):
+                template = np.array(words(wording))
+                score, matched, start, end = align(
+                    template, np.array(own), -len(template), len(own)
+                )
+                is_whole = all(phrase in f" {' '.join(own[start:end])} " for phrase in phrases)
+                if is_whole and (coverage := matched / len(template)) >= 0.85:
+                    matches.append((-score, -coverage, len(matches), name))
+        return [(name, round(-coverage, 2)) for _, coverage, _, name in sorted(matches)[:1]]
+
+    rng = random.Random(5)
+    notices = [edited(rng, text, rng.randrange(2 + len(text) // 150)) for _, text in WORDINGS * 2]
+    texts = [f"{prose(rng, 9)} {notice} {prose(rng, 9)}" for notice in notices]
+    found = [[match[:2] for match in matches] for matches in scan(spark, texts)]
+    assert found == list(map(best_of_all, texts))
+    assert sum(0 < coverage < 1 for matches in found for _, coverage in matches) > 20
+
+
 def test_odd_rows_and_an_empty_table(spark):
     found = scan_licenses(documents(spark, ODD_DOCUMENTS), TEMPLATES).collect()
     assert [row.matches for row in found] == [[]] * len(ODD_DOCUMENTS)
