@@ -1,32 +1,39 @@
 """Approximate search for the largest inner products by multiprobe p-stable hashing.
 
-Vectors are dealt into shards by id, so that no crowd of similar ones can overload a task. A task
-hashes one shard, probes it with one block of queries, merges the tables' candidates and ranks them
-by the exact inner product. One more coordinate gives all vectors the same length, which makes the
-largest inner product the smallest Euclidean distance.
+Hashing has two levels. One coarse table, the router, decides where a vector is sent, and a query
+is sent only to those occupied buckets that it probes there. A task then hashes its vectors into
+many finer tables, probes these, merges their candidates and ranks them by the exact inner product.
+Small router buckets share a cell, and a crowded cell is salted on both sides. One more coordinate
+gives all vectors the same length, which makes the largest inner product the smallest distance.
 
-The slot width and the number of probes are set against an exact search for a sample of queries.
+The slot widths and the numbers of probes are set against an exact search for a sample of queries.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import quoted
 from tabloom.llm.corpus import one_row_per_id
 from tabloom.llm.multiprobe import BucketIndex, HashTables
-from tabloom.plans.materialize import stage
+from tabloom.llm.salting import join_salted
+from tabloom.plans.blocks import Block, map_blocks
+from tabloom.plans.materialize import collect_bounded, stage
 from tabloom.plans.shipping import ship_library
 
 TILE_BYTES = 16 * 2**20
 _FOUND = "query_id bigint, vec_id bigint, score double"
 _MAX_PROBES = 256
+_ROUTER_LINES = 8
+_MAX_ROUTER_PROBES = 64
+_MAX_SIZES = 4096
 _QUERIES_AT_ONCE = 128
 _SCORED_BYTES = 2**19
 
@@ -41,7 +48,7 @@ class _Vectors:
     longest: float
 
     @classmethod
-    def of(cls, df: DataFrame, id_column: str, column: str, dimensions: int = 0) -> "_Vectors":
+    def by_size(cls, df: DataFrame, id_column: str, column: str) -> dict[int, "_Vectors"]:
         named = df.select(
             F.col(quoted(id_column)).cast("bigint").alias("vec_id"),
             F.col(quoted(column)).alias("vector"),
@@ -52,16 +59,17 @@ class _Vectors:
         sizes = rows.groupBy(F.size("vector").alias("size")).agg(
             F.count("*").alias("n"), F.max("norm")
         )
-        fitting = sizes.where(F.col("size") == dimensions) if dimensions else sizes
-        size, n, longest = fitting.orderBy(F.desc("n"), "size").first() or (0, 0, 0.0)
-        return cls(rows.where(F.size("vector") == size).drop("norm"), n, size, longest)
+        return {
+            size: cls(rows.where(F.size("vector") == size).drop("norm"), n, size, longest)
+            for size, n, longest in collect_bounded(sizes, _MAX_SIZES, "sizes of vectors")
+        }
 
     def subset(self, rows: DataFrame) -> "_Vectors":
         stored = stage(rows)
         return _Vectors(stored, stored.count(), self.dimensions, self.longest)
 
-    def tiles(self, tile_bytes: int) -> int:
-        return math.ceil(self.count * 8 * self.dimensions / tile_bytes)
+    def rows_per_tile(self, tile_bytes: int) -> int:
+        return math.ceil(tile_bytes / (8 * self.dimensions))
 
 
 @dataclass(frozen=True)
@@ -102,73 +110,132 @@ def nearest_by_inner_product(
     find the share `recall` of their true neighbours. A query that meets fewer than `k` vectors is
     searched exactly, so it gets fewer only if there are no more.
 
-    Rows take no part if their id or vector is null, or if the vector is zero, holds a null or
-    non-finite number or isn't of the commonest size. Rows that share an id count once, with their
-    greatest vector. Other columns are ignored, and an empty table gives an empty result.
+    Rows take no part if their id or vector is null, or if the vector is zero or holds a null or
+    non-finite number. A query is compared with the vectors of its own size. Rows that share an id
+    count once, with their greatest vector. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     spark = vectors.sparkSession
     ship_library(spark)
-    indexed = _Vectors.of(vectors, id_column, vector_column)
-    asked = _Vectors.of(queries, id_column, vector_column, indexed.dimensions)
-    if not (indexed.count and asked.count):
-        return _top(spark.createDataFrame([], _FOUND), k)
-
-    sample = asked.subset(asked.rows.orderBy(F.xxhash64("vec_id")).limit(sample_queries))
-    truth = _search(indexed, sample, k, None, tile_bytes)
-    probing = _calibrate(truth, indexed, sample, recall, tables, lines)
-    found = _search(indexed, asked, k, probing, tile_bytes)
-
-    served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
-    short = asked.subset(asked.rows.join(served, "vec_id", "anti"))
-    if not short.count:
-        return found
-    complete = found.join(served.toDF("query_id"), "query_id", "semi")
-    return complete.unionByName(_search(indexed, short, k, None, tile_bytes))
-
-
-def _calibrate(
-    truth: DataFrame, indexed: _Vectors, sample: _Vectors, recall: float, tables: int, lines: int
-) -> _Probing | None:
-    """The narrowest tried slots and the fewest probes that find enough of the true neighbours."""
-    pairs = (
-        truth.join(sample.rows.toDF("query_id", "query"), "query_id")
-        .join(indexed.rows, "vec_id")
-        .toArrow()
-        .sort_by([("query_id", "ascending"), ("rank", "ascending")])
-    )
-    if not len(pairs):
-        return None
-    firsts = np.unique(pairs["query_id"].to_numpy(), return_index=True)[1]
-    queries, neighbors = _matrix(pairs["query"]), _matrix(pairs["vector"])
-    cosines = pairs["score"].to_numpy() / np.linalg.norm(queries, axis=1) / indexed.longest
-    distance = math.sqrt(max(2 - 2 * np.quantile(cosines, 0.25), 1e-6))
-    for widening in count():
-        width = 3 * distance * 1.25**widening
-        hashing = HashTables(indexed.dimensions + 1, width, tables, lines)
-        probing = _Probing(hashing, indexed.longest, _MAX_PROBES)
-        homes = np.split(probing.buckets(neighbors)[..., None], firsts[1:])
-        per_query = zip(homes, probing.probes(queries[firsts]), strict=True)
-        is_hit = np.vstack([(own == visited).any(axis=1) for own, visited in per_query])
-        is_enough = np.logical_or.accumulate(is_hit, axis=1).mean(axis=0) >= recall
-        if is_enough.any():
-            return _Probing(hashing, indexed.longest, int(is_enough.argmax()) + 1)
-
-
-def _search(
-    indexed: _Vectors, asked: _Vectors, k: int, probing: _Probing | None, tile_bytes: int
-) -> DataFrame:
-    """Search every shard with every block of queries; without `probing`, exactly."""
+
+    def search(indexed: _Vectors, asked: _Vectors) -> DataFrame:
+        sample = asked.subset(asked.rows.orderBy(F.xxhash64("vec_id")).limit(sample_queries))
+        truth = _search_exactly(indexed, sample, k, tile_bytes)
+        if not (pairs := _Pairs.of(truth, indexed, sample)):
+            return _search_exactly(indexed, asked, k, tile_bytes)
+        router, routed = pairs.calibrate(1 - (1 - recall) / 3, 1, _ROUTER_LINES, _MAX_ROUTER_PROBES)
+        probing, _ = pairs.calibrate(recall, tables, lines, _MAX_PROBES, among=routed)
+        members, visits = _route(indexed, asked, router, tile_bytes)
+        found = _search_cells(members, visits, k, probing, indexed.rows_per_tile(tile_bytes))
+
+        served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+        short = asked.subset(asked.rows.join(served, "vec_id", "anti"))
+        if not short.count:
+            return found
+        complete = found.join(served.toDF("query_id"), "query_id", "semi")
+        return complete.unionByName(_search_exactly(indexed, short, k, tile_bytes))
+
+    known, wanted = (_Vectors.by_size(df, id_column, vector_column) for df in (vectors, queries))
+    results = [search(known[size], wanted[size]) for size in sorted(known.keys() & wanted)]
+    return reduce(DataFrame.union, results or [_top(spark.createDataFrame([], _FOUND), k)])
+
+
+@dataclass(frozen=True)
+class _Pairs:
+    """The sample's `queries`, and their true `neighbors` one query after the other."""
+
+    queries: np.ndarray
+    neighbors: np.ndarray
+    firsts: np.ndarray
+    longest: float
+    typical_distance: float
+
+    @classmethod
+    def of(cls, truth: DataFrame, indexed: _Vectors, sample: _Vectors) -> "_Pairs | None":
+        pairs = (
+            truth.join(sample.rows.toDF("query_id", "query"), "query_id")
+            .join(indexed.rows, "vec_id")
+            .toArrow()
+            .sort_by([("query_id", "ascending"), ("rank", "ascending")])
+        )
+        if not len(pairs):
+            return None
+        firsts = np.unique(pairs["query_id"].to_numpy(), return_index=True)[1]
+        queries, neighbors = _matrix(pairs["query"]), _matrix(pairs["vector"])
+        cosines = pairs["score"].to_numpy() / np.linalg.norm(queries, axis=1) / indexed.longest
+        distance = math.sqrt(max(2 - 2 * np.quantile(cosines, 0.25), 1e-6))
+        return cls(queries[firsts], neighbors, firsts, indexed.longest, distance)
+
+    def calibrate(
+        self, recall: float, tables: int, lines: int, probes: int, among: np.ndarray | bool = True
+    ) -> tuple[_Probing, np.ndarray]:
+        """The narrowest tried slots and the fewest `probes` that reach the `recall`.
+
+        Only the pairs marked by `among` can be found. Also marks those that are.
+        """
+        for widening in count():
+            width = 3 * self.typical_distance * 1.25**widening
+            hashing = HashTables(self.queries.shape[1] + 1, width, tables, lines, seed=tables)
+            probing = _Probing(hashing, self.longest, probes)
+            homes = np.split(probing.buckets(self.neighbors)[..., None], self.firsts[1:])
+            per_query = zip(homes, probing.probes(self.queries), strict=True)
+            is_hit = np.vstack([(own == visited).any(axis=1) for own, visited in per_query])
+            is_found = np.logical_or.accumulate(is_hit.T) & among
+            if (is_enough := is_found.mean(axis=1) >= recall).any():
+                last = int(is_enough.argmax())
+                return replace(probing, n_probes=last + 1), is_found[last]
+
+
+def _route(
+    indexed: _Vectors, asked: _Vectors, router: _Probing, tile_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each vector in the `cell` of its bucket, and each query once in every cell that it probes."""
     cores = indexed.rows.sparkSession.sparkContext.defaultParallelism
-    shards, blocks = max(indexed.tiles(tile_bytes), cores), asked.tiles(tile_bytes)
+    cells = max(cores, 4 * indexed.count // indexed.rows_per_tile(tile_bytes))
+    cell = F.pmod(F.xxhash64("bucket"), F.lit(cells)).alias("cell")
+
+    def place(block: Block) -> Iterator[list[np.ndarray]]:
+        vectors = block["vector"]
+        yield [block["vec_id"], vectors, router.buckets(vectors.astype(float))[:, 0]]
+
+    def probe(block: Block) -> Iterator[list[np.ndarray]]:
+        buckets = np.vstack(list(router.probes(block["vector"].astype(float))))
+        yield [block["vec_id"].repeat(buckets.shape[1]), buckets.ravel()]
+
+    schema = f"vec_id bigint, vector {dict(indexed.rows.dtypes)['vector']}, bucket bigint"
+    members = stage(map_blocks(indexed.rows, place, schema))
+    probes = stage(map_blocks(asked.rows, probe, "vec_id bigint, bucket bigint"))
+    occupied = join_salted(probes, members.select("bucket").distinct(), ["bucket"])
+    visits = stage(occupied.select("vec_id", cell).distinct())
+    return members.select("vec_id", "vector", cell), asked.rows.join(visits, "vec_id")
+
+
+def _search_exactly(indexed: _Vectors, asked: _Vectors, k: int, tile_bytes: int) -> DataFrame:
+    """Compare a few queries with all vectors."""
+    members, visits = (each.rows.withColumn("cell", F.lit(0)) for each in (indexed, asked))
+    return _search_cells(members, visits, k, None, indexed.rows_per_tile(tile_bytes))
+
+
+def _search_cells(
+    members: DataFrame, visits: DataFrame, k: int, probing: _Probing | None, rows_per_tile: int
+) -> DataFrame:
+    """Search each cell with its visitors. Only a cell that overfills a tile is cut into several."""
+    cores = members.sparkSession.sparkContext.defaultParallelism
+
+    def parts(rows: DataFrame, limit: int, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / limit).alias(name))
+
+    shard_rows = min(rows_per_tile, math.ceil(members.count() / cores))
+    shards, blocks = parts(members, shard_rows, "shard"), parts(visits, rows_per_tile, "block")
+    grid = stage(shards.join(blocks, "cell"))
+    tasks = max(cores, math.ceil((grid.selectExpr("sum(shard * block)").first()[0] or 0) / 4))
 
-    def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
-        everywhere = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
-        return dealt.withColumn(other, everywhere).groupBy("shard", "block")
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
+        dealt = join_salted(rows, grid, ["cell"]).withColumn(own, F.pmod(F.xxhash64("vec_id"), own))
+        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return copied.repartition(tasks, *grid.columns).groupBy(*grid.columns)
 
-    tiles = tiled(indexed.rows, "shard", shards, "block", blocks).cogroup(
-        tiled(asked.rows, "block", blocks, "shard", shards)
-    )
+    tiles = tiled(members, "shard", "block").cogroup(tiled(visits, "block", "shard"))
     found = tiles.applyInArrow(lambda shard, block: _search_tile(shard, block, k, probing), _FOUND)
     return stage(_top(found, k))
 

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from tabloom.llm import neighbors
 from tabloom.llm.multiprobe import BucketIndex, HashTables, perturbations
 from tabloom.llm.neighbors import nearest_by_inner_product
 from tests.llm.support import table
@@ -35,14 +36,42 @@ def test_recall_with_uneven_norms_and_a_crowd_of_copies(spark):
     assert [row.vec_id for row in found[:10]] == list(range(3, 33, 3))
 
 
+def test_clustered_vectors_travel_no_more_often_in_a_larger_table(spark, monkeypatch):
+    search_cells, routed = neighbors._search_cells, []
+
+    def counting(members, visits, k, probing, rows_per_tile):
+        if probing:
+            sizes = [
+                df.groupBy("cell").count().toDF("cell", n) for df, n in zip((members, visits), "ab")
+            ]
+            copies = f"sum(a * ceil(b / {rows_per_tile}) + b * ceil(a / {rows_per_tile}))"
+            routed.append(sizes[0].join(sizes[1], "cell").selectExpr(copies).first()[0])
+        return search_cells(members, visits, k, probing, rows_per_tile)
+
+    monkeypatch.setattr(neighbors, "_search_cells", counting)
+    for size in (2000, 8000):
+        rng = np.random.default_rng(3)
+        points = rng.normal(size=(size // 50, 24)).repeat(50, 0) + rng.normal(0, 0.03, (size, 24))
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        found = search(
+            spark, enumerate(points.tolist()), "vec_id % 20 = 0", k=10, tile_bytes=20_000
+        )
+        truth = np.argsort(-points[::20] @ points.T, axis=1)[:, 1:11]
+        assert np.mean([row.vec_id in truth[row.query_id // 20] for row in found]) >= 0.9
+    assert routed[1] / 8000 <= 1.1 * routed[0] / 2000 < 2
+
+
 def test_unusable_rows_take_no_part_and_short_lists_are_complete(spark):
     rows = [(1, [1, 0]), (2, [-1, 0]), (2, [-1, 0]), (3, [2, 5]), (None, [1, 1])]
     rows += enumerate([None, [], [0.0, 0.0], [1.0, None], [math.inf, 1.0], [1.0, 1.0, 1.0]], 4)
+    rows += [(10, [0.0, 2.0, 1.0]), (11, [1.0] * 4)]
     assert search(spark, rows, "vec_id != 3", k=5) == [
         (1, 1, 3, 2.0),
         (1, 2, 2, -1.0),
         (2, 1, 1, -1.0),
         (2, 2, 3, -2.0),
+        (9, 1, 10, 3.0),
+        (10, 1, 9, 3.0),
     ]
 
 
