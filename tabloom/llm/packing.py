@@ -19,14 +19,12 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.columns import constant
 from tabloom.llm.tokens import tokenize_pieces
-from tabloom.plans.materialize import stage
+from tabloom.plans.materialize import StepChain, stage
 from tabloom.plans.ordering import number_rows
 
 _PIECE = ["doc_id", "piece"]
 # Pieces count as short once a sequence holds this many of the longest.
 _SHORT_PER_SEQUENCE = 4
-# The last pieces are placed in one superstep if that can add at most this share of sequences.
-_LAST_STEP_SHARE = 2e-4
 
 
 def pack_documents(
@@ -74,20 +72,20 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     # A row of the state is a waiting piece, or the gap of the sequence `id`.
     state = pieces.selectExpr("true AS is_piece", "length", "doc_id AS id", "piece")
     placements = [pieces.selectExpr(*_PIECE, "length", "0L AS sequence_id").limit(0)]
-    n_sequences = 0
+    n_sequences, states = 0, StepChain()
     while (tallies := _count_lengths(state, capacity))[1].any():
         gaps, counts = tallies
         longest = int(np.flatnonzero(counts)[-1])
         times_offered = np.maximum(np.arange(capacity + 1) // longest, 1)
-        n_new = _sequences_to_open(counts, gaps, gaps * times_offered, n_sequences)
+        n_new = _sequences_to_open(counts, gaps, gaps * times_offered)
         new = pieces.sparkSession.range(n_sequences, n_sequences + n_new)
         state = state.union(new.select(F.lit(False), F.lit(capacity), "id", F.lit(1)))
         gaps[capacity] += n_new
         n_sequences += n_new
-        swept = stage(_sweep(state, longest, counts, gaps * times_offered))
+        swept = StepChain().advance(_sweep, state, longest, counts, gaps * times_offered)
         placed = swept.where(F.col("sequence_id").isNotNull())
         placements.append(placed.select("id", "piece", "length", "sequence_id"))
-        state = stage(_next_state(swept))
+        state = states.advance(_next_state, swept)
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), *_PIECE)
     offset = (F.sum("length").over(in_sequence) - F.col("length")).alias("offset")
     return reduce(DataFrame.union, placements).select(*_PIECE, "sequence_id", offset)
@@ -103,9 +101,7 @@ def _count_lengths(state: DataFrame, capacity: int) -> np.ndarray:
     return tallies
 
 
-def _sequences_to_open(
-    counts: np.ndarray, gaps: np.ndarray, offers: np.ndarray, n_sequences: int
-) -> int:
+def _sequences_to_open(counts: np.ndarray, gaps: np.ndarray, offers: np.ndarray) -> int:
     """How many new sequences a superstep needs, from the pieces, gaps and offers per length."""
     capacity, lengths = len(counts) - 1, np.arange(len(counts))
     shortest, longest = np.flatnonzero(counts)[[0, -1]]
@@ -115,7 +111,7 @@ def _sequences_to_open(
 
     for_all = math.ceil(unmatched.sum() / per_sequence)
     for_volume = math.ceil((counts - gaps)[shortest:] @ lengths[shortest:] / capacity)
-    if for_all - max(for_volume, 0) <= _LAST_STEP_SHARE * n_sequences:
+    if for_all <= max(for_volume, 0):
         return for_all
     long = lengths[capacity // (per_sequence * 4 // 3 + 1) + 1 :]
     for_long = math.ceil((unmatched[long] / (capacity // long)).sum())

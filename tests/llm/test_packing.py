@@ -3,6 +3,7 @@
 import bisect
 import os
 import random
+import zlib
 from itertools import accumulate, groupby
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tabloom.llm.jobs import reports
 from tabloom.llm.packing import join_sequences, pack_documents, place_pieces
 from tabloom.llm.tokens import DEFAULT_TOKENIZER, Encoder
 from tests.llm.support import ODD_DOCUMENTS, by_id, documents, prose, table
@@ -74,6 +76,28 @@ def test_needs_no_more_sequences_than_best_fit_decreasing(spark, lengths):
     assert len(sequences(placed, 1024)) <= 1.003 * best_fit_decreasing(lengths, 1024)
 
 
+def test_a_large_input_is_packed_to_the_end(spark):
+    lengths = np.random.default_rng(3).lognormal(5.8, 1.1, 16_000).astype(int).clip(1, 1024)
+    rows = [(n, 0, length) for n, length in enumerate(lengths.tolist())]
+    pieces = table(spark, rows, "doc_id bigint, piece int, length bigint")
+    needed = place_pieces(pieces, 1024).select("sequence_id").distinct().count()
+    assert 5000 < needed <= 1.001 * best_fit_decreasing(lengths, 1024)
+
+
+def test_report_has_the_checksums_of_the_tokenizers_ids(spark, tiny):
+    tokenizer, found = Tokenizer.from_str(definition()), reports.sequence_packing(
+        spark, tiny.folder
+    )
+    expected = []
+    for row in tiny.rows("documents"):
+        ids = np.array([*tokenizer.encode(row["text"], add_special_tokens=False).ids, 2], "<u4")
+        pieces = np.split(ids, range((len(ids) - 1) % 1024 + 1, len(ids), 1024))
+        expected += [(row["doc_id"], n, len(own), zlib.crc32(own)) for n, own in enumerate(pieces)]
+    assert sorted(
+        found.select("doc_id", "piece", "length", "ids_crc32").collect()
+    ) == sorted(expected)
+
+
 def test_empty_table(spark):
     assert pack_documents(documents(spark, [])).collect() == []
 
