@@ -110,14 +110,20 @@ def octets(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
-def hash_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each non-empty slice of bytes, taken eight bytes at a time."""
+def hash_slices(
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, key: int | None = None
+) -> np.ndarray:
+    """A 64-bit hash of each non-empty slice of bytes, taken eight bytes at a time.
+
+    Slices can be written so that they collide, unless there is a `key` that their author lacks.
+    """
     counts = (lengths + 7) >> 3
     skipped = ranges(0, counts) << 3
     left = (np.repeat(lengths, counts) - skipped).view(np.uint64)
     values = octets(data)[np.repeat(starts, counts) + skipped]
     values <<= (8 - np.minimum(left, 8)) << 3
-    return np.add.reduceat(mix(values + left * GOLDEN), offsets_of(counts)[:-1])
+    values = values + left * GOLDEN if key is None else mix(values ^ mix(left + np.uint64(key)))
+    return np.add.reduceat(mix(values), offsets_of(counts)[:-1])
 
 
 def as_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:

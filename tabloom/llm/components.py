@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.llm.salting import join_salted
-from tabloom.plans.materialize import stage
+from tabloom.plans.materialize import StepChain, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,18 +13,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The number of passes grows with the logarithm of the number of nodes. Neighbours are only ever
     aggregated or joined with salt, so even a node with a third of all edges crowds no task.
     """
-    edges = _downward(edges)
+    chain = StepChain()
+    edges = chain.advance(_downward, edges)
     while not _is_stars(edges):
-        both_ways = edges.union(edges.select("other", "node"))
-        edges = _downward(_with_least(both_ways).where("other > node").select("other", "least"))
-        edges = _downward(_with_least(edges).select(F.explode(F.array("node", "other")), "least"))
+        edges = chain.advance(_small_star, chain.advance(_large_star, edges))
     return edges
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    both_ways = edges.union(edges.select("other", "node"))
+    return _downward(_with_least(both_ways).where("other > node").select("other", "least"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    return _downward(_with_least(edges).select(F.explode(F.array("node", "other")), "least"))
+
+
 def _downward(edges: DataFrame) -> DataFrame:
     """Each edge once, from its greater `node` to the `other`."""
     ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")
-    return stage(edges.toDF("a", "b").where("a != b").select(*ends).distinct())
+    return edges.toDF("a", "b").where("a != b").select(*ends).distinct()
 
 
 def _with_least(edges: DataFrame) -> DataFrame:

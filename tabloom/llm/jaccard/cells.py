@@ -7,15 +7,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabloom.llm.jaccard.index import SetIndex
 from tabloom.llm.jaccard.sets import Threshold
 from tabloom.llm.salting import join_salted
 from tabloom.llm.texts import chunks
+from tabloom.plans.materialize import stage
 
 CELL = ["family", "settled", "cell"]
 # A set's part in a cell, in the order in which the cell reads them.
 PIVOT, MEMBER, VISITOR = range(3)
+VISITORS_PER_LANE = 4096
+_LANE = [*CELL, "lane"]
 _LINKS = pa.schema({name: pa.int64() for name in ("doc_id", "other_id", "n_links")})
 _LINKS_PER_BATCH = 10_000
 
@@ -24,31 +28,45 @@ class _Set(NamedTuple):
     family: int
     settled: bool
     cell: int
+    lane: int
     role: int
     doc_id: int
     copies: int
     shingles: bytes
 
 
+def in_lanes(members: DataFrame, visitors: DataFrame) -> DataFrame:
+    """All roles with a `lane`. A cell's visitors are dealt into lanes that all get its members."""
+    visitors = stage(visitors)
+    crowds = visitors.groupBy(*CELL).agg(F.ceil(F.count("*") / VISITORS_PER_LANE).alias("lanes"))
+    if (crowds := stage(crowds.where("lanes > 1"))).isEmpty():
+        return members.unionByName(visitors).withColumn("lane", F.lit(0))
+    lanes = F.coalesce("lanes", F.lit(1))
+    own = F.pmod(F.xxhash64("doc_id", "role"), lanes)
+    every = F.explode(F.sequence(F.lit(0), lanes - 1))
+    dealt = join_salted(visitors, crowds, CELL, "left").withColumn("lane", own)
+    return members.join(crowds, CELL, "left").withColumn("lane", every).unionByName(dealt)
+
+
 def join_cells(roles: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
     """Edges (`doc_id`, `other_id`) that connect the same documents as all links in the cells do.
 
-    `roles` gives documents a cell and a role in it. Pairs aren't listed: a member names the first
+    `roles` gives documents a cell, a lane and a role. Pairs aren't listed: a member names the first
     member that it is connected to, and a visitor one of its partners. `n_links` counts the copies
     of all partners that a document has in the cell.
     """
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (_Set(**row) for chunk in chunks(batches, "shingles") for row in chunk.to_pylist())
-        cells = groupby(rows, lambda row: row[: len(CELL)])
+        cells = groupby(rows, lambda row: row[: len(_LANE)])
         links = (link for _, cell in cells for link in _join_cell(cell, threshold))
         for batch in batched(links, _LINKS_PER_BATCH):
             yield pa.record_batch(list(zip(*batch)), _LINKS)
 
     return (
-        join_salted(roles.select(*CELL, "role", "doc_id"), sets, ["doc_id"])
-        .repartition(*CELL)
-        .sortWithinPartitions(*CELL, "role", "doc_id")
+        join_salted(roles.select(*_LANE, "role", "doc_id"), sets, ["doc_id"])
+        .repartition(*_LANE)
+        .sortWithinPartitions(*_LANE, "role", "doc_id")
         .mapInArrow(join, "doc_id bigint, other_id bigint, n_links bigint")
     )
 
@@ -65,7 +83,8 @@ def _join_cell(rows: Iterable[_Set], threshold: Threshold) -> Iterator[tuple[int
         merging[roots[linked]] = True
         roots[merging[roots]] = merging.argmax()
 
-    for member in range(1, len(ids)):
+    # The members meet each other only in the first lane.
+    for member in range(1, 0 if members[0].lane else len(ids)):
         partners = index.partners(sets[member], among=member)
         n_links[partners] += copies[member]
         n_links[member] += copies[partners].sum()

@@ -19,9 +19,9 @@ from tabloom.functions.columns import quoted
 from tabloom.llm import arrays
 from tabloom.llm.components import connected_components
 from tabloom.llm.corpus import Corpus, one_row_per_id, stage_and_release
-from tabloom.llm.jaccard.cells import CELL, MEMBER, PIVOT, VISITOR, join_cells
+from tabloom.llm.jaccard.cells import CELL, MEMBER, PIVOT, VISITOR, in_lanes, join_cells
 from tabloom.llm.jaccard.prefixes import post_prefixes
-from tabloom.llm.jaccard.sets import Threshold, shingle_sets
+from tabloom.llm.jaccard.sets import Shingling, Threshold
 from tabloom.llm.parcels import BUCKET_BYTES
 from tabloom.llm.salting import join_salted
 from tabloom.llm.texts import chunks
@@ -46,7 +46,7 @@ def similar_groups(
     """Link documents whose sets of `shingle`-word runs reach a Jaccard index of `similarity`.
 
     Words are parted by ASCII white space, with A to Z in lower case, and shingles are compared by
-    64-bit hashes. Returns `doc_id`, `n_shingles` and `component_id`, the smallest id that links
+    keyed hashes. Returns `doc_id`, `n_shingles` and `component_id`, the smallest id that links
     lead to. `count_links` adds `n_links`, the number of documents linked directly; that takes time
     quadratic in the number of different texts in a group.
 
@@ -56,22 +56,23 @@ def similar_groups(
     ignored. An empty table gives an empty result.
     """
     corpus, threshold = Corpus.of(docs, id_column, text_column), Threshold.of(similarity)
-    classes = _equal_sets(corpus, shingle)
+    shingling = Shingling(shingle)
+    classes = _equal_sets(corpus, shingling)
     n_shingles = classes.agg(F.sum("n_shingles")).first()[0] or 0
     distinct = classes.where("doc_id = first_id").select("doc_id", "copies")
-    postings = post_prefixes(corpus, n_shingles, shingle, threshold, bucket_bytes)
+    postings = post_prefixes(corpus, n_shingles, shingling, threshold, bucket_bytes)
     postings = _with_hubs(stage(postings.join(distinct, "doc_id")))
     members = postings.groupBy("doc_id", "size", "copies").agg(F.min("hub").doc_id.alias("family"))
     members = _deal(stage(members.withColumn("settled", F.lit(False))), cell_shingles)
     wanted = members.select("doc_id", "copies").hint("merge")
-    sets = _sets_of(corpus.rows.join(wanted, "doc_id"), shingle)
+    sets = _sets_of(corpus.rows.join(wanted, "doc_id"), shingling)
 
     to_hubs = members.limit(0) if count_links else _connected_to_hubs(members, sets, threshold)
     if not to_hubs.isEmpty():
         settled = to_hubs.select("doc_id", F.lit(True).alias("settled"))
         marked = members.select("doc_id", "size", "family").join(settled, "doc_id", "left")
         members = _deal(stage(marked.fillna({"settled": False})), cell_shingles)
-    roles = _as_members(members).unionByName(_visits(postings, members, threshold))
+    roles = in_lanes(_as_members(members), _visits(postings, members, threshold))
     links = stage_and_release(join_cells(roles, sets, threshold))
 
     edges = links.select("doc_id", "other_id").union(to_hubs.select("doc_id", "family"))
@@ -91,19 +92,23 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The document with the smallest id of each of the `similar_groups`, with all its columns."""
+    """The document with the smallest id of each of the `similar_groups`, with all its columns.
+
+    Null and wordless texts are in no group, so they all stay. Rows without an id go, and of rows
+    that share one, only that with the greatest text counts. An empty table stays empty.
+    """
     groups = similar_groups(docs, shingle, similarity, id_column=id_column, text_column=text_column)
     others = stage(groups.where("doc_id != component_id").select("doc_id")).hint("merge")
     rows = one_row_per_id(docs, id_column, text_column)
     return rows.join(others, rows[quoted(id_column)] == others.doc_id, "anti")
 
 
-def _equal_sets(corpus: Corpus, shingle: int) -> DataFrame:
+def _equal_sets(corpus: Corpus, shingling: Shingling) -> DataFrame:
     """Per document: `n_shingles`, the `first_id` with the same set and that set's `copies`."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            shingles, sizes = shingle_sets(chunk["text"], shingle)
+            shingles, sizes = shingling.sets(chunk["text"])
             offsets = arrays.offsets_of(sizes)
             digests = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in zip(offsets, offsets[1:])]
             yield pa.record_batch([chunk["doc_id"], sizes, digests], ["doc_id", "size", "digest"])
@@ -141,10 +146,10 @@ def _deal(members: DataFrame, cell_shingles: int) -> DataFrame:
     return stage(dealt.withColumn("cell", F.pmod(F.xxhash64("doc_id"), "n_cells")))
 
 
-def _sets_of(docs: DataFrame, shingle: int) -> DataFrame:
+def _sets_of(docs: DataFrame, shingling: Shingling) -> DataFrame:
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            shingles, sizes = shingle_sets(chunk["text"], shingle)
+            shingles, sizes = shingling.sets(chunk["text"])
             packed = arrays.as_strings(shingles, arrays.offsets_of(sizes) * shingles.itemsize)
             keys = chunk.select(["doc_id", "copies"])
             yield keys.append_column("shingles", packed.cast("binary"))
@@ -164,7 +169,8 @@ def _connected_to_hubs(members: DataFrame, sets: DataFrame, threshold: Threshold
     if crowded.isEmpty():
         return crowded
     hubs = crowded.select(*CELL, F.lit(PIVOT).alias("role"), F.col("family").alias("doc_id"))
-    links = join_cells(_as_members(crowded).unionByName(hubs).distinct(), sets, threshold)
+    roles = _as_members(crowded).unionByName(hubs).distinct().withColumn("lane", F.lit(0))
+    links = join_cells(roles, sets, threshold)
     to_hubs = links.select("doc_id", F.col("other_id").alias("family"))
     return stage_and_release(crowded.join(to_hubs, ["doc_id", "family"], "semi"))
 

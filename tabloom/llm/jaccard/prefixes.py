@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tabloom.llm import arrays
 from tabloom.llm.corpus import Corpus, stage_and_release
-from tabloom.llm.jaccard.sets import Threshold, shingle_sets
+from tabloom.llm.jaccard.sets import Shingling, Threshold
 from tabloom.llm.parcels import PARCELS, Route, find_hot_keys
 from tabloom.llm.texts import CHUNK_BYTES, chunks
 
@@ -31,7 +31,7 @@ _HOT_FREQUENCY = 2**31
 
 
 def post_prefixes(
-    corpus: Corpus, n_shingles: int, shingle: int, threshold: Threshold, bucket_bytes: int
+    corpus: Corpus, n_shingles: int, shingling: Shingling, threshold: Threshold, bucket_bytes: int
 ) -> DataFrame:
     """One row per shared `term` in a document's prefix, with its `position` there.
 
@@ -43,7 +43,7 @@ def post_prefixes(
     to_documents = Route.sized(spark, _SHARED, total_bytes, bucket_bytes)
 
     def loads(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        shingles, _ = shingle_sets(texts, shingle)
+        shingles, _ = shingling.sets(texts)
         return shingles, np.full(len(shingles), _SIGHTING_BYTES)
 
     hot = find_hot_keys(corpus.rows, loads, bucket_bytes / 2)
@@ -52,7 +52,7 @@ def post_prefixes(
         hot_keys, hot_loads = hot.value
         hot_ranks = np.argsort(np.argsort(hot_loads, kind="stable"))
         for chunk in chunks(batches, limit=2 * CHUNK_BYTES):
-            keys, sizes = shingle_sets(chunk["text"], shingle)
+            keys, sizes = shingling.sets(chunk["text"])
             ids = np.repeat(chunk["doc_id"].to_numpy(), sizes)
             tags = (keys >> np.uint64(32)).astype(np.uint32)
             is_hot, places = arrays.look_up(hot_keys, keys)

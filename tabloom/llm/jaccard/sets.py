@@ -1,6 +1,7 @@
 """Documents as sets of hashed shingles, and the arithmetic of a Jaccard threshold."""
 
-from dataclasses import dataclass
+import secrets
+from dataclasses import dataclass, field
 from fractions import Fraction
 
 import numpy as np
@@ -10,19 +11,30 @@ from tabloom.llm import arrays
 from tabloom.llm.texts import Texts
 
 
-def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct 64-bit shingles of one text after the other, and how many each has."""
-    words = Texts.of(column).lowered().words()
-    # Zeros follow each text, so one with fewer words than a shingle has its whole sequence as one.
-    firsts = words.offsets + (size - 1) * np.arange(len(words.offsets))
-    padded = np.zeros(firsts[-1], np.uint64)
-    padded[arrays.ranges(firsts[:-1], words.counts)] = words.hashes()
-    counts = np.maximum(words.counts - size + 1, words.counts > 0)
-    shingles = arrays.gram_hashes(padded, size)[arrays.ranges(firsts[:-1], counts)]
-    for of_one_text in np.split(shingles, arrays.offsets_of(counts)[1:-1]):
-        of_one_text.sort()
-    distinct = arrays.changes(shingles, arrays.owners_of(counts))
-    return shingles[distinct], arrays.group_sums(distinct, arrays.offsets_of(counts))
+@dataclass(frozen=True)
+class Shingling:
+    """Runs of `size` words as 64-bit hashes.
+
+    The hash gets a fresh `key` once the texts are fixed, so none can be written to collide with
+    another. Retried tasks use the same key, and results depend on it only by a 64-bit accident.
+    """
+
+    size: int
+    key: int = field(default_factory=lambda: secrets.randbits(64))
+
+    def sets(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted, distinct shingles of one text after the other, and how many each has."""
+        words = Texts.of(column).lowered().words()
+        # Zeros follow each text, so one shorter than a shingle has its whole sequence as one.
+        firsts = words.offsets + (self.size - 1) * np.arange(len(words.offsets))
+        padded = np.zeros(firsts[-1], np.uint64)
+        padded[arrays.ranges(firsts[:-1], words.counts)] = words.hashes(self.key)
+        counts = np.maximum(words.counts - self.size + 1, words.counts > 0)
+        shingles = arrays.gram_hashes(padded, self.size)[arrays.ranges(firsts[:-1], counts)]
+        for of_one_text in np.split(shingles, arrays.offsets_of(counts)[1:-1]):
+            of_one_text.sort()
+        distinct = arrays.changes(shingles, arrays.owners_of(counts))
+        return shingles[distinct], arrays.group_sums(distinct, arrays.offsets_of(counts))
 
 
 @dataclass(frozen=True)

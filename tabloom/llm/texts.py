@@ -40,8 +40,8 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
 
-    def hashes(self) -> np.ndarray:
-        return hash_slices(self.data, self.starts, self.ends - self.starts)
+    def hashes(self, key: int | None = None) -> np.ndarray:
+        return hash_slices(self.data, self.starts, self.ends - self.starts, key)
 
 
 @dataclass(frozen=True)

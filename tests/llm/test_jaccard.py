@@ -25,6 +25,8 @@ def corpus() -> list:
         texts.append(drifting := edited(rng, drifting, 2))
     long = prose(rng, 60_000)
     texts += [long, edited(rng, long, 300), "A b", "a\tB", "b a", "a b a b a b a", "É", "é"]
+    # Two words made up so that their hashes collide unless the hash has a key.
+    texts += ["{[$1mkvs#<y$686!", "{[%*jjz/#<x+992e"]
     rng.shuffle(texts)
     return [*enumerate(texts), *ODD_DOCUMENTS]
 
@@ -62,6 +64,7 @@ def all_pairs(rows, shingle, similarity):
 def test_matches_all_pairs(spark, monkeypatch, shingle, similarity, options):
     if options:
         monkeypatch.setattr("tabloom.llm.salting.ROWS_PER_SALT", 4)
+        monkeypatch.setattr("tabloom.llm.jaccard.cells.VISITORS_PER_LANE", 15)
     found = similar_groups(documents(spark, corpus()), shingle, similarity, **options)
     wanted = [row[: len(found.columns)] for row in all_pairs(corpus(), shingle, similarity)]
     assert sorted(found.collect()) == wanted
