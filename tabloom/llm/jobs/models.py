@@ -1,10 +1,10 @@
 """The models that the reports and the pipeline share."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.llm.jobs.tables import read_table
-from tabloom.llm.pii import Detector, fit_detector, seed_examples
+from tabloom.llm.pii import Detector, fit_detector, planted_examples
 from tabloom.llm.quality import QualityModel, fit_quality_model
 
 # Below one half, because losing a good document costs more than keeping a poor one.
@@ -22,6 +22,6 @@ def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
     return fit_quality_model(docs, labels, metadata=["n_chars"])
 
 
-def pii_detector(spark: SparkSession) -> Detector:
-    """A detector of personal data, fitted on the library's own examples."""
-    return fit_detector(seed_examples(spark))
+def pii_detector(docs: DataFrame) -> Detector:
+    """A detector of personal data, fitted on values planted in passages of the documents."""
+    return fit_detector(planted_examples(docs))

@@ -102,7 +102,8 @@ def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, counts and a digest of the spans that their format proves, and all spans."""
-    found = pii.find_personal_data(read_table(spark, data_dir, "documents"), pii_detector(spark))
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii_detector(docs))
     certain = F.filter("spans", lambda span: span.certain)
 
     def count(kind: str) -> Column:

@@ -1,7 +1,7 @@
 """Find and redact personal data: generators propose spans and boosted trees choose among them."""
 
 from tabloom.llm.pii.detector import Detector, find_personal_data, fit_detector, redact
-from tabloom.llm.pii.examples import seed_examples
+from tabloom.llm.pii.examples import planted_examples
 from tabloom.llm.pii.generators import CERTAIN_KINDS, KINDS
 
 __all__ = [
@@ -10,6 +10,6 @@ __all__ = [
     "Detector",
     "find_personal_data",
     "fit_detector",
+    "planted_examples",
     "redact",
-    "seed_examples",
 ]

@@ -1,6 +1,7 @@
 """Choose among the proposed spans and redact them, in one scan and without Python or a shuffle."""
 
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from tabloom.functions.columns import constant, quoted
 from tabloom.llm.arrays import sigmoid
 from tabloom.llm.expressions import bind, scan
 from tabloom.llm.pii.boosting import BoostedTrees, calibrated, fit_boosted_trees
+from tabloom.llm.pii.context import ContextWeights, context_hashes
 from tabloom.llm.pii.features import span_features
 from tabloom.llm.pii.generators import GENERATORS, KINDS, propose
 
@@ -18,8 +20,12 @@ _KIND_NUMBERS = [KINDS.index(generator.kind) for generator in GENERATORS]
 
 @dataclass(frozen=True)
 class Detector:
-    """Trees that give a span's chance of being personal data, and the chance each kind needs."""
+    """Trees that give a span's chance of being personal data, and the chance each kind needs.
 
+    The trees see a span's format, and what the `context` weights make of the words around it.
+    """
+
+    context: ContextWeights
     trees: BoostedTrees
     thresholds: np.ndarray
 
@@ -30,12 +36,14 @@ class Detector:
         """
 
         def judged(span: Column) -> Column:
-            chance = 1 / (1 + F.exp(-bind(span_features(span), self.trees.margin)))
+            by_context = self.context.score(context_hashes(span, _kind_no(span)))
+            features = F.array_append(span_features(span), by_context)
+            chance = 1 / (1 + F.exp(-bind(features, self.trees.margin)))
             return F.struct(
                 span.start.alias("start"),
                 (-span.end).alias("longest_first"),
                 F.when(span.certain, -2.0).otherwise(-chance).alias("surest_first"),
-                constant(_KIND_NUMBERS, "array<int>")[span.generator].alias("kind_no"),
+                _kind_no(span).alias("kind_no"),
                 span.alias("span"),
             )
 
@@ -81,9 +89,9 @@ def fit_detector(
     """Learn from annotated texts: `text` and its personal `spans` (start, end), in code points.
 
     A proposed span is right if it covers most of an annotated one and little else. At most
-    `max_candidates` proposals, chosen by hash, are fitted in memory: two thirds grow the trees and
-    the rest calibrate them. A kind's threshold is the lowest chance from one half up at which the
-    held-out proposals reach `precision`.
+    `max_candidates` proposals, chosen by hash, are fitted in memory: two thirds give the context
+    weights and the trees, and the rest calibrate them. A kind's threshold is the lowest chance from
+    one half up at which the held-out proposals reach `precision`.
     """
     span = F.col("span")
 
@@ -99,18 +107,24 @@ def fit_detector(
             span.generator.alias("generator"),
             span_features(span).alias("x"),
             F.coalesce(F.exists("spans", is_match), F.lit(False)).alias("y"),
+            context_hashes(span, _kind_no(span)).alias("context"),
         )
         .orderBy("draw", "y")
         .take(max_candidates)
     )
     if len(sample) < 3:
         raise ValueError("the examples hold too few spans to learn from")
-    _, generators, x, y = map(np.array, zip(*sample))
+    *columns, contexts = zip(*sample)
+    _, generators, x, y = map(np.array, columns)
     held_out = np.arange(len(y)) % 3 == 0
+    by_format = fit_boosted_trees(x[~held_out], y[~held_out], trees=10).margins(x[~held_out])
+    context = ContextWeights.fit(list(compress(contexts, ~held_out)), y[~held_out], by_format)
+    x = np.column_stack([x, context.scores(contexts).round(1)])
     trees = calibrated(fit_boosted_trees(x[~held_out], y[~held_out]), x[held_out], y[held_out])
     chances, kinds = sigmoid(trees.margins(x)), np.array(_KIND_NUMBERS)[generators]
     of_kind = (held_out & (kinds == kind_no) for kind_no in range(len(KINDS)))
-    return Detector(trees, np.array([_threshold(chances[k], y[k], precision) for k in of_kind]))
+    thresholds = [_threshold(chances[own], y[own], precision) for own in of_kind]
+    return Detector(context, trees, np.array(thresholds))
 
 
 def find_personal_data(
@@ -133,11 +147,16 @@ def find_personal_data(
 def redact(docs: DataFrame, detector: Detector, text_column: str = "text") -> DataFrame:
     """The same rows and columns, with the spans of `find_personal_data` replaced by their kinds.
 
-    A text without spans stays as it is, and so does null.
+    A text without spans stays as it is, and so does null. A long text is read to its end, and
+    repeated rows all stay and are redacted alike. An empty table stays empty.
     """
     return docs.withColumn(text_column, detector.redacted(F.col(quoted(text_column))))
 
 
+def _kind_no(span: Column) -> Column:
+    return constant(_KIND_NUMBERS, "array<int>")[span.generator]
+
+
 def _threshold(chances: np.ndarray, is_right: np.ndarray, precision: float) -> float:
     for cut in [0.5, *np.unique(chances[chances > 0.5])]:
         selected = is_right[chances >= cut]

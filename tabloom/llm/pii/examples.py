@@ -1,16 +1,20 @@
-"""Labelled sentences to fit a first detector on, for a team that has annotated none of its own.
+"""Labelled texts to fit a first detector on, for a team that has annotated none of its own.
 
+Values are planted in passages of the team's corpus, whose own words so count as harmless context.
 Every value here is drawn at random and belongs to nobody.
 """
 
 import random
+import re
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tabloom.llm.pii.features import CUES, IMPERSONAL_CUES, PLACEHOLDERS, UNITS
+from tabloom.functions.columns import as_column
+from tabloom.llm.pii.features import PLACEHOLDERS
 from tabloom.plans.materialize import small_table
 
 EXAMPLES = "text string, spans array<struct<start:int,end:int>>"
@@ -23,6 +27,34 @@ _ALPHABETS = {
     "^": string.ascii_uppercase + string.digits,
     "*": string.ascii_letters + string.digits,
 }
+_PASSAGE_CHARS = 120
+# How people lead up to each kind of personal data, and to impersonal codes, in four languages.
+_LEADS = {
+    "email": "email,mail me at,write to,contact,courriel,correo",
+    "ip": "ip,ip address,host,client,login from,connected from",
+    "card": "card,card number,visa,mastercard,amex,debit card,kreditkarte,carte,tarjeta",
+    "phone": (
+        "phone,tel,call,call us on,reach me,ring,dial,text me,my number,mobile,cell,fax,contact,"
+        "whatsapp,hotline,telefon,handy,erreichbar unter,téléphone,mon numéro,mon numero,appelez,"
+        "teléfono,móvil,llámame"
+    ),
+    "national_id": "ssn,social security number,taxpayer id,passport,steuernummer,dni",
+    "iban": "iban,account,bank account,transfer to,konto,compte,cuenta",
+    "secret": (
+        "password,my password,passwd,pwd,passphrase,secret,token,api key,bearer,auth,passwort,"
+        "mot de passe,contraseña"
+    ),
+    "code": (
+        "order,order number,invoice,ticket,tracking,serial,part,sku,isbn,ean,version,build,commit,"
+        "checksum,sha,model,total,population,timestamp,ref,lot,bestellung,rechnung,commande,"
+        "facture,pedido,factura"
+    ),
+}
+_LINKS = (
+    " ", " ", " ", ": ", ": ", "=", ' = "', " is ", " at ", " on ", " ist ", " est le ", " es "
+)
+_ENDINGS = (" ", ". ", '" ', "\n")
+_UNITS = "units bytes km ms people items dollars euros views einwohner habitants personas".split()
 
 
 def _with_luhn_digit(value: str, error: int = 0) -> str:
@@ -67,7 +99,11 @@ _FAMILIES = (
     _Family("card", ("978##########", "1############", "19## 19## 20## 20##"), "", "bare code"),
     _Family("card", ("#" * 13, "#" * 18), "", "bare code amount", _with_wrong_luhn_digit),
     _Family("phone", ("+1 (%##) %##-####", "(%##) %##-####", "+4# %# #### ####"), "cued bare"),
-    _Family("phone", ("%##-%##-####", "%##.%##.####"), "cued bare", "code"),
+    _Family("phone", ("%##-%##-####", "%##.%##.####", "%## %## ####"), "cued bare", "code"),
+    _Family("phone", ("0% ## ## ## ##", "0%.##.##.##.##", "0%#/#######"), "cued bare", "code"),
+    _Family("phone", ("0%### ######", "0### #######", "%## ### ###"), "cued", "bare code amount"),
+    _Family("phone", ("%#########", "0##########", "%## ## ## ##"), "cued"),
+    _Family("phone", ("%# %# %# %#", "%# %# %# %# %#", "20##0#1#"), "", "bare code amount"),
     _Family("phone", ("%#########", "0##########", "0## #### ####"), "cued", "bare code amount"),
     _Family("phone", ("#### #### ####", "############", "#.##########"), "", "bare code amount"),
     _Family("national_id", ("%##-##-####",), "cued bare", "code"),
@@ -78,30 +114,50 @@ _FAMILIES = (
     _Family("secret", ("??-" + "~" * 32, "???_" + "~" * 36), "cued bare"),
     _Family("secret", ("~" * 16, "~" * 20, "~" * 32, "~" * 40, "~" * 64), "cued", "bare code"),
     _Family("secret", ("*" * 10, "*" * 24, "*" * 40, "??????##!"), "cued", "code"),
+    _Family("secret", ("??????#??????", "???????##", "^?????####", "??#???#?"), "cued", "bare"),
+    _Family("secret", ("??????#??????", "?????###", "^??#??#???!"), "cued", "bare code"),
     _Family("secret", tuple(f"{word}_?????" for word in PLACEHOLDERS), "", "cued code"),
     _Family("secret", ("????-??????-20##-??????", "//???/?????/###/????????"), "", "bare code"),
     _Family("secret", ("?????????", "????_??????", "????????????????????#"), "", "bare code"),
 )
 
 
-def seed_examples(spark: SparkSession, count: int = 5000, seed: int = 0) -> DataFrame:
-    """Sentences of random words around one value each, with the `spans` that are personal data."""
+def planted_examples(
+    docs: DataFrame, count: int = 9000, seed: int = 0, text_column: str = "text"
+) -> DataFrame:
+    """Passages with one planted value each, and the `spans` that are personal data.
+
+    The passages come from at most `count` texts, chosen by hash; without any, they are made up.
+    Their words with a digit are left out, since those may be personal data that nobody marked.
+    """
+    text = as_column(text_column)
+    draw = F.xxhash64(text, F.lit(seed))
+    start = F.pmod(draw, F.greatest(F.length(text) - _PASSAGE_CHARS, F.lit(1))).cast("int") + 1
+    drawn = docs.where(text.isNotNull() & (F.pmod(draw, F.lit(docs.count() or 1)) < count))
+    sample = drawn.select(F.substring(text, start, _PASSAGE_CHARS).alias("passage")).distinct()
+    bounded = sample.orderBy(F.xxhash64("passage")).take(count)
+    passages = [re.sub(r"\S*[0-9@]\S*", "", passage) for (passage,) in bounded]
     rng = random.Random(seed)
-    return small_table(spark, [_example(rng) for _ in range(count)], EXAMPLES)
+    rows = [_example(rng, rng.choice(passages or [""]).split()[1:-1]) for _ in range(count)]
+    return small_table(docs.sparkSession, rows, EXAMPLES)
 
 
-def _example(rng: random.Random) -> tuple[str, list[dict[str, int]]]:
-    def fill(shape: str) -> str:
-        return "".join(rng.choice(_ALPHABETS.get(symbol, symbol)) for symbol in shape)
+def _example(rng: random.Random, words: list[str]) -> tuple[str, list[dict[str, int]]]:
+    # Real numbers often repeat a few digits, which purely random ones never would.
+    alphabets = _ALPHABETS | {"#": rng.sample(string.digits, rng.choice([1, 3, *[10] * 8]))}
 
-    def words() -> str:
-        return " ".join(fill("?" * rng.randint(2, 8)) for _ in range(rng.randint(1, 4)))
+    def fill(shape: str) -> str:
+        return "".join(rng.choice(alphabets.get(symbol, symbol)) for symbol in shape)
 
-    family = rng.choice(_FAMILIES)
+    words = words or [fill("?" * rng.randint(2, 8)) for _ in range(6)]
+    family, at = rng.choice(_FAMILIES), rng.choice([0, *[rng.randint(0, len(words))] * 3])
     setting = rng.choice(f"{family.personal} {family.impersonal}".split())
-    value = family.finish(fill(rng.choice(family.shapes)))
-    leads = {"cued": CUES[family.kind], "code": IMPERSONAL_CUES}.get(setting, [words()])
-    before = f"{words()} {rng.choice(leads)}" + rng.choice([" ", " ", ": ", "=", ' = "', " is "])
-    after = f" {rng.choice(UNITS)} " if setting == "amount" else rng.choice([" ", ". ", '" ', "\n"])
+    value, before = family.finish(fill(rng.choice(family.shapes))), " ".join([*words[:at], ""])
+    if leads := _LEADS.get(family.kind if setting == "cued" else setting):
+        before += rng.choice(leads.split(",")) + rng.choice(_LINKS)
+    elif before and rng.random() < 0.5:
+        before = before[:-1] + rng.choice(_LINKS)
+    after = f" {rng.choice(_UNITS)} " if setting == "amount" else rng.choice(_ENDINGS)
     span = {"start": len(before), "end": len(before) + len(value)}
-    return before + value + after + words(), [span] if setting in family.personal else []
+    text = before + value + after + " ".join(words[at:])
+    return text, [span] if setting in family.personal else []

@@ -1,25 +1,11 @@
-"""What the trees know of a proposed span: its format and the words around it."""
+"""What the trees know of a proposed span: its format and the signs next to it."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabloom.llm.pii.generators import JUDGED, digits_of, passes_iban_check, passes_luhn
 
-# Words that announce each kind of personal data, and words that announce impersonal codes.
-CUES = {
-    "email": "email mail write contact".split(),
-    "ip": "ip address host client login".split(),
-    "card": "card visa mastercard amex credit debit".split(),
-    "phone": "phone tel call mobile cell fax telefon".split(),
-    "national_id": "ssn security taxpayer passport".split(),
-    "iban": "iban account bank transfer".split(),
-    "secret": "password passwd pwd secret token key bearer auth".split(),
-}
-IMPERSONAL_CUES = (
-    "order invoice ticket tracking serial part sku isbn ean version build commit checksum sha md5 "
-    "total population timestamp ref lot"
-).split()
-UNITS = "units bytes km ms people items dollars".split()
+# Words that stand in for a secret in documentation.
 PLACEHOLDERS = "example changeme your xxxx redacted undefined required".split()
 
 
@@ -31,9 +17,6 @@ def span_features(span: Column) -> Column:
     def share(characters: str) -> Column:
         return F.regexp_count(value, F.lit(characters)) / length
 
-    def announced_by(words: list[str]) -> Column:
-        return before.rlike(rf"(?<![a-z])({'|'.join(words)})(?![a-z])[^a-z]*([a-z]+[^a-z]*)?$")
-
     features = [
         *[span.generator == number for number in JUDGED],
         length,
@@ -44,15 +27,14 @@ def span_features(span: Column) -> Column:
         *map(share, ("[0-9]", "[A-Z]", "[a-z]", "[0-9a-fA-F]")),
         F.regexp_count(value, F.lit("[0-9][A-Za-z]|[a-z][A-Z]")) / length,
         value.rlike(r"^[+(]"),
-        value.rlike(r"^[0-9]{3}([.-])[0-9]{2,3}\1[0-9]{4}$"),
+        value.rlike(r"^[0-9]{3}([ .-])[0-9]{2,3}\1[0-9]{4}$"),
         value.rlike(r"^([a-z]{2,4}[_-]|[A-Z]{4})[A-Za-z0-9]{16}"),
         value.contains("::"),
         F.lower(value).rlike("|".join(PLACEHOLDERS)),
         passes_luhn(digits),
         passes_iban_check(value),
-        *map(announced_by, [*CUES.values(), IMPERSONAL_CUES]),
         before.rlike(r"([0-9][.,]|[a-z/#$])\z"),
         after.rlike(r"^([.,][0-9]|[a-z/])"),
-        after.rlike(rf"^ ({'|'.join(UNITS)})\b"),
+        before.rlike(r"""[=:] ?["']?\z"""),
     ]
     return F.array(*[feature.cast("double") for feature in features])

@@ -100,8 +100,8 @@ GENERATORS = (
     Generator(
         "phone",
         "digit",
-        r"(?=[+(0-9])(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})"
-        r"[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}(?![0-9])",
+        r"(?=[+(0-9])(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\)|[0-9]{2,5})"
+        r"(?:[ ./-]?[0-9]{3,4}[ .-]?[0-9]{3,4}|(?:[ .-][0-9]{2}){3,4})(?![0-9])",
     ),
     Generator(
         "national_id", "digit", r"[0-9](?<![0-9]{2})[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"
@@ -112,7 +112,11 @@ GENERATORS = (
         r"[A-Z](?<!\w{2})[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)",
     ),
     Generator("secret", "sign", r"""(?<=[=:] ?["']?)[\w+/!#$%&*-]{8,}+"""),
-    Generator("secret", "digit", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{20,}+"),
+    Generator(
+        "secret",
+        "digit",
+        r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[\w+/!#$%&*-]{7,}+",
+    ),
 )
 JUDGED = [number for number, generator in enumerate(GENERATORS) if not generator.proof]
 
