@@ -24,7 +24,7 @@ ODD_DOCUMENTS: list[Document] = [
 ]
 # Names that the operators use for their own working or result columns.
 CLASHING_NAMES = (
-    "bucket count end kept key length piece rank removed score size spans start token words"
+    "bucket count end hits kept key length piece rank removed score size spans start token words"
 ).split()
 
 

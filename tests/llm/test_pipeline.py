@@ -3,6 +3,7 @@
 import os
 import random
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tabloom.llm.tokens import DEFAULT_TOKENIZER
-from tests.llm.support import ODD_DOCUMENTS, prose, table
+from tests.llm.support import ODD_DOCUMENTS, by_id, documents, prose, table
 from tests.support import staged_tables
 
 
@@ -55,4 +56,11 @@ def test_stages_keep_their_columns_on_odd_and_empty_tables(spark, tiny, name, ap
     docs = table(spark, [(*row, 0) for row in rows], "doc_id bigint, text string, n_chars bigint")
     result = apply(spark, docs, tiny.folder)
     assert result.dtypes == docs.dtypes
-    assert {row.doc_id for row in result.collect()} | {None} == {row[0] for row in rows} | {None}
+    kept, ids = Counter(row.doc_id for row in result.collect()), [row[0] for row in rows]
+    assert kept == Counter(set(ids) - {None} if name == "near_duplicates" else ids)
+
+
+@pytest.mark.parametrize("rows", [[], ODD_DOCUMENTS])
+def test_the_last_stage_packs_each_identified_document_once(spark, tiny, rows):
+    packed = corpus_pipeline.STAGES[-1][1](spark, documents(spark, rows), tiny.folder)
+    assert sorted(row.doc_id for row in packed.collect()) == list(by_id(rows))

@@ -1,5 +1,6 @@
 """Both kinds of passage removal against a scan that remembers every window."""
 
+import hashlib
 import random
 from itertools import groupby
 
@@ -7,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tabloom.llm.jobs import reports
 from tabloom.llm.substrings import WordWindows, remove_repeated_words
 from tabloom.llm.suffix_sort import Suffixes
 from tabloom.llm.suffixes import ByteWindows, remove_repeated_bytes
@@ -123,3 +125,12 @@ def test_hashed_and_plain_extensions_agree():
     a, b = rng.integers(0, 4800, (2, 2000))
     limits = rng.integers(0, 200, 2000)
     assert (suffixes.hashed_extension(a, b, limits) == suffixes.plain_extension(a, b, limits)).all()
+
+
+def test_byte_report_digests_what_a_plain_scan_keeps(spark, tiny):
+    rows = by_id((row["doc_id"], row["text"]) for row in tiny.rows("documents"))
+    texts, expected = {doc_id: text.encode() for doc_id, text in rows.items()}, []
+    for doc_id, marks in removed_units(texts, 100).items():
+        kept = hashlib.sha256(bytes(byte for byte, gone in zip(texts[doc_id], marks) if not gone))
+        expected.append((doc_id, len(marks), sum(marks), len(as_spans(marks)), kept.hexdigest()))
+    assert sorted(reports.suffix_array_dedup(spark, tiny.folder).collect()) == expected

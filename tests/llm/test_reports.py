@@ -48,6 +48,21 @@ def test_quality_is_predicted_for_held_out_documents(spark, sample):
     assert (judged.predicted == judged.quality).mean() >= 0.95
 
 
+def test_quality_scores_ignore_held_out_labels_language_and_source(spark, tiny, built):
+    labels = tiny.frame("labels")
+    is_held_out = labels.doc_id.map(lambda doc_id: zlib.crc32(b"%d" % doc_id) % 5 == 0)
+    labels.loc[is_held_out, "quality"] ^= 1
+    built.path.mkdir()
+    labels.to_parquet(built.path / "labels.parquet")
+    tiny.frame("documents").assign(lang="xx", source="x").to_parquet(
+        built.path / "documents.parquet"
+    )
+    before, after = (
+        frame(reports.quality_scores(spark, t.folder), "doc_id") for t in (tiny, built)
+    )
+    assert is_held_out.any() and before.equals(after)
+
+
 def test_license_lines_are_found(spark, sample):
     result = frame(reports.license_scan(spark, sample.folder), "doc_id")
     texts = sample.frame("documents").set_index("doc_id").text.sort_index()
