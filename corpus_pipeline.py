@@ -36,18 +36,28 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold ten words in a row of a benchmark item, or all of a shorter one."""
+    """Drop the rows that hold ten words in a row of a benchmark item, or all of a shorter one.
+
+    Only the text decides, so repeated rows share their fate and rows without an id are judged too.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), remove="documents")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders in every row, and set `n_chars` to the new length."""
-    redacted = redact(docs, pii_detector(spark))
+    """Replace personal data by placeholders in every row, and set `n_chars` to the new length.
+
+    Every row stays, also a repeated one or one without an id. A null text gets a null length.
+    """
+    redacted = redact(docs, pii_detector(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids and its place in a sequence of 1,024."""
+    """One row per piece of a document: its token ids and its place in a sequence of 1,024.
+
+    Pieces of equal length are placed in the order of their ids. Rows without an id go, rows that
+    share one count once with their greatest text, and a null text is just the end token.
+    """
     return pack_documents(docs, capacity=1024, end_id=2)
 
 
