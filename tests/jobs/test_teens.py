@@ -6,6 +6,8 @@ import pytest
 from tabloom.functions.geometry import squared_distances
 from tabloom.functions.map_forces import Mesh, affinities
 from tabloom.jobs import teens
+from tabloom.models import tsne
+from tabloom.plans.materialize import small_table
 from tabloom.sources.runs import Run
 from tabloom.sources.tables import INTEREST_TERMS
 from tests.support import frame, least_squares
@@ -164,3 +166,25 @@ def test_tsne_forces_match_their_definitions():
     exact = (gaps * similarity**2).sum(axis=1) / (similarity.sum(axis=1) - 1).mean()
     errors = mesh.repulsion(mesh.charges(places), places) - exact
     assert np.abs(errors).max() < 0.03 * np.abs(exact).max()
+
+
+@pytest.mark.parametrize("exact_points", [tsne.MAX_EXACT_POINTS, 0])
+def test_weighted_points_feel_the_forces_of_all_their_copies(spark, monkeypatch, exact_points):
+    monkeypatch.setattr(tsne, "MAX_EXACT_POINTS", exact_points)
+    generator = np.random.default_rng(4)
+    vectors, copies = generator.normal(size=(40, 3)), generator.choice([1, 1, 1, 2, 3, 30], 40)
+    schema = "id bigint, vector array<double>, copies bigint"
+    points = small_table(spark, zip(range(40), vectors, copies), schema)
+    owner = np.arange(40).repeat(copies)
+    distances = np.linalg.norm(vectors[owner, None] - vectors[owner], axis=2)
+    np.fill_diagonal(distances, np.inf)
+    nearest, each = np.argsort(distances, kind="stable")[:, :15], np.zeros_like(distances)
+    np.put_along_axis(each, nearest, affinities(np.sort(distances)[:, :15], perplexity=5), axis=1)
+    belongs = (owner == np.arange(40)[:, None]).astype(float)
+    expected = belongs @ (each + each.T) @ belongs.T / 2 / copies[:, None] * (1 - np.eye(40))
+    found = np.zeros((40, 40))
+    for point, neighbors, weights in tsne.ties_of(points, 40, perplexity=5).collect():
+        found[point, neighbors] = weights
+    assert np.allclose(found, expected, atol=1e-6)
+    places, mesh = vectors[:, 0] + 1j * vectors[:, 1], Mesh(reach=5)
+    assert np.allclose(mesh.charges(places, copies), mesh.charges(places[owner]))
