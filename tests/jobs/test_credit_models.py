@@ -215,6 +215,13 @@ def test_default_grids_vary_later_parameters_faster():
     assert list(map(len, grids)) == [27, 216, 27]
 
 
+def test_regularized_search_over_a_corner_of_its_grid(spark, sample):
+    grid = boosting_search.REGULARIZED_GRID[:36:6]
+    job = credit.credit_regularized_boosting_search(spark, sample.folder, grid=grid)
+    assert 0.42 <= best_of(frame(job, "candidate")).mean_score <= 0.65
+
+
+@pytest.mark.slow
 @pytest.mark.parametrize(
     ("job", "grid"),
     [
@@ -228,6 +235,7 @@ def test_kappa_searches(spark, sample, job, grid):
     assert 0.42 <= best_of(result).mean_score <= 0.65 and not result.is_best[1]
 
 
+@pytest.mark.slow
 def test_auc_tuning_of_500_trees_at_each_depth(spark, sample, labelled, output):
     grid = boosting_search.AUC_GRID[9:18:3]
     job = credit.credit_boosting_auc_tuning(spark, sample.folder, grid=grid, output_dir=output)
