@@ -91,8 +91,9 @@ def wine_model_committee(
         )
         predictions = run.write("predictions", corrected)
         both = {name: F.col(name) for name in ("committee", "predicted")}
-        estimates = to_long(held_out(predictions), both, ["quality"], "estimate").groupBy("estimate")
-        run.report(test_errors=estimates.agg(*regression_errors("quality", "value").values()))
+        estimates = to_long(held_out(predictions), both, ["quality"], "estimate")
+        errors = regression_errors("quality", "value").values()
+        run.report(test_errors=estimates.groupBy("estimate").agg(*errors))
     return predictions
 
 

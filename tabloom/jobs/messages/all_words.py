@@ -76,7 +76,8 @@ def sms_vocabulary_pca(
 
     With `scale` every word has unit variance. The run has each message's `scores`.
     """
-    weighted = tf_idf(split_messages(spark, data_dir), "message_id", read_stop_words(spark, data_dir))
+    messages, stop_words = split_messages(spark, data_dir), read_stop_words(spark, data_dir)
+    weighted = tf_idf(messages, "message_id", stop_words)
     entries = stage(weighted.select("message_id", "word", "tf_idf"))
     index = TermIndex.fit(entries)
     rows = stage(index.encode(entries, "message_id", "tf_idf"))

@@ -79,7 +79,7 @@ class Evidence:
 
 @dataclass(frozen=True)
 class KernelBayes:
-    """One classifier for each `smoothness`; `prior` is the log odds, or NaN without both classes."""
+    """One classifier per `smoothness`; `prior` is the log odds, or NaN without both classes."""
 
     predictors: list[str]
     smoothness: list[float]
@@ -115,7 +115,8 @@ class KernelBayes:
             for column, factor in product(range(len(predictors)), factors)
             if all(both := [shapes.get((column, positive)) for positive in (False, True)])
         ]
-        return cls(list(predictors), factors, math.log(sizes[1] / sizes[0]), _filled(blank, counted))
+        prior = math.log(sizes[1] / sizes[0])
+        return cls(list(predictors), factors, prior, _filled(blank, counted))
 
     def with_log_odds(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns `keep`, and the `log_odds` of the positive class for each `smoothness`.
@@ -129,7 +130,8 @@ class KernelBayes:
                 rows = np.flatnonzero(np.isfinite(block["values"][:, each.column]))
                 values, copies = np.unique(block["values"][rows, each.column], return_inverse=True)
                 negative, positive = (np.log(density(values)) for density in each.densities)
-                log_odds[rows, self.smoothness.index(each.smoothness)] += (positive - negative)[copies]
+                place = self.smoothness.index(each.smoothness)
+                log_odds[rows, place] += (positive - negative)[copies]
             return [log_odds]
 
         usable, inputs = df.where(F.lit(math.isfinite(self.prior))), vector_of(self.predictors)
@@ -172,8 +174,9 @@ def _filled(blank: list[Evidence], counted: DataFrame) -> list[Evidence]:
     ]
     schema = "density int, column int, positive boolean, origin double, width double, step double"
     terms = ", ".join(f"sum(mass * pow(gap, {k})) / {math.factorial(k)}" for k in range(TERMS))
+    per_density = F.broadcast(small_table(counted.sparkSession, grids, schema))
     binned = (
-        counted.join(F.broadcast(small_table(counted.sparkSession, grids, schema)), ["column", "positive"])
+        counted.join(per_density, ["column", "positive"])
         .withColumn("place", F.expr("greatest(least((value - origin) / width, 1e300D), -1e300D)"))
         .withColumn("gap", F.expr("(place - rint(place)) * step"))
         .withColumn("mass", F.expr("count / total_n * exp(-gap * gap / 2)"))

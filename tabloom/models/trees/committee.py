@@ -41,10 +41,10 @@ class Committee:
         smoothing: float = SMOOTHING,
         max_bins: int = MAX_BINS,
     ) -> Self:
-        """Fit the first member to the target, and each other to twice that less the last prediction.
+        """Fit the first member to the target, and let each later one lean against the last.
 
-        Where one member is too low, the next so aims as much too high. The predictors must be
-        finite numbers. They are coded and cached once, and only the targets change.
+        It aims at twice the target less that member's prediction. The predictors must be finite
+        numbers. They are coded and cached once, and only the targets change.
         """
         if members < 1:
             raise ValueError("a committee needs at least one member")
@@ -86,7 +86,8 @@ def neighbor_corrections(
     predictors don't count, ties go to the lower key, and nearer rows weigh more.
     """
     deviations = Moments.of_table(known, vector_of(predictors), len(predictors)).deviation()
-    scaled = [as_column(name) / float(unit) for name, unit in zip(predictors, deviations) if unit > 0]
+    units = zip(predictors, deviations.tolist())
+    scaled = [as_column(name) / unit for name, unit in units if unit > 0]
     point = [as_column(key).alias("id"), F.array(*scaled or [F.lit(0.0)]).alias("vector")]
     pairs = stage(nearest_neighbors(new.select(point), known.select(point), k, manhattan=True))
     residuals = known.select(as_column(key).alias("neighbor_id"), as_column(residual).alias("gap"))

@@ -27,7 +27,7 @@ CHANCE_GAIN = 1.92
 MIN_SAVING = 0.1
 
 
-def estimated_errors(weight: np.ndarray | float, errors: np.ndarray | float, z: float = PESSIMISM):
+def estimated_errors[T: (np.ndarray, float)](weight: T, errors: T, z: float = PESSIMISM) -> T:
     """The weight times the upper Wilson bound of the share of errors in it."""
     variance = np.maximum(errors * (weight - errors), 0) / np.maximum(weight, np.finfo(float).tiny)
     return weight * (errors + z * z / 2 + z * np.sqrt(variance + z * z / 4)) / (weight + z * z)
@@ -235,10 +235,10 @@ class _Information:
             losses = self._gain(merged[:, :-1], merged[:, 1:])
             # Long lists of levels lose many borders at once, but never two that touch.
             cheapest = np.argsort(losses, kind="stable")[: 1 + len(losses) // 32]
-            cheapest = cheapest[(losses[cheapest] < CHANCE_GAIN) & (cheapest % 2 == cheapest[0] % 2)]
-            if not len(cheapest):
+            apart = cheapest[cheapest % 2 == cheapest[0] % 2]
+            if losses[apart[0]] >= CHANCE_GAIN:
                 break
-            starts = np.delete(starts, cheapest + 1)
+            starts = np.delete(starts, apart[losses[apart] < CHANCE_GAIN] + 1)
             merged = np.add.reduceat(sums[:, order], starts, axis=1)
         is_sound = (merged.sum(axis=0) >= self.min_weight).sum() >= 2
         gain = _entropy(merged.sum(axis=1)) - _entropy(merged).sum()

@@ -35,7 +35,7 @@ VOTE_UNIT = 2.0**-12
 
 @dataclass(frozen=True)
 class Condition:
-    """Whether a trait has a level, None standing for a missing value, or `is_equal` to it not."""
+    """A test that a trait has, or lacks, a level; None stands for a missing value."""
 
     trait: str
     level: str | None
@@ -101,9 +101,10 @@ class BoostedRules:
         combinations = counted.agg(F.count("*").cast("double").alias("_weight"))
         chain, learned = StepChain(), []
         table = chain.advance(combinations.withColumn, "_key", F.xxhash64(*map(quoted, traits)))
-        positive_weight = F.col("_weight") * F.col("_positive").cast("int")
+        weight = F.col("_weight")
+        positive_weight = weight * F.col("_positive").cast("int")
         while len(learned) < trials:
-            with TrainingSet(table, "_key", traits, positive_weight, weight=F.col("_weight")) as rows:
+            with TrainingSet(table, "_key", traits, positive_weight, weight=weight) as rows:
                 if not rows.rows:
                     break
                 rules, default, wrong, whole = _learn(rows, min_rows, max_rules)
@@ -115,8 +116,8 @@ class BoostedRules:
                 break
             is_wrong = F.expr(learned[-1].sql()) != F.col("_positive")
             factor = F.when(is_wrong, math.exp(alpha)).otherwise(1.0)
-            weight = F.col("_weight") * factor * (whole / (whole + math.expm1(alpha) * wrong))
-            table = chain.advance(table.withColumn, "_weight", weight)
+            same_total = whole / (whole + math.expm1(alpha) * wrong)
+            table = chain.advance(table.withColumn, "_weight", weight * factor * same_total)
         return cls(learned)
 
     def verdict(self) -> Column:

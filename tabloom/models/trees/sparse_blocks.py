@@ -89,7 +89,8 @@ class Histogram(NamedTuple):
     def merge(self, other: "Histogram") -> "Histogram":
         key, sums = np.append(self.key, other.key), np.hstack([self.sums, other.sums])
         order = np.argsort(key, kind="stable")
-        return Histogram(key[order], sums.take(order, axis=1), self.whole + other.whole)._compressed()
+        both = Histogram(key[order], sums.take(order, axis=1), self.whole + other.whole)
+        return both._compressed()
 
     def best_splits(self, least: float, ridge: float) -> Splits:
         """Try each cell as the end of the low side, with the absent entries on either side.

@@ -45,7 +45,7 @@ _LOSS = LogisticLoss()
 
 @dataclass(frozen=True)
 class SparseTree:
-    """Per node: its depth, its split, its `low_child`, which the high one follows, and its value."""
+    """Per node: its depth, split and value, and its `low_child`, which the high one follows."""
 
     depth: np.ndarray
     cell: np.ndarray
@@ -94,7 +94,12 @@ class SparseBoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, key: str, is_positive: Column, setting: Boosting, seed: int = DEFAULT_SEED
+        cls,
+        rows: DataFrame,
+        key: str,
+        is_positive: Column,
+        setting: Boosting,
+        seed: int = DEFAULT_SEED,
     ) -> Self:
         """Boost the logistic loss, with one pass per level of each tree.
 
@@ -132,7 +137,7 @@ class SparseBoostedTrees:
         return scored.withColumn(name, logistic(F.col(name)))
 
     def split_table(self, spark: SparkSession) -> DataFrame:
-        """One row per split. Stored values from `threshold` on are high, and perhaps absent ones."""
+        """One row per split. Stored values from `threshold` on go to the high side."""
         rows = [
             (number, node, tree.cell[node] >> CODE_BITS, threshold, tree.absent_high[node], gain)
             for number, tree in enumerate(self.trees, start=1)
@@ -141,7 +146,9 @@ class SparseBoostedTrees:
             )
             if tree.low_child[node] != LEAF
         ]
-        schema = "tree int, node int, index bigint, threshold double, absent_high boolean, gain double"
+        schema = (
+            "tree int, node int, index bigint, threshold double, absent_high boolean, gain double"
+        )
         return small_table(spark, rows, schema)
 
     def loss_table(self, spark: SparkSession) -> DataFrame:
@@ -166,8 +173,8 @@ class _Round:
             chosen = found.gain > self.setting.min_gain + ROUNDING
             splits = Splits(*(figures[..., chosen] for figures in found))
             sides = np.stack([splits.low, splits.whole - splits.low], axis=2).reshape(2, -1)
-            parents, level = level[chosen], len(tree.depth) + np.flatnonzero(sides[1] >= 2 * self._least)
-            tree = tree.divided(parents, splits, self._values(sides))
+            still_open = len(tree.depth) + np.flatnonzero(sides[1] >= 2 * self._least)
+            tree, level = tree.divided(level[chosen], splits, self._values(sides)), still_open
         return tree
 
     @property

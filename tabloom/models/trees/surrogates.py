@@ -48,7 +48,7 @@ class Split:
 
 @dataclass(frozen=True)
 class Fork:
-    """An inner node: its primary split, then its surrogates, and the primary's known rows by side."""
+    """An inner node: its primary split, then its surrogates; the primary's known rows by side."""
 
     node: int
     splits: list[Split]
@@ -103,7 +103,8 @@ class SurrogateTree:
                     if own and (best := max(own, key=_score)).score > min_gain * scan.rows
                 ]
                 if forks and surrogates:
-                    options = scan.divisions(partial(tree._by_side, forks), len(forks), _Agreement())
+                    by_side = partial(tree._by_side, forks)
+                    options = scan.divisions(by_side, len(forks), _Agreement())
                     forks = [_with_surrogates(*each, surrogates) for each in zip(forks, options)]
                 tree = replace(tree, forks=tree.forks + forks)
                 level = [2 * fork.node + side for fork in forks for side in (0, 1)]
@@ -134,7 +135,8 @@ class SurrogateTree:
 
         def described(node: int, split: Split) -> tuple:
             levels = self.features.level_names(split.feature, split.levels)
-            return self.features.names[split.feature], split.threshold, levels, 2 * node + split.side
+            name = self.features.names[split.feature]
+            return name, split.threshold, levels, 2 * node + split.side
 
         def rows() -> Iterator[tuple]:
             for node, counts in zip(self.nodes, self.counts.tolist()):

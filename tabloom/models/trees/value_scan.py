@@ -136,9 +136,10 @@ class ValueScan:
             return np.bincount(cells.node, minlength=nodes), best
 
         measure = partial(_measure, reach, nodes, self._borders)
+        searched = self.blocks.exchange(measure, _merge, finish, len(slices))
         distinct = np.zeros((len(is_category), nodes), int)
         found: list[dict[int, Division]] = [{} for _ in range(nodes)]
-        for key, (counts, best) in self.blocks.exchange(measure, _merge, finish, len(slices)).items():
+        for key, (counts, best) in searched.items():
             distinct[slices[key]] += counts
             for node, division in best.items():
                 rival = found[node].get(division.feature)
@@ -184,7 +185,8 @@ def _measure(
         known = np.flatnonzero(~np.isnan(values))
         known = known[np.argsort(values[known])]
         parts = np.split(known, np.searchsorted(values[known], own_borders))
-        totals = np.array([[np.bincount(node[p], w[p], nodes) for w in weights] for p in parts], float)
+        sums = [[np.bincount(node[part], own[part], nodes) for own in weights] for part in parts]
+        totals = np.array(sums, float)
         for part, before in zip(parts, totals.cumsum(axis=0) - totals):
             cells = _Cells(node[part], values[part], weights[:, part], before, totals.sum(axis=0))
             yield key, cells.compressed()

@@ -2,8 +2,8 @@
 
 A point's tricube weights are a polynomial of degree 9 on each side of it. So the x axis is cut at
 every point and at both ends of its window, and within each bin all the sums of a weighted line are
-polynomials of degree 11 at most. Twelve moments per bin then stand for the bin's rows exactly. A fit
-is one pass that costs the same for any number of points, and all pairs of columns share the passes.
+polynomials of degree 11 at most. Twelve moments per bin then stand for the bin's rows exactly. A
+fit is one pass, whatever the number of points, and all pairs of columns share the passes.
 """
 
 import math
@@ -46,13 +46,14 @@ def lowess_trends(
     """For each pair of columns, the `trend` of the later at evenly spaced `x` of the earlier.
 
     A pair uses the `n` rows where both are finite, and has no rows unless x varies. A point's
-    window holds the nearest share `span` of them. Each refit weighs rows down by their residual from
-    the curve so far, to nothing at six times the exact median; it stops if that median is 0. Where
-    the weights leave a line open, it is level.
+    window holds the nearest share `span` of them. Each refit weighs rows down by their residual
+    from the curve so far, to nothing at six times the exact median; it stops if that median is 0.
+    Where the weights leave a line open, it is level.
     """
     names, places = list(combinations(columns, 2)), combinations(range(len(columns)), 2)
     xs = [F.when(all_finite(pair), as_column(pair[0]).cast("double")) for pair in names]
-    rows, *ranges = df.agg(F.count("*"), *[F.struct(F.count(x), F.min(x), F.max(x)) for x in xs]).first()
+    figures = [F.struct(F.count(x), F.min(x), F.max(x)) for x in xs]
+    rows, *ranges = df.agg(F.count("*"), *figures).first()
     panels = [
         _Panel(*pair, n, np.linspace(low, high, points))
         for pair, (n, low, high) in zip(places, ranges)
@@ -107,8 +108,9 @@ class _Panel:
         bins, weight = self._bins(x), np.ones(len(x))
         if self.curve is not None:
             weight = (1 - np.minimum(self.residuals(block) / self.cutoff, 1) ** 2) ** 2
-        terms = chebvander((x - middle[bins]) / np.where(half > 0, half, 1)[bins], DEGREE).T * weight
-        sums = [[np.bincount(bins, term, len(half)) for term in line] for line in (terms, terms * y)]
+        places = (x - middle[bins]) / np.where(half > 0, half, 1)[bins]
+        terms = chebvander(places, DEGREE).T * weight
+        sums = [[np.bincount(bins, each, len(half)) for each in own] for own in (terms, terms * y)]
         return np.array(sums, float).swapaxes(1, 2)
 
     def fitted(self, moments: np.ndarray) -> "_Panel":

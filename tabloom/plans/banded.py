@@ -44,7 +44,7 @@ class Rows(NamedTuple):
     def transposed_times(self, vectors: np.ndarray) -> np.ndarray:
         """For each line with an entry per row, its products with the columns."""
         terms = (self.value * line.take(self.row) for line in vectors)
-        return np.array([np.bincount(self.column, each, len(self.columns)) for each in terms], float)
+        return np.array([np.bincount(self.column, each) for each in terms], float)
 
 
 class BandedMatrix:
@@ -133,7 +133,7 @@ class BandedMatrix:
         compute: Callable[[Rows, np.ndarray], Sequence],
         schema: str,
     ) -> DataFrame:
-        """Store the columns that `compute` makes of each block and the vectors that bands `send`."""
+        """Store the columns that `compute` makes of each block and the vectors sent to it."""
         return store_columns(self._meet(send).map(lambda met: compute(*met)), self._spark, schema)
 
     def _meet(self, send: Callable[[Block], np.ndarray]) -> RDD:
@@ -162,7 +162,9 @@ def _to_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Rows]:
         yield Rows(keys.to_numpy(), columns, *entries)
 
 
-def _by_band(columns: np.ndarray, bands: int, part: Callable[[np.ndarray], object]) -> Iterator[tuple]:
+def _by_band(
+    columns: np.ndarray, bands: int, part: Callable[[np.ndarray], object]
+) -> Iterator[tuple]:
     """Per band: the places in it of its share of the columns, and the `part` for that share."""
     places, band = np.divmod(columns, bands)
     ends = np.bincount(band, minlength=bands).cumsum()

@@ -63,7 +63,9 @@ def workbook_of(rows: Iterable[Sequence], shared_text: bool = True, comment: byt
     data = "".join(line(*numbered) for numbered in enumerate(rows, start=1))
     listed = "".join(f"<si>{_text_element(text)}</si>" for text in strings)
     sheets = '<sheets><sheet name="Sheet1" sheetId="1" r:id="worksheet"/></sheets>'
-    kinds = {"workbook": "sheet.main", "worksheets/sheet1": "worksheet", "sharedStrings": "sharedStrings"}
+    kinds = {
+        "workbook": "sheet.main", "worksheets/sheet1": "worksheet", "sharedStrings": "sharedStrings"
+    }
     overrides = "".join(
         f'<Override PartName="/xl/{name}.xml" '
         f'ContentType="{_CONTENT}-officedocument.spreadsheetml.{kind}+xml"/>'

@@ -95,7 +95,8 @@ def check_surrogate_node(splits, node, rows, min_leaf):
     assert [split.agreement for split in surrogates] == useful[:5]
     for split in surrogates:
         imitation = routed(split, rows)
-        assert split.agreement == imitation.eq(routed(primary, rows)).sum() == agreements[split.feature]
+        assert split.agreement == imitation.eq(routed(primary, rows)).sum()
+        assert split.agreement == agreements[split.feature]
         child = child.combine_first(imitation)
     child = child.reindex(rows.index).fillna(2 * node + (goes_first.sum() < larger))
     below = [check_surrogate_node(splits, n, rows[child == n], min_leaf) for n in (2 * node, 2 * node + 1)]
@@ -103,12 +104,16 @@ def check_surrogate_node(splits, node, rows, min_leaf):
 
 
 @pytest.mark.parametrize(("tables", "per_slice"), [("sample", 2**15), ("odd", 25)])
-def test_splits_and_surrogates_are_the_best_of_all(spark, request, monkeypatch, output, tables, per_slice):
+def test_splits_and_surrogates_are_the_best_of_all(
+    spark, request, monkeypatch, output, tables, per_slice
+):
     monkeypatch.setattr(value_scan, "VALUES_PER_SLICE", per_slice)
     tables = request.getfixturevalue(tables)
     result = passenger_surrogate_tree(spark, tables.folder, output_dir=output)
     splits = frame(result, "node", "split_rank")
-    passengers = tables.frame("passengers").set_index("passenger_id").replace([np.inf, -np.inf], np.nan)
+    passengers = tables.frame("passengers").set_index("passenger_id").replace(
+        [np.inf, -np.inf], np.nan
+    )
     expected = check_surrogate_node(splits, 1, passengers[passengers.survived.isin([0, 1])], 20)
 
     run = Run.latest(spark, "passenger_surrogate_tree", output)
@@ -164,7 +169,9 @@ def test_pruning_follows_the_pessimistic_estimates():
 
 def test_many_levels_fall_into_the_groups_that_differ(spark):
     share = "array(0.1, 0.5, 0.9)[int(id % 90 % 3)]"
-    rows = spark.range(9000).selectExpr("id", "string(id % 90) AS shop", f"id / 9000 < {share} AS y")
+    rows = spark.range(9000).selectExpr(
+        "id", "string(id % 90) AS shop", f"id / 9000 < {share} AS y"
+    )
     root = MultiwayTree.grow(rows, "id", ["shop"], F.col("y"), max_depth=1)
     groups = [root.features.level_names(0, group) for group in root.nodes[0].groups]
     assert [{int(level) % 3 for level in group} for group in groups] == [{0}, {1}, {2}]
@@ -182,12 +189,18 @@ def check_multiway_node(nodes, node, loans, weights):
         return own.estimated_errors
     values = loans[children.feature.iloc[0]]
     takes = [
-        values.isin(c.levels) if c.levels is not None else (values > c.lower_bound) | (values <= c.upper_bound)
+        values.isin(c.levels)
+        if c.levels is not None
+        else (values > c.lower_bound) | (values <= c.upper_bound)
         for c in children.itertuples()
     ]
     assert (sum(takes)[(weights > 0) & values.notna()] == 1).all()
-    parts = [taken + values.isna() * (weights @ taken) / (weights @ values.notna()) for taken in takes]
-    below = sum(check_multiway_node(nodes, c, loans, weights * p) for c, p in zip(children.index, parts))
+    parts = [
+        taken + values.isna() * (weights @ taken) / (weights @ values.notna()) for taken in takes
+    ]
+    below = sum(
+        check_multiway_node(nodes, c, loans, weights * p) for c, p in zip(children.index, parts)
+    )
     assert below <= own.estimated_errors
     return below
 

@@ -71,7 +71,9 @@ def test_outliers_ties_constants_and_gaps(spark):
 
 
 def test_trends_equal_a_direct_lowess(spark, sample):
-    result = frame(policies_lowess_trends(spark, sample.folder), "variable_x", "variable_y", "point_no")
+    result = frame(
+        policies_lowess_trends(spark, sample.folder), "variable_x", "variable_y", "point_no"
+    )
     policies = sample.frame("policies")
     for pair in combinations(["age", "est_value", "miles_driven", "expenses"], 2):
         x, y = policies[list(pair)].dropna().to_numpy(float).T
@@ -88,7 +90,9 @@ def test_trends_resist_outliers_and_survive_crowds(spark):
         "if(id = 9, double('inf'), id) AS x",
         "if(id % 20 = 3, 1e4, 5 + 2 * id + sin(id)) AS y",
     )
-    result = frame(lowess_trends(rows, "id", rows.columns[1:]), "variable_x", "variable_y", "point_no")
+    result = frame(
+        lowess_trends(rows, "id", rows.columns[1:]), "variable_x", "variable_y", "point_no"
+    )
     assert len(result) == 303 and np.isfinite(result.trend).all()
     line = result.loc["x", "y"]
     assert (line.n == 399).all() and np.allclose(line.trend, 5 + 2 * line.x, atol=0.2)

@@ -28,7 +28,9 @@ def sparse_rows(spark, dense, labels=None):
         (number, np.flatnonzero(line), line[line != 0], label)
         for number, (line, label) in enumerate(zip(dense, labels))
     ]
-    return small_table(spark, rows, "id bigint, indices array<bigint>, values array<double>, y boolean")
+    return small_table(
+        spark, rows, "id bigint, indices array<bigint>, values array<double>, y boolean"
+    )
 
 
 def dense_boosting(dense, labels, trees, depth):
@@ -85,7 +87,9 @@ def test_sparse_trees_equal_a_dense_fit(spark, monkeypatch, cells_per_band):
 
 
 def test_a_histogram_is_no_larger_than_the_stored_entries():
-    batch = pa.record_batch({"indices": [[5, 2**31 - 1], [], [5, 7]], "values": [[1.0, 2], [], [1, 0]]})
+    batch = pa.record_batch(
+        {"indices": [[5, 2**31 - 1], [], [5, 7]], "values": [[1.0, 2], [], [1, 0]]}
+    )
     histogram = Histogram.of(to_sparse_block(batch), np.zeros(3, int), 1, np.ones((2, 3)))
     assert histogram.column.tolist() == [5, 2**31 - 1]
     assert histogram.sums.tolist() == [[2, 1], [2, 1]] and histogram.whole.tolist() == [[3], [3]]
@@ -94,7 +98,9 @@ def test_a_histogram_is_no_larger_than_the_stored_entries():
 def test_rows_without_entries_get_the_base_rate(spark):
     rows = sparse_rows(spark, np.zeros((400, 2)), np.arange(400) < 100)
     model = SparseBoostedTrees.fit(rows, "id", F.col("y"), Boosting(4, 3))
-    assert model.with_probability(rows, "chance", []).first().chance == pytest.approx(0.25, abs=1e-4)
+    assert model.with_probability(
+        rows, "chance", []
+    ).first().chance == pytest.approx(0.25, abs=1e-4)
 
 
 def test_a_design_matrix_can_be_boosted(spark, sample):
@@ -108,7 +114,9 @@ def test_a_design_matrix_can_be_boosted(spark, sample):
 
 
 def test_spam_filter_on_all_words(spark, sample, output):
-    result = frame(sms_sparse_boosting(spark, sample.folder, trees=30, output_dir=output), "message_id")
+    result = frame(
+        sms_sparse_boosting(spark, sample.folder, trees=30, output_dir=output), "message_id"
+    )
     test, words = result[result.subset == "test"], words_by_message(sample)[result.index].map(set)
     assert area_under_curve(test.actual_type == "spam", test.prob_spam) >= 0.92
     assert (test.actual_type == test.predicted_type).mean() >= 0.94

@@ -59,7 +59,9 @@ def test_wine_estimates_are_corrected_by_the_nearest_wines(spark, sample, output
     measures = frame(run.read("whitewines_lines"), "line_id").loc[result.index, MEASURES]
     train, test = result[result.subset == "train"], result[result.subset == "test"]
     scaled = measures / measures.loc[train.index].std()
-    known, residuals = scaled.loc[train.index].to_numpy(), (train.quality - train.committee).to_numpy()
+    known, residuals = scaled.loc[train.index].to_numpy(), (
+        train.quality - train.committee
+    ).to_numpy()
     for wine, point in zip(test.itertuples(), scaled.loc[test.index].to_numpy()):
         distances = np.abs(known - point).sum(axis=1)
         nearest = np.argsort(distances, kind="stable")[:9]
@@ -75,24 +77,34 @@ def test_manhattan_neighbors_equal_all_pairs(spark, monkeypatch, broadcast_point
     monkeypatch.setattr(neighbors, "MAX_BROADCAST_POINTS", broadcast_points)
     points = np.random.default_rng(4).integers(0, 12, (3200, 3)).astype(float)
     table = small_table(spark, enumerate(points), "id bigint, vector array<double>")
-    result = neighbors.nearest_neighbors(table.where("id >= 3000"), table.where("id < 3000"), 6, True)
+    result = neighbors.nearest_neighbors(
+        table.where("id >= 3000"), table.where("id < 3000"), 6, True
+    )
     distances = np.abs(points[3000:, None] - points[:3000]).sum(axis=2)
     found = frame(result, "id", "neighbor_rank").neighbor_id.unstack()
     assert np.array_equal(found, np.argsort(distances, axis=1, kind="stable")[:, :6])
 
 
 def test_rules_lose_the_tests_that_only_the_tree_needed(spark):
-    bits = [f"if(shiftright(id, {place}) % 2 = 1, 'on', NULL) AS {n}" for place, n in enumerate("abcd")]
-    rows, truth = spark.range(1600).selectExpr(*bits), F.expr("a || b IS NOT NULL OR c || d IS NOT NULL")
+    bits = [
+        f"if(shiftright(id, {place}) % 2 = 1, 'on', NULL) AS {n}" for place, n in enumerate("abcd")
+    ]
+    rows, truth = spark.range(1600).selectExpr(*bits), F.expr(
+        "a || b IS NOT NULL OR c || d IS NOT NULL"
+    )
     learned = BoostedRules.fit(rows, list("abcd"), truth)
     (trial,) = learned.trials
-    positive = ["".join(c.trait for c in rule.conditions) for rule in trial.rules if rule.is_positive]
+    positive = [
+        "".join(c.trait for c in rule.conditions) for rule in trial.rules if rule.is_positive
+    ]
     assert sorted(positive) == ["ab", "cd"]
     assert rows.where(learned.verdict() != truth).isEmpty()
 
 
 def test_mushroom_coverage_and_votes_replay(spark, sample, output):
-    rules = frame(mushroom_boosted_rule_sets(spark, sample.folder, output_dir=output), "trial", "rule_no")
+    rules = frame(
+        mushroom_boosted_rule_sets(spark, sample.folder, output_dir=output), "trial", "rule_no"
+    )
     run = Run.latest(spark, "mushroom_boosted_rule_sets", output)
     verdicts = frame(run.read("verdicts"), "line_id")
     lines = frame(run.read("mushrooms_lines"), "line_id").loc[verdicts.index].fillna("NA")
@@ -106,7 +118,9 @@ def test_mushroom_coverage_and_votes_replay(spark, sample, output):
     for _, trial in rules.groupby("trial"):
         met = np.array([meets(conditions) for conditions in trial.conditions])
         for rule, own in zip(trial.itertuples(), met):
-            assert (rule.n_covered, rule.n_correct) == (own.sum(), (lines.type[own] == rule.predicted_type).sum())
+            assert (rule.n_covered, rule.n_correct) == (
+                own.sum(), (lines.type[own] == rule.predicted_type).sum()
+            )
             assert all(meets(set(rule.conditions) - {c}).sum() > own.sum() for c in rule.conditions)
         sides = trial.predicted_type.map(signs).to_numpy()
         balance = (sides * trial.vote.to_numpy())[1:] @ met[1:]
@@ -125,12 +139,16 @@ def test_drops_equal_rescoring_row_by_row(spark, monkeypatch):
         forest = grow(training, Growth(5, predictors_per_split=2), [0] * 4, bootstrap=True)
     found = permutation.PermutationImportance.measure(forest, rows.repartition(5), truth)
 
-    table = frame(rows.withColumns({"y": truth, "draw": forest.coding.inputs(rows)["draw"]}), "draw")
+    table = frame(
+        rows.withColumns({"y": truth, "draw": forest.coding.inputs(rows)["draw"]}), "draw"
+    )
     for tree in range(4):
         unseen = table[bootstrap_counts(table.index.to_numpy(), tree) == 0]
 
         def accuracy(variant):
-            leaves = [path_of(forest, tree, row)[-1] for row in variant[["a", "b", "id"]].to_numpy()]
+            leaves = [
+                path_of(forest, tree, row)[-1] for row in variant[["a", "b", "id"]].to_numpy()
+            ]
             return ((forest.mean[leaves] > 0.5) == variant.y).mean()
 
         for place, name in enumerate(["a", "b", "id"]):

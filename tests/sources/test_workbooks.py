@@ -9,7 +9,9 @@ from tabloom.plans.materialize import small_table
 from tabloom.sources.workbooks import read_workbooks, write_workbooks
 from tests.support import tuples
 
-TEXTS = ['a "b" & <c>', "two\r\nlines\n", "007", "1e5", "é😀\x00\x0b", "_x0041_", "_x0041\x01", "\xa0x"]
+TEXTS = [
+    'a "b" & <c>', "two\r\nlines\n", "007", "1e5", "é😀\x00\x0b", "_x0041_", "_x0041\x01", "\xa0x"
+]
 # The parts of a workbook that is made up for the test; its first sheet is the second file.
 FOREIGN_PARTS = {
     "_rels/.rels": '<R><r Id="1" Type="x/officeDocument" Target="/xl/book.xml"/></R>',
@@ -23,7 +25,8 @@ FOREIGN_PARTS = {
     "xl/sheets/2.xml": (
         '<w><sheetData><row/><row><c r="B2" t="s"><v>0</v></c>'
         '<c r="AA2" t="inlineStr"><is><t>N</t></is></c><c t="str"><v>flag</v></c></row>'
-        '<row><c r="B3" t="s"><v>1</v></c><c r="AA3"><f>1+2</f><v>3.0</v></c><c t="b"><v>1</v></c></row>'
+        '<row><c r="B3" t="s"><v>1</v></c><c r="AA3"><f>1+2</f><v>3.0</v></c>'
+        '<c t="b"><v>1</v></c></row>'
         '<row><c r="B4" t="e"><v>#N/A</v></c><c r="AA4"><v>1E+2</v></c></row>'
         '<row><c r="B5" s="1"/></row><row><c r="AA6"><v>2.5</v></c></row></sheetData></w>'
     ),
