@@ -43,12 +43,16 @@ class PrincipalComponents:
     def with_scores(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns `keep` beside each row's score on every component."""
         weights = self.loadings / np.where(self.deviation > 0, self.deviation, np.inf)
-        centred = [f"({quoted(name)} - double('{m}'))" for name, m in zip(self.columns, self.mean)]
+        centred = [
+            f"{quoted(name)} - double('{mean}') AS _centred_{place}"
+            for place, (name, mean) in enumerate(zip(self.columns, self.mean))
+        ]
         scores = [
-            " + ".join(f"double('{w}') * {term}" for w, term in zip(line, centred)) + f" AS {name}"
+            " + ".join(f"{w}D * _centred_{place}" for place, w in enumerate(line)) + f" AS {name}"
             for name, line in zip(self.score_names, weights)
         ]
-        return df.selectExpr(*map(quoted, keep), *scores)
+        kept = list(map(quoted, keep))
+        return df.selectExpr(*kept, *centred).selectExpr(*kept, *scores)
 
     def loading_table(self, spark: SparkSession, top: int) -> DataFrame:
         """Per component and term: the loading, whether it is among the `top`, and the variance."""
