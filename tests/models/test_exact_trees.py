@@ -99,7 +99,8 @@ def check_surrogate_node(splits, node, rows, min_leaf):
         assert split.agreement == agreements[split.feature]
         child = child.combine_first(imitation)
     child = child.reindex(rows.index).fillna(2 * node + (goes_first.sum() < larger))
-    below = [check_surrogate_node(splits, n, rows[child == n], min_leaf) for n in (2 * node, 2 * node + 1)]
+    both = 2 * node, 2 * node + 1
+    below = [check_surrogate_node(splits, n, rows[child == n], min_leaf) for n in both]
     return pd.concat(below)
 
 

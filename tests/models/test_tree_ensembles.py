@@ -1,7 +1,6 @@
 """Committees, boosted rule sets and permutation importance against direct calculations."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
