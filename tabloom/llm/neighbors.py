@@ -34,6 +34,7 @@ _MAX_PROBES = 256
 _ROUTER_LINES = 8
 _MAX_ROUTER_PROBES = 64
 _MAX_SIZES = 4096
+_TILES_PER_TASK = 4
 _QUERIES_AT_ONCE = 128
 _SCORED_BYTES = 2**19
 
@@ -191,7 +192,7 @@ def _route(
 ) -> tuple[DataFrame, DataFrame]:
     """Each vector in the `cell` of its bucket, and each query once in every cell that it probes."""
     cores = indexed.rows.sparkSession.sparkContext.defaultParallelism
-    cells = max(cores, 4 * indexed.count // indexed.rows_per_tile(tile_bytes))
+    cells = max(cores, _TILES_PER_TASK * indexed.count // indexed.rows_per_tile(tile_bytes))
     cell = F.pmod(F.xxhash64("bucket"), F.lit(cells)).alias("cell")
 
     def place(block: Block) -> Iterator[list[np.ndarray]]:
@@ -212,12 +213,17 @@ def _route(
 
 def _search_exactly(indexed: _Vectors, asked: _Vectors, k: int, tile_bytes: int) -> DataFrame:
     """Compare a few queries with all vectors."""
-    members, visits = (each.rows.withColumn("cell", F.lit(0)) for each in (indexed, asked))
-    return _search_cells(members, visits, k, None, indexed.rows_per_tile(tile_bytes))
+    cores = indexed.rows.sparkSession.sparkContext.defaultParallelism
+    rows_per_tile = indexed.rows_per_tile(tile_bytes)
+    shards = max(math.ceil(indexed.count / rows_per_tile), cores)
+    blocks = math.ceil(asked.count / rows_per_tile)
+    one_cell = {"cell": F.lit(0), "shard": F.lit(shards), "block": F.lit(blocks)}
+    members, visits = (each.rows.withColumns(one_cell) for each in (indexed, asked))
+    return _search_tiles(members, visits, shards * blocks, k, None)
 
 
 def _search_cells(
-    members: DataFrame, visits: DataFrame, k: int, probing: _Probing | None, rows_per_tile: int
+    members: DataFrame, visits: DataFrame, k: int, probing: _Probing, rows_per_tile: int
 ) -> DataFrame:
     """Search each cell with its visitors. Only a cell that overfills a tile is cut into several."""
     cores = members.sparkSession.sparkContext.defaultParallelism
@@ -228,15 +234,26 @@ def _search_cells(
     shard_rows = min(rows_per_tile, math.ceil(members.count() / cores))
     shards, blocks = parts(members, shard_rows, "shard"), parts(visits, rows_per_tile, "block")
     grid = stage(shards.join(blocks, "cell"))
-    tasks = max(cores, math.ceil((grid.selectExpr("sum(shard * block)").first()[0] or 0) / 4))
+    tiles = grid.selectExpr("sum(shard * block)").first()[0] or 0
+    members, visits = (join_salted(rows, grid, ["cell"]) for rows in (members, visits))
+    return _search_tiles(members, visits, tiles, k, probing)
+
+
+def _search_tiles(
+    members: DataFrame, visits: DataFrame, tiles: int, k: int, probing: _Probing | None
+) -> DataFrame:
+    """Search rows whose `shard` and `block` say into how many parts their cell's sides are cut."""
+    tile = ["cell", "shard", "block"]
+    tasks = max(members.sparkSession.sparkContext.defaultParallelism, tiles // _TILES_PER_TASK)
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
-        dealt = join_salted(rows, grid, ["cell"]).withColumn(own, F.pmod(F.xxhash64("vec_id"), own))
-        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return copied.repartition(tasks, *grid.columns).groupBy(*grid.columns)
+        dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), own))
+        every_part = F.sequence(F.lit(0), F.col(other).cast("bigint") - 1)
+        copied = dealt.withColumn(other, F.explode(every_part))
+        return copied.repartition(tasks, *tile).groupBy(*tile)
 
-    tiles = tiled(members, "shard", "block").cogroup(tiled(visits, "block", "shard"))
-    found = tiles.applyInArrow(lambda shard, block: _search_tile(shard, block, k, probing), _FOUND)
+    met = tiled(members, "shard", "block").cogroup(tiled(visits, "block", "shard"))
+    found = met.applyInArrow(lambda shard, block: _search_tile(shard, block, k, probing), _FOUND)
     return stage(_top(found, k))
 
 

@@ -40,12 +40,10 @@ def test_clustered_vectors_travel_no_more_often_in_a_larger_table(spark, monkeyp
     search_cells, routed = neighbors._search_cells, []
 
     def counting(members, visits, k, probing, rows_per_tile):
-        if probing:
-            sizes = [
-                df.groupBy("cell").count().toDF("cell", n) for df, n in zip((members, visits), "ab")
-            ]
-            copies = f"sum(a * ceil(b / {rows_per_tile}) + b * ceil(a / {rows_per_tile}))"
-            routed.append(sizes[0].join(sizes[1], "cell").selectExpr(copies).first()[0])
+        held, asked = (df.groupBy("cell").count() for df in (members, visits))
+        sizes = held.toDF("cell", "a").join(asked.toDF("cell", "b"), "cell")
+        copies = f"sum(a * ceil(b / {rows_per_tile}) + b * ceil(a / {rows_per_tile}))"
+        routed.append(sizes.selectExpr(copies).first()[0])
         return search_cells(members, visits, k, probing, rows_per_tile)
 
     monkeypatch.setattr(neighbors, "_search_cells", counting)
