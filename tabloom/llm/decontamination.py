@@ -1,7 +1,7 @@
 """Find and remove benchmark passages in a corpus, with Spark's own functions only.
 
-The hashes of the benchmark's word windows are broadcast. Each document's windows are hashed as
-they are scanned, and a hit counts once its words have been compared. Only hits are shuffled.
+Only the hashes of the benchmark's word windows are broadcast. Each document's windows are hashed as
+they are scanned, and only those in the set are shuffled, to be verified by a join on their words.
 
 Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case. An item's
 windows are its runs of `window` words; a shorter item is one window, and a wordless one has none.
@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from tabloom.functions.columns import quoted
 from tabloom.llm.corpus import unused_name
 from tabloom.llm.expressions import bind, merge_spans
-from tabloom.plans.materialize import MAX_BROADCAST_BYTES, stage
+from tabloom.plans.materialize import MAX_BROADCAST_BYTES, join_skewed, lookup_table, stage
 
 # Listed one by one they become a bit table, which Java matches three times faster than ranges.
 _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{_SEPARATORS}]+"
-_ROW_OVERHEAD_BYTES = 64
+_HASH_BYTES = 8
 
 
 def find_contamination(
@@ -43,14 +43,24 @@ def find_contamination(
     isn't listed. Other columns are ignored. With an empty benchmark nothing is hit.
     """
     key, text = _row_key(id_column, text_column), F.col(quoted(text_column))
-    found = _hits(docs, key, text, benchmark, window, max_broadcast_bytes)
-    n_words = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
-    counted, hits = docs.select(key.alias("key"), n_words.alias("n_words")), F.col("hits")
-    return counted.join(found, F.col("key") == hits.key, "left").select(
+    windows = stage(_benchmark_windows(benchmark, window))
+    scanned = _scan(docs, key, text, windows, max_broadcast_bytes)
+    hits, sources = _verify(scanned, windows, max_broadcast_bytes)
+    # A window meets its items once per document, however often it occurs there.
+    met = hits.select("key", "phrase").distinct()
+    items = join_skewed(met, sources, "phrase", "rows", max_broadcast_bytes)
+    found = stage(
+        hits.select("key", "span")
+        .unionByName(items.select("key", "item_id"), allowMissingColumns=True)
+        .groupBy("key")
+        .agg(_merged_spans(), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    counted = scanned.where(F.isnotnull("n_words")).select("key", "n_words")
+    return counted.join(found.hint("merge"), "key", "left").select(
         F.col("key").id.alias("doc_id"),
         "n_words",
-        F.coalesce(hits.spans, F.array()).alias("spans"),
-        F.coalesce(hits.item_ids, F.array()).alias("item_ids"),
+        F.coalesce("spans", F.array()).alias("spans"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
     )
 
 
@@ -65,14 +75,19 @@ def decontaminate(
     """The documents without those that hold a benchmark window, or without just those words.
 
     `remove` is "documents" or "spans". All columns are kept, and clean rows stay exactly as they
-    are, null texts included. Odd rows are judged as in `find_contamination`.
+    are, null texts included. Odd rows are judged as in `find_contamination`. The texts are shuffled
+    only if the hits measure too large to broadcast.
     """
     if remove not in ("documents", "spans"):
         raise ValueError('remove must be "documents" or "spans"')
     key, text = _row_key(id_column, text_column), F.col(quoted(text_column))
+    windows = stage(_benchmark_windows(benchmark, window))
+    scanned = _scan(docs, key, text, windows, MAX_BROADCAST_BYTES)
+    verified, _ = _verify(scanned, windows, MAX_BROADCAST_BYTES)
     name = unused_name(docs, "hits")
-    found, hits = _hits(docs, key, text, benchmark, window, MAX_BROADCAST_BYTES), F.col(name)
-    marked = docs.join(found.toDF(name), key == hits.key, "left")
+    found = verified.groupBy("key").agg(_merged_spans()).select(F.struct("key", "spans"))
+    hits = F.col(name)
+    marked = docs.join(lookup_table(found.toDF(name)), key == hits.key, "left")
     if remove == "documents":
         marked = marked.where(hits.isNull())
     else:
@@ -92,67 +107,79 @@ def _row_key(id_column: str, text_column: str) -> Column:
     return F.struct(F.col(quoted(id_column)).alias("id"), text_hash)
 
 
-def _hits(
-    docs: DataFrame, key: Column, text: Column, benchmark: DataFrame, window: int, max_bytes: int
-) -> DataFrame:
-    """One column `hits` with the key, spans and items of each contaminated row.
+def _merged_spans() -> Column:
+    return merge_spans(F.collect_set("span")).alias("spans")
 
-    There may be any number of them, so they are marked never to be broadcast.
-    """
-    split = docs.select(key.alias("key"), _words(text).alias("words"))
-    spans = merge_spans(F.collect_set(F.struct("start", "end")))
-    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
-    return (
-        _scan(split, benchmark, window, max_bytes)
-        .groupBy("key")
-        .agg(spans.alias("spans"), item_ids.alias("item_ids"))
-        .select(F.struct("key", "spans", "item_ids").alias("hits"))
-        .hint("merge")
-    )
 
+def _scan(
+    docs: DataFrame, key: Column, text: Column, windows: DataFrame, max_bytes: int
+) -> DataFrame:
+    """Under each row's `key`: its `n_words`, and the `phrase` and `span` of its suspect windows.
 
-def _scan(docs: DataFrame, benchmark: DataFrame, window: int, max_bytes: int) -> DataFrame:
-    """Every occurrence of a benchmark window among the documents' `words`.
-
-    Windows that don't fit one broadcast are divided by hash, and each part takes a scan of its own.
+    A window is a suspect if its hash is in the broadcast set. One scan serves as many windows as
+    `max_bytes` holds hashes, four million by default; a larger set is divided among several.
     """
-    windows = stage(_benchmark_windows(benchmark, window))
-    row_bytes = F.octet_length(F.concat_ws(" " * 16, "phrase", "item_ids")) + _ROW_OVERHEAD_BYTES
-    total_bytes, sizes = windows.agg(F.sum(row_bytes), F.collect_set("size")).first()
-    parts = math.ceil((total_bytes or 1) / max_bytes)
+    hashes = stage(windows.select("hash", "size").distinct())
+    n_hashes, sizes = hashes.agg(F.count("*"), F.collect_set("size")).first()
+    parts, sizes = math.ceil(max(n_hashes, 1) * _HASH_BYTES / max_bytes), sorted(sizes) or [1]
 
     def words_from_start(size: Column | int) -> Column:
         return F.slice("words", F.col("start") + 1, size)
 
-    # The outer form keeps Spark from splitting each text again, for a filter on its word count.
-    starts = docs.select("*", F.posexplode_outer("words").alias("start", "word"))
-    hashes = F.array(*[F.xxhash64(words_from_start(size)) for size in sizes or [window]])
-    probes = starts.select("key", "words", "start", F.explode(hashes).alias("hash"))
+    own_hashes = F.array(*[F.xxhash64(words_from_start(size)) for size in sizes])
+    probes = (
+        docs.select(key.alias("key"), _words(text).alias("words"))
+        .select("*", F.posexplode_outer("words").alias("start", "word"))
+        .select("key", "words", "start", F.posexplode(own_hashes).alias("nth_size", "hash"))
+    )
+    words, is_suspect = words_from_start(F.lit(sizes)[F.col("nth_size")]), F.isnotnull("known")
+    span = F.struct("start", (F.col("start") + F.size(words)).alias("end"))
+    n_words = F.coalesce(F.array_size("words"), F.lit(0)).cast("bigint")
 
-    def occurrences(part: int) -> DataFrame:
+    def suspects(part: int) -> DataFrame:
+        known = hashes.where(F.pmod("hash", F.lit(parts)) == part).select("hash").distinct()
+        is_first = F.expr("coalesce(start, 0) = 0 AND nth_size = 0") & F.lit(part == 0)
         return (
-            probes.join(F.broadcast(windows.where(F.pmod("hash", F.lit(parts)) == part)), "hash")
-            .where(F.array_join(words_from_start(F.col("size")), " ") == F.col("phrase"))
-            .select("key", "start", (F.col("start") + F.col("size")).alias("end"), "item_ids")
+            probes.join(F.broadcast(known.toDF("known")), F.expr("hash = known"), "left")
+            .where(is_suspect | is_first)
+            .select(
+                "key",
+                F.when(is_first, n_words).alias("n_words"),
+                F.when(is_suspect, F.array_join(words, " ")).alias("phrase"),
+                F.when(is_suspect, span).alias("span"),
+            )
         )
 
-    return reduce(DataFrame.union, [stage(occurrences(part)) for part in range(parts)])
+    return reduce(DataFrame.union, [stage(suspects(part)) for part in range(parts)])
+
+
+def _verify(scanned: DataFrame, windows: DataFrame, max_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The suspects whose words are a benchmark window, and each such `phrase` with each `item_id`.
+
+    A phrase is compared once, however many `rows` have it, and a common one's rows never gather.
+    """
+    suspects = scanned.where(F.isnotnull("phrase")).drop("n_words")
+    counts = suspects.groupBy("phrase").agg(F.count("*").alias("rows"))
+    sources = stage(windows.select("phrase", "item_id").join(counts.hint("merge"), "phrase"))
+    phrases = sources.select("phrase", "rows").distinct()
+    return join_skewed(suspects, phrases, "phrase", "rows", max_bytes).drop("rows"), sources
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """One row per item and window, so that a window of very many items makes no large row."""
     items = benchmark.select(F.col("item_id").cast("string"), _words(F.col("text")).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     return (
         items.where(F.size("words") > 0)
         .withColumn("start", F.explode(starts))
-        .groupBy(F.slice("words", F.col("start"), window).alias("words"))
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .select("item_id", F.slice("words", F.col("start"), window).alias("words"))
         .select(
             F.xxhash64("words").alias("hash"),
             F.size("words").alias("size"),
             F.array_join("words", " ").alias("phrase"),
-            "item_ids",
+            "item_id",
         )
+        .distinct()
     )
 
 

@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabloom.llm.decontamination import decontaminate, find_contamination
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, runs_python, table
@@ -34,7 +35,7 @@ def expected(doc_id, text):
     return doc_id, len(own), sorted(hit), sorted(str(item) for item in items - {None})
 
 
-@pytest.mark.parametrize("max_bytes", [2**20, 2000])
+@pytest.mark.parametrize("max_bytes", [2**20, 2000, 100])
 def test_matches_brute_force(spark, max_bytes):
     texts = [prose(RNG, 50) for _ in range(20)]
     for _, item in ITEMS[:5] + ITEMS[7:8]:
@@ -72,3 +73,39 @@ def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark)).collect() == []
     found = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
     assert found.collect() == [(1, 2, [], [])]
+
+
+def test_one_scan_serves_long_phrases_shared_by_many_items(spark):
+    instruction = " ".join(letter * 200 for letter in "abcdefghijkl")
+    items = benchmark(spark, [(item_id, instruction) for item_id in range(300)])
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs = documents(spark, [(1, f"{instruction} x " * 50), (2, "clean"), (3, None)])
+    watched = docs.withColumn("text", F.udf(counted).asNondeterministic()("text"))
+
+    found = sorted(find_contamination(watched, items, max_broadcast_bytes=1000).collect())
+
+    assert reads.value == 3
+    spans = [(13 * n, 13 * n + 12) for n in range(50)]
+    assert found[0] == (1, 650, spans, sorted(map(str, range(300))))
+    assert found[1:] == [(2, 1, [], []), (3, 0, [], [])]
+
+
+@pytest.mark.parametrize("max_bytes", [2**20, 16])
+def test_equal_hashes_of_other_words_are_no_hits(spark, monkeypatch, max_bytes):
+    whole_hash = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: whole_hash(*columns) * 0)
+    docs = documents(spark, [(1, "x one two y"), (2, "two one two"), (3, "one three")])
+    items = benchmark(spark, [(7, "one two")])
+
+    found = find_contamination(docs, items, max_broadcast_bytes=max_bytes)
+
+    assert sorted(found.collect()) == [
+        (1, 4, [(1, 3)], ["7"]),
+        (2, 3, [(1, 3)], ["7"]),
+        (3, 2, [], []),
+    ]
