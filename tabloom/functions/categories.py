@@ -1,5 +1,6 @@
 """Expressions for categorical columns: declared levels, their order, recoding and dummies."""
 
+import zlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.columns import ColumnOrName, as_column, constant
 
+LEVELS_PER_BUCKET = 16
+
 
 def is_one_of(value: ColumnOrName, levels: Sequence) -> Column:
     """Whether the value is among the levels; false, not null, for a null value."""
@@ -20,8 +23,26 @@ def declared(value: ColumnOrName, levels: Sequence) -> Column:
 
 def level_number(value: ColumnOrName, levels: Sequence[str]) -> Column:
     """The value's place, from 1, among ordered levels; null if it isn't one of them."""
-    place = F.array_position(constant(list(levels), "array<string>"), as_column(value))
-    return F.nullif(place.cast("int"), F.lit(0))
+    return F.nullif(level_place(value, levels).cast("int"), F.lit(0))
+
+
+def level_place(value: ColumnOrName, levels: Sequence[str]) -> Column:
+    """The value's place, from 1, among the levels; 0 for any other text and null for null.
+
+    Spark searches arrays and maps from end to end, so the levels are dealt into hash buckets. A row
+    is then compared with a few of them, however many there are.
+    """
+    text, n_buckets = as_column(value), len(levels) // LEVELS_PER_BUCKET
+    if n_buckets < 2:
+        return F.array_position(constant(list(levels), "array<string>"), text)
+    members, places = [[] for _ in range(n_buckets)], [[0] for _ in range(n_buckets)]
+    for place, level in enumerate(levels, start=1):
+        home = zlib.crc32(level.encode()) % n_buckets
+        members[home].append(level)
+        places[home].append(place)
+    bucket = (F.crc32(text) % n_buckets).cast("int")
+    found = F.array_position(constant(members, "array<array<string>>")[bucket], text)
+    return constant(places, "array<array<bigint>>")[bucket][found.cast("int")]
 
 
 def ranks_above(value: ColumnOrName, level: str, levels: Sequence[str]) -> Column:

@@ -13,7 +13,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabloom.functions.columns import as_column, constant
+from tabloom.functions.categories import level_place
+from tabloom.functions.columns import as_column
 
 
 @dataclass(frozen=True)
@@ -76,9 +77,7 @@ class Questions:
     def values(self) -> Column:
         """The predictors as one array of doubles for `encode`; a level is its place, or 0."""
         columns = [
-            F.array_position(constant(p.levels, "array<string>"), as_column(p.name))
-            if p.is_category
-            else as_column(p.name)
+            level_place(p.name, p.levels) if p.is_category else as_column(p.name)
             for p in self.predictors
         ]
         return F.array(*[column.cast("double") for column in columns])

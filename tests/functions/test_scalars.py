@@ -117,3 +117,14 @@ def test_fraction_keys_separate_what_doubles_confuse(spark):
 def test_any_text_survives_as_a_sql_literal(spark):
     text = "it's \\' -- ${spark.app.name} é 🙂\n"
     assert evaluate(spark, F.expr(text_literal(text))) == [text]
+
+
+@pytest.mark.parametrize("n_levels", [0, 5, 2000])
+def test_every_level_is_found_in_its_place(spark, n_levels):
+    levels = [*(f'é "{n}" 漢' for n in range(n_levels)), "", "twice", "twice"]
+    texts = F.array(F.format_string('é "%d" 漢', "id"), *map(F.lit, ["", "twice", None]))
+    rows = spark.range(n_levels + 9).select(F.explode(texts).alias("text"))
+    places = categories.level_place("text", levels), categories.level_number("text", levels)
+    for text, place, number in set(rows.select("text", *places).collect()):
+        wanted = levels.index(text) + 1 if text in levels else 0
+        assert (place, number) == (None if text is None else wanted, wanted or None)
