@@ -4,6 +4,7 @@ MLlib has no such regressor. The networks are small, so they are fitted by Leven
 each pass sums a weights-by-weights matrix over the table, and a few dozen passes converge.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -23,6 +24,8 @@ TRIAL_PASSES = 15
 TOLERANCE = 1e-4
 ROWS_PER_TASK = 5000
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -34,11 +37,15 @@ class Architecture:
 
 @dataclass(frozen=True)
 class Network:
-    """The 0-1 scaling of the inputs and the weights of both layers, each with its bias last."""
+    """The 0-1 scaling of the inputs and the weights of both layers, each with its bias last.
+
+    `converged` is false if the fit was still improving when its iterations ran out.
+    """
 
     scaler: Scaler
     hidden_weights: np.ndarray
     output_weights: np.ndarray
+    converged: bool = True
 
 
 def fit_networks(
@@ -72,7 +79,13 @@ def fit_networks(
                 fit.advance(*sums)
             if iteration == TRIAL_PASSES:
                 fits = {name: [_best(starts)] for name, starts in fits.items()}
-    return {name: Network(scaler, *_layers(_best(fits[name]).weights, inputs)) for name in fits}
+    best = {name: _best(starts) for name, starts in fits.items()}
+    if unsettled := [name for name, fit in best.items() if not fit.done]:
+        log.warning("the fit of %s hasn't converged in %d passes", unsettled, max_iterations)
+    return {
+        name: Network(scaler, *_layers(fit.weights, inputs), bool(fit.done))
+        for name, fit in best.items()
+    }
 
 
 def with_predictions(

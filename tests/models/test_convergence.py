@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from tabloom.models import kmeans, logistic
 from tabloom.models.design import Design
+from tabloom.models.neural import Architecture, fit_networks
 from tabloom.models.quasi_newton import minimize_columns
+from tabloom.operators.scaling import Scaler
 
 
 def test_quasi_newton_takes_as_many_passes_as_it_needs():
@@ -29,3 +31,12 @@ def test_fits_report_whether_they_converged(spark, monkeypatch, caplog, passes,
     model = logistic.fit_logistic_model(rows, F.col("y"), Design.of(["x"]))
     assert clustering.converged == model.converged == converged
     assert caplog.text.count("hasn't converged") == (0 if converged else 2)
+
+
+@pytest.mark.parametrize("passes, converged", [(2, False), (100, True)])
+def test_a_network_reports_whether_it_converged(spark, caplog, passes, converged):
+    rows = spark.range(200).selectExpr("id", "double(id) AS x", "tanh(id / 50 - 2) + sin(id) AS y")
+    shapes = {"small": Architecture(1, penalty=0.1)}
+    networks = fit_networks(rows, "id", "y", Scaler.fit(rows, ["x"]), shapes, passes, seed=1)
+    assert networks["small"].converged == converged
+    assert ("hasn't converged" in caplog.text) != converged
