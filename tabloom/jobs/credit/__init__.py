@@ -30,6 +30,7 @@ from tabloom.jobs.credit.preparation import (
 )
 from tabloom.jobs.credit.readable_tree import credit_multiway_pruned_tree
 from tabloom.jobs.credit.scoring import credit_new_loan_scoring
+from tabloom.jobs.credit.sparse_matrix import credit_sparse_boosting
 from tabloom.jobs.credit.trees import (
     credit_decision_tree,
     credit_fold_kappa,
@@ -61,6 +62,7 @@ __all__ = [
     "credit_outcome_shares",
     "credit_random_forest",
     "credit_regularized_boosting_search",
+    "credit_sparse_boosting",
     "credit_stratified_folds",
     "credit_stratified_split",
     "credit_tree_cross_validation",

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tabloom.jobs.credit import credit_sparse_boosting
 from tabloom.jobs.credit.loans import DEFAULT, PREDICTORS, labelled_loans
 from tabloom.jobs.messages import sms_sparse_boosting, sms_vocabulary_pca
 from tabloom.models import truncated_pca
@@ -17,6 +18,7 @@ from tabloom.models.trees.sparse_blocks import Histogram, to_sparse_block
 from tabloom.models.trees.sparse_boosting import SparseBoostedTrees
 from tabloom.models.truncated_pca import TruncatedComponents
 from tabloom.operators.encoding import design_matrix
+from tabloom.operators.sparse_coding import SparseCoding
 from tabloom.plans.materialize import small_table
 from tabloom.sources.runs import Run
 from tests.support import area_under_curve, frame, losing_executors
@@ -113,6 +115,31 @@ def test_a_design_matrix_can_be_boosted(spark, sample):
     assert area_under_curve(scored.actual == "yes", scored.chance) >= 0.8
 
 
+def test_only_unknown_values_have_no_entry(spark):
+    schema = "id int, level string, `a.b` double, never string"
+    seen = small_table(spark, [(1, "b", 0.0, None), (2, "a", 2.5, None)], schema)
+    others = spark.sql("VALUES (3, 'c', double('NaN'), 'x'), (4, NULL, -1D, NULL)")
+    coding = SparseCoding.fit(seen, ["level", "a.b", "never"])
+    columns = [(0, "level", "a"), (1, "level", "b"), (2, "a.b", None)]
+    assert sorted(coding.columns.collect()) == columns
+    rows = [(1, [1, 2], [1, 0]), (2, [0, 2], [1, 2.5]), (3, [], []), (4, [2], [-1])]
+    for max_bytes in (0, 2**20):
+        assert sorted(coding.encode(seen.union(others), ["id"], max_bytes).collect()) == rows
+
+
+def test_the_saved_coding_and_trees_score_all_loans_again(spark, sample, output):
+    scored = credit_sparse_boosting(spark, sample.folder, trees=10, max_depth=3, output_dir=output)
+    result = frame(scored, "loan_id")
+    test = result[result.subset == "test"]
+    assert area_under_curve(test.actual == "yes", test.prob_yes) >= 0.78
+    run = Run.latest(spark, "credit_sparse_boosting", output)
+    coding = SparseCoding(run.read("matrix_columns"))
+    matrix = coding.encode(labelled_loans(spark, sample.folder), ["loan_id"])
+    model = run.load_model("model", SparseBoostedTrees)
+    again = frame(model.with_probability(matrix, "chance", ["loan_id"]), "loan_id")
+    assert again.chance.to_dict() == result.prob_yes.to_dict()
+
+
 def test_spam_filter_on_all_words(spark, sample, output):
     result = frame(
         sms_sparse_boosting(spark, sample.folder, trees=30, output_dir=output), "message_id"
