@@ -28,7 +28,11 @@ from tabloom.jobs.credit.preparation import (
     credit_stratified_folds,
     credit_stratified_split,
 )
-from tabloom.jobs.credit.readable_tree import credit_multiway_pruned_tree
+from tabloom.jobs.credit.readable_tree import (
+    credit_boosted_multiway_trees,
+    credit_multiway_pruned_tree,
+    credit_winnowed_tree,
+)
 from tabloom.jobs.credit.scoring import credit_new_loan_scoring
 from tabloom.jobs.credit.sparse_matrix import credit_sparse_boosting
 from tabloom.jobs.credit.trees import (
@@ -42,6 +46,7 @@ from tabloom.jobs.credit.trees import (
 __all__ = [
     "credit_adaboost",
     "credit_bagged_trees",
+    "credit_boosted_multiway_trees",
     "credit_boosted_trees",
     "credit_boosting_auc_tuning",
     "credit_boosting_grid_search",
@@ -68,4 +73,5 @@ __all__ = [
     "credit_tree_cross_validation",
     "credit_tree_grid_search",
     "credit_tree_random_search",
+    "credit_winnowed_tree",
 ]

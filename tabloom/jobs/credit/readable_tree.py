@@ -1,12 +1,19 @@
-"""Explain loan default with one tree that is small enough to read."""
+"""Explain loan default with trees that are small enough to read."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.functions.randomness import DEFAULT_SEED
-from tabloom.jobs.credit.loans import DEFAULT, PREDICTORS, split_loans
-from tabloom.models.trees.multiway import PESSIMISM, MultiwayTree
+from tabloom.jobs.credit.loans import (
+    DEFAULT,
+    PREDICTORS,
+    SPLIT_COLUMNS,
+    publish_holdout,
+    split_loans,
+)
+from tabloom.models.trees.multiway import PESSIMISM, Limits, MultiwayTree
+from tabloom.models.trees.trials import Trials, fit_trials
 from tabloom.operators.reports import report_classifier
 from tabloom.operators.splits import held_out, training
 from tabloom.plans.concurrency import run_together
@@ -42,3 +49,56 @@ def credit_multiway_pruned_tree(
         report_classifier(run, run.write("test_predictions", DEFAULT.with_verdict(scored)), DEFAULT)
         nodes = tree.node_table(spark).withColumnRenamed("weight_positive", "weight_yes")
         return run.write("nodes", nodes)
+
+
+def credit_boosted_multiway_trees(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trials: int = 10,
+    winnow: bool = False,
+    min_share: float = 0.01,
+    max_depth: int = 6,
+    seed: int = DEFAULT_SEED,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Each loan's chance of default by the vote of boosted, pruned trees of many-way splits.
+
+    They are grown on nine tenths of the loans. The run has the report on the rest, each tree's
+    nodes, its errors beside those of the vote so far, and how often each predictor is consulted.
+    """
+    loans = split_loans(spark, data_dir, seed)
+    setting = Trials(trials, winnow, Limits(min_share=min_share, max_depth=max_depth))
+    with Run(spark, "credit_boosted_multiway_trees", output_dir) as run:
+        _publish_trials(run, loans, setting, seed)
+        return run.read("predictions")
+
+
+def credit_winnowed_tree(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_share: float = 0.002,
+    seed: int = DEFAULT_SEED,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Which loan predictors a readable tree can do without, and how often it consults the others.
+
+    A trial tree on half of the training loans is judged on the other half with each predictor
+    hidden in turn. The final tree is grown on those that are kept, and its subtrees may be raised.
+    The run has its nodes, every loan's chance of default and the report on the test loans.
+    """
+    setting = Trials(trees=1, winnow=True, limits=Limits(min_share=min_share))
+    with Run(spark, "credit_winnowed_tree", output_dir) as run:
+        _publish_trials(run, split_loans(spark, data_dir, seed), setting, seed)
+        return run.read("winnowing").join(run.read("usage"), "feature")
+
+
+def _publish_trials(run: Run, loans: DataFrame, setting: Trials, seed: int) -> None:
+    fit = fit_trials(training(loans), "loan_id", PREDICTORS, DEFAULT.truth(), setting, seed)
+    nodes = fit.vote.node_table(run.spark).withColumnRenamed("weight_positive", "weight_yes")
+    run.save_model("model", fit.vote)
+    run.report(nodes=nodes, trials=fit.trial_table(run.spark), usage=fit.usage_table(run.spark))
+    if fit.winnowing:
+        run.report(winnowing=fit.winnowing.table(run.spark))
+    publish_holdout(run, fit.vote.with_probability(loans, DEFAULT.score, SPLIT_COLUMNS))

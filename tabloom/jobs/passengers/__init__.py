@@ -21,6 +21,7 @@ from tabloom.jobs.passengers.survival import (
     passenger_stepwise_selection,
     passenger_surrogate_tree,
     passenger_survival_tree,
+    passenger_tree_complexity,
 )
 from tabloom.jobs.passengers.workbooks import load_passenger_workbooks
 
@@ -42,4 +43,5 @@ __all__ = [
     "passenger_survival_rates",
     "passenger_survival_tree",
     "passenger_title_lumping",
+    "passenger_tree_complexity",
 ]

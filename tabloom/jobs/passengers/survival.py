@@ -11,6 +11,7 @@ from tabloom.functions.numbers import all_finite
 from tabloom.functions.randomness import DEFAULT_SEED, random_uniform
 from tabloom.jobs.passengers.features import is_child, with_known_fate
 from tabloom.models.logistic import coefficient_table, stepwise_selection
+from tabloom.models.trees.complexity import PruningPath
 from tabloom.models.trees.growing import Growth, grow
 from tabloom.models.trees.permutation import PermutationImportance
 from tabloom.models.trees.relevance import MIN_LEAF_SHARE, find_relevant_features
@@ -18,6 +19,7 @@ from tabloom.models.trees.surrogates import SurrogateTree
 from tabloom.models.trees.training import MAX_BINS, TrainingSet
 from tabloom.operators.encoding import observed_levels
 from tabloom.operators.imputation import fill_with_mean, flag_missing
+from tabloom.operators.splits import assign_folds
 from tabloom.plans.materialize import checkpoint, small_table
 from tabloom.sources.runs import Run
 from tabloom.sources.tables import read_table
@@ -75,13 +77,42 @@ def passenger_surrogate_tree(
     passengers = read_table(spark, data_dir, "passengers")
     known, survived = with_known_fate(passengers), F.col("survived") == 1
     tree = SurrogateTree.fit(known, "passenger_id", TREE_PREDICTORS, survived, max_depth, min_leaf)
-    leaves = tree.with_leaf(passengers, ["passenger_id", "survived"])
     with Run(spark, "passenger_surrogate_tree", output_dir) as run:
-        run.save_model("tree", tree)
-        run.report(leaves=leaves.withColumnRenamed("positive_share", "survival_rate"))
-        run.report(importances=tree.importance_table(spark))
-        splits = tree.split_table(spark).withColumnRenamed("n_positive", "n_survived")
-        return run.write("splits", splits)
+        return _publish_tree(run, tree, passengers)
+
+
+def passenger_tree_complexity(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folds: int = 10,
+    max_depth: int = 10,
+    min_leaf: int = 7,
+    std_errors: float = 1.0,
+    seed: int = DEFAULT_SEED,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """How large the survival tree should be: the cross-validated error of each size worth trying.
+
+    The smallest tree within `std_errors` standard errors of the least error is chosen. The run has
+    its splits and surrogates, every passenger's leaf in it and each feature's importance.
+    """
+    passengers = read_table(spark, data_dir, "passengers")
+    known = assign_folds(with_known_fate(passengers), "passenger_id", folds, seed, ["survived"])
+    survived, limits = F.col("survived") == 1, {"max_depth": max_depth, "min_leaf": min_leaf}
+    path = PruningPath.fit(known, "passenger_id", TREE_PREDICTORS, survived, folds, **limits)
+    with Run(spark, "passenger_tree_complexity", output_dir) as run:
+        _publish_tree(run, path.pruned(path.chosen(std_errors)), passengers)
+        return run.write("path", path.table(spark, std_errors))
+
+
+def _publish_tree(run: Run, tree: SurrogateTree, passengers: DataFrame) -> DataFrame:
+    leaves = tree.with_leaf(passengers, ["passenger_id", "survived"])
+    run.save_model("tree", tree)
+    run.report(leaves=leaves.withColumnRenamed("positive_share", "survival_rate"))
+    run.report(importances=tree.importance_table(run.spark))
+    splits = tree.split_table(run.spark).withColumnRenamed("n_positive", "n_survived")
+    return run.write("splits", splits)
 
 
 def passenger_stepwise_selection(

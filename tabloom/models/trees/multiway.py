@@ -7,10 +7,10 @@ well. Each level takes one pass.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +33,38 @@ def estimated_errors[T: (np.ndarray, float)](weight: T, errors: T, z: float = PE
     return weight * (errors + z * z / 2 + z * np.sqrt(variance + z * z / 4)) / (weight + z * z)
 
 
+@dataclass(frozen=True)
+class Limits:
+    """What `MultiwayTree.grow` takes to end a tree's growth and to form its branches."""
+
+    min_cases: float = 2
+    min_share: float = 0.002
+    max_depth: int = 12
+    group_levels: bool = True
+
+
+class Arrival(NamedTuple):
+    """The rows of a block that reach the node `at`, and the weights that they bring."""
+
+    at: int
+    rows: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def at_root(cls, weights: np.ndarray) -> "Arrival":
+        rows = np.flatnonzero(weights)
+        return cls(0, rows, weights[rows].astype(float))
+
+    def by_class(self, block: Block) -> np.ndarray:
+        """The weights as one line per class."""
+        return self.weights * (block["positive"][self.rows] == [[False], [True]])
+
+
+def equal_weights(block: Block) -> np.ndarray:
+    """Every row counts once."""
+    return np.ones(len(block["positive"]))
+
+
 @dataclass(frozen=True)
 class Node:
     """The training weight of both classes, and for an inner node its split.
@@ -81,10 +113,10 @@ class MultiwayTree:
         key: str,
         predictors: Sequence[str],
         is_positive: Column,
-        min_cases: float = 2,
-        min_share: float = 0.002,
-        max_depth: int = 12,
-        group_levels: bool = True,
+        min_cases: float = Limits.min_cases,
+        min_share: float = Limits.min_share,
+        max_depth: int = Limits.max_depth,
+        group_levels: bool = Limits.group_levels,
     ) -> Self:
         """Grow an unpruned tree on all rows, trying every threshold.
 
@@ -95,19 +127,38 @@ class MultiwayTree:
         unless their class shares differ by more than chance.
         """
         with ValueScan(df, key, predictors, is_positive) as scan:
-            criterion = _Information(max(min_cases, min_share * scan.rows), group_levels)
-            positives = scan.blocks.total(lambda block: block["positive"].sum()) or 0
-            nodes, level = [Node(float(scan.rows - positives), float(positives))], [0]
-            for _ in range(max_depth):
-                if not (level := [at for at in level if criterion.may_split(nodes[at])]):
-                    break
-                reach, first_child = partial(cls(scan.features, nodes)._reach, level), len(nodes)
-                for at, options in zip(level, scan.divisions(reach, len(level), criterion)):
-                    if best := _best_ratio(options, nodes[at].weight):
-                        nodes[at], children = _divided(nodes[at], best, len(nodes))
-                        nodes += children
-                level = range(first_child, len(nodes))
-            return cls(scan.features, nodes)
+            return cls.grow_on(scan, Limits(min_cases, min_share, max_depth, group_levels))
+
+    @classmethod
+    def grow_on(
+        cls,
+        scan: ValueScan,
+        limits: Limits,
+        weigh: Callable[[Block], np.ndarray] = equal_weights,
+        ignored: Collection[int] = (),
+    ) -> Self:
+        """`grow` on scanned rows that start with the given weights, without some features."""
+
+        def class_weights(block: Block) -> np.ndarray:
+            return np.bincount(block["positive"], weigh(block), 2)
+
+        root = Node(*scan.blocks.total(class_weights).tolist()) if scan.rows else Node(0.0, 0.0)
+        min_weight = max(limits.min_cases, limits.min_share * root.weight)
+        criterion, nodes, level = _Information(min_weight, limits.group_levels), [root], [0]
+        for _ in range(limits.max_depth):
+            if not (level := [at for at in level if criterion.may_split(nodes[at])]):
+                break
+            reach, first_child = partial(cls(scan.features, nodes)._reach, level, weigh), len(nodes)
+            for at, options in zip(level, scan.divisions(reach, len(level), criterion, ignored)):
+                if best := _best_ratio(options, nodes[at].weight):
+                    nodes[at], children = _divided(nodes[at], best, len(nodes))
+                    nodes += children
+            level = range(first_child, len(nodes))
+        return cls(scan.features, nodes)
+
+    @property
+    def n_leaves(self) -> int:
+        return sum(not node.children for node in self.nodes)
 
     def pruned(self, z: float = PESSIMISM) -> Self:
         """The tree with a leaf for each subtree that isn't expected to make fewer errors."""
@@ -132,14 +183,18 @@ class MultiwayTree:
         """
 
         def score(block: Block) -> list[np.ndarray]:
-            values = self.features.values(block)
-            chances = np.zeros(values.shape[1])
-            for at, (rows, weights) in self._leaves(values).items():
-                chances[rows] += weights * self.nodes[at].positive / (self.nodes[at].weight or 1)
-            return [chances.clip(0, 1)]
+            return [self.chances(self.features.values(block))]
 
         return with_computed(df, self.features.inputs(), score, f"{name} double", keep)
 
+    def chances(self, values: np.ndarray) -> np.ndarray:
+        """`with_probability` for the values of one block."""
+        chances = np.zeros(values.shape[1])
+        for at, rows, weights in self.walk(values, Arrival.at_root(np.ones(len(chances)))):
+            if not (node := self.nodes[at]).children:
+                chances[rows] += weights * node.positive / (node.weight or 1)
+        return chances.clip(0, 1)
+
     def node_table(self, spark: SparkSession) -> DataFrame:
         """One row per node, with the test that leads into it, its weights and expected errors."""
 
@@ -163,25 +218,26 @@ class MultiwayTree:
         )
         return small_table(spark, rows(), schema)
 
-    def _leaves(self, values: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        """Per leaf that rows of a block reach: those rows and the weights that they arrive with."""
-        arrived = {0: (np.arange(values.shape[1]), np.ones(values.shape[1]))}
-        for at, node in enumerate(self.nodes):
-            if node.children and at in arrived:
-                rows, weights = arrived.pop(at)
+    def walk(self, values: np.ndarray, start: Arrival) -> Iterator[Arrival]:
+        """What arrives at `start` and at each node below it that rows reach, parents first."""
+        waiting = [start]
+        while waiting:
+            at, rows, weights = arrival = waiting.pop()
+            yield arrival
+            if (node := self.nodes[at]).children:
                 branches = node.branches(values[node.feature, rows])
                 for branch, (child, share) in enumerate(zip(node.children, node.shares)):
                     parts = np.where(branches < 0, share, branches == branch)
                     if len(going := np.flatnonzero(parts)):
-                        arrived[child] = rows[going], weights[going] * parts[going]
-        return arrived
-
-    def _reach(self, level: list[int], block: Block) -> Reached:
-        arrived = self._leaves(block["values"])
-        for place, at in enumerate(level):
-            if at in arrived:
-                rows, weights = arrived[at]
-                yield place, rows, weights * (block["positive"][rows] == [[False], [True]])
+                        waiting.append(Arrival(child, rows[going], weights[going] * parts[going]))
+
+    def _reach(
+        self, level: list[int], weigh: Callable[[Block], np.ndarray], block: Block
+    ) -> Reached:
+        places = {at: place for place, at in enumerate(level)}
+        for arrival in self.walk(block["values"], Arrival.at_root(weigh(block))):
+            if arrival.at in places:
+                yield places[arrival.at], arrival.rows, arrival.by_class(block)
 
 
 def _best_ratio(options: list[Division], weight: float) -> Division | None:

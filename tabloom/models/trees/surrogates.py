@@ -2,12 +2,14 @@
 
 A node's primary split is chosen on the rows that have its feature. Every other feature then gets
 the split that best imitates it, and a row without the primary's feature follows the best imitation
-that it can. So no row is dropped and no value is made up. A level takes two passes.
+that it can. So no row is dropped and no value is made up. A level takes two passes, which the
+trees of a cross-validation share.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
 from typing import Self
 
 import numpy as np
@@ -54,6 +56,10 @@ class Fork:
     splits: list[Split]
     known: list[int]
 
+    @classmethod
+    def of(cls, node: int, division: Division) -> Self:
+        return cls(node, [Split.of(division)], division.sums.sum(axis=1).astype(int).tolist())
+
     def sides(self, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Each row's side by the first split whose value it has, or else the larger side."""
         sides = np.full(len(rows), -1)
@@ -92,29 +98,62 @@ class SurrogateTree:
         `min_gain`. A surrogate's agreement counts the node's rows with both values known that it
         routes like the primary; it is kept if that beats sending them all to the larger side.
         """
-        primary = _Gini(max(min_leaf, 1))
         with ValueScan(df, key, predictors, is_positive) as scan:
-            tree, level = cls(scan.features, [], np.zeros((1, 2), int)), [1]
-            while level and level[0].bit_length() <= min(max_depth, MAX_DEPTH):
-                options = scan.divisions(partial(tree._by_class, level), len(level), primary)
-                forks = [
-                    Fork(node, [Split.of(best)], best.sums.sum(axis=1).astype(int).tolist())
-                    for node, own in zip(level, options)
-                    if own and (best := max(own, key=_score)).score > min_gain * scan.rows
-                ]
-                if forks and surrogates:
-                    by_side = partial(tree._by_side, forks)
-                    options = scan.divisions(by_side, len(forks), _Agreement())
-                    forks = [_with_surrogates(*each, surrogates) for each in zip(forks, options)]
-                tree = replace(tree, forks=tree.forks + forks)
-                level = [2 * fork.node + side for fork in forks for side in (0, 1)]
-            return replace(tree, counts=scan.blocks.total(tree._count)) if scan.rows else tree
+            return cls.fit_folds(scan, 0, max_depth, min_leaf, min_gain, surrogates)[0]
+
+    @classmethod
+    def fit_folds(
+        cls,
+        scan: ValueScan,
+        folds: int,
+        max_depth: int = 6,
+        min_leaf: int = 20,
+        min_gain: float = 1e-4,
+        surrogates: int = 5,
+    ) -> list[Self]:
+        """The tree that `fit` gives on all rows, then those that it gives without each fold."""
+        trees = [cls(scan.features, [], np.zeros((1, 2), int))] * (folds + 1)
+        if not scan.rows:
+            return trees
+        sizes = scan.rows - (scan.blocks.total(partial(_fold_sizes, folds)) if folds else 0)
+        least_gains, primary = min_gain * np.atleast_1d(sizes), _Gini(max(min_leaf, 1))
+        level = [(fold, 1) for fold in range(folds + 1)]
+        while level and level[0][1].bit_length() <= min(max_depth, MAX_DEPTH):
+            options = scan.divisions(partial(_by_class, trees, level), len(level), primary)
+            forks = {
+                (fold, node): Fork.of(node, best)
+                for (fold, node), own in zip(level, options)
+                if own and (best := max(own, key=_score)).score > least_gains[fold]
+            }
+            options = [[]] * len(forks)
+            if forks and surrogates:
+                options = scan.divisions(partial(_by_side, trees, forks), len(forks), _Agreement())
+            grown = [list(tree.forks) for tree in trees]
+            for ((fold, _), fork), own in zip(forks.items(), options):
+                grown[fold].append(_with_surrogates(fork, own, surrogates))
+            trees = [replace(tree, forks=own) for tree, own in zip(trees, grown)]
+            level = [(fold, 2 * node + side) for fold, node in forks for side in (0, 1)]
+
+        def count(block: Block) -> list[np.ndarray]:
+            return [tree.count(block, block["fold"] != fold) for fold, tree in enumerate(trees)]
+
+        return [replace(tree, counts=own) for tree, own in zip(trees, scan.blocks.total(count))]
 
     @property
     def nodes(self) -> list[int]:
         """The numbers of all nodes, rising."""
         return [1, *(2 * fork.node + side for fork in self.forks for side in (0, 1))]
 
+    def keeping(self, inner: Collection[int]) -> Self:
+        """The tree that splits only at the `inner` nodes, among which are all their ancestors."""
+        smaller = replace(self, forks=[fork for fork in self.forks if fork.node in inner])
+        return replace(smaller, counts=self.counts[np.searchsorted(self.nodes, smaller.nodes)])
+
+    def count(self, block: Block, is_counted: np.ndarray) -> np.ndarray:
+        """What `counts` would be for some rows of a scanned block."""
+        members = self._members(block["values"], np.flatnonzero(is_counted)).values()
+        return np.array([(len(rows), block["positive"][rows].sum()) for rows in members])
+
     def with_leaf(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns `keep`, each row's `leaf` and that leaf's `positive_share` in training."""
         shares = self.counts[:, 1] / np.where(self.counts[:, 0] > 0, self.counts[:, 0], np.nan)
@@ -122,7 +161,7 @@ class SurrogateTree:
         def locate(block: Block) -> list[np.ndarray]:
             values = self.features.values(block)
             leaf = np.ones(values.shape[1], np.int64)
-            for node, rows in self._members(values).items():
+            for node, rows in self._members(values, np.arange(len(leaf))).items():
                 leaf[rows] = node
             return [leaf, shares[np.searchsorted(self.nodes, leaf)]]
 
@@ -166,29 +205,39 @@ class SurrogateTree:
         rows = zip(self.features.names, importances)
         return small_table(spark, rows, "feature string, importance double")
 
-    def _members(self, values: np.ndarray) -> dict[int, np.ndarray]:
-        """The rows of a block that reach each node, parents first."""
-        members = {1: np.arange(values.shape[1])}
+    def _members(self, values: np.ndarray, entering: np.ndarray) -> dict[int, np.ndarray]:
+        """Those of a block's `entering` rows that reach each node, parents first."""
+        members = {1: entering}
         for fork in self.forks:
             rows = members[fork.node]
             sides = fork.sides(values, rows)
             members |= {2 * fork.node + side: rows[sides == side] for side in (0, 1)}
         return members
 
-    def _count(self, block: Block) -> np.ndarray:
-        members = self._members(block["values"]).values()
-        return np.array([(len(rows), block["positive"][rows].sum()) for rows in members])
 
-    def _by_class(self, level: list[int], block: Block) -> Reached:
-        members = self._members(block["values"])
-        for place, rows in enumerate(map(members.get, level)):
-            yield place, rows, block["positive"][rows] == [[False], [True]]
+def _fold_sizes(folds: int, block: Block) -> np.ndarray:
+    return np.bincount(block["fold"], minlength=folds + 1)
 
-    def _by_side(self, forks: list[Fork], block: Block) -> Reached:
-        members = self._members(block["values"])
-        for place, fork in enumerate(forks):
-            rows = members[fork.node]
-            yield place, rows, fork.splits[0].sides(block["values"], rows) == [[0], [1]]
+
+def _training_rows(
+    trees: list[SurrogateTree], level: Iterable[tuple[int, int]], block: Block
+) -> Iterator[np.ndarray]:
+    """For each fold and node, the rows outside the fold that reach that node of its tree."""
+    for fold, own in groupby(level, lambda place: place[0]):
+        members = trees[fold]._members(block["values"], np.flatnonzero(block["fold"] != fold))
+        yield from (members[node] for _, node in own)
+
+
+def _by_class(trees: list[SurrogateTree], level: list[tuple[int, int]], block: Block) -> Reached:
+    for place, rows in enumerate(_training_rows(trees, level, block)):
+        yield place, rows, block["positive"][rows] == [[False], [True]]
+
+
+def _by_side(
+    trees: list[SurrogateTree], forks: dict[tuple[int, int], Fork], block: Block
+) -> Reached:
+    for place, (fork, rows) in enumerate(zip(forks.values(), _training_rows(trees, forks, block))):
+        yield place, rows, fork.splits[0].sides(block["values"], rows) == [[0], [1]]
 
 
 def _score(division: Division) -> float:

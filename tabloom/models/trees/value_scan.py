@@ -7,7 +7,7 @@ best division per node comes back.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
@@ -98,8 +98,18 @@ class Criterion(Protocol):
 class ValueScan:
     """Labelled rows, cached with their exact values. Use it as a context manager."""
 
-    def __init__(self, df: DataFrame, key: str, predictors: Sequence[str], is_positive: Column):
-        """String predictors are categories, where null is unknown. So is a number if not finite."""
+    def __init__(
+        self,
+        df: DataFrame,
+        key: str,
+        predictors: Sequence[str],
+        is_positive: Column,
+        fold: Column | None = None,
+    ):
+        """String predictors are categories, where null is unknown. So is a number if not finite.
+
+        A block has the `values`, whether each row is `positive`, and its `fold`, counted from 1.
+        """
         kinds = dict(df.dtypes)
         categories = [name for name in predictors if kinds[name] == "string"]
         numbers = [name for name in predictors if name not in categories]
@@ -110,6 +120,7 @@ class ValueScan:
         self._borders = [borders.get(name, np.zeros(0)) for name in predictors]
 
         columns = {"key": as_column(key), "positive": is_positive, **self.features.inputs()}
+        columns["fold"] = F.lit(1) if fold is None else fold
         inputs = df.select(*[column.alias(name) for name, column in columns.items()])
         prepare = partial(_prepare, self.features)
         self.blocks = CachedBlocks(inputs, "key", self.rows, ROWS_PER_TASK, prepare)
@@ -121,11 +132,15 @@ class ValueScan:
         self.blocks.close()
 
     def divisions(
-        self, reach: Callable[[Block], Reached], nodes: int, criterion: Criterion
+        self,
+        reach: Callable[[Block], Reached],
+        nodes: int,
+        criterion: Criterion,
+        ignored: Collection[int] = (),
     ) -> list[list[Division]]:
         """One pass: for each of the open nodes, the best division by each feature that has one.
 
-        Of equally good thresholds the lowest wins.
+        Of equally good thresholds the lowest wins. The `ignored` features aren't measured.
         """
         slices = [feature for feature, own in enumerate(self._borders) for _ in range(len(own) + 1)]
         is_category = [name in self.features.levels for name in self.features.names]
@@ -135,7 +150,7 @@ class ValueScan:
             best = dict(search(slices[key], cells, criterion))
             return np.bincount(cells.node, minlength=nodes), best
 
-        measure = partial(_measure, reach, nodes, self._borders)
+        measure = partial(_measure, reach, nodes, self._borders, ignored)
         searched = self.blocks.exchange(measure, _merge, finish, len(slices))
         distinct = np.zeros((len(is_category), nodes), int)
         found: list[dict[int, Division]] = [{} for _ in range(nodes)]
@@ -175,12 +190,19 @@ class _Cells(NamedTuple):
 
 
 def _measure(
-    reach: Callable[[Block], Reached], nodes: int, borders: list[np.ndarray], block: Block
+    reach: Callable[[Block], Reached],
+    nodes: int,
+    borders: list[np.ndarray],
+    ignored: Collection[int],
+    block: Block,
 ) -> Iterator[tuple[int, _Cells]]:
     places, members, weights = zip((0, np.zeros(0, int), np.zeros((2, 0))), *reach(block))
     node = np.repeat(places, list(map(len, members)))
     rows, weights, key = np.concatenate(members), np.hstack(weights), 0
-    for line, own_borders in zip(block["values"], borders):
+    for feature, (line, own_borders) in enumerate(zip(block["values"], borders)):
+        if feature in ignored:
+            key += len(own_borders) + 1
+            continue
         values = line[rows]
         known = np.flatnonzero(~np.isnan(values))
         known = known[np.argsort(values[known])]
@@ -221,7 +243,8 @@ def _best_groups(feature: int, cells: _Cells, criterion: Criterion) -> Iterator[
 
 
 def _prepare(features: Features, block: Block) -> Block:
-    return {"values": features.values(block), "positive": block["positive"].astype(bool)}
+    positive = block["positive"].astype(bool)
+    return {"values": features.values(block), "positive": positive, "fold": block["fold"]}
 
 
 def _levels(df: DataFrame, categories: Sequence[str]) -> dict[str, list[str]]:
