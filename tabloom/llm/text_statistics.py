@@ -8,6 +8,7 @@ from tabloom.llm.expressions import bind
 WORD = r"\S+"
 SYMBOLS = r"[#*$%&|<>]+"
 REPEAT_WINDOW = 8
+_OTHER_WHITE_SPACE = "\t\n\v\f\r"
 
 
 def text_statistics(text: Column) -> Column:
@@ -36,17 +37,39 @@ def text_statistics(text: Column) -> Column:
         return F.struct(*[value.cast("bigint").alias(name) for name, value in counts.items()])
 
     whole = F.coalesce(text, F.lit(""))
-    words = F.regexp_extract_all(whole, F.lit(WORD), 0)
+    words = _words(whole)
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD))
     return bind(F.struct(whole.alias("whole"), words.alias("words"), lines.alias("lines")), count)
 
 
+def _words(text: Column) -> Column:
+    """The matches of `WORD`. Splitting at one plain character is faster than any pattern."""
+    for character in _OTHER_WHITE_SPACE:
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def _characters_matching(text: Column, pattern: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
 
 def _repeated_words(words: Column, window: int) -> Column:
-    """Most texts have only distinct windows. In the others, sorting brings equal ones together."""
+    """Equal windows have equal hashes of every other word, which clears most texts cheaply.
+
+    The hashes can only raise a false alarm; the count itself compares the words.
+    """
+
+    def sketch(word: Column, at: Column) -> Column:
+        return F.xxhash64(word, *[F.get(words, at + shift) for shift in range(2, window, 2)])
+
+    n_windows = F.greatest(F.size(words) - window + 1, F.lit(0))
+    sketches = F.slice(F.transform(words, sketch), 1, n_windows)
+    may_repeat = F.size(F.array_distinct(sketches)) < n_windows
+    return F.when(may_repeat, _words_in_equal_windows(words, window)).otherwise(0)
+
+
+def _words_in_equal_windows(words: Column, window: int) -> Column:
+    """Unless all windows are distinct, sorting brings the equal ones together."""
     # One pattern that looks ahead from each space spells out the windows faster than slices do.
     ahead = F.lit(" (?=(" + r"\S++ " * window + "))")
     spelled = F.regexp_extract_all(F.concat_ws(" ", F.lit(""), words, F.lit("")), ahead, 1)

@@ -41,6 +41,8 @@ def test_statistics_equal_direct_counts(spark):
     pieces = ["a ", "a ", "a ", "b\n", "\n", "\r\n", " \t", "#é| ", "😀\xa0", "\x00 "]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(500)]
     texts += ["x " * 8, "x " * 9, (prose(rng, 60_000) + "\n") * 2 + "end", prose(rng, 100_000)]
+    # Windows that agree in every other word only, and each kind of white space.
+    texts += [" ".join(f"same {n}" for n in range(40)), "a\vb\fc\rd\te\x1cf\x85g\u2003h " * 4]
     rows = [*enumerate(texts), *ODD_DOCUMENTS]
     result = documents(spark, rows).select("text", text_statistics(F.col("text")))
     assert all(counts[:5] == counted(text) for text, counts in result.collect())
