@@ -6,7 +6,7 @@ bootstrap samples to themselves, can't be pruned and refuse missing values.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -17,10 +17,13 @@ from tabloom.models.trees.forest import LEAF, Forest
 from tabloom.models.trees.gains import squared_error_fall
 from tabloom.models.trees.questions import Questions
 from tabloom.models.trees.training import TrainingSet
-from tabloom.plans.blocks import Block
+from tabloom.plans.blocks import FAN_IN, Block, CachedBlocks, add
 
 # The most histogram cells of one pass; a wider level takes several passes.
 MAX_CELLS = 2**21
+# The most cells that the tasks of a pass together send to the application. Larger histograms are
+# summed and searched on the executors, and only each node's best split comes back.
+MAX_GATHERED_CELLS = 2**18
 
 CodesFor = Callable[[Block, Forest, int], np.ndarray]
 
@@ -70,14 +73,38 @@ def grow(
         for chosen in (pass_no == number for number in np.unique(pass_no)):
             structure = replace(forest, weight=np.zeros(0), total=np.zeros(0))
             measure = partial(_histograms, structure, level[chosen], tried[chosen], codes_for)
-            cells = np.array(training.blocks.total(measure), float)
-            splits = _best_splits(cells, tried[chosen], questions, growth)
+            splits = _search(training.blocks, measure, tried[chosen], questions, growth)
             forest = _with_splits(forest, level[chosen], *splits)
         may_split = (forest.weight >= growth.min_split) & (forest.depth < growth.max_depth)
         level = first_child + np.flatnonzero(may_split[first_child:])
     return forest
 
 
+def _search(
+    blocks: CachedBlocks,
+    measure: Callable[[Block], list[np.ndarray]],
+    tried: np.ndarray,
+    questions: Questions,
+    growth: Growth,
+) -> Sequence[np.ndarray]:
+    """One pass: the `_best_splits` of the nodes whose histograms `measure` gives."""
+    starts = np.append(0, questions.widths[tried].sum(axis=1).cumsum())
+    if starts[-1] * min(blocks.tasks, FAN_IN) <= MAX_GATHERED_CELLS:
+        return _best_splits(np.array(blocks.total(measure), float), tried, questions, growth)
+    bundles = min(blocks.cores, len(tried))
+    firsts = np.arange(bundles + 1) * len(tried) // bundles
+
+    def by_bundle(block: Block) -> Iterator[tuple[int, tuple]]:
+        return enumerate(zip(*(np.split(line, starts[firsts[1:-1]]) for line in measure(block))))
+
+    def choose(bundle: int, cells: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
+        own = tried[firsts[bundle] : firsts[bundle + 1]]
+        return _best_splits(np.array(cells, float), own, questions, growth)
+
+    found = blocks.exchange(by_bundle, add, choose, bundles)
+    return [np.concatenate(parts, axis=-1) for parts in zip(*found.values())]
+
+
 def _histograms(
     forest: Forest, nodes: np.ndarray, tried: np.ndarray, codes_for: CodesFor, block: Block
 ) -> list[np.ndarray]:
