@@ -1,7 +1,7 @@
 """Cross-validate many sizes of a classification tree at the price of one tree per fold."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple, Self
 
@@ -10,7 +10,7 @@ import numpy as np
 from tabloom.models.trees.forest import LEAF, Forest
 from tabloom.models.trees.growing import Growth, grow
 from tabloom.models.trees.training import TrainingSet
-from tabloom.plans.blocks import Block
+from tabloom.plans.blocks import Block, add
 
 
 class TreeSize(NamedTuple):
@@ -39,7 +39,11 @@ class PruningSearch:
         forest = grow(training, growth, range(training.folds + 1))
         counts = np.zeros((2, len(forest.tree)), np.int64)
         if training.rows:
-            counts += training.blocks.total(partial(_held_out_leaves, forest))
+            structure = replace(forest, weight=np.zeros(0), total=np.zeros(0))
+            measure, trees = partial(_held_out_leaves, structure), training.folds + 1
+            per_tree = training.blocks.exchange(measure, add, lambda _, own: own, trees)
+            for tree, own in per_tree.items():
+                counts[:, forest.tree == tree] = own
         for depth in range(forest.depth.max(), -1, -1):
             nodes = np.flatnonzero((forest.depth == depth) & (forest.question != LEAF))
             yes = forest.yes_child[nodes]
@@ -64,11 +68,11 @@ class PruningSearch:
         return (np.bincount(trees.tree[leaves], right, count) / np.where(rows, rows, np.nan))[1:]
 
 
-def _held_out_leaves(forest: Forest, block: Block) -> np.ndarray:
-    """Per class and node: the block's rows that end there in the tree that left them out."""
-    counts = np.zeros((2, len(forest.tree)), np.int32)
+def _held_out_leaves(forest: Forest, block: Block) -> Iterator[tuple[int, np.ndarray]]:
+    """For each fold's tree, per class and node: the block's rows of that fold that end there."""
     for fold in np.unique(block["fold"]):
-        rows = np.flatnonzero(block["fold"] == fold)
-        leaves = forest.descend(fold, block["codes"][fold], rows)
+        rows, nodes = np.flatnonzero(block["fold"] == fold), np.flatnonzero(forest.tree == fold)
+        leaves = nodes.searchsorted(forest.descend(fold, block["codes"][fold], rows))
+        counts = np.zeros((2, len(nodes)), np.int32)
         np.add.at(counts, (block["target"][rows].astype(int), leaves), 1)
-    return counts
+        yield int(fold), counts
