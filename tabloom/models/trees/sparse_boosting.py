@@ -1,8 +1,8 @@
 """Gradient boosting on a sparse matrix of any width (Chen and Guestrin, 2016).
 
 Rows have the lists `indices` and `values`. A pass visits only the stored entries, and each split
-learns which way the rows without its column go. Where the histograms of all columns could be too
-large for one place, they are summed and searched in bands of columns, each in a task of its own.
+learns which way the rows without its column go. Unless all tasks' histograms together are small,
+the executors sum and search them in bands of columns, and only the best splits come back.
 """
 
 import math
@@ -37,6 +37,8 @@ from tabloom.plans.blocks import Block, CachedBlocks, map_batches
 from tabloom.plans.materialize import small_table
 
 CELLS_PER_BAND = 2**16
+# The most cells that the tasks of a pass together may send to the application.
+MAX_GATHERED_CELLS = 2**16
 ENTRIES_PER_TASK = 40_000
 TREES_PER_LOSS = 10
 
@@ -118,8 +120,11 @@ class SparseBoostedTrees:
         rows_per_task = math.ceil(ENTRIES_PER_TASK * count / (count + (entries or 0)))
         trees, losses = [], []
         with CachedBlocks(inputs, "draw", count, rows_per_task, convert=to_sparse_block) as blocks:
+            most_sent = min(entries or 0, cells * blocks.tasks * 2 ** (setting.max_depth - 1))
+            is_gathered = bands == 1 and most_sent <= MAX_GATHERED_CELLS
             for number in range(1, setting.trees + 1):
-                trees.append(_Round(setting, seed % 2**31 + number, bands).grow(blocks))
+                growing = _Round(setting, seed % 2**31 + number, bands, is_gathered)
+                trees.append(growing.grow(blocks))
                 blocks.update(_with_tree, trees[-1])
                 if number % TREES_PER_LOSS == 0 or number == setting.trees:
                     losses.append((number, float(blocks.total(_summed_loss)) / count))
@@ -163,6 +168,7 @@ class _Round:
     setting: Boosting
     stream: int
     bands: int
+    is_gathered: bool
 
     def grow(self, blocks: CachedBlocks) -> SparseTree:
         tree, level = SparseTree.of_leaves(0, np.zeros(1)), np.zeros(1, int)
@@ -186,7 +192,7 @@ class _Round:
 
     def _best_splits(self, blocks: CachedBlocks, tree: SparseTree, level: np.ndarray) -> Splits:
         measure = partial(self._histogram, tree, level)
-        if self.bands == 1:
+        if self.is_gathered:
             return self._search(0, blocks.total(measure, Histogram.merge))
 
         def by_band(block: Block) -> Iterator[tuple[int, Histogram]]:
