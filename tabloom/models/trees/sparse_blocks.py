@@ -74,7 +74,8 @@ class Histogram(NamedTuple):
         Sorting by node is a radix sort that keeps the cells' order, so work is linear in entries.
         """
         places = place.astype(np.uint16).take(block["row"])
-        order = np.argsort(places, kind="stable")[: np.count_nonzero(places < nodes)]
+        entries = np.flatnonzero(places < nodes)
+        order = entries[np.argsort(places[entries], kind="stable")]
         key = places[order].astype(np.int64) << _NODE_SHIFT | block["cell"][order]
         whole = np.array([np.bincount(place, line, nodes + 1)[:nodes] for line in amounts])
         return cls(key, amounts.take(block["row"][order], axis=1), whole)._compressed()
@@ -92,6 +93,18 @@ class Histogram(NamedTuple):
         both = Histogram(key[order], sums.take(order, axis=1), self.whole + other.whole)
         return both._compressed()
 
+    def less(self, part: "Histogram") -> "Histogram":
+        """What remains without some of the rows. Sums are exact, so emptied cells vanish."""
+        rest = self.merge(Histogram(part.key, -part.sums, -part.whole))
+        return rest.select(rest.sums.any(axis=0))
+
+    def moved(self, places: np.ndarray, nodes: int) -> "Histogram":
+        """With the nodes at new, rising `places` among so many `nodes`; -1 leaves a node out."""
+        place, whole = places[self.key >> _NODE_SHIFT], np.zeros((2, nodes))
+        whole[:, places[places >= 0]] = self.whole[:, places >= 0]
+        key = place << _NODE_SHIFT | self.key & 2**_NODE_SHIFT - 1
+        return Histogram(key, self.sums, whole).select(place >= 0)
+
     def best_splits(self, least: float, ridge: float) -> Splits:
         """Try each cell as the end of the low side, with the absent entries on either side.
 

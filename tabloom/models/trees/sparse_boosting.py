@@ -2,11 +2,12 @@
 
 Rows have the lists `indices` and `values`. A pass visits only the stored entries, and each split
 learns which way the rows without its column go. Unless all tasks' histograms together are small,
-the executors sum and search them in bands of columns, and only the best splits come back.
+the executors sum and search them in bands of columns, and only the best splits come back. Of two
+sibling nodes only the lighter is measured; the other's histogram is their parent's less that one.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Self
@@ -33,13 +34,14 @@ from tabloom.models.trees.sparse_blocks import (
     least_value,
     to_sparse_block,
 )
-from tabloom.plans.blocks import Block, CachedBlocks, map_batches
+from tabloom.plans.blocks import Block, CachedBlocks, KeptSums, map_batches
 from tabloom.plans.materialize import small_table
 
 CELLS_PER_BAND = 2**16
 # The most cells that the tasks of a pass together may send to the application.
 MAX_GATHERED_CELLS = 2**16
 ENTRIES_PER_TASK = 40_000
+ENTRIES_PER_BLOCK = 2**20
 TREES_PER_LOSS = 10
 
 _LOSS = LogisticLoss()
@@ -119,12 +121,14 @@ class SparseBoostedTrees:
         inputs = rows.select(draw.alias("draw"), target.alias("target"), "indices", "values")
         rows_per_task = math.ceil(ENTRIES_PER_TASK * count / (count + (entries or 0)))
         trees, losses = [], []
-        with CachedBlocks(inputs, "draw", count, rows_per_task, convert=to_sparse_block) as blocks:
+        block_rows = rows_per_task * ENTRIES_PER_BLOCK // ENTRIES_PER_TASK
+        layout = {"convert": to_sparse_block, "block_rows": block_rows}
+        with CachedBlocks(inputs, "draw", count, rows_per_task, **layout) as blocks:
             most_sent = min(entries or 0, cells * blocks.tasks * 2 ** (setting.max_depth - 1))
             is_gathered = bands == 1 and most_sent <= MAX_GATHERED_CELLS
             for number in range(1, setting.trees + 1):
-                growing = _Round(setting, seed % 2**31 + number, bands, is_gathered)
-                trees.append(growing.grow(blocks))
+                with KeptSums(blocks, Histogram.merge, bands, is_gathered) as histograms:
+                    trees.append(_Round(setting, seed % 2**31 + number, bands).grow(histograms))
                 blocks.update(_with_tree, trees[-1])
                 if number % TREES_PER_LOSS == 0 or number == setting.trees:
                     losses.append((number, float(blocks.total(_summed_loss)) / count))
@@ -168,19 +172,22 @@ class _Round:
     setting: Boosting
     stream: int
     bands: int
-    is_gathered: bool
 
-    def grow(self, blocks: CachedBlocks) -> SparseTree:
+    def grow(self, histograms: KeptSums) -> SparseTree:
         tree, level = SparseTree.of_leaves(0, np.zeros(1)), np.zeros(1, int)
+        measured, derive = level, None
         while len(level) and tree.depth[-1] < self.setting.max_depth:
-            found = self._best_splits(blocks, tree, level)
+            best = histograms.advance(partial(self._by_band, tree, measured), derive, self._search)
+            found = reduce(Splits.better, best)
             if not tree.depth[-1]:
                 tree = replace(tree, value=self._values(found.whole))
             chosen = found.gain > self.setting.min_gain + ROUNDING
             splits = Splits(*(figures[..., chosen] for figures in found))
             sides = np.stack([splits.low, splits.whole - splits.low], axis=2).reshape(2, -1)
-            still_open = len(tree.depth) + np.flatnonzero(sides[1] >= 2 * self._least)
-            tree, level = tree.divided(level[chosen], splits, self._values(sides)), still_open
+            is_open, first_child = sides[1] >= 2 * self._least, len(tree.depth)
+            measured, derive = _next_pass(chosen, first_child, sides[1], is_open)
+            tree = tree.divided(level[chosen], splits, self._values(sides))
+            level = first_child + np.flatnonzero(is_open)
         return tree
 
     @property
@@ -190,34 +197,49 @@ class _Round:
     def _values(self, sums: np.ndarray) -> np.ndarray:
         return self.setting.learning_rate * sums[0] / (sums[1] + _LOSS.ridge)
 
-    def _best_splits(self, blocks: CachedBlocks, tree: SparseTree, level: np.ndarray) -> Splits:
-        measure = partial(self._histogram, tree, level)
-        if self.is_gathered:
-            return self._search(0, blocks.total(measure, Histogram.merge))
-
-        def by_band(block: Block) -> Iterator[tuple[int, Histogram]]:
-            histogram = measure(block)
-            band = histogram.column % self.bands
-            ends = np.bincount(band, minlength=self.bands).cumsum()
-            parts = np.split(np.argsort(band, kind="stable"), ends[:-1])
-            return enumerate(map(histogram.select, parts))
-
-        best = blocks.exchange(by_band, Histogram.merge, self._search, self.bands)
-        return reduce(Splits.better, best.values())
-
-    def _histogram(self, tree: SparseTree, level: np.ndarray, block: Block) -> Histogram:
-        places = np.full(len(tree.depth), len(level))
-        places[level] = np.arange(len(level))
+    def _by_band(
+        self, tree: SparseTree, nodes: np.ndarray, block: Block
+    ) -> Iterator[tuple[int, Histogram]]:
+        histogram = self._histogram(tree, nodes, block)
+        band = histogram.column % self.bands
+        ends = np.bincount(band, minlength=self.bands).cumsum()
+        parts = np.split(np.argsort(band, kind="stable"), ends[:-1])
+        return enumerate(map(histogram.select, parts))
+
+    def _histogram(self, tree: SparseTree, nodes: np.ndarray, block: Block) -> Histogram:
+        """The histogram with one place per entry of `nodes`, which stays empty for `LEAF`."""
+        places = np.full(len(tree.depth), len(nodes))
+        places[nodes[nodes != LEAF]] = np.flatnonzero(nodes != LEAF)
         is_offered = redraw(block["draw"], self.stream) < self.setting.row_share * 2**16
-        place = np.where(is_offered, places[tree.leaves(block)], len(level))
+        place = np.where(is_offered, places[tree.leaves(block)], len(nodes))
         amounts = np.rint(_LOSS.derivatives(block["margin"], block["target"]) / UNIT) * UNIT
-        return Histogram.of(block, place, len(level), amounts)
+        return Histogram.of(block, place, len(nodes), amounts)
 
-    def _search(self, _: int, histogram: Histogram) -> Splits:
+    def _search(self, histogram: Histogram) -> Splits:
         is_offered = redraw(histogram.column, self.stream) < self.setting.column_share * 2**16
         return histogram.select(is_offered).best_splits(self._least, _LOSS.ridge)
 
 
+def _next_pass(
+    is_split: np.ndarray, first_child: int, curvatures: np.ndarray, is_open: np.ndarray
+) -> tuple[np.ndarray, Callable[[Histogram, Histogram], Histogram]]:
+    """Each node's child to measure, or `LEAF`, and how the open children's histograms follow.
+
+    `curvatures` and `is_open` describe the children, two for each node that `is_split`.
+    """
+    lighter = 2 * np.arange(is_split.sum()) + curvatures.reshape(-1, 2).argmin(axis=1)
+    places = np.where(is_open, is_open.cumsum() - 1, -1)
+    measured, own, sibling = np.full((3, len(is_split)), LEAF)
+    measured[is_split] = np.where(is_open[lighter ^ 1], first_child + lighter, LEAF)
+    own[is_split], sibling[is_split] = places[lighter], places[lighter ^ 1]
+
+    def derive(parents: Histogram, children: Histogram) -> Histogram:
+        heavier = parents.less(children).moved(sibling, is_open.sum())
+        return heavier.merge(children.moved(own, is_open.sum()))
+
+    return measured, derive
+
+
 def _with_tree(block: Block, tree: SparseTree) -> Block:
     return block | {"margin": block["margin"] + tree.value[tree.leaves(block)]}
 
