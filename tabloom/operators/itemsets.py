@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 from decimal import Decimal
 from fractions import Fraction
 from functools import partial
-from itertools import combinations, islice, pairwise
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.numbers import fraction_sort_key
-from tabloom.plans.blocks import map_batches, summarize_batches
+from tabloom.functions.randomness import DEFAULT_SEED, random_index
+from tabloom.plans.blocks import summarize_batches, to_batch
 from tabloom.plans.materialize import checkpoint, lookup_table, small_table
 from tabloom.plans.ordering import number_rows, with_rank, with_running_totals
+from tabloom.plans.shipping import ship_library
 
 # The most item sets that are counted in one pass, and so held by the application.
 MAX_CANDIDATES = 500_000
+# A group is counted in parts of about so many baskets, and a task gets about so many items.
+BASKETS_PER_PART = 2**14
+ITEMS_PER_TASK = 2**20
+_PAIR_COUNTS = pa.schema(dict.fromkeys(["lhs_no", "rhs_no", "n_group", "n"], pa.int64()))
 
 
 def item_counts(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -149,22 +155,32 @@ def pair_rules_by_group(
     """Rules from one item to another within each non-null group, such as a store.
 
     A basket is first cut down to the items that are frequent in its group, of which there are at
-    most the mean basket size over `min_support`. Baskets are dealt to tasks by their own key, so
-    a large group is spread like any other, and only counts per pair of items leave a task.
+    most the mean basket size over `min_support`. A large group is dealt into parts by the baskets'
+    key, tasks grow in number with the table, and only counts per pair of items leave a task.
     """
+    ship_library(baskets.sparkSession)
     grouped = baskets.where(F.col(group).isNotNull())
-    sizes = grouped.groupBy(group).agg(F.count("*").alias("n_group"))
+    figures = F.count("*").alias("n_group"), F.sum(F.size("items")).alias("n_items")
+    sizes = lookup_table(grouped.groupBy(group).agg(*figures))
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil((sizes.agg(F.sum("n_items")).first()[0] or 0) / ITEMS_PER_TASK))
     is_frequent = _reaches(F.col("n_baskets"), F.col("n_group"), min_support)
     frequent = item_counts(grouped, [group]).join(sizes, group).where(is_frequent)
     frequent, _ = number_rows(checkpoint(frequent), [group, "item"], "item_no")
-    numbered_baskets = (
-        grouped.select(key, group, F.explode("items").alias("item"))
-        .join(lookup_table(frequent.select(group, "item", "item_no")), [group, "item"])
-        .repartition(key)
-        .groupBy(group, key)
-        .agg(F.collect_list("item_no").alias("items"))
-        .sortWithinPartitions(group)
-        .select(F.xxhash64(group).alias("group"), "items")
+
+    parts = F.ceil(F.col("n_group") / BASKETS_PER_PART)
+    own_part = random_index(key, parts, DEFAULT_SEED, "part").alias("part")
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
+    dealt, offered = (
+        table.repartition(tasks, group, "part").groupBy(group, "part")
+        for table in (
+            grouped.join(sizes, group).select(group, own_part, F.col(key).alias("key"), "items"),
+            frequent.select(group, every_part, "item", "item_no", "n_group"),
+        )
+    )
+    counts = dealt.cogroup(offered).applyInArrow(
+        lambda own, items: _count_pairs(own, items, min_support),
+        ", ".join(f"{name} bigint" for name in _PAIR_COUNTS.names),
     )
 
     def side(name: str, *more: str) -> DataFrame:
@@ -172,30 +188,39 @@ def pair_rules_by_group(
         return columns.toDF(f"{name}_no", name, f"n_{name}", *more)
 
     return (
-        map_batches(numbered_baskets, _count_pairs, "lhs_no bigint, rhs_no bigint, n bigint")
-        .groupBy("lhs_no", "rhs_no")
+        counts.repartition(tasks, "lhs_no", "rhs_no")
+        .groupBy("lhs_no", "rhs_no", "n_group")
         .agg(F.sum("n").alias("n_baskets"))
+        .where(is_frequent)
         .selectExpr("n_baskets", "stack(2, lhs_no, rhs_no, rhs_no, lhs_no) AS (lhs_no, rhs_no)")
         .join(side("lhs", group, "n_group"), "lhs_no")
-        .where(is_frequent & _reaches(F.col("n_baskets"), F.col("n_lhs"), min_confidence))
+        .where(_reaches(F.col("n_baskets"), F.col("n_lhs"), min_confidence))
         .join(side("rhs"), "rhs_no")
         .select(group, "lhs", "rhs", "n_baskets", *_rule_measures(F.col("n_group")))
     )
 
 
-def _count_pairs(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
-    """For each group's run of baskets: how often two items meet, as a matrix product."""
-    groups = batch["group"].to_numpy()
-    borders = [0, *np.flatnonzero(groups[1:] != groups[:-1]) + 1, len(groups)]
-    for start, end in pairwise(borders):
-        run = batch["items"][start:end]
-        items, column = np.unique(run.flatten().to_numpy(), return_inverse=True)
-        holds = np.zeros((len(items), len(run)), np.float32)
-        holds[column, pc.list_parent_indices(run).to_numpy()] = 1
-        for first in range(0, len(items), 1024):
-            together = np.triu(holds[first : first + 1024] @ holds.T, first + 1)
-            left, right = np.nonzero(together)
-            yield [items[first + left], items[right], together[left, right]]
+def _count_pairs(baskets: pa.Table, frequent: pa.Table, min_support: float) -> pa.Table:
+    """For one part of a group: how often two frequent items meet, as a matrix product.
+
+    A pair is left out if it would lack the support even with all baskets of the other parts.
+    """
+    if not len(baskets) or not len(frequent):
+        return _PAIR_COUNTS.empty_table()
+    frequent, items = frequent.sort_by("item_no"), baskets["items"].combine_chunks()
+    numbers, n_group = frequent["item_no"].to_numpy(), frequent["n_group"][0].as_py()
+    item = pc.index_in(items.flatten(), frequent["item"]).fill_null(len(numbers)).to_numpy()
+    basket = baskets["key"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+    holds = np.zeros((len(numbers) + 1, len(baskets)), np.float32)
+    holds[item, basket[pc.list_parent_indices(items).to_numpy()]] = 1
+    least = max(math.floor(min_support * n_group) - (n_group - len(baskets)), 1)
+    holds, found = holds[:-1], []
+    for first in range(0, len(numbers), 1024):
+        together = np.triu(holds[first : first + 1024] @ holds.T, first + 1)
+        left, right = np.nonzero(together >= least)
+        pairs = numbers[first + left], numbers[right], np.full(len(left), n_group)
+        found.append(to_batch([*pairs, together[left, right]], _PAIR_COUNTS))
+    return pa.Table.from_batches(found)
 
 
 def pair_lifts(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
