@@ -46,9 +46,9 @@ def train_word_vectors(
         yield [block["id"], random_directions(block["draw"])]
 
     # Repeated products turn random directions towards the leading ones (Halko et al., 2011).
-    basis = map_blocks(wanted.select("id", "draw"), start, VECTORS)
-    for transposed in (True, False, True):
-        basis = matrix.times(basis, transposed)
+    turned = map_blocks(wanted.select("id", "draw"), start, VECTORS)
+    for _ in range(2):
+        basis, turned = matrix.round_trip(turned, dimensions)
     orthonormal = _orthonormalising(basis, dimensions)
 
     def embed(batch: pa.RecordBatch) -> Iterator[list]:
@@ -60,7 +60,7 @@ def train_word_vectors(
         vectors[alone] = random_directions(batch["draw"].to_numpy()[alone])
         yield [batch["word"], batch["n"], vectors / np.linalg.norm(vectors, axis=1, keepdims=True)]
 
-    rows = wanted.join(matrix.times(basis), "id", "left")
+    rows = wanted.join(turned, "id", "left")
     return map_batches(rows, embed, "word string, n bigint, embedding array<float>")
 
 

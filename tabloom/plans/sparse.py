@@ -13,6 +13,9 @@ from tabloom.plans.materialize import stage
 from tabloom.plans.shipping import ship_library
 
 TILE_SIDE = 2**14
+# In a round trip, a task holds about so many entries, and so many values on each side.
+ENTRIES_PER_TASK = 2**21
+VALUES_PER_TASK = 2**24
 ENTRIES_AT_ONCE = 2**11
 VECTORS = "id bigint, vector array<float>"
 _VECTORS = pa.schema({"id": pa.int64(), "vector": pa.list_(pa.float32())})
@@ -30,7 +33,7 @@ class SparseMatrix:
         bands = max(math.ceil(side / TILE_SIDE), math.isqrt(cores) + 1)
         tile = {f"{name}_band": F.col(name) % bands for name in ("row", "column")}
         self._entries = stage(entries.withColumns(tile))
-        self._bands = bands
+        self._bands, self._side = bands, side
 
     def times(self, vectors: DataFrame, transposed: bool = False) -> DataFrame:
         """The product with one `vector` per `id`, laid out alike. Zero rows may be left out."""
@@ -43,6 +46,59 @@ class SparseMatrix:
         banded = parts.withColumn("band", F.col("id") % self._bands**2)
         return stage(banded.groupBy("band").applyInArrow(_add_parts, VECTORS))
 
+    def round_trip(self, vectors: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+        """The transposed product with vectors of that `width`, and the matrix times that product.
+
+        With more columns than a tile has, tasks take whole columns and make both products at once,
+        so the many vectors in between travel only if they are read. Where the rows' vectors are too
+        large for a task, each task takes a slice of their positions.
+        """
+        if self._side <= TILE_SIDE:
+            there = self.times(vectors, transposed=True)
+            return there, self.times(there)
+        slices = max(math.ceil(vectors.count() * width / VALUES_PER_TASK), 1)
+        span = math.ceil(width / slices)
+        loads = self._entries.count() / ENTRIES_PER_TASK, self._side * span / VALUES_PER_TASK
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        bands = max(math.ceil(max(loads)), math.isqrt(cores) + 1)
+        band = (F.col("column") % bands).alias("band")
+        start = F.explode(F.sequence(F.lit(0), F.lit(width - 1), F.lit(span))).alias("start")
+        entries = self._entries.select(band, start, "row", "column", "value")
+        needed = stage(self._entries.select(band, F.col("row").alias("id")).distinct())
+        needed = needed.join(vectors, "id").select("*", start)
+        needed = needed.withColumn("vector", F.slice("vector", F.col("start") + 1, span))
+        entries, needed = (
+            side.repartition(bands * slices, "band", "start").groupBy("band", "start")
+            for side in (entries, needed)
+        )
+
+        def product(and_back: bool) -> DataFrame:
+            parts = entries.cogroup(needed).applyInArrow(
+                lambda sparse, dense: _multiply_slice(sparse, dense, and_back),
+                f"{VECTORS}, start int",
+            )
+            banded = parts.withColumn("band", F.col("id") % (4 * bands * slices))
+            banded = banded.repartition(bands * slices, "band").groupBy("band")
+            return banded.applyInArrow(lambda own: _add_slices(own, width), VECTORS)
+
+        return product(and_back=False), stage(product(and_back=True))
+
+
+def _multiply_slice(entries: pa.Table, vectors: pa.Table, and_back: bool) -> pa.Table:
+    product = _multiply(entries.rename_columns({"column": "own", "row": "id"}), vectors)
+    if and_back:
+        product = _multiply(entries.rename_columns({"row": "own", "column": "id"}), product)
+    return product.append_column("start", pa.repeat(entries["start"][0], len(product)))
+
+
+def _add_slices(parts: pa.Table, width: int) -> pa.Table:
+    ids, starts = np.unique(parts["id"]), parts["start"].to_numpy()
+    sums = np.zeros((len(ids), width), np.float32)
+    for start in np.unique(starts):
+        own = to_block(_add_parts(parts.filter(starts == start)))
+        sums[ids.searchsorted(own["id"]), start : start + own["vector"].shape[1]] = own["vector"]
+    return pa.Table.from_batches([to_batch([ids, sums], _VECTORS)])
+
 
 def _multiply(entries: pa.Table, vectors: pa.Table) -> pa.Table:
     if not len(vectors):
