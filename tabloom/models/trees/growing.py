@@ -15,6 +15,7 @@ import numpy as np
 
 from tabloom.models.trees.forest import LEAF, Forest
 from tabloom.models.trees.gains import squared_error_fall
+from tabloom.models.trees.joint_codes import JointCodes
 from tabloom.models.trees.questions import Questions
 from tabloom.models.trees.training import TrainingSet
 from tabloom.plans.blocks import FAN_IN, Block, CachedBlocks, add
@@ -116,14 +117,23 @@ def _histograms(
     tree_starts = np.flatnonzero(np.diff(forest.tree[nodes], prepend=-1))
     place = np.full(len(forest.tree), -1)
     place[nodes] = np.arange(len(nodes))
-    stretches = []
+    stretches, is_positive = [], block["target"] == 1
+    has_classes = "weight" not in block and np.array_equal(is_positive, block["target"])
     for first, end in pairwise([*tree_starts, len(nodes)]):
         tree = forest.tree[nodes[first]]
         times, codes = forest.times_sampled(tree, block), codes_for(block, forest, tree)
         rows = np.flatnonzero(times > 0)
         node = place.take(forest.descend(tree, codes, rows)) - first
-        rows, node = rows[node >= 0], node[node >= 0]
-
+        is_open = np.flatnonzero(node >= 0)
+        rows, node = rows.take(is_open), node.take(is_open)
+
+        if has_classes and tried.shape[1] == len(codes):
+            # One count per class gives both sums, and serves several predictors at once.
+            sides, amounts = 2 * (end - first), times.take(rows).astype(float)[None]
+            joint = JointCodes(widths[0], codes, len(rows) // sides)
+            (counts,) = joint.sums(rows, 2 * node + is_positive.take(rows), amounts, sides)
+            stretches.append([(counts[::2] + counts[1::2]).ravel(), counts[1::2].ravel()])
+            continue
         own_widths = widths[first:end]
         first_cells = own_widths.cumsum().reshape(own_widths.shape) - own_widths
         first_codes = tried[first:end].astype(np.intp) * codes.shape[1]

@@ -78,6 +78,7 @@ class TrainingSet:
         weight: Column | None = None,
         max_bins: int | None = MAX_BINS,
         keep_values: bool = False,
+        block_rows: int = 0,
     ):
         """Code the table. String predictors are categories, and a boolean target counts as 0/1.
 
@@ -85,7 +86,7 @@ class TrainingSet:
         column `fold`, from 1, allows cross-validation; with `folds`, levels and thresholds are also
         learned without each fold in turn. With `weight`, a row stands for that many rows and
         `target` is their sum. `trees_per_pass` sizes the tasks. With `keep_values`, the blocks hold
-        the predictors' `values` beside their codes.
+        the predictors' `values` beside their codes. Small blocks are joined up to `block_rows`.
         """
         questions, self.rows = learn_questions(df, predictors, folds, max_bins)
         self.spark, self.folds = df.sparkSession, folds
@@ -96,6 +97,7 @@ class TrainingSet:
         self._inputs = df.select(*[column.alias(name) for name, column in columns.items()])
         self._encode = partial(_encode, questions, folds, keep_values)
         self._rows_per_task = MIN_ROWS_PER_TASK + WORK_PER_TASK // trees_per_pass
+        self._block_rows = block_rows
         self._exits = ExitStack()
 
     def __enter__(self) -> Self:
@@ -107,7 +109,8 @@ class TrainingSet:
     @cached_property
     def blocks(self) -> CachedBlocks:
         """The coded rows, dealt to the executors."""
-        blocks = CachedBlocks(self._inputs, "draw", self.rows, self._rows_per_task, self._encode)
+        layout = {"prepare": self._encode, "block_rows": self._block_rows}
+        blocks = CachedBlocks(self._inputs, "draw", self.rows, self._rows_per_task, **layout)
         return self._exits.enter_context(blocks)
 
 
