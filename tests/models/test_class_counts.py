@@ -16,8 +16,8 @@ def test_classes_give_the_general_histograms_from_far_fewer_counts(spark, monkey
         block = training.blocks.total(dict, lambda first, _: first)
     block = {name: np.tile(values, 20) for name, values in block.items()}
     nodes, bincount, counts = np.flatnonzero(forest.question == LEAF), np.bincount, []
-    monkeypatch.setattr(np, "bincount", lambda *given: counts.append(1) or bincount(*given))
+    monkeypatch.setattr(np, "bincount", lambda *a: counts.append(len(a[0])) or bincount(*a))
     level = forest, nodes, np.tile(np.arange(6), (len(nodes), 1)), growing.own_codes
-    by_class, few = growing._histograms(*level, block), len(counts)
+    by_class, few = growing._histograms(*level, block), sum(counts)
     weighted = growing._histograms(*level, block | {"weight": np.ones(len(block["target"]))})
-    assert np.array_equal(by_class, weighted) and 4 * few <= len(counts) - few
+    assert np.array_equal(by_class, weighted) and 4 * few <= sum(counts) - few
